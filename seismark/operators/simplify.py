@@ -1,0 +1,59 @@
+"""Thinning of outlines with a guaranteed bound on the error."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seismark.functions import geo
+
+# Runs of this many edges are tried as one chord. Each length divides the one before it.
+_RUN_LENGTHS = (8, 4, 2)
+
+
+def simplify_outlines(outlines: DataFrame, tolerance_m: float) -> DataFrame:
+    """Drop vertices, changing no point's Mercator distance to an outline by more than a tolerance.
+
+    A run of edges becomes its chord if all its vertices lie within the tolerance of that chord.
+    The result has one row per ring, each a polygon of its own under the outline's ``zone_id``,
+    which the spatial join reads as the same shape.
+    """
+    names = ("zone_id", "country", "continent")
+    ring_key = ("zone_id", "polygon_number", "ring_number")
+    ring = f"PARTITION BY {', '.join(ring_key)}"
+    vertices = (
+        outlines.selectExpr(*names, "posexplode_outer(geometry) AS (polygon_number, polygon)")
+        .selectExpr(*names, "polygon_number", "posexplode_outer(polygon) AS (ring_number, ring)")
+        .selectExpr(*names, *ring_key[1:], "posexplode(ring) AS (place, vertex)")
+        .selectExpr(
+            "*", f"array({geo.mercator_x('vertex[0]')}, {geo.mercator_y('vertex[1]')}) AS p"
+        )
+        .selectExpr("*", f"lead(p) OVER ({ring} ORDER BY place) AS following")
+    )
+    for length in _RUN_LENGTHS:
+        run = f"OVER ({ring}, place div {length})"
+        vertices = vertices.withColumns(
+            {
+                "a": F.expr(f"min_by(p, place) {run}"),
+                "b": F.expr(f"max_by(coalesce(following, p), place) {run}"),
+            }
+        ).selectExpr(
+            "*",
+            f"place % {length} > 0 AND max({_distance_to_chord()}) {run} <= {tolerance_m}d "
+            f"AS inside_run_{length}",
+        )
+    spare = " OR ".join(f"inside_run_{length}" for length in _RUN_LENGTHS)
+    thinned = F.expr("array(array(sort_array(collect_list(struct(place, vertex))).vertex))")
+    return (
+        vertices.where(f"following IS NULL OR NOT ({spare})")
+        .groupBy(*names, *ring_key[1:])
+        .agg(thinned.alias("geometry"))
+        .select(*names, "geometry")
+    )
+
+
+def _distance_to_chord() -> str:
+    dx, dy, px, py = "(b[0] - a[0])", "(b[1] - a[1])", "(p[0] - a[0])", "(p[1] - a[1])"
+    along = f"try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})"
+    share = f"least(greatest({along}, 0d), 1d)"
+    return f"hypot({px} - {share} * {dx}, {py} - {share} * {dy})"
