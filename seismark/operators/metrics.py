@@ -24,6 +24,7 @@ class Metric(Protocol):
     """Distance from points to edges, with the bounds that let a grid cell rule edges out."""
 
     edge_bytes: int
+    curved: bool
 
     def point(self, lon: str, lat: str) -> list[str]:
         """The columns by which :meth:`distance` knows the point."""
@@ -56,6 +57,7 @@ class MercatorPlane:
     """
 
     edge_bytes = 56
+    curved = False
 
     def point(self, lon: str, lat: str) -> list[str]:
         return [f"{geo.mercator_x(lon)} AS _x", f"{geo.mercator_y(lat)} AS _y"]
@@ -128,6 +130,7 @@ class GreatCircle:
     """
 
     edge_bytes = 216
+    curved = True
 
     def point(self, lon: str, lat: str) -> list[str]:
         return geo.unit_vector(lon, lat, prefix="_")

@@ -43,6 +43,9 @@ _INSIDE = """aggregate(s.crossings, s.covered, (inside, e) -> inside != (
     (((e.a_lon > lon) != (e.b_lon > lon)) AND _north > e.a_north + (lon - e.a_lon) * e.slope)
     != (e.enters_row AND e.a_lon > lon)))"""
 
+_ON_EDGE = """exists(s.crossings, e -> (e.a_lon - lon) * (e.b_lon - lon) <= 0
+    AND coalesce(abs(e.a_north + (lon - e.a_lon) * e.slope - _north) < 1e-6, false))"""
+
 
 class OutlineIndex:
     """Outlines prepared for joining to any number of batches or streams of points.
@@ -71,6 +74,8 @@ class OutlineIndex:
             raise ValueError("max_distance must not be negative and cell_degrees must be positive")
         self._limit = float(max_distance)
         self._metric = metric or MercatorPlane()
+        # A point on a planar edge may lie well off the curved one, so it is tested for separately.
+        self._inside = f"{_INSIDE} OR {_ON_EDGE}" if self._metric.curved else _INSIDE
         self._every_outline = every_outline
         self._degrees = float(cell_degrees)
         self._cells = join_side(self._build(_edges(outlines)), F.col("_bytes"))
@@ -83,7 +88,7 @@ class OutlineIndex:
         ``zone_id`` wins, so there is exactly one row per point.
         """
         # Once an outline holds the point, another needs measuring only if it could win a tie.
-        host = f"array_min(transform(_shapes, s -> IF({_INSIDE}, s.zone_id, NULL)))"
+        host = f"array_min(transform(_shapes, s -> IF({self._inside}, s.zone_id, NULL)))"
         distances = f"""transform(_shapes, s -> CASE
             WHEN s.zone_id = _host THEN 0d
             WHEN _host IS NULL OR (s.zone_id < _host AND s.touches) THEN {self._to_edges()} END)"""
@@ -103,7 +108,7 @@ class OutlineIndex:
         """Inner-join points to every outline within the limit, with the columns of `nearest`."""
         if not self._every_outline:
             raise ValueError("Build the index with every_outline=True to list all matches")
-        distances = f"transform(_shapes, s -> IF({_INSIDE}, 0d, {self._to_edges()}))"
+        distances = f"transform(_shapes, s -> IF({self._inside}, 0d, {self._to_edges()}))"
         kept = _carried(points)
         return (
             self._look_up(points, "inner")

@@ -6,3 +6,26 @@ works in a new warehouse under ``spark.checkpoint.dir`` and returns what it read
 Where SQL can state a result, the ``*_SQL`` constant after the query does so in DuckDB's dialect,
 by brute force. The tests hold each query to its statement.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query of this package by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_public and function.__annotations__.get("return") == "DataFrame":
+                found[name] = function
+    return found

@@ -170,7 +170,8 @@ def nearest_outline(points: str, outlines: str, limit: float, on_ground: bool =
 ), distances AS (
     SELECT lon, lat, zone_id,
            if(count(*) FILTER ((ay > y) != (by_ > y)
-                  AND x < ax + (y - ay) / (by_ - ay) * (bx - ax)) % 2 = 1,
+                  AND x < ax + (y - ay) / (by_ - ay) * (bx - ax)) % 2 = 1
+                  OR min({_TO_SEGMENT}) < 1e-6,
               0, min({_TO_ARC if on_ground else _TO_SEGMENT})) AS distance
     FROM places JOIN boxes ON {"true" if on_ground else boxed} JOIN edges USING (zone_id)
     GROUP BY lon, lat, zone_id HAVING distance <= {limit}

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 import tempfile
-import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from time import sleep
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +26,7 @@ def build_session(
         map={
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
@@ -97,5 +98,5 @@ class RetryPolicy:
                 return step()
             except Exception as error:
                 log.warning("Step failed, next attempt in %g s: %s", self.delay_seconds, error)
-                time.sleep(self.delay_seconds)
+                sleep(self.delay_seconds)
         return step()

@@ -29,10 +29,13 @@ _LON_LAT = r'"coordinates"\s*:\s*\[\s*([-+.\deE]+)\s*,\s*([-+.\deE]+)'
 _WITH_SPELLING = '"_spelled":"POINT($1 $2)",$0'
 
 
-def read_documents(spark: SparkSession, folder: str, feed_id: int = 0) -> DataFrame:
+def read_documents(
+    spark: SparkSession, folder: str, feed_id: int = 0, as_stream: bool = False
+) -> DataFrame:
     """Read a folder of GeoJSON files, each of any number of lines, as one document per file."""
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("document_id"),
+    reader = spark.readStream if as_stream else spark.read
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("document_id"),
         F.lit(feed_id).cast("bigint").alias("feed_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.lit(HTTP_OK).alias("http_status"),

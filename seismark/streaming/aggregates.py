@@ -140,7 +140,8 @@ class ActivityBursts(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._combine(batch.withColumn("group", period_number("start_time", self._gap)))
         in_order = "PARTITION BY cell_lon, cell_lat ORDER BY start_time"
-        reached = f"max(end_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        reached = f"max(end_time) OVER ({earlier})"
         opens = f"unix_micros(start_time) - unix_micros({reached}) > {self._gap * MICROS}"
         spans = (
             arrived.union(self._spans.before(batch_id))
