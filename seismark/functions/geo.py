@@ -16,8 +16,8 @@ EARTH_RADIUS_M = 6_371_000.0
 # The poles project to infinity, so latitudes are pulled in to this value first.
 MAX_LATITUDE = 89.999999
 
-_NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
-_WKT_POINT = rf"\APOINT\({_NUMBER} {_NUMBER}\)\z"
+# Of the texts in these characters, a cast to double accepts exactly the decimal numbers.
+_WKT_POINT = r"\APOINT\([-+.0-9eE]+ [-+.0-9eE]+\)\z"
 
 
 def on_globe(lon: Column | str, lat: Column | str) -> Column:
@@ -30,9 +30,10 @@ def wkt_point(lon: Column | str, lat: Column | str) -> Column:
     return F.concat(F.lit("POINT("), _decimal_text(lon), F.lit(" "), _decimal_text(lat), F.lit(")"))
 
 
-def is_valid_position(position: Column | str) -> Column:
+def is_valid_position(position: str = "position") -> Column:
     """Whether the text is exactly ``POINT(lon lat)`` for a point on the globe; null for null."""
-    return _is_point(position) & on_globe(*_numbers(position))
+    valid = _is_point(position) & on_globe(*_numbers(position))
+    return F.when(F.isnotnull(position), F.equal_null(valid, F.lit(True)))
 
 
 def with_coordinates(events: DataFrame) -> DataFrame:
@@ -42,17 +43,13 @@ def with_coordinates(events: DataFrame) -> DataFrame:
     """
     if _has_coordinates(events):
         return events
-    lon, lat = _numbers("position")
-    readable = _is_point("position") & on_globe(lon, lat)
-    return events.withColumns({"lon": F.when(readable, lon), "lat": F.when(readable, lat)})
+    readable = on_globe("lon", "lat")
+    return _parsed(events).withColumns({c: F.when(readable, F.col(c)) for c in ("lon", "lat")})
 
 
 def located(events: DataFrame) -> DataFrame:
     """The events whose ``position`` is readable, with ``lon`` and ``lat``."""
-    if not _has_coordinates(events):
-        lon, lat = _numbers("position")
-        events = events.where(_is_point("position")).withColumns({"lon": lon, "lat": lat})
-    return events.where(on_globe("lon", "lat"))
+    return (events if _has_coordinates(events) else _parsed(events)).where(on_globe("lon", "lat"))
 
 
 def grid_cell(degrees: int) -> list[Column]:
@@ -98,16 +95,21 @@ def _has_coordinates(events: DataFrame) -> bool:
     return {"lon", "lat"} <= set(events.columns)
 
 
-def _is_point(position: Column | str) -> Column:
+def _parsed(events: DataFrame) -> DataFrame:
+    # Coming out of a generator, the numbers are not parsed anew for each filter on them.
+    lon, lat = _numbers("position")
+    point = F.when(_is_point("position"), F.array(F.struct(lon.alias("lon"), lat.alias("lat"))))
+    return events.select("*", F.inline_outer(point))
+
+
+def _is_point(position: str) -> Column:
     return F.rlike(position, F.lit(_WKT_POINT))
 
 
-def _numbers(position: Column | str) -> tuple[Column, Column]:
-    inner = F.btrim(position, F.lit("POINT()"))
-    return (
-        F.substring_index(inner, " ", 1).try_cast("double"),
-        F.substring_index(inner, " ", -1).try_cast("double"),
-    )
+def _numbers(position: str) -> tuple[Column, Column]:
+    lon = f"substring(substring_index({position}, ' ', 1), 7)"
+    lat = f"substring_index(substring_index({position}, ' ', -1), ')', 1)"
+    return F.expr(f"try_cast({lon} AS double)"), F.expr(f"try_cast({lat} AS double)")
 
 
 def _decimal_text(number: Column | str) -> Column:

@@ -56,21 +56,25 @@ def ingest_attempts(
     outlines: DataFrame | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
+    history: DataFrame | None = None,
 ) -> IngestResult:
     """Land recorded fetch attempts, refetches included, and load them in the order of fetching.
 
     ``first_day`` and ``last_day`` select intervals by the day they start on: the same day for one
-    interval, ``None`` for no bound. ``outlines`` are stored if the warehouse has none yet.
+    interval, ``None`` for no bound. ``outlines`` and ``history`` set up a new warehouse: each is
+    stored only if its table does not exist yet.
     """
     if first_day:
         attempts = attempts.where(F.col("interval_start") >= start_of(first_day))
     if last_day:
         attempts = attempts.where(F.col("interval_start") < start_of(last_day + timedelta(1)))
-    index, _ = side_by_side(
-        warehouse.spark,
+    steps = [
         lambda: ingest_index(ensure_boundaries(warehouse, outlines)),
         lambda: land_attempts(warehouse, attempts, keep_refetches=True),
-    )
+    ]
+    if history is not None and not warehouse.facts.partitions():
+        steps.append(lambda: warehouse.facts.load(history))
+    index, *_ = side_by_side(warehouse.spark, *steps)
     return load_documents(warehouse, warehouse.landing.read_intervals(first_day, last_day), index)
 
 

@@ -30,10 +30,11 @@ def daily_ingest(
     spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Land, flatten, geocode, validate and merge the fetched documents; return the fact table."""
-    warehouse = warehouse_with_history(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     attempts = read_input(spark, data_dir, "feed_documents")
     outlines = read_input(spark, data_dir, "boundaries")
-    ingest.ingest_attempts(warehouse, attempts, outlines, first_day, last_day)
+    history = read_input(spark, data_dir, "earthquake")
+    ingest.ingest_attempts(warehouse, attempts, outlines, first_day, last_day, history)
     return warehouse.facts.read().select(*FACT_COLUMNS)
 
 
