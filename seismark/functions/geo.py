@@ -86,6 +86,12 @@ def unit_vector(lon: str, lat: str, prefix: str = "") -> list[str]:
     ]
 
 
+def to_millimetres(metres: str) -> Column:
+    """A SQL expression in metres, to the nearest millimetre."""
+    # `round` would go through a decimal for each value. Adding zero turns -0.0 into 0.0.
+    return F.expr(f"rint({metres} * 1000) / 1000 + 0d")
+
+
 def chord(metres: float) -> float:
     """The straight distance between two unit vectors that are this far apart on the ground."""
     return 2 * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)

@@ -32,7 +32,8 @@ def magnitude_bin(magnitude: str = "magnitude") -> Column:
 
     Going through whole hundredths keeps 2.3, which is stored as 2.2999…, in bin 23.
     """
-    return F.expr(f"try_cast(floor(round({magnitude} * 100) / 10) AS int)")
+    hundredths = f"signum({magnitude}) * floor(abs({magnitude}) * 100 + 0.5d)"
+    return F.expr(f"try_cast(floor({hundredths} / 10) AS int)")
 
 
 def alert_rank(alert: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,18 +58,19 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_in_memory(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
             return
-        ends, nodes = pd.factorize(pd.concat([frame[end] for end in "ab" for frame in frames]))
-        a, b = ends.reshape(2, -1)
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
+        numbered = ends.dictionary_encode()
+        nodes, (a, b) = numbered.dictionary, numbered.indices.to_numpy().reshape(2, -1)
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
     node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(label, f"node {node_type}, component {node_type}")
+    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")

@@ -38,14 +38,14 @@ class Metric(Protocol):
         Adds ``edge``, and ``west, south, east, north`` around all points within ``limit`` of it.
         """
 
-    def cell_bounds(self, degrees: float) -> list[str]:
-        """Relate ``edge`` to the cell whose south-west corner is ``cell_lon, cell_lat``.
+    def cell_bounds(self, west: str, south: str, degrees: float) -> list[str]:
+        """Relate ``edge`` to the cell with the given corner and size.
 
-        Defines ``at_least``, a distance below which no point of the cell gets, and ``approach``,
-        a struct that sorts by the distance from one fixed point of the cell.
+        Defines ``at_least`` and ``at_most``, between which the distance of every point of the cell
+        lies, and ``approach``, a struct that sorts by the distance from one point of the cell.
         """
 
-    def can_be_nearest(self, degrees: float) -> str:
+    def can_be_nearest(self) -> str:
         """False only if the edge whose ``approach`` is ``rival`` is nearer all over the cell."""
 
 
@@ -86,32 +86,34 @@ class MercatorPlane:
             f"{geo.mercator_latitude(f'b_north + {metres}')} AS north",
         )
 
-    def cell_bounds(self, degrees: float) -> list[str]:
+    def cell_bounds(self, west: str, south: str, degrees: float) -> list[str]:
         along, across = _offsets("edge", "(x0 + x1) / 2", "(y0 + y1) / 2")
-        extent_along = "(abs(edge.ux) * (x1 - x0) + abs(edge.uy) * (y1 - y0)) / 2"
-        extent_across = "(abs(edge.uy) * (x1 - x0) + abs(edge.ux) * (y1 - y0)) / 2"
-        at_least = _length(
-            f"greatest(abs({along}) - edge.half - {extent_along}, 0d)",
-            f"greatest(abs({across}) - {extent_across}, 0d)",
+        at_least, at_most = (
+            _length(*(f"greatest(gap_{w} {sign} extent_{w}, 0d)" for w in ("along", "across")))
+            for sign in "-+"
         )
         # Polar cells are very tall. Their rivals are best chosen from the end nearer the equator.
         lookout_y = "IF(y0 + y1 > 0, y0 + (x1 - x0) / 2, y1 - (x1 - x0) / 2)"
-        seen_along, seen_across = _offsets("edge", "(x0 + x1) / 2", "lookout_y")
-        foot = "(edge.along + least(greatest(along, -edge.half), edge.half))"
-        distance = _length("greatest(abs(along) - edge.half, 0d)", seen_across)
+        seen_along, seen_across = _offsets("edge", "(x0 + x1) / 2", lookout_y)
+        foot = "(edge.along + least(greatest(seen_along, -edge.half), edge.half))"
+        distance = _length("greatest(abs(seen_along) - edge.half, 0d)", seen_across)
         return [
-            f"{geo.mercator_x('cell_lon')} AS x0",
-            f"{geo.mercator_x(f'cell_lon + {degrees}d')} AS x1",
-            f"{geo.mercator_y('cell_lat')} AS y0",
-            f"{geo.mercator_y(f'cell_lat + {degrees}d')} AS y1",
+            f"{geo.mercator_x(west)} AS x0",
+            f"{geo.mercator_x(f'{west} + {degrees}d')} AS x1",
+            f"{geo.mercator_y(south)} AS y0",
+            f"{geo.mercator_y(f'{south} + {degrees}d')} AS y1",
+            f"abs({along}) - edge.half AS gap_along",
+            f"abs({across}) AS gap_across",
+            "(abs(edge.ux) * (x1 - x0) + abs(edge.uy) * (y1 - y0)) / 2 AS extent_along",
+            "(abs(edge.uy) * (x1 - x0) + abs(edge.ux) * (y1 - y0)) / 2 AS extent_across",
+            f"{seen_along} AS seen_along",
             f"{at_least} AS at_least",
-            f"{lookout_y} AS lookout_y",
-            f"{seen_along} AS along",
+            f"{at_most} AS at_most",
             f"named_struct('distance', {distance}, 'x', {foot} * edge.ux - edge.across * edge.uy, "
             f"'y', {foot} * edge.uy + edge.across * edge.ux) AS approach",
         ]
 
-    def can_be_nearest(self, degrees: float) -> str:
+    def can_be_nearest(self) -> str:
         # The area that is nearer to one point of the rival than to this edge is convex. If it
         # holds the four corners, it holds the cell.
         return " OR ".join(
@@ -172,20 +174,18 @@ class GreatCircle:
         )
         return boxes.where("west <= east")
 
-    def cell_bounds(self, degrees: float) -> list[str]:
+    def cell_bounds(self, west: str, south: str, degrees: float) -> list[str]:
+        radius = math.radians(degrees) / math.sqrt(2) * geo.EARTH_RADIUS_M
         return [
-            *self.point(f"cell_lon + {degrees / 2}d", f"cell_lat + {degrees / 2}d"),
+            *self.point(f"{west} + {degrees / 2}d", f"{south} + {degrees / 2}d"),
             f"{self.distance('edge')} AS from_centre",
-            f"from_centre - {self._cell_radius(degrees)}d AS at_least",
-            "named_struct('distance', from_centre) AS approach",
+            f"from_centre - {radius}d AS at_least",
+            f"from_centre + {radius}d AS at_most",
+            "named_struct('at_most', at_most) AS approach",
         ]
 
-    def can_be_nearest(self, degrees: float) -> str:
-        return f"at_least <= rival.distance + {self._cell_radius(degrees) + MARGIN_M}d"
-
-    @staticmethod
-    def _cell_radius(degrees: float) -> float:
-        return math.radians(degrees) / math.sqrt(2) * geo.EARTH_RADIUS_M
+    def can_be_nearest(self) -> str:
+        return f"at_least <= rival.at_most + {MARGIN_M}d"
 
 
 def _offsets(edge: str, x: str, y: str) -> tuple[str, str]:

@@ -9,15 +9,16 @@ little that a point in that cell has to be compared with:
   over it by another edge.
 
 Each point then looks up its own cell. Points are never multiplied, and they are not shuffled
-either as long as the index fits the broadcast budget, so crowded places cost nothing extra. Cells
-in the interior of a country hold no edges at all.
+either as long as the index fits the broadcast budget, so crowded places cost nothing extra. Most
+cells are *settled*: they give all their points the same answer and hold no geometry at all.
 """
 
 from __future__ import annotations
 
 import math
+from enum import Enum, auto
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seismark.functions import geo
@@ -25,10 +26,13 @@ from seismark.operators.materialize import join_side
 from seismark.operators.metrics import MARGIN_M, TIE_M, MercatorPlane, Metric
 from seismark.session import parallelism
 
-DEFAULT_CELL_DEGREES = 2.0
+# On a finer grid than this, the land alone has more cells than the default broadcast budget holds.
+FINEST_DEGREES = 0.5
 
 _NAMES = ("zone_id", "country", "continent")
-_CELL = ("_cell_x", "_cell_y")
+
+# A cell's number is its column times this, plus its row. One number sorts faster than two.
+_ROWS = 1 << 20
 
 # A far-reaching search starts on cells of at most this size and splits them this many ways a side.
 _COARSEST_DEGREES = 64
@@ -47,6 +51,19 @@ _ON_EDGE = """exists(s.crossings, e -> (e.a_lon - lon) * (e.b_lon - lon) <= 0
     AND coalesce(abs(e.a_north + (lon - e.a_lon) * e.slope - _north) < 1e-6, false))"""
 
 
+class Answer(Enum):
+    """What an index must be able to tell. The less it is, the more cells are settled."""
+
+    NEAREST_NAME = auto()
+    NEAREST_DISTANCE = auto()
+    ALL_IN_RANGE = auto()
+
+
+def default_cell_degrees(spark: SparkSession) -> float:
+    """A cell size for which building takes about as long on any cluster: finer on a larger one."""
+    return min(max(round(math.sqrt(32 / parallelism(spark)) * 4) / 4, FINEST_DEGREES), 2.0)
+
+
 class OutlineIndex:
     """Outlines prepared for joining to any number of batches or streams of points.
 
@@ -55,9 +72,8 @@ class OutlineIndex:
             geometries match nothing.
         max_distance: The search limit in the metric's metres, or ``math.inf``. Without a limit,
             and on the ground, points must lie within ±180.
+        answer: What will be asked of the index.
         metric: How distance is measured. Containment is always judged in the Mercator plane.
-        every_outline: Keep all outlines in range, for :meth:`matches`. Otherwise only those are
-            kept that can be nearest.
         cell_degrees: The grid's cell size. Smaller cells make the index larger and lookups
             cheaper; results do not depend on it.
     """
@@ -66,107 +82,118 @@ class OutlineIndex:
         self,
         outlines: DataFrame,
         max_distance: float,
+        answer: Answer = Answer.NEAREST_DISTANCE,
         metric: Metric | None = None,
-        every_outline: bool = False,
-        cell_degrees: float = DEFAULT_CELL_DEGREES,
+        cell_degrees: float | None = None,
     ) -> None:
-        if not max_distance >= 0 or not cell_degrees > 0:
-            raise ValueError("max_distance must not be negative and cell_degrees must be positive")
         self._limit = float(max_distance)
+        self._degrees = float(cell_degrees or default_cell_degrees(outlines.sparkSession))
+        if not self._limit >= 0 or not self._degrees > 180 / _ROWS:
+            raise ValueError("max_distance must not be negative, nor cell_degrees near zero")
+        self._answer = answer
         self._metric = metric or MercatorPlane()
         # A point on a planar edge may lie well off the curved one, so it is tested for separately.
         self._inside = f"{_INSIDE} OR {_ON_EDGE}" if self._metric.curved else _INSIDE
-        self._every_outline = every_outline
-        self._degrees = float(cell_degrees)
-        self._cells = join_side(self._build(_edges(outlines)), F.col("_bytes"))
+        self._to_edges = f"array_min(transform(s.edges, e -> {self._metric.distance('e')}))"
+        self._cells = join_side(self._build(_edges(outlines)), self._cell_bytes())
 
     def nearest(self, points: DataFrame) -> DataFrame:
         """Left-join points with ``lon`` and ``lat`` to their nearest outline within the limit.
 
-        Adds or replaces ``zone_id``, ``country``, ``continent`` and ``distance_m``, which is 0
-        inside an outline. Of outlines within a millimetre of the least distance the lowest
-        ``zone_id`` wins, so there is exactly one row per point.
+        Adds or replaces ``zone_id``, ``country``, ``continent`` and, unless only names were asked
+        for, ``distance_m``, which is 0 inside an outline. Of outlines within a millimetre of the
+        least distance the lowest ``zone_id`` wins, so there is exactly one row per point.
         """
+        tied = f"transform(_distances, d -> d <= _least + {TIE_M}d)"
+        winner = _match(f"_outlines[int(array_position({tied}, true)) - 1]", "_least")
         # Once an outline holds the point, another needs measuring only if it could win a tie.
-        host = f"array_min(transform(_shapes, s -> IF({self._inside}, s.zone_id, NULL)))"
-        distances = f"""transform(_shapes, s -> CASE
-            WHEN s.zone_id = _host THEN 0d
-            WHEN _host IS NULL OR (s.zone_id < _host AND s.touches) THEN {self._to_edges()} END)"""
-        least = "array_min(_distances)"
-        winner = f"array_position(transform(_distances, d -> d <= distance_m + {TIE_M}d), true)"
+        contends = "_host IS NULL OR (s.zone_id < _host AND s.touches)"
+        measured = _let(
+            f"IF(_least <= double('{self._limit}'), {winner}, NULL)",
+            _host=f"array_min(transform(_shapes, s -> IF({self._inside}, s.zone_id, NULL)))",
+            _distances=f"""transform(_shapes, s -> CASE WHEN s.zone_id = _host THEN 0d
+                WHEN {contends} THEN {self._to_edges} END)""",
+            _least="array_min(_distances)",
+        )
+        found = f"""CASE WHEN _settled THEN {_match("_outlines[0]", "0d")}
+            WHEN NOT _settled THEN {measured} END"""
         kept = _carried(points)
+        distance = [] if self._answer is Answer.NEAREST_NAME else ["_metres AS distance_m"]
+        # The generator keeps a later filter on the answer from computing it all over again.
         return (
             self._look_up(points, "left")
-            .selectExpr("*", f"{host} AS _host")
-            .selectExpr(*kept, "_outlines", f"{distances} AS _distances")
-            .selectExpr("*", f"IF({least} <= double('{self._limit}'), {least}, NULL) AS distance_m")
-            .selectExpr(*kept, f"get(_outlines, int({winner}) - 1) AS _outline", "distance_m")
-            .selectExpr(*kept, "_outline.*", "distance_m")
+            .selectExpr(*kept, f"array({found}) AS _found")
+            .selectExpr(*kept, "inline_outer(_found)")
+            .selectExpr(*kept, "_outline.*", *distance)
         )
 
     def matches(self, points: DataFrame) -> DataFrame:
         """Inner-join points to every outline within the limit, with the columns of `nearest`."""
-        if not self._every_outline:
-            raise ValueError("Build the index with every_outline=True to list all matches")
-        distances = f"transform(_shapes, s -> IF({self._inside}, 0d, {self._to_edges()}))"
+        if self._answer is not Answer.ALL_IN_RANGE:
+            raise ValueError("Build the index with Answer.ALL_IN_RANGE to list all matches")
+        measured = f"transform(_shapes, s -> IF({self._inside}, 0d, {self._to_edges}))"
+        distances = f"posexplode(IF(_settled, array(0d), {measured})) AS (_place, distance_m)"
         kept = _carried(points)
         return (
             self._look_up(points, "inner")
-            .selectExpr(*kept, "_outlines", f"posexplode({distances}) AS (_place, distance_m)")
+            .selectExpr(*kept, "_outlines", distances)
             .where(f"distance_m <= double('{self._limit}')")
             .selectExpr(*kept, *(f"_outlines[_place].{c} AS {c}" for c in _NAMES), "distance_m")
         )
 
-    def _to_edges(self) -> str:
-        return f"array_min(transform(s.edges, e -> {self._metric.distance('e')}))"
-
     def _look_up(self, points: DataFrame, how: str) -> DataFrame:
-        keyed = points.selectExpr(
-            "*",
-            f"nvl2(lat, {_column_of('lon', self._degrees)}, NULL) AS _cell_x",
-            f"{_row_of('lat', self._degrees)} AS _cell_y",
-            f"{geo.mercator_y('lat')} AS _north",
-            *self._metric.point("lon", "lat"),
+        cell = _cell(_column_of("lon", self._degrees), _row_of("lat", self._degrees))
+        keyed = points.selectExpr("*", f"nvl2(lat, {cell}, NULL) AS _cell")
+        return keyed.join(self._cells, "_cell", how).selectExpr(
+            "*", f"{geo.mercator_y('lat')} AS _north", *self._metric.point("lon", "lat")
         )
-        return keyed.join(self._cells, list(_CELL), how)
 
     def _build(self, edges: DataFrame) -> DataFrame:
         """One row per cell, with the names and shapes of its outlines in ``zone_id`` order."""
         entries = self._distance_entries(edges).unionByName(
             _containment_entries(edges, self._degrees), allowMissingColumns=True
         )
-        at_cell = f"edge IS NOT NULL AND at_least <= {MARGIN_M}d"
+        covered = "count_if(east_of_cell) % 2 = 1"
+        fills = f"{covered} AND count(crossing) = 0"
+        touches = f"count(crossing) + count_if(edge IS NOT NULL AND at_least <= {MARGIN_M}d) > 0"
+        surrounds = f"edge IS NOT NULL AND at_most <= double('{self._limit - MARGIN_M}')"
+        shape = f"""struct(zone_id, {covered} AS covered, {touches} AS touches,
+            collect_list(crossing) AS crossings,
+            IF({fills}, array(), collect_list(edge)) AS edges)"""
+        outline = f"struct({', '.join(_NAMES)})"
         per_outline = (
             self._prune(entries, self._degrees)
-            .groupBy(*_CELL, *_NAMES)
+            .groupBy("_cell", *_NAMES)
             .agg(
-                F.expr("count_if(east_of_cell) % 2 = 1 AS covered"),
-                F.expr("count_if(east_of_cell) % 2 = 1 AND count(crossing) = 0 AS fills"),
-                F.expr(f"count(crossing) + count_if({at_cell}) > 0 AS touches"),
-                F.expr("collect_list(crossing) AS crossings"),
-                F.expr("collect_list(edge) AS edges"),
-            )
-            .selectExpr(
-                *_CELL,
-                "fills",
-                "struct(zone_id, struct(zone_id, country, continent) AS outline, "
-                "struct(zone_id, covered, touches, crossings, IF(fills, array(), edges) AS edges) "
-                "AS shape) AS entry",
+                F.expr(f"{fills} AS fills"),
+                F.expr(f"count_if({surrounds}) > 0 AS always_in_range"),
+                F.expr(f"struct({outline} AS outline, {shape} AS shape) AS entry"),
             )
         )
-        # Where one outline fills the cell, another can be nearest only by tying at distance 0.
-        listed = "collect_list(entry)"
-        if not self._every_outline:
+
+        listed, certain = "collect_list(entry)", "fills"
+        if self._answer is not Answer.ALL_IN_RANGE:
+            # Where one outline fills the cell, another can be nearest only by tying at distance 0.
             present = f"filter({listed}, e -> e.shape.covered OR e.shape.touches)"
             listed = f"IF(bool_or(fills), {present}, {listed})"
-        size = f"""aggregate(entries, 64L, (total, e) -> total + 144
-            + 56 * size(e.shape.crossings) + {self._metric.edge_bytes} * size(e.shape.edges)
-            + octet_length(concat_ws('', e.outline.country, e.outline.continent)))"""
-        cells = per_outline.groupBy(*_CELL).agg(F.expr(f"sort_array({listed}) AS entries"))
+        if self._answer is Answer.NEAREST_NAME:
+            certain += " OR always_in_range"
+        cells = per_outline.groupBy("_cell").agg(
+            F.expr(f"sort_array({listed}) AS entries"), F.expr(f"bool_or({certain}) AS certain")
+        )
         return cells.selectExpr(
-            *_CELL, "entries.outline AS _outlines", "entries.shape AS _shapes", f"{size} AS _bytes"
+            "_cell",
+            "certain AND size(entries) = 1 AS _settled",
+            "entries.outline AS _outlines",
+            "IF(_settled, NULL, entries.shape) AS _shapes",
         )
 
+    def _cell_bytes(self) -> Column:
+        names = "octet_length(concat_ws('', _outlines.country, _outlines.continent))"
+        shape = f"96 + 56 * size(s.crossings) + {self._metric.edge_bytes} * size(s.edges)"
+        shapes = f"IF(_settled, 0, aggregate(_shapes, 0L, (total, s) -> total + {shape}))"
+        return F.expr(f"56 + 56 * size(_outlines) + {names} + {shapes}")
+
     def _distance_entries(self, edges: DataFrame) -> DataFrame:
         """Pair each edge with the cells that it may be within the limit of.
 
@@ -185,31 +212,48 @@ class OutlineIndex:
         while degrees > self._degrees:
             survivors = self._prune(pairs, degrees)
             degrees /= _SPLIT
-            last_row = f"least((_cell_y + 1) * {_SPLIT} - 1, {_row_of('90', degrees)})"
+            last_row = f"least((cell_row + 1) * {_SPLIT} - 1, {_row_of('90', degrees)})"
             pairs = _over_cells(
                 survivors,
-                f"sequence(_cell_x * {_SPLIT}, (_cell_x + 1) * {_SPLIT} - 1)",
-                f"sequence(_cell_y * {_SPLIT}, {last_row})",
+                f"sequence(cell_column * {_SPLIT}, (cell_column + 1) * {_SPLIT} - 1)",
+                f"sequence(cell_row * {_SPLIT}, {last_row})",
             )
         return pairs
 
     def _prune(self, entries: DataFrame, degrees: float) -> DataFrame:
         """Drop edges that are out of a cell's range or lose all over it to the closest one."""
-        rivals = Window.partitionBy(*_CELL, *(["zone_id"] if self._every_outline else []))
+        contest = ["_cell", "zone_id"] if self._answer is Answer.ALL_IN_RANGE else ["_cell"]
+        rival = F.expr("min(IF(edge IS NULL, NULL, approach))").over(Window.partitionBy(*contest))
         in_range = f"at_least <= double('{self._limit + MARGIN_M}')"
         return (
-            entries.repartition(parallelism(entries.sparkSession), *_CELL)
+            entries.repartition(parallelism(entries.sparkSession), "_cell")
+            .selectExpr(
+                "*",
+                f"pmod(_cell, {_ROWS}) AS cell_row",
+                f"floor(_cell / {_ROWS}) AS cell_column",
+            )
             .selectExpr(
                 "*",
-                f"_cell_x * {degrees}d - 180 AS cell_lon",
-                f"_cell_y * {degrees}d - 90 AS cell_lat",
-                *self._metric.cell_bounds(degrees),
+                *self._metric.cell_bounds(
+                    f"cell_column * {degrees}d - 180", f"cell_row * {degrees}d - 90", degrees
+                ),
             )
-            .withColumn("rival", F.expr("min(IF(edge IS NULL, NULL, approach))").over(rivals))
-            .where(f"edge IS NULL OR ({in_range} AND ({self._metric.can_be_nearest(degrees)}))")
+            .withColumn("rival", rival)
+            .where(f"edge IS NULL OR ({in_range} AND ({self._metric.can_be_nearest()}))")
         )
 
 
+def _let(body: str, **values: str) -> str:
+    """SQL that evaluates each value once, in order, and then the body, which uses their names."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def _match(outline: str, metres: str) -> str:
+    return f"named_struct('_outline', {outline}, '_metres', {metres})"
+
+
 def _carried(points: DataFrame) -> list[str]:
     return [f"`{column}`" for column in points.columns if column not in (*_NAMES, "distance_m")]
 
@@ -237,8 +281,11 @@ def _edges(outlines: DataFrame) -> DataFrame:
 
 
 def _over_cells(edges: DataFrame, columns: str, rows: str) -> DataFrame:
-    by_row = edges.selectExpr(*_NAMES, "edge", f"{columns} AS xs", f"explode({rows}) AS y")
-    return by_row.selectExpr(*_NAMES, "edge", "explode_outer(xs) AS _cell_x", "y AS _cell_y")
+    return (
+        edges.selectExpr(*_NAMES, "edge", f"{columns} AS xs", f"explode({rows}) AS y")
+        .selectExpr("*", "explode_outer(xs) AS x")
+        .selectExpr(*_NAMES, "edge", f"{_cell('x', 'y')} AS _cell")
+    )
 
 
 def _containment_entries(edges: DataFrame, degrees: float) -> DataFrame:
@@ -257,18 +304,22 @@ def _containment_entries(edges: DataFrame, degrees: float) -> DataFrame:
         edges.selectExpr(
             "*",
             f"{_column_of('least(a_lon, b_lon)', degrees)} AS first_column",
-            f"posexplode({rows}) AS (rows_up, _cell_y)",
+            f"posexplode({rows}) AS (rows_up, y)",
         )
-        .selectExpr("*", f"explode({columns}) AS _cell_x")
+        .selectExpr("*", f"explode({columns}) AS x")
         .selectExpr(
             *_NAMES,
-            *_CELL,
-            "_cell_x < first_column AS east_of_cell",
-            f"IF(_cell_x < first_column, NULL, {crossing}) AS crossing",
+            f"{_cell('x', 'y')} AS _cell",
+            "x < first_column AS east_of_cell",
+            f"IF(x < first_column, NULL, {crossing}) AS crossing",
         )
     )
 
 
+def _cell(column: str, row: str) -> str:
+    return f"{column} * {_ROWS}L + {row}"
+
+
 def _column_of(lon: str, degrees: float) -> str:
     return f"try_cast(floor(({lon} + 180) / {degrees}d) AS int)"
 

@@ -38,6 +38,7 @@ class Neighbourhood:
         reach: The greatest difference along each axis of the unit sphere.
         before: How much earlier than the probe a partner may be, in the unit of ``t``.
         after: How much later.
+        spans_per_bucket: The length of a bucket in time, as a multiple of ``before + after``.
     """
 
     MAX_PROBES: ClassVar[int] = 2**4
@@ -45,6 +46,7 @@ class Neighbourhood:
     reach: float
     before: int
     after: int
+    spans_per_bucket: int = 1
 
     def targets(self, rows: DataFrame) -> DataFrame:
         """Add the one ``bucket`` that holds each row."""
@@ -76,4 +78,4 @@ class Neighbourhood:
         return f"floor(({coordinate}) / {_BUCKET_WIDTH * self._margin!r}d)"
 
     def _period(self, instant: str) -> str:
-        return f"floor(({instant}) / {max(self.before + self.after, 1)})"
+        return f"floor(({instant}) / {self.spans_per_bucket * max(self.before + self.after, 1)})"

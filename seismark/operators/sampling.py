@@ -10,22 +10,26 @@ from pyspark.sql import functions as F
 from seismark.operators.materialize import join_side
 from seismark.operators.ranking import top_per_key
 
+# Each stratum is cut into this many by hash. Only the rows of those that get a draw are shuffled.
+_SHARDS = 16
+
 
 def balanced_sample(
     rows: DataFrame, group: Sequence[str], stratum: Column, size: int, seed: int = 0
 ) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, or all if it has fewer.
 
-    The sample is systematic: picture a group's rows in ``stratum`` order, shuffled within each
-    stratum, and take evenly spaced ones from a random start. Every row has the same chance, copies
-    of a row included, but means of whatever the strata follow vary far less than in a plain random
-    sample. ``weight`` is the number of rows that a drawn row stands for.
+    The sample is systematic: picture a group's rows in the order of ``stratum``, a whole number,
+    shuffled within each stratum, and take evenly spaced ones from a random start. Every row has the
+    same chance, copies of a row included, but means of whatever the strata follow vary far less
+    than in a plain random sample. ``weight`` is the number of rows that a drawn row stands for.
 
     Chance comes from hashes of the values, so the same rows give the same sample however they are
     partitioned and whichever tasks are retried.
     """
     columns = rows.columns
-    rows = rows.withColumn("_stratum", stratum)
+    shard = F.pmod(F.xxhash64(*columns, F.lit(seed)), F.lit(_SHARDS))
+    rows = rows.withColumn("_stratum", F.zeroifnull(stratum).cast("bigint") * _SHARDS + shard)
     strata = [*group, "_stratum"]
     quotas = join_side(_quotas(rows, group, size, seed), row_bytes=F.lit(96))
     candidates = (

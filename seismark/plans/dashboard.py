@@ -28,9 +28,13 @@ _CHART_FIELDS = {
 }
 
 
-def pie(class_counts: DataFrame, label: str) -> DataFrame:
-    """Events from magnitude 3, and their share, by class, country or continent."""
-    slices = class_counts.groupBy(label).agg(F.sum("earthquake_count").alias("earthquake_count"))
+def pie(summary: DataFrame, label: str) -> DataFrame:
+    """Events and their share by class, country or continent.
+
+    From the class counts it covers magnitude 3 and above; from the daily summary, every event.
+    """
+    count = "earthquakes_count" if "earthquakes_count" in summary.columns else "earthquake_count"
+    slices = summary.groupBy(label).agg(F.sum(count).alias("earthquake_count"))
     return slices.withColumn("share", _share(slices, "earthquake_count"))
 
 

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from seismark.functions import geo
 from seismark.functions.features import flatten_features
+from seismark.operators.materialize import materialize
 from seismark.operators.metrics import MARGIN_M, TIE_M
-from seismark.operators.outline_index import OutlineIndex
+from seismark.operators.outline_index import (
+    FINEST_DEGREES,
+    Answer,
+    OutlineIndex,
+    default_cell_degrees,
+)
 from seismark.operators.simplify import simplify_outlines
 from seismark.session import side_by_side
 from seismark.sources.warehouse import Warehouse
@@ -41,8 +47,8 @@ def approximate_geocode(
 
     Half of the error goes to each of the two outlines that a choice compares.
     """
-    thinned = simplify_outlines(outlines, error_m / 2 - MARGIN_M)
-    return reverse_geocode(points, thinned, max_distance)
+    thinned = materialize(simplify_outlines(outlines, error_m / 2 - MARGIN_M))
+    return reverse_geocode(points, thinned, max_distance, answer=Answer.NEAREST_NAME)
 
 
 def with_default_country(tagged: DataFrame) -> DataFrame:
@@ -50,9 +56,15 @@ def with_default_country(tagged: DataFrame) -> DataFrame:
     return tagged.withColumn("country", F.expr(f"IF(country != '', country, '{UNKNOWN}')"))
 
 
-def ingest_index(outlines: DataFrame) -> OutlineIndex:
-    """The outlines, prepared for :func:`tag_countries` with the ingest's limit."""
-    return OutlineIndex(outlines, INGEST_LIMIT_M)
+def ingest_index(outlines: DataFrame, detailed: bool = False) -> OutlineIndex:
+    """The outlines, prepared for :func:`tag_countries` with the ingest's limit.
+
+    ``detailed`` outlines, with edges of tens rather than hundreds of kilometres, get a finer grid.
+    """
+    degrees = default_cell_degrees(outlines.sparkSession)
+    if detailed:
+        degrees = max(degrees / 2, FINEST_DEGREES)
+    return OutlineIndex(outlines, INGEST_LIMIT_M, Answer.NEAREST_NAME, cell_degrees=degrees)
 
 
 def tag_countries(events: DataFrame, index: OutlineIndex) -> DataFrame:
@@ -68,9 +80,8 @@ def delivery_points(deliveries: DataFrame) -> DataFrame:
 
 def with_mercator(points: DataFrame) -> DataFrame:
     """Add the Web Mercator coordinates ``x`` and ``y``, in metres to the millimetre."""
-    return points.selectExpr(
-        "*", f"round({geo.mercator_x('lon')}, 3) AS x", f"round({geo.mercator_y('lat')}, 3) AS y"
-    )
+    projected = {"x": geo.mercator_x("lon"), "y": geo.mercator_y("lat")}
+    return points.withColumns({name: geo.to_millimetres(sql) for name, sql in projected.items()})
 
 
 def retag_history(
@@ -106,14 +117,16 @@ def nearest_to_unknown(events: DataFrame, outlines: DataFrame) -> DataFrame:
     This shows how many events a wider search limit would give to each country.
     """
     points = geo.located(events.where(f"country IS NULL OR country = '{UNKNOWN}'"))
+    # This grid covers all oceans too, and has few points to serve, so it is a coarser one.
+    degrees = 2 * default_cell_degrees(events.sparkSession)
     return (
-        reverse_geocode(points.select("lon", "lat"), outlines, math.inf, cell_degrees=4)
+        reverse_geocode(points.select("lon", "lat"), outlines, math.inf, cell_degrees=degrees)
         .groupBy("zone_id", "country", "continent")
         .agg(
             F.expr("count(zone_id) AS earthquake_count"),
             F.expr(f"count_if(distance_m > {INGEST_LIMIT_M}) AS beyond_limit_count"),
-            F.expr("round(min(distance_m), 3) AS min_distance_m"),
-            F.expr("round(max(distance_m), 3) AS max_distance_m"),
+            geo.to_millimetres("min(distance_m)").alias("min_distance_m"),
+            geo.to_millimetres("max(distance_m)").alias("max_distance_m"),
         )
         .where("earthquake_count > 0")
     )
@@ -124,7 +137,7 @@ def exposure(events: DataFrame, outlines: DataFrame) -> DataFrame:
 
     A quake near a border shakes both sides, so an event counts for every outline that it is near.
     """
-    index = OutlineIndex(outlines, INGEST_LIMIT_M, every_outline=True)
+    index = OutlineIndex(outlines, INGEST_LIMIT_M, Answer.ALL_IN_RANGE)
     counts = (
         index.matches(geo.located(events).select("lon", "lat", "magnitude"))
         .groupBy("zone_id")

@@ -44,6 +44,7 @@ def append_by_load_day(facts: FactTable, history: DataFrame) -> None:
 
     It is a single job: every UTC day of ``loaded_at`` gets tasks of its own, as many as it needs.
     """
+    facts.recover()
     rows = history.withColumn("load_day", utc_date("loaded_at"))
     slots, tasks = [], 0
     for day, size in sorted(rows.groupBy("load_day").count().collect()):

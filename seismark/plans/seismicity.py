@@ -67,7 +67,7 @@ def cross_network_duplicates(
     The first three characters of an id name its network.
     """
     span = seconds * MICROS
-    nearby = Neighbourhood(geo.chord(metres), before=span, after=span)
+    nearby = Neighbourhood(geo.chord(metres), before=span, after=span, spans_per_bucket=4)
     reports = with_spacetime(geo.located(events)).selectExpr(
         "earthquake_id", "left(earthquake_id, 3) AS network", *"xyzt"
     )

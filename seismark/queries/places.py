@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seismark.functions.geo import on_globe
+from seismark.functions.geo import on_globe, to_millimetres
 from seismark.functions.severity import CLASS_FLOOR
 from seismark.operators.metrics import GreatCircle
-from seismark.operators.outline_index import OutlineIndex
 from seismark.plans import boundaries, geocoding
 from seismark.plans.geocoding import INGEST_LIMIT_M, with_default_country
 from seismark.plans.revisions import first_deliveries
@@ -19,7 +18,6 @@ from seismark.sources.inputs import read_input
 from seismark.sources.warehouse import Warehouse
 
 _MATCH = ("delivery_id", "zone_id", "country", "continent")
-_DISTANCE = "round(distance_m, 3) AS distance_m"
 
 
 def feed_to_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +72,7 @@ def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's nearest outline within the ingest's limit, or else ``Unknown``."""
     outlines = read_input(spark, data_dir, "boundaries")
     tagged = geocoding.reverse_geocode(_points(spark, data_dir), outlines, INGEST_LIMIT_M)
-    return with_default_country(tagged).selectExpr(*_MATCH, _DISTANCE)
+    return _with_distance(tagged)
 
 
 REVERSE_GEOCODE_SQL = f"""
@@ -100,7 +98,7 @@ def reverse_geocode_ground(spark: SparkSession, data_dir: str) -> DataFrame:
     points = _points(spark, data_dir).where(on_globe("lon", "lat"))
     outlines = read_input(spark, data_dir, "boundaries")
     tagged = geocoding.reverse_geocode(points, outlines, INGEST_LIMIT_M, metric=GreatCircle())
-    return with_default_country(tagged).selectExpr(*_MATCH, _DISTANCE)
+    return _with_distance(tagged)
 
 
 REVERSE_GEOCODE_GROUND_SQL = f"""
@@ -122,7 +120,7 @@ def approx_reverse_geocode(
 def regeocode_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-tag the history with the fine outlines, and count the moves between countries."""
     outlines = parse_outlines(read_input(spark, data_dir, "boundary_features"))
-    index = OutlineIndex(outlines, INGEST_LIMIT_M, cell_degrees=1.5)
+    index = geocoding.ingest_index(outlines, detailed=True)
     events = read_input(spark, data_dir, "earthquake")
     return geocoding.retag_history(Warehouse.scratch(spark), index, events)
 
@@ -173,3 +171,8 @@ FROM boundaries LEFT JOIN shaken USING (zone_id) GROUP BY ALL"""
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.delivery_points(read_input(spark, data_dir, "feed_features"))
+
+
+def _with_distance(tagged: DataFrame) -> DataFrame:
+    distance = to_millimetres("distance_m").alias("distance_m")
+    return with_default_country(tagged).select(*_MATCH, distance)

@@ -61,7 +61,8 @@ def test_the_busiest_cells_are_exact(spark, data_dir):
 def test_the_map_sample_stands_for_every_cell(spark, data_dir):
     cell, own = ["cell_lon", "cell_lat"], ["earthquake_id", "lon", "lat", "magnitude"]
     everything = exact(
-        data_dir, "SELECT *, floor(lon / 5) * 5 AS cell_lon, floor(lat / 5) * 5 AS cell_lat FROM placed"
+        data_dir,
+        "SELECT *, floor(lon / 5) * 5 AS cell_lon, floor(lat / 5) * 5 AS cell_lat FROM placed",
     )
     sample = maps.map_sample(spark, data_dir).toArrow().to_pandas()
     weak, drawn = everything[everything.magnitude < 6], sample[sample.magnitude < 6]
@@ -108,7 +109,8 @@ def test_catching_up_inserts_every_new_loadable_delivery(spark, sample_dir):
     expected = exact(
         sample_dir,
         """FROM deliveries ANTI JOIN quakes USING (earthquake_id, time)
-        WHERE complete AND significance IS NOT NULL AND time BETWEEN '2024-05-01' AND '2024-05-15'""",
+        WHERE complete AND significance IS NOT NULL
+            AND time BETWEEN '2024-05-01' AND '2024-05-15'""",
     )
     summary = loads.live_feed_ingest(spark, sample_dir)
     totals = rows(summary, "count(*)", "sum(failed_count)", "sum(inserted_count)")
@@ -163,7 +165,8 @@ def test_alerts_beat_the_commonest_level_without_seeing_held_out_ones(spark, war
     proposals = predictions.alert_model(spark, sample_dir)
     labelled = proposals.where("alert IS NOT NULL").toPandas()
     assert len(labelled) >= 500
-    assert (labelled.alert != labelled.predicted_alert).mean() <= 0.7 * (labelled.alert != "green").mean()
+    error_rate = (labelled.alert != labelled.predicted_alert).mean()
+    assert error_rate <= 0.7 * (labelled.alert != "green").mean()
 
     cutoff = at("2024-04-01")
     misleading = F.when(F.col("time") >= cutoff, "red").otherwise(F.col("alert"))

@@ -58,7 +58,8 @@ def test_a_range_of_days_touches_only_their_files(spark, warehouse, capsys):
     assert len(served.inputFiles()) == served.count() == 2
 
     warehouse.register_tables()
-    spark.sql("SELECT magnitude FROM earthquake WHERE event_date = '2024-01-02'").explain("formatted")
+    one_day = spark.sql("SELECT magnitude FROM earthquake WHERE event_date = '2024-01-02'")
+    one_day.explain("formatted")
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert "ReadSchema: struct<magnitude:double>" in plan
@@ -113,7 +114,8 @@ def test_a_failed_batch_is_reported_with_its_columns(spark, warehouse):
     staged = batches(spark, event(), event(depth=None), event(position="POINT(0 91)", depth=None))
     with pytest.raises(SchemaViolation, match="depth,position"):
         staging.merge_batches(warehouse, staged, strict=True)
-    assert rows(warehouse.last_report("failed_batches")) == [(date(2024, 1, 2), 2, "depth,position")]
+    report = warehouse.last_report("failed_batches")
+    assert rows(report) == [(date(2024, 1, 2), 2, "depth,position")]
     assert warehouse.facts.partitions() == []
 
 
@@ -157,8 +159,9 @@ def test_a_writer_killed_inside_a_commit_neither_loses_nor_doubles_rows(spark, w
     unpublished = f"{warehouse.facts.path}/_temporary/0/task_202401010000_0001_m_000001"
     FactTable(spark, unpublished).append(batches(spark, records[3]))
 
-    staging.merge_batches(warehouse, batches(spark, *records))
-    assert rows(warehouse.facts.read(), *FACT_COLUMNS) == rows(batches(spark, *records), *FACT_COLUMNS)
+    staged = batches(spark, *records)
+    staging.merge_batches(warehouse, staged)
+    assert rows(warehouse.facts.read(), *FACT_COLUMNS) == rows(staged, *FACT_COLUMNS)
 
 
 def test_revisions_move_and_withdraw_events(spark, warehouse, index):
@@ -183,7 +186,7 @@ def test_revisions_move_and_withdraw_events(spark, warehouse, index):
 
 @pytest.fixture
 def fragmented(spark, warehouse):
-    loads = [event(name, loaded_at=at(f"2024-01-0{day}")) for name, day in zip("cbaa", (2, 3, 4, 4))]
+    loads = [event(name, loaded_at=at(f"2024-01-0{day}")) for name, day in zip("cbaa", "2344")]
     maintenance.append_by_load_day(warehouse.facts, history(spark, *loads, event("whole", JAN_2)))
     return warehouse
 

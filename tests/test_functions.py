@@ -66,8 +66,8 @@ def test_wkt_is_written_in_plain_decimals(spark):
 
 
 def test_mercator_is_finite_and_symmetric(spark):
-    northing = F.expr(geo.mercator_y("v"))
-    zero, north, south, pole, other_pole = evaluate(spark, "double", [0, 45, -45, 90, -90], northing)
+    northings = evaluate(spark, "double", [0, 45, -45, 90, -90], F.expr(geo.mercator_y("v")))
+    zero, north, south, pole, other_pole = northings
     assert (zero, north, pole) == (0, -south, -other_pole)
     assert north == pytest.approx(5_621_521.486, abs=0.001)
     assert pole == pytest.approx(118_358_301, abs=500)

@@ -58,7 +58,8 @@ def test_a_feature_becomes_a_fact_row(spark, warehouse, index):
         "properties": {"mag": 5.4, "time": 1704110400123, "sig": 1, "extra": [{}]}}]}"""
     result = ingest.load_documents(warehouse, documents(spark, document(1, payload)), index)
 
-    assert (result.inserted, result.skipped_features.size, result.failed_documents.size) == (1, 0, 0)
+    assert result.inserted == 1
+    assert result.skipped_features.size == result.failed_documents.size == 0
     assert rows(warehouse.facts.read())[0][:9] == (
         *("q1", "POINT(12 0.00050)", 7.5, 5.4, at("2024-01-01 12:00:00.123")),
         *(None, 1, "B", "East"),
@@ -127,16 +128,16 @@ def test_kept_and_rejected_deliveries_add_up(spark, warehouse):
 
 def test_a_refetch_replaces_only_its_own_payload(spark, warehouse):
     text = ' {\r\n"é 𝔘": \x00\n\n'
-    first = [document(1, "old"), document(2, "other feed", feed_id=2), document(3, "", "2024-01-02")]
+    first = [document(1, "old"), document(2, "other", feed_id=2), document(3, "", "2024-01-02")]
     extract.land_attempts(warehouse, documents(spark, *first))
     untouched = {name for name in data_files(warehouse.landing.path) if "20240102-" in name}
 
-    later = documents(spark, document(0, "stale"), document(5, text), document(6, "", http_status=500))
+    later = [document(0, "stale"), document(5, text), document(6, "", http_status=500)]
     for _ in range(2):
-        failed = extract.land_attempts(warehouse, later)
+        failed = extract.land_attempts(warehouse, documents(spark, *later))
 
     landed = warehouse.landing.read()
-    assert rows(landed, "document_id", "payload") == [(2, "other feed"), (3, ""), (5, text)]
+    assert rows(landed, "document_id", "payload") == [(2, "other"), (3, ""), (5, text)]
     assert rows(extract.landing_manifest(landed).where("document_id = 5"), "sha256") == [
         (hashlib.sha256(text.encode()).hexdigest(),)
     ]

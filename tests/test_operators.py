@@ -55,7 +55,8 @@ def test_chains_in_dense_swarms_equal_all_pairs_linkage(spark, small_box):
     seconds = (4100 * (clumps // 6) + chance.normal(0, 110, len(clumps))).round()
 
     phi, lam = np.radians(lat)[:, None], np.radians(lon)[:, None]
-    half = np.sin((phi - phi.T) / 2) ** 2 + np.cos(phi) * np.cos(phi.T) * np.sin((lam - lam.T) / 2) ** 2
+    half = np.sin((phi - phi.T) / 2) ** 2
+    half += np.cos(phi) * np.cos(phi.T) * np.sin((lam - lam.T) / 2) ** 2
     near = 2 * 6_371_000 * np.arcsin(np.sqrt(half)) <= 10_000
     linked = near & (np.abs(seconds[:, None] - seconds) <= 3600)
     expected = brute_force_groups(np.argwhere(linked).tolist())
@@ -83,7 +84,8 @@ def test_the_as_of_join_finds_the_next_row_across_slices(spark):
     tables = (frame(spark, "n int, key string, at timestamp", records) for records in (left, right))
 
     def following(row):
-        later = [(r["at"], r["n"]) for r in right if r["key"] == row["key"] and r["at"] >= row["at"]]
+        own = [other for other in right if other["key"] == row["key"]]
+        later = [(other["at"], other["n"]) for other in own if other["at"] >= row["at"]]
         return min(later)[1] if later else None
 
     found = rows(join_next(*tables, "key", "at"), "n", "next.n AS found")

@@ -10,7 +10,7 @@ import pytest
 
 from seismark.operators.materialize import BROADCAST_SETTING
 from seismark.operators.metrics import GreatCircle
-from seismark.operators.outline_index import OutlineIndex
+from seismark.operators.outline_index import Answer, OutlineIndex
 from seismark.operators.simplify import simplify_outlines
 from seismark.plans.geocoding import reverse_geocode
 from seismark.queries.shared_sql import nearest_outline
@@ -47,8 +47,10 @@ def points(spark, places):
 
 
 def test_hand_computed_cases(spark, index):
-    found = index.nearest(points(spark, CASES.values()))
+    found = reverse_geocode(points(spark, CASES.values()), outlines(spark), 300_000)
     assert set(rows(found, "lon", "lat", "country", "round(distance_m)")) == set(CASES.values())
+    named = index.nearest(points(spark, CASES.values()))
+    assert set(rows(named, "lon", "lat", "country")) == {case[:3] for case in CASES.values()}
 
 
 def test_the_default_limit_reaches_only_just_offshore(spark):
@@ -97,22 +99,26 @@ def scribbled_world(chance: random.Random) -> tuple[list[dict], list[dict]]:
 
 
 @pytest.mark.parametrize(
-    ("limit", "on_ground", "every_outline", "cell_degrees"),
+    ("limit", "answer", "on_ground", "cell_degrees"),
     [
-        (300_000, False, False, 2),
-        (10_000, False, False, 0.7),
-        (2_000_000, False, False, 3),
-        (math.inf, False, False, 4),
-        (300_000, False, True, 5),
-        (300_000, True, False, 2),
-        (3_000_000, True, True, 6),
+        (300_000, Answer.NEAREST_DISTANCE, False, 2),
+        (300_000, Answer.NEAREST_NAME, False, 0.5),
+        (10_000, Answer.NEAREST_DISTANCE, False, 0.7),
+        (2_000_000, Answer.NEAREST_DISTANCE, False, 3),
+        (math.inf, Answer.NEAREST_DISTANCE, False, 4),
+        (300_000, Answer.ALL_IN_RANGE, False, 5),
+        (300_000, Answer.NEAREST_DISTANCE, True, 2),
+        (300_000, Answer.NEAREST_NAME, True, 1),
+        (3_000_000, Answer.ALL_IN_RANGE, True, 6),
     ],
 )
-def test_the_join_equals_brute_force(spark, limit, on_ground, every_outline, cell_degrees):
+def test_the_join_equals_brute_force(spark, limit, answer, on_ground, cell_degrees):
     zones, places = scribbled_world(random.Random(cell_degrees + on_ground))
     metric = GreatCircle() if on_ground else None
-    index = OutlineIndex(outlines(spark, zones), limit, metric, every_outline, cell_degrees)
-    join = index.matches if every_outline else index.nearest
+    index = OutlineIndex(outlines(spark, zones), limit, answer, metric, cell_degrees)
+    lists_all = answer is Answer.ALL_IN_RANGE
+    found = (index.matches if lists_all else index.nearest)(frame(spark, POINTS, places))
+    found = found.drop("country", "continent")
 
     with duckdb.connect() as database:
         database.register("zones", arrow_table("boundaries", zones))
@@ -120,9 +126,9 @@ def test_the_join_equals_brute_force(spark, limit, on_ground, every_outline, cel
         expected = database.sql(f"""
             WITH {nearest_outline("points", "zones", min(limit, 1e12), on_ground)}
             SELECT lon, lat, zone_id, distance AS distance_m
-            FROM points {"JOIN distances" if every_outline else "LEFT JOIN nearest"} USING (lon, lat)
+            FROM points {"JOIN distances" if lists_all else "LEFT JOIN nearest"} USING (lon, lat)
         """).to_arrow_table()
-    assert_same_rows(join(frame(spark, POINTS, places)).select(expected.column_names), expected)
+    assert_same_rows(found, expected.select(found.columns))
 
 
 def test_thinning_drops_only_vertices_within_the_tolerance(spark):

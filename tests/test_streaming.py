@@ -36,7 +36,8 @@ def test_a_batch_that_fails_after_writing_is_replayed_harmlessly(
     spark, warehouse, awkward_dir, job_type, table, statement
 ):
     is_ingest = job_type is DocumentIngest
-    job = job_type(warehouse, *([read_input(spark, awkward_dir, "boundaries")] if is_ingest else []))
+    outlines = read_input(spark, awkward_dir, "boundaries")
+    job = job_type(warehouse, outlines) if is_ingest else job_type(warehouse)
     written, write_batch = [], job.write_batch
 
     def write_and_fail_once(batch, batch_id):
