@@ -57,9 +57,10 @@ def load(warehouse: Warehouse) -> LinearRegressionModel:
 
 
 def predict(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_significance``, which is never negative."""
+    """Add ``predicted_significance``, to two decimals and never negative."""
     scored = model.transform(_with_predictors(rows))
-    return scored.selectExpr(*rows.columns, "greatest(prediction, 0d) AS predicted_significance")
+    estimate = "rint(greatest(prediction, 0d) * 100) / 100 AS predicted_significance"
+    return scored.selectExpr(*rows.columns, estimate)
 
 
 def train_and_evaluate(warehouse: Warehouse, deliveries: DataFrame, cutoff: datetime) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seismark.operators.materialize import materialize, measure
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

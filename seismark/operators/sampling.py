@@ -19,10 +19,11 @@ def balanced_sample(
 ) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, or all if it has fewer.
 
-    The sample is systematic: picture a group's rows in the order of ``stratum``, a whole number,
-    shuffled within each stratum, and take evenly spaced ones from a random start. Every row has the
-    same chance, copies of a row included, but means of whatever the strata follow vary far less
-    than in a plain random sample. ``weight`` is the number of rows that a drawn row stands for.
+    The sample is systematic: picture a group's rows lined up by ``stratum``, a whole number, half
+    of them ascending and then the other half descending, and take evenly spaced ones from a random
+    start. Every row has the same chance, copies of a row included, but means of whatever the strata
+    follow vary far less than in a plain random sample. ``weight`` is the number of rows that a
+    drawn row stands for.
 
     Chance comes from hashes of the values, so the same rows give the same sample however they are
     partitioned and whichever tasks are retried.
@@ -51,13 +52,14 @@ def balanced_sample(
 def _quotas(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFrame:
     """How many of a group's evenly spaced draws fall into each of its strata."""
     keys = ", ".join(group)
+    there_and_back = "pmod(_stratum, 2), IF(pmod(_stratum, 2) = 0, _stratum, -_stratum)"
     return (
         rows.groupBy(*group, "_stratum")
         .agg(F.expr("count(*) AS members"))
         .selectExpr(
             "*",
             f"sum(members) OVER (PARTITION BY {keys}) AS total",
-            f"sum(members) OVER (PARTITION BY {keys} ORDER BY _stratum) AS through",
+            f"sum(members) OVER (PARTITION BY {keys} ORDER BY {there_and_back}) AS through",
         )
         .selectExpr(
             "*",

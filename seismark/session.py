@@ -17,19 +17,23 @@ log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
+_SETTINGS = {
+    # Let Spark drop a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of the ingest generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike INT96, this type has Parquet statistics, so that time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def build_session(
     app_name: str = "seismark", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark
@@ -45,8 +49,6 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # A small batch can touch many days; keep its files from queueing up in one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        # Unlike INT96, this type has Parquet statistics, so that time filters skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # List the days of a table in one wave of tasks instead of one task per day.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
     }

@@ -1,0 +1,90 @@
+"""Physical plans: what is read, and what happens to a key that holds a third of the rows."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from seismark.operators.asof import join_next
+from seismark.operators.materialize import BROADCAST_SETTING, join_side
+from seismark.plans import revisions, seismicity
+from seismark.queries import places, statistics, summaries
+from seismark.session import shared_folder
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """Runs a DataFrame and returns its final plan."""
+
+    def run(result) -> str:
+        result.toArrow()
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    return run
+
+
+@pytest.fixture
+def skewed(spark, set_conf):
+    """Rows of which a third share a key, with Spark's size limits scaled down to match."""
+    set_conf(BROADCAST_SETTING, 1000)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    return spark.range(30_000).selectExpr("id AS n", "IF(id % 3 = 0, 'hot', string(id)) AS key")
+
+
+def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
+    plan = plan_of(summaries.share_by_class(spark, sample_dir))
+    assert "IsNotNull(country), GreaterThanOrEqual(magnitude,3.0)" in plan
+    assert "struct<magnitude:double,country:string,continent:string>" in plan
+
+    plan = plan_of(places.mercator_points(spark, sample_dir))
+    assert "struct<delivery_id:bigint,geometry:struct<coordinates:array<double>>>" in plan
+
+
+def test_the_totals_of_a_pie_do_not_scan_the_events_again(spark, sample_dir, plan_of):
+    assert "ReusedExchange" in plan_of(summaries.share_by_country(spark, sample_dir))
+
+
+def test_top_events_are_filtered_before_any_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(statistics.strongest_events(spark, sample_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_side_too_large_to_broadcast_lets_a_hot_key_be_split(skewed, plan_of):
+    counts = join_side(skewed.groupBy("key").count(), row_bytes=F.lit(32))
+    assert "SortMergeJoin(skew=true)" in plan_of(skewed.join(counts, "key"))
+
+
+def test_the_as_of_join_splits_a_hot_key(skewed, plan_of):
+    timed = skewed.withColumn("at", F.timestamp_seconds(F.lit(0)))
+    assert "skew=true" in plan_of(join_next(timed, timed, "key", "at"))
+
+
+def test_a_giant_alias_group_is_split(skewed, plan_of):
+    deliveries = skewed.selectExpr("string(n) AS id", "struct(key AS ids) AS properties")
+    groups = revisions.alias_groups(deliveries)
+    assert "skew=true" in plan_of(groups)
+    assert groups.where("group_size = 10001").count() == 10_001
+
+
+def test_a_crowd_in_one_place_and_instant_is_never_paired_with_itself(spark):
+    # All pairs would be forty thousand million.
+    crowd = spark.range(200_000).selectExpr(
+        "concat('net', id) AS earthquake_id",
+        "concat('POINT(', 10 + id % 500 / 5e3, ' ', 20 + id div 500 / 5e3, ')') AS position",
+        "timestamp_seconds(id % 7) AS time",
+        "3d AS magnitude",
+    )
+    assert seismicity.cross_network_duplicates(crowd).isEmpty()
+    assert [row.event_count for row in seismicity.event_sequences(crowd).collect()] == [200_000]
+
+
+def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(spark)
