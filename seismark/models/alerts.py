@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seismark.functions.severity import ALERT_LEVELS, alert_name, alert_rank
 from seismark.models.evaluation import store_predictions
+from seismark.models.linear import index_of_greatest, weighted_sum
 from seismark.operators.materialize import measure
 from seismark.sources.warehouse import Warehouse
 
@@ -34,15 +35,18 @@ def train(events: DataFrame) -> tuple[LogisticRegressionModel, str]:
     )
     if not any(totals.values()):
         raise ValueError("No event has an alert level to learn from")
-    examples = _assembled(examples).withColumn("label", alert_rank("alert") - 1)
+    assembler = VectorAssembler(inputCols=list(_PREDICTORS), outputCol="features")
+    examples = assembler.transform(examples).withColumn("label", alert_rank("alert") - 1)
     model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4).fit(examples)
     return model, max(totals, key=totals.get)
 
 
 def predict(model: LogisticRegressionModel, events: DataFrame) -> DataFrame:
     """Add ``predicted_alert``, from magnitude and depth alone."""
-    scored = model.transform(_assembled(_with_predictors(events)))
-    level = alert_name(F.col("prediction") + 1)
+    per_level = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+    scores = ", ".join(weighted_sum(_PREDICTORS, *fitted) for fitted in per_level)
+    scored = _with_predictors(events).selectExpr("*", f"array({scores}) AS scores")
+    level = alert_name(F.expr(f"{index_of_greatest('scores')} + 1"))
     return scored.select(*events.columns, level.alias("predicted_alert"))
 
 
@@ -64,7 +68,3 @@ def train_and_evaluate(warehouse: Warehouse, events: DataFrame, cutoff: datetime
 
 def _with_predictors(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _PREDICTORS.items()))
-
-
-def _assembled(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(_PREDICTORS), outputCol="features").transform(rows)

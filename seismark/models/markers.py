@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions import geo
+from seismark.models.linear import index_of_greatest, weighted_sum
 from seismark.operators.materialize import measure
 
 
@@ -26,7 +27,7 @@ def learn_markers(events: DataFrame, count: int = 50, seed: int = 0) -> np.ndarr
         first=F.expr("min(features)"),
     )
     if min(count, seen["cells"]) > 1:
-        k_means = KMeans(k=count, weightCol="weight", seed=seed, maxIter=12, tol=2e-3)
+        k_means = KMeans(k=count, weightCol="weight", seed=seed, maxIter=8, tol=2e-3)
         fitted = k_means.fit(cells.withColumn("features", array_to_vector("features")))
         centres = np.array(fitted.clusterCenters())
     else:
@@ -37,13 +38,15 @@ def learn_markers(events: DataFrame, count: int = 50, seed: int = 0) -> np.ndarr
 def summarise_by_marker(events: DataFrame, markers: np.ndarray) -> DataFrame:
     """Each marker that is nearest to some events, with its place and those events' totals."""
     # On the unit sphere the nearest marker is the one with the greatest dot product.
-    closeness = ", ".join(f"x * {x!r}d + y * {y!r}d + z * {z!r}d" for x, y, z in markers.tolist())
+    closeness = ", ".join(weighted_sum("xyz", marker) for marker in markers)
     x, y, z = markers.T
     places = {"lon": np.degrees(np.arctan2(y, x)), "lat": np.degrees(np.arctan2(z, np.hypot(x, y)))}
     totals, seen = measure(
         _on_sphere(events)
+        # Without null checks, the generated code stays small enough for the JVM to compile it.
+        .fillna(0.0, list("xyz"))
         .selectExpr("magnitude", f"array({closeness}) AS closeness")
-        .groupBy(F.expr("int(array_position(closeness, array_max(closeness))) - 1 AS nearest"))
+        .groupBy(F.expr(f"{index_of_greatest('closeness')} AS nearest"))
         .agg(F.expr("count(*) AS earthquake_count"), F.expr("max(magnitude) AS max_magnitude")),
         used=F.expr("sort_array(collect_list(nearest))"),
     )

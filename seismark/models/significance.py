@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seismark.functions.features import finite, flatten_features
 from seismark.functions.severity import ALERT_LEVELS
 from seismark.models.evaluation import store_predictions
+from seismark.models.linear import weighted_sum
 from seismark.operators.materialize import measure
 from seismark.session import side_by_side
 from seismark.sources.warehouse import Warehouse
@@ -39,7 +40,8 @@ def describe_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def train(rows: DataFrame) -> tuple[LinearRegressionModel, float]:
     """Fit the model to the rows with a significance. Returns it and their mean significance."""
-    labelled = _with_predictors(rows.where("significance IS NOT NULL"))
+    assembler = VectorAssembler(inputCols=list(_PREDICTORS), outputCol="predictors")
+    labelled = assembler.transform(_with_predictors(rows.where("significance IS NOT NULL")))
     examples, seen = measure(
         labelled.select("predictors", "significance"), mean=F.avg("significance")
     )
@@ -58,9 +60,9 @@ def load(warehouse: Warehouse) -> LinearRegressionModel:
 
 def predict(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_significance``, to two decimals and never negative."""
-    scored = model.transform(_with_predictors(rows))
-    estimate = "rint(greatest(prediction, 0d) * 100) / 100 AS predicted_significance"
-    return scored.selectExpr(*rows.columns, estimate)
+    score = weighted_sum(_PREDICTORS, model.coefficients.toArray(), model.intercept)
+    estimate = f"rint(greatest({score}, 0d) * 100) / 100 AS predicted_significance"
+    return _with_predictors(rows).selectExpr(*rows.columns, estimate)
 
 
 def train_and_evaluate(warehouse: Warehouse, deliveries: DataFrame, cutoff: datetime) -> DataFrame:
@@ -84,5 +86,4 @@ def train_and_evaluate(warehouse: Warehouse, deliveries: DataFrame, cutoff: date
 
 
 def _with_predictors(rows: DataFrame) -> DataFrame:
-    named = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _PREDICTORS.items()))
-    return VectorAssembler(inputCols=list(_PREDICTORS), outputCol="predictors").transform(named)
+    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _PREDICTORS.items()))

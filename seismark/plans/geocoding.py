@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from seismark.functions import geo
 from seismark.functions.features import flatten_features
-from seismark.operators.materialize import materialize
-from seismark.operators.metrics import MARGIN_M, TIE_M
+from seismark.operators.metrics import TIE_M
 from seismark.operators.outline_index import (
     FINEST_DEGREES,
     Answer,
     OutlineIndex,
     default_cell_degrees,
 )
-from seismark.operators.simplify import simplify_outlines
+from seismark.operators.raster import nearest_by_pixel
 from seismark.session import side_by_side
 from seismark.sources.warehouse import Warehouse
 
@@ -43,12 +42,14 @@ def reverse_geocode(
 def approximate_geocode(
     points: DataFrame, outlines: DataFrame, max_distance: float, error_m: float
 ) -> DataFrame:
-    """Geocode against thinned outlines, naming one at most ``error_m`` farther than the nearest.
+    """Add the names of an outline that is at most ``error_m`` farther than the nearest.
 
-    Half of the error goes to each of the two outlines that a choice compares.
+    With detailed outlines and many points this costs a fraction of the exact join.
     """
-    thinned = materialize(simplify_outlines(outlines, error_m / 2 - MARGIN_M))
-    return reverse_geocode(points, thinned, max_distance, answer=Answer.NEAREST_NAME)
+    # The index serves only the distinct pixels, so a coarser and cheaper one does.
+    degrees = 1.5 * default_cell_degrees(points.sparkSession)
+    index = OutlineIndex(outlines, max_distance, Answer.NEAREST_NAME, cell_degrees=degrees)
+    return nearest_by_pixel(points, index, error_m)
 
 
 def with_default_country(tagged: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import duckdb
 import pytest
@@ -11,8 +12,7 @@ import pytest
 from seismark.operators.materialize import BROADCAST_SETTING
 from seismark.operators.metrics import GreatCircle
 from seismark.operators.outline_index import Answer, OutlineIndex
-from seismark.operators.simplify import simplify_outlines
-from seismark.plans.geocoding import reverse_geocode
+from seismark.plans.geocoding import approximate_geocode, reverse_geocode
 from seismark.queries.shared_sql import nearest_outline
 from tests.builders import arrow_table, box, frame, outlines, rows, zone
 from tests.comparison import assert_same_rows
@@ -131,10 +131,8 @@ def test_the_join_equals_brute_force(spark, limit, answer, on_ground, cell_degre
     assert_same_rows(found, expected.select(found.columns))
 
 
-def test_thinning_drops_only_vertices_within_the_tolerance(spark):
-    wobble = [[lon, 0.05 * (lon % 2)] for lon in range(9)]
-    spike = [[8, 4], [6, 4], [5, 9], [4, 4], [0, 4]]
-    shape = outlines(spark, [zone(1, "A", "B", [[*wobble, *spike, wobble[0]]])])
-    [(thinned,)] = rows(simplify_outlines(shape, 6_000), "geometry[0][0]")
-    assert thinned == [[0, 0], [8, 0], *spike, [0, 0]]
-    assert rows(simplify_outlines(shape, 5_000), "size(geometry[0][0])") == [(15,)]
+def test_the_raster_agrees_wherever_the_answer_is_not_in_doubt(spark):
+    doubtful = ("just within the limit", "just beyond it", "a tie")
+    clear = [case for name, case in CASES.items() if name not in doubtful]
+    found = approximate_geocode(points(spark, clear * 2), outlines(spark), 300_000, 25_000)
+    assert Counter(rows(found, "lon", "lat", "country")) == {case[:3]: 2 for case in clear}
