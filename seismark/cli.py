@@ -34,9 +34,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _load_boundaries(warehouse: Warehouse, options: Namespace) -> None:
-    """Store a GeoJSON file of country outlines, unless outlines are stored already."""
-    features = geojson.read_outline_features(warehouse.spark, options.path)
-    print("Stored" if boundaries.load_release(warehouse, features) else "Stored already")
+    """Store country outlines, from GeoJSON or Parquet, unless some are stored already."""
+    if options.path.rstrip("/").endswith(".parquet"):
+        boundaries.ensure_boundaries(warehouse, _read(warehouse, options.path, "boundaries"))
+    else:
+        features = geojson.read_outline_features(warehouse.spark, options.path)
+        boundaries.load_release(warehouse, features)
 
 
 def _import_history(warehouse: Warehouse, options: Namespace) -> None:
@@ -58,6 +61,11 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     )
 
 
+def _ingest_landed(warehouse: Warehouse, options: Namespace) -> None:
+    """Load the days that are in the landing folder, or some of them."""
+    ingest.ingest_landed(warehouse, options.first_day, options.last_day, options.on_invalid)
+
+
 def _ingest_files(warehouse: Warehouse, options: Namespace) -> None:
     """Load the GeoJSON files that have arrived in a folder since the last run."""
     documents = geojson.read_documents(warehouse.spark, options.path, as_stream=True)
@@ -96,6 +104,12 @@ def _dashboard(warehouse: Warehouse, options: Namespace) -> None:
     dashboard.publish_charts(warehouse, warehouse.facts.read())
 
 
+def _regeocode(warehouse: Warehouse, options: Namespace) -> None:
+    """Re-tag the fact table from a GeoJSON file of outlines; later loads keep the stored ones."""
+    outlines = geojson.parse_outlines(geojson.read_outline_features(warehouse.spark, options.path))
+    geocoding.retag_history(warehouse, geocoding.ingest_index(outlines, detailed=True))
+
+
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite the days that late loads have fragmented."""
     maintenance.compact(warehouse.facts)
@@ -143,17 +157,16 @@ def _parser() -> ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     command(_load_boundaries, "warehouse", "path")
     command(_import_history, "warehouse", "path")
-    for run in (_fetch, _ingest):
-        fetching = command(run, "warehouse", "url")
-        fetching.add_argument("--first-day", required=run is _fetch, **day)
-        fetching.add_argument("--last-day", required=run is _fetch, **day)
+    fetch, daily = command(_fetch, "warehouse", "url"), command(_ingest, "warehouse", "url")
+    landed = command(_ingest_landed, "warehouse")
+    for ranged in (fetch, daily, landed):
+        ranged.add_argument("--first-day", required=ranged is fetch, **day)
+        ranged.add_argument("--last-day", required=ranged is fetch, **day)
+    for fetching in (fetch, daily):
         fetching.add_argument("--feed-id", type=int, default=0)
-    fetching.add_argument(
-        "--on-invalid",
-        type=OnInvalid,
-        default=OnInvalid.FAIL_RUN,
-        metavar="|".join(choice.value for choice in OnInvalid),
-    )
+    for loading, default in ((daily, OnInvalid.FAIL_RUN), (landed, OnInvalid.SKIP_DOCUMENT)):
+        choices = "|".join(choice.value for choice in OnInvalid)
+        loading.add_argument("--on-invalid", type=OnInvalid, default=default, metavar=choices)
     command(_ingest_files, "warehouse", "path").add_argument(
         "--every", help="keep running at this interval, such as '1 minute'"
     )
@@ -161,6 +174,7 @@ def _parser() -> ArgumentParser:
         "--tolerant", action="store_true", help="quarantine bad rows and drop repeated keys"
     )
     command(_revise, "warehouse", "path")
+    command(_regeocode, "warehouse", "path")
     summarise = command(_summarise, "warehouse")
     summarise.add_argument("--lookback-days", type=int, default=0)
     summarise.add_argument("--full-refresh", action="store_true")

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions.features import finite, flatten_features
@@ -33,8 +33,7 @@ _PREDICTORS = {
 
 def describe_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries that have a magnitude, with the columns that the model reads."""
-    felt = ("properties.felt", finite("properties.cdi").alias("cdi"))
-    flat = flatten_features(deliveries, "delivery_id", "received_at", *felt)
+    flat = flatten_features(deliveries, "delivery_id", "received_at", *_felt_reports())
     return flat.where("magnitude IS NOT NULL")
 
 
@@ -65,6 +64,14 @@ def predict(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
     return _with_predictors(rows).selectExpr(*rows.columns, estimate)
 
 
+def fill_missing(model: LinearRegressionModel, deliveries: DataFrame) -> DataFrame:
+    """The deliveries with an estimate in place of each null ``sig``, ready to be loaded."""
+    estimated = predict(model, flatten_features(deliveries, "*", *_felt_reports()))
+    estimate = "nvl2(magnitude, try_cast(rint(predicted_significance) AS bigint), NULL)"
+    filled = F.col("properties").withField("sig", F.expr(f"coalesce(significance, {estimate})"))
+    return estimated.withColumn("properties", filled).select(deliveries.columns)
+
+
 def train_and_evaluate(warehouse: Warehouse, deliveries: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from what was received before the cutoff, store the model, and estimate the rest."""
     rows = describe_deliveries(deliveries)
@@ -85,5 +92,9 @@ def train_and_evaluate(warehouse: Warehouse, deliveries: DataFrame, cutoff: date
     return stored
 
 
+def _felt_reports() -> list[Column]:
+    return [F.expr("properties.felt"), finite("properties.cdi").alias("cdi")]
+
+
 def _with_predictors(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _PREDICTORS.items()))

@@ -19,7 +19,7 @@ from seismark.functions import geo
 from seismark.functions.utc import MICROS
 from seismark.operators.components import connected_components
 from seismark.operators.materialize import join_side, materialize, measure
-from seismark.operators.proximity import Neighbourhood, with_spacetime, within
+from seismark.operators.proximity import Neighbourhood, is_short, with_spacetime, within
 
 # A box of at most this many points, or one halved this often, is split into its single places.
 SMALL_BOX = 48
@@ -94,11 +94,8 @@ def _neighbouring_cells(cells: DataFrame, reach: float) -> DataFrame:
 
 def _judge(pairs: DataFrame, metres: float, span: int) -> DataFrame:
     """Drop the pairs of boxes that cannot be linked, and mark those that surely are."""
-    gaps = " + ".join(
-        f"pow(greatest(u.low.{axis} - v.high.{axis}, v.low.{axis} - u.high.{axis}, 0d), 2d)"
-        for axis in "xyz"
-    )
-    possible = f"v.earliest.t - u.latest.t <= {span} AND {gaps} <= {geo.chord(metres) ** 2!r}d"
+    gaps = (f"greatest(u.low.{c} - v.high.{c}, v.low.{c} - u.high.{c}, 0d)" for c in "xyz")
+    possible = f"v.earliest.t - u.latest.t <= {span} AND {is_short(gaps, metres)}"
     return pairs.where(possible).selectExpr(
         "u.cell AS a",
         "v.cell AS b",

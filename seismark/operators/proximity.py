@@ -5,6 +5,7 @@ Places are points on the unit sphere, so the poles and the antimeridian need no
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -23,8 +24,13 @@ def with_spacetime(events: DataFrame) -> DataFrame:
 
 def within(left: str, right: str, metres: float) -> str:
     """SQL for whether two rows or structs with ``x, y, z`` are at most this far apart."""
-    gaps = " + ".join(f"pow({left}.{axis} - {right}.{axis}, 2d)" for axis in "xyz")
-    return f"{gaps} <= {geo.chord(metres) ** 2!r}d"
+    return is_short((f"{left}.{axis} - {right}.{axis}" for axis in "xyz"), metres)
+
+
+def is_short(gaps: Iterable[str], metres: float) -> str:
+    """SQL for whether a step with these components on the unit sphere is at most this long."""
+    squares = " + ".join(f"({gap}) * ({gap})" for gap in gaps)
+    return f"{squares} <= {geo.chord(metres) ** 2!r}d"
 
 
 @dataclass(frozen=True)

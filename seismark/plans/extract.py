@@ -43,13 +43,19 @@ def extract_days(
             {"feed_id": F.lit(feed_id), "fetched_at": F.lit(datetime.now(timezone.utc))}
         ).withColumn("document_id", F.xxhash64("feed_id", "interval_start", "fetched_at"))
         day = utc_date("interval_start")
-        failed = F.collect_set(F.when(~was_answered(), day))
+        outcome = {
+            "days": F.collect_set(day),
+            "failed": F.collect_set(F.when(~was_answered(), day)),
+            "cause": F.max(F.when(~was_answered(), F.concat_ws(" ", "http_status", "payload"))),
+        }
         # Staging keeps the later steps from sending the requests a second time.
-        with warehouse.stage(documents, days=F.collect_set(day), failed=failed) as (staged, seen):
+        with warehouse.stage(documents, **outcome) as (staged, seen):
             warehouse.landing.land(staged.where(~day.isin(seen["failed"])))
         pending.difference_update(set(seen["days"]) - set(seen["failed"]))
         if pending:
-            raise FeedError(f"No answer for {len(pending)} days, the first being {min(pending)}")
+            raise FeedError(
+                f"No answer for {len(pending)} days from {min(pending)} on: {seen['cause']}"
+            )
 
     retry.run(attempt)
 

@@ -6,7 +6,6 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 from enum import Enum
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -104,6 +103,18 @@ def ingest_from_service(
     return load_documents(warehouse, own, index, retry, on_invalid)
 
 
+def ingest_landed(
+    warehouse: Warehouse,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    on_invalid: OnInvalid = OnInvalid.SKIP_DOCUMENT,
+) -> IngestResult:
+    """Load intervals that are in the landing folder already, such as those of a backfill."""
+    index = ingest_index(ensure_boundaries(warehouse))
+    landed = warehouse.landing.read_intervals(first_day, last_day)
+    return load_documents(warehouse, landed, index, on_invalid=on_invalid)
+
+
 def load_documents(
     warehouse: Warehouse,
     documents: DataFrame,
@@ -139,8 +150,9 @@ def load_documents(
         if on_invalid is OnInvalid.FAIL_RUN and failed.size:
             raise SchemaViolation(f"Documents failed: {failed}")
         loadable = failed.remove_from(kept, "document_id")
-        merge = partial(insert_absent, warehouse.facts, loadable, seen["days"])
-        inserted = retry.run(partial(merge, batch="document_id", order="fetched_at"))
+        inserted = retry.run(
+            insert_absent, warehouse.facts, loadable, seen["days"], "document_id", "fetched_at"
+        )
     log.info("Inserted %d events", inserted)
     return IngestResult(inserted, skipped, failed)
 

@@ -89,7 +89,7 @@ def compact(facts: FactTable) -> DataFrame:
         file_layout(facts), days=F.expr("collect_set(IF(fragmented, string(event_date), NULL))")
     )
     if seen["days"]:
-        facts.rewrite_days(seen["days"], facts.read_partitions(seen["days"]))
+        facts.rewrite(facts.read_partitions(seen["days"]), seen["days"])
     return layout
 
 
@@ -106,5 +106,9 @@ def deduplicate(facts: FactTable, events: DataFrame | None = None) -> DataFrame:
     """Make the fact table hold one row per event of ``events``, by default its own rows."""
     facts.recover()
     kept = materialize(one_row_per_event(facts.read() if events is None else events))
-    facts.rewrite(kept)
+    # A row that outlives its repeats forgets its batch. A replay of that batch would otherwise take
+    # the missing repeats for an interrupted write, and bring them back.
+    batches = {"run_date", "document_id"} & set(kept.columns)
+    forgotten = {name: F.expr(f"IF(removed_count > 0, NULL, {name})") for name in batches}
+    facts.rewrite(kept.withColumns(forgotten))
     return kept.select(*FACT_COLUMNS, "removed_count")

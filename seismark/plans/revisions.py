@@ -60,7 +60,7 @@ def apply_revisions(facts: FactTable, deliveries: DataFrame, index: OutlineIndex
     )
     others = facts.read_partitions(days).join(ids, "earthquake_id", "left_anti")
     revised = current.select(*FACT_COLUMNS, "lon", "lat", "loaded_at")
-    facts.rewrite_days(days, others.unionByName(revised, allowMissingColumns=True))
+    facts.rewrite(others.unionByName(revised, allowMissingColumns=True), days)
     return days
 
 

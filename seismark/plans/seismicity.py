@@ -9,7 +9,7 @@ from seismark.functions import geo
 from seismark.functions.severity import STRONG_MAGNITUDE
 from seismark.functions.utc import HOUR, MICROS
 from seismark.operators.linkage import link_chains
-from seismark.operators.materialize import broadcast_if_small, measure
+from seismark.operators.materialize import broadcast_if_small, materialize, measure
 from seismark.operators.proximity import Neighbourhood, with_spacetime, within
 from seismark.operators.ranking import first_per_key
 from seismark.session import parallelism
@@ -37,8 +37,8 @@ def aftershock_counts(
     probes = nearby.probes(shocks.drop("position", "time"))
     probes = broadcast_if_small(probes, seen["probe_bytes"] or 0)
 
-    candidates = nearby.targets(points.drop("position", "time"))
-    followers = _mark_shared_ids(candidates.join(probes, "bucket", "left_semi").distinct())
+    candidates = nearby.targets(points.drop("position", "time")).join(probes, "bucket", "left_semi")
+    followers = _mark_shared_ids(materialize(candidates.distinct()))
     follows = (
         f"f.t > m.t AND f.t - m.t <= {span} AND f.magnitude < m.magnitude "
         f"AND {within('f', 'm', metres)} AND f.earthquake_id != m.earthquake_id"

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +62,7 @@ def merge_batches(
                 return MergeResult(inserted, failed, finished=False)
             days = sorted(seen["days"])[write::writes]
             rows = valid.where(utc_date("time").cast("string").isin(days)) if writes > 1 else valid
-            inserted += retry.run(partial(insert_absent, warehouse.facts, rows, days, "run_date"))
+            inserted += retry.run(insert_absent, warehouse.facts, rows, days, "run_date")
     return MergeResult(inserted, failed)
 
 

@@ -88,6 +88,7 @@ def refresh_daily_summary(
             were built that way.
         full_refresh: Rebuild the table regardless of the mark.
     """
+    summary.recover()
     mark = None if full_refresh else high_water_mark(summary)
     if mark is None:
         summary.replace(daily_summary(events))
@@ -108,6 +109,7 @@ def repair_daily_summary(
     Whole days are recomputed rather than added to, so repeating a repair changes nothing. Returns
     the stored groups that have such rows, each with its ``count_before``.
     """
+    summary.recover()
     late = daily_summary(events.where(F.col("loaded_at") >= loaded_since)).select(*DAILY_GROUP)
     late, seen = measure(late, days=F.collect_set(utc_date("day_ts")))
     day = F.col("event_date") if "event_date" in events.columns else utc_date("time")

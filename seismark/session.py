@@ -93,12 +93,12 @@ class RetryPolicy:
     retries: int = 2
     delay_seconds: float = 60.0
 
-    def run(self, step: Callable[[], T]) -> T:
+    def run(self, step: Callable[..., T], *arguments: Any) -> T:
         """Run ``step``, which must be safe to repeat. The last failure is raised."""
         for _ in range(self.retries):
             try:
-                return step()
+                return step(*arguments)
             except Exception as error:
                 log.warning("Step failed, next attempt in %g s: %s", self.delay_seconds, error)
                 sleep(self.delay_seconds)
-        return step()
+        return step(*arguments)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seismark import schemas
 from seismark.functions.utc import interval_label
-from seismark.operators.materialize import join_side
+from seismark.operators.materialize import broadcast_if_small, measure
 from seismark.sources.geojson import HTTP_OK
 from seismark.sources.tables import PartitionedTable
 
@@ -35,20 +35,35 @@ class Landing(PartitionedTable):
         """Store the answered attempts. Landing the same ones again changes nothing.
 
         Per feed and label the latest answer stays, by ``fetched_at`` and then ``document_id``,
-        unless ``keep_refetches`` asks for all of them. Other feeds and labels are not affected.
+        unless ``keep_refetches`` asks for all of them. New payloads are appended; a label's folder
+        is rewritten only if one of its payloads is superseded.
         """
-        key = ["label", "feed_id", *(["document_id"] if keep_refetches else [])]
-        documents = self._conform(attempts.where(was_answered())).selectExpr("*", "true AS is_new")
-        if self.partitions():
-            labels = documents.agg(F.collect_set("label")).first()[0]
-            documents = documents.union(self.read_partitions(labels).selectExpr("*", "false"))
-        elif keep_refetches:
-            self.replace_partitions(documents)
+        self.recover()
+        arrived = self._conform(attempts.where(was_answered())).selectExpr("*", "true AS is_new")
+        labels = arrived.agg(F.collect_set("label")).first()[0] if self.partitions() else []
+        if keep_refetches and not set(labels) & set(self.partitions()):
+            self.append(arrived)
             return
-        latest = F.expr("max(struct(fetched_at, document_id, is_new)) AS latest")
-        winners = documents.groupBy(key).agg(latest).select("latest.document_id", "latest.is_new")
-        winners = join_side(winners, row_bytes=F.lit(48))
-        self.replace_partitions(documents.join(winners, ["document_id", "is_new"], "left_semi"))
+
+        documents = arrived.union(self.read_partitions(labels).selectExpr("*", "false"))
+        contests = documents.groupBy("label", "document_id" if keep_refetches else "feed_id").agg(
+            F.expr("max(struct(fetched_at, document_id, is_new)) AS latest"),
+            F.expr("bool_or(NOT is_new) AS was_landed"),
+        )
+        contests, seen = measure(
+            contests,
+            size=F.expr("count(*)"),
+            superseded=F.expr("collect_set(IF(latest.is_new AND was_landed, label, NULL))"),
+        )
+        winners = broadcast_if_small(contests.select("latest.*"), 48 * seen["size"])
+        is_rewritten = F.col("label").isin(seen["superseded"])
+
+        def winning(rows: DataFrame) -> DataFrame:
+            return rows.join(winners, ["document_id", "is_new"], "left_semi")
+
+        self.append(winning(arrived.where(~is_rewritten)))
+        if seen["superseded"]:
+            self.rewrite(winning(documents.where(is_rewritten)), seen["superseded"])
 
     def read_intervals(self, first_day: date | None, last_day: date | None) -> DataFrame:
         """The documents of the intervals that start on the given days; ``None`` is open-ended."""
@@ -58,3 +73,11 @@ class Landing(PartitionedTable):
             for label in self.partitions()
             if (not first or first <= label) and (not last or label.split("-")[0] <= last)
         )
+
+    def export_files(self, folder: str) -> None:
+        """Copy each payload into a file of its own under ``label=…/feed_id=…`` in a new folder.
+
+        This serves tools that want plain GeoJSON. Each file ends with one added line break.
+        """
+        payloads = self.read().select("payload", "label", "feed_id")
+        payloads.write.partitionBy("label", "feed_id").option("maxRecordsPerFile", 1).text(folder)

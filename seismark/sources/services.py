@@ -7,7 +7,6 @@ the executors and no payload passes through the submitting process.
 from __future__ import annotations
 
 import http.client
-import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +15,7 @@ from datetime import date
 from typing import Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ _DAY_MS = utc.DAY * 1000
 
 def daily_requests(spark: SparkSession, days: Iterable[date]) -> DataFrame:
     """One request per UTC day: its interval, its label and the parameters to send."""
-    starts = spark.range(1).select(F.explode(F.lit(list(days)).cast("array<date>")).alias("day"))
+    starts = spark.createDataFrame(pa.table({"day": pa.array(days, pa.date32())}))
     intervals = starts.select(
         utc.midnight("day").alias("interval_start"),
         utc.midnight(F.date_add("day", 1)).alias("interval_end"),
@@ -82,15 +82,14 @@ class HttpService:
         endpoint = self.url + ("&" if "?" in self.url else "?")
         open_url, timeout = self.open_url, self.timeout_seconds
 
-        def get(parameters: dict[str, str]) -> tuple[int | None, bytes | None]:
+        def get(parameters: dict[str, str]) -> tuple[int | None, bytes]:
             url = endpoint + urllib.parse.urlencode(parameters)
             try:
                 with open_url(url, timeout=timeout) as response:
-                    return response.status, response.read()
-            except urllib.error.HTTPError as refusal:
-                return refusal.code, None
-            except (OSError, http.client.HTTPException):
-                return None, None
+                    # A mirror behind a file: address has no status.
+                    return response.status or HTTP_OK, response.read()
+            except (OSError, http.client.HTTPException) as error:
+                return getattr(error, "code", None), repr(error).encode()
 
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:

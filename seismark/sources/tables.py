@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from seismark.operators.materialize import measure
 from seismark.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows, in a form that the optimizer removes from plans."""
@@ -50,10 +53,11 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, leaving no earlier row."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
+        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._conform(rows).write.format("parquet").option("path", self.path)
+        return self._conform(rows).write
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
@@ -81,6 +85,7 @@ class PartitionedTable(Table):
         self.partition_column = self.schema.names[-1]
         self._partition_by = partition_by
         self._cluster_by = cluster_by
+        self._rewrites = f"{path}/_rewrites"
 
     def partitions(self) -> list[str]:
         """The stored partition values in order, from the folder names alone."""
@@ -88,6 +93,10 @@ class PartitionedTable(Table):
         names = files.children(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def partition_path(self, value: object) -> str:
+        """The folder of one partition."""
+        return f"{self.path}/{self.partition_column}={value}"
+
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows of some partitions. The folders of the others are not even listed."""
         present = sorted({str(value) for value in values} & set(self.partitions()))
@@ -96,58 +105,92 @@ class PartitionedTable(Table):
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self.partition_path, present))
 
-    def partition_path(self, value: object) -> str:
-        """The folder of one partition."""
-        return f"{self.path}/{self.partition_column}={value}"
-
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows in new files. Without ``rebalance``, each task writes files of its own rows."""
-        self._writer(rows, rebalance).mode("append").save()
+        self._writer(rows, rebalance).parquet(self.path, mode="append")
 
     def append_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key their partition lacks, so that a repeated call adds nothing."""
         self.recover()
         if self.partitions():
-            rows, stored = self._with_stored_rows(rows)
-            rows = rows.join(stored, list(key), "left_anti")
+            rows, seen = measure(rows, touched=self._values())
+            rows = rows.join(self.read_partitions(seen["touched"]), list(key), "left_anti")
         self.append(rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall into, and leave the others untouched."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
-
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows that have the key of a new row, and add the other new rows.
 
         The key must determine the partition. Null equals null in it.
         """
-        if self.partitions():
-            rows, stored = self._with_stored_rows(rows)
-            same_key = [stored[column].eqNullSafe(rows[column]) for column in key]
-            rows = stored.join(rows, same_key, "left_anti").select(rows.columns).union(rows)
-        self.replace_partitions(rows)
+        self.recover()
+        if not self.partitions():
+            self.append(rows)
+            return
+        rows, seen = measure(rows, touched=self._values())
+        stored = self.read_partitions(seen["touched"])
+        same_key = [stored[column].eqNullSafe(rows[column]) for column in key]
+        others = stored.join(rows, same_key, "left_anti").select(rows.columns)
+        self.rewrite(others.union(rows), seen["touched"])
 
-    def recover(self) -> None:
-        """Settle what a killed writer left behind. Call this before comparing with stored rows.
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that the rows fall into, and leave the others untouched.
+
+        Spark drops a partition's old files just before the new ones appear. If the rows cannot be
+        computed again without those files, use :meth:`rewrite`.
+        """
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+
+    def rewrite(self, rows: DataFrame, values: Iterable[object] | None = None) -> None:
+        """Make ``rows``, which may come from this table, the whole content of some partitions.
 
-        Spark publishes the finished files of a killed append along with the next append. An empty
-        append makes that happen now, so that those rows are seen and not added a second time.
+        ``values`` names the partitions, by default all. So that a stop loses nothing, the rows are
+        first copied aside. The copy stays until the overwrite has succeeded, and :meth:`recover`
+        finishes from it.
         """
+        stored = set(self.partitions())
+        if not stored:
+            self.replace(rows)
+            return
+        replaced = stored if values is None else stored & {str(value) for value in values}
+        with files.temporary_folder(self.spark, self._rewrites, keep_on_failure=True) as folder:
+            _, seen = store(self._conform(rows), f"{folder}/rows", filled=self._values())
+            for value in replaced - set(seen["filled"]):
+                files.touch(self.spark, f"{folder}/emptied/{value}")
+            files.touch(self.spark, f"{folder}/READY")
+            self._apply_rewrite(folder)
+
+    def recover(self) -> None:
+        """Settle what a killed writer left behind. Call this before reading in order to write."""
+        # Spark publishes the finished files of a killed append along with the next append. An empty
+        # one makes that happen now, so that those rows are seen and not added a second time.
         if files.exists(self.spark, f"{self.path}/_temporary"):
             self.append(empty(self.spark, self.schema))
-
-    def _with_stored_rows(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The new rows, computed once, and the stored rows of the partitions they fall into."""
-        rows, seen = measure(rows, partitions=F.collect_set(self._partition_by.cast("string")))
-        return rows, self.read_partitions(seen["partitions"])
+        for name in files.children(self.spark, self._rewrites):
+            folder = f"{self._rewrites}/{name}"
+            markers = files.children(self.spark, folder)
+            if "READY" in markers and "APPLIED" not in markers:
+                self._apply_rewrite(folder)
+                log.warning("Finished an interrupted rewrite; %s is no longer needed", folder)
+
+    def _apply_rewrite(self, folder: str) -> None:
+        self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{folder}/rows"))
+        for value in files.children(self.spark, f"{folder}/emptied"):
+            nothing = empty(self.spark, self.schema).drop(self.partition_column)
+            nothing.write.parquet(self.partition_path(value), mode="overwrite")
+        files.touch(self.spark, f"{folder}/APPLIED")
+
+    def _values(self) -> Column:
+        return F.collect_set(self._partition_by.cast("string"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(rows.withColumn(self.partition_column, self._partition_by))
 
     def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
-        rows = self._conform(rows)
+        rows, column = self._conform(rows), self.partition_column
         if rebalance:
-            # This gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_column)
-        writer = rows.sortWithinPartitions(self.partition_column, *self._cluster_by).write
-        return writer.format("parquet").partitionBy(self.partition_column).option("path", self.path)
+            # This gives a small partition one file and splits a large one over many tasks. It needs
+            # adaptive execution, which Spark turns off within a stateful stream.
+            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            rows = rows.hint("rebalance", column) if adaptive else rows.repartition(column)
+        return rows.sortWithinPartitions(column, *self._cluster_by).write.partitionBy(column)

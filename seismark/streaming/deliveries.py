@@ -55,6 +55,7 @@ class AlertEscalations(StreamJob):
     """
 
     name = "alert_escalations"
+    state_grows = True
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)

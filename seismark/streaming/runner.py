@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,10 @@ from seismark.session import parallelism
 from seismark.sources.warehouse import Warehouse
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_START_LOCK = Lock()
 
 
 class StreamJob(ABC):
@@ -24,6 +31,9 @@ class StreamJob(ABC):
 
     name: str
 
+    # Whether Spark's state for the job has an entry per event, and so must be kept off the heap.
+    state_grows = False
+
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
@@ -61,13 +71,27 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
+        settings = {_SHUFFLE_PARTITIONS: state_partitions} if state_partitions else {}
+        if self.state_grows and self.spark.conf.get(_STATE_STORE, None) is None:
+            settings[_STATE_STORE] = _ON_DISK
         # A stream copies the session's settings as it starts.
-        configured = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or configured)
-        try:
+        with _START_LOCK, _applied(self.spark, settings):
             return writer.start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
+@contextmanager
+def _applied(spark: SparkSession, settings: dict) -> Iterator[None]:
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 
 from seismark.cli import main
-from tests.builders import box, feature, rows
+from seismark.plans.summaries import summary_drift
+from tests.builders import box, document, feature, frame, rows
 
 
 def test_from_files_to_charts(spark, tmp_path, capsys):
@@ -35,3 +36,20 @@ def test_from_files_to_charts(spark, tmp_path, capsys):
 def test_a_query_can_be_written_out(spark, awkward_dir, tmp_path):
     main(["query", "share_by_class", awkward_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6
+
+
+def test_upkeep_of_an_imported_history(spark, warehouse, awkward_dir):
+    warehouse.landing.land(frame(spark, "feed_documents", [document(1, [feature("landed")])]))
+    for command, *arguments in (
+        ("load-boundaries", f"{awkward_dir}/boundaries.parquet"),
+        ("import-history", f"{awkward_dir}/earthquake.parquet"),
+        ("summarise",),
+        ("ingest-landed", "--first-day", "2024-01-01"),
+        ("merge", f"{awkward_dir}/earthquake_staging.parquet", "--tolerant"),
+        ("repair", "--loaded-since", "2025-01-01"),
+    ):
+        main([command, warehouse.root, *arguments])
+
+    facts = warehouse.facts.read()
+    assert {("landed",), ("new1",)} <= set(rows(facts, "earthquake_id"))
+    assert summary_drift(warehouse.daily_summary.read(), facts).isEmpty()

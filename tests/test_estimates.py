@@ -14,7 +14,7 @@ from seismark.models.aftershock_rates import aftershock_rates
 from seismark.queries import loads, maps, places, predictions, statistics
 from seismark.queries import shared_sql as sql
 from seismark.sources.inputs import read_input
-from tests.builders import at, event, frame, rows
+from tests.builders import at, delivery, event, frame, rows
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -156,10 +156,15 @@ def test_significance_beats_the_mean_and_the_stored_model_gives_the_same(
     assert reported == pytest.approx(errors)
 
     blinded = significance.describe_deliveries(deliveries).drop("significance")
-    again = significance.predict(significance.load(warehouse), blinded)
+    model = significance.load(warehouse)
+    again = significance.predict(model, blinded)
     columns = ("delivery_id", "predicted_significance")
     assert set(rows(estimates, *columns)) <= set(rows(again, *columns))
 
+    gaps = [delivery(1, sig=7), delivery(2, sig=None), delivery(3, sig=None, mag=None)]
+    filled = significance.fill_missing(model, frame(spark, "feed_features", gaps))
+    assert rows(filled, "properties.sig") == [(7,), (pytest.approx(240, abs=15),), (None,)]
+
 
 def test_alerts_beat_the_commonest_level_without_seeing_held_out_ones(spark, warehouse, sample_dir):
     proposals = predictions.alert_model(spark, sample_dir)

@@ -225,3 +225,10 @@ def test_the_table_can_be_deduplicated_in_place(spark, warehouse):
     warehouse.facts.load(history(spark, event("a"), event("a"), retimed))
     assert rows(maintenance.deduplicate(warehouse.facts), "removed_count") == [(2,)]
     assert rows(warehouse.facts.read(), "time", "loaded_at") == [(at(JAN_2), at("2024-01-05"))]
+
+
+def test_a_replay_does_not_bring_removed_repeats_back(spark, warehouse):
+    staged = batches(spark, event("a"), event("a"))
+    staging.merge_batches(warehouse, staged)
+    maintenance.deduplicate(warehouse.facts)
+    assert staging.merge_batches(warehouse, staged).inserted == 0

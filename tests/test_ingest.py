@@ -145,6 +145,18 @@ def test_a_refetch_replaces_only_its_own_payload(spark, warehouse):
     assert rows(failed.rows, "document_id", "http_status") == [(6, 500)]
 
 
+def test_another_feed_lands_without_rewriting_the_first(spark, warehouse, tmp_path):
+    warehouse.landing.land(documents(spark, document(1, "one")))
+    before = data_files(warehouse.landing.path)
+    warehouse.landing.land(documents(spark, document(2, "two", feed_id=2)))
+    assert before < data_files(warehouse.landing.path)
+    assert rows(warehouse.landing.read(), "payload") == [("one",), ("two",)]
+
+    warehouse.landing.export_files(str(tmp_path / "plain"))
+    [exported] = tmp_path.glob("plain/label=earthquake_20240101-20240102.json/feed_id=2/part-*")
+    assert exported.read_text() == "two\n"
+
+
 def test_the_http_request_and_its_unparsed_answer(spark, warehouse):
     # A made-up server that echoes the address, refuses one day and never answers another.
     def open_url(url, timeout):
@@ -157,7 +169,7 @@ def test_the_http_request_and_its_unparsed_answer(spark, warehouse):
         return response
 
     service = HttpService("https://feed.invalid/query", connections=2, open_url=open_url)
-    with pytest.raises(extract.FeedError, match="2 days"):
+    with pytest.raises(extract.FeedError, match="2 days from 2025-01-02 on: TimeoutError"):
         extract.extract_days(
             warehouse, service, date(2025, 1, 1), date(2025, 1, 3), retry=RetryPolicy(retries=0)
         )
