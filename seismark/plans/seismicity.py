@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from seismark.functions import geo
 from seismark.functions.severity import STRONG_MAGNITUDE
 from seismark.functions.utc import HOUR, MICROS
+from seismark.operators.followers import count_followers
 from seismark.operators.linkage import link_chains
-from seismark.operators.materialize import broadcast_if_small, materialize, measure
+from seismark.operators.materialize import materialize
 from seismark.operators.proximity import Neighbourhood, with_spacetime, within
 from seismark.operators.ranking import first_per_key
-from seismark.session import parallelism
 
 _SHOCK = ("earthquake_id", "time", "position", "magnitude")
 
@@ -24,38 +24,15 @@ def aftershock_counts(
     metres: float = 30_000,
 ) -> DataFrame:
     """For each strong quake, the number of distinct weaker events that follow it closely."""
-    span = hours * HOUR * MICROS
-    nearby = Neighbourhood(geo.chord(metres), before=0, after=span)
     points = with_spacetime(geo.located(events)).select(*_SHOCK, *"xyzt")
-
-    # The numbering is safe from retries, since everything later reads it from the checkpoint.
     strong = points.where(F.col("magnitude") >= min_magnitude).distinct()
-    shocks, seen = measure(
-        strong.withColumn("shock", F.monotonically_increasing_id()),
-        probe_bytes=F.expr(f"sum(octet_length(earthquake_id) + 96) * {Neighbourhood.MAX_PROBES}"),
-    )
-    probes = nearby.probes(shocks.drop("position", "time"))
-    probes = broadcast_if_small(probes, seen["probe_bytes"] or 0)
-
-    candidates = nearby.targets(points.drop("position", "time")).join(probes, "bucket", "left_semi")
-    followers = _mark_shared_ids(materialize(candidates.distinct()))
-    follows = (
-        f"f.t > m.t AND f.t - m.t <= {span} AND f.magnitude < m.magnitude "
-        f"AND {within('f', 'm', metres)} AND f.earthquake_id != m.earthquake_id"
-    )
-    # Most ids have one row and are simply counted where the join finds them. Only the pairs of an
-    # id with several rows need to be shuffled, to count it once.
-    counts = (
-        followers.repartition(parallelism(events.sparkSession), "earthquake_id", *"xyzt")
-        .alias("f")
-        .join(probes.alias("m"), F.expr(f"f.bucket = m.bucket AND {follows}"))
-        .groupBy("shock", "shared_id")
-        .agg(F.expr("count(*) AS n"), F.expr("max(f.magnitude) AS top"))
-        .groupBy("shock")
-        .agg(F.expr("sum(nvl2(shared_id, 1, n)) AS n"), F.expr("max(top) AS top"))
-    )
+    # The numbering is safe from retries, since everything later reads it from the checkpoint.
+    shocks = materialize(strong.withColumn("shock", F.monotonically_increasing_id()))
+    counts = count_followers(shocks, points, metres, hours * HOUR, min_magnitude)
     return shocks.join(counts, "shock", "left").selectExpr(
-        *_SHOCK, "coalesce(n, 0) AS aftershock_count", "top AS max_aftershock_magnitude"
+        *_SHOCK,
+        "coalesce(followers, 0) AS aftershock_count",
+        "strongest AS max_aftershock_magnitude",
     )
 
 
@@ -109,10 +86,3 @@ def event_sequences(events: DataFrame, seconds: int = HOUR, metres: float = 10_0
         .where("event_count > 1")
         .drop("chain")
     )
-
-
-def _mark_shared_ids(rows: DataFrame) -> DataFrame:
-    """Add ``shared_id``: the row's id if another row has it too, and otherwise null."""
-    repeated = rows.groupBy(F.col("earthquake_id").alias("shared_id")).count().where("count > 1")
-    # The null-safe key gives the join a shuffle of its own, in which a hot id can be split.
-    return rows.join(repeated.drop("count"), F.expr("earthquake_id <=> shared_id"), "left")

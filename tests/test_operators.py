@@ -7,12 +7,15 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from seismark.operators.asof import join_next
 from seismark.operators.components import connected_components
+from seismark.operators.followers import count_followers
 from seismark.operators.linkage import link_chains
+from seismark.operators.proximity import with_spacetime
 from seismark.operators.ranking import first_per_key, top_per_key
 from seismark.operators.sampling import balanced_sample
 from tests.builders import NO_WAIT, at, frame, rows
@@ -70,6 +73,30 @@ def test_chains_in_dense_swarms_equal_all_pairs_linkage(spark, small_box):
     assert groups(rows(link_chains(points, 10_000, 3600, small_box), "n", "chain")) == expected
 
 
+@pytest.mark.parametrize("crowd_sizes", [(), (3, 2, 2)])
+def test_followers_in_crowds_equal_a_test_of_every_pair(spark, crowd_sizes):
+    # Clumps at the limits of distance and time from one another, with ties and repeated ids.
+    chance, size = np.random.default_rng(7), 1500
+    ids = np.where(chance.random(size) < 0.3, 0, chance.integers(0, 4000, size))
+    lon = 0.135 * chance.integers(0, 4, size) + chance.normal(0, 0.004, size).round(3)
+    seconds = 36 * 3600 * chance.integers(0, 4, size) + 600 * chance.integers(0, 6, size)
+    magnitude = chance.choice([3.0, 5.99, 6.0, 6.1, 7.0], size, p=[0.6, 0.3, 0.04, 0.04, 0.02])
+
+    expected = []
+    for n in np.flatnonzero(magnitude >= 6):
+        follows = (ids != ids[n]) & (magnitude < magnitude[n])
+        follows &= (seconds > seconds[n]) & (seconds <= seconds[n] + 72 * 3600)
+        follows &= np.radians(np.abs(lon - lon[n])) * 6_371_000 <= 30_000
+        if follows.any():
+            expected.append((n, len(set(ids[follows])), magnitude[follows].max()))
+
+    columns = {"earthquake_id": ids.astype(str), "lon": lon, "magnitude": magnitude, "s": seconds}
+    table = spark.createDataFrame(pa.table({"shock": np.arange(size), **columns}))
+    events = with_spacetime(table.selectExpr("*", "0d AS lat", "timestamp_seconds(s) AS time"))
+    shocks = events.where("magnitude >= 6")
+    assert rows(count_followers(shocks, events, 30_000, 72 * 3600, 6, crowd_sizes)) == expected
+
+
 def test_the_as_of_join_finds_the_next_row_across_slices(spark):
     chance = random.Random(8)
 
