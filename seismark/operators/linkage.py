@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions import geo
-from seismark.functions.utc import MICROS
+from seismark.functions.utc import DAY, MICROS
 from seismark.operators.components import connected_components
 from seismark.operators.materialize import join_side, materialize, measure
 from seismark.operators.proximity import Neighbourhood, is_short, with_spacetime, within
@@ -25,6 +25,8 @@ from seismark.operators.proximity import Neighbourhood, is_short, with_spacetime
 SMALL_BOX = 48
 _MAX_HALVINGS = 30
 
+_TEN_MILLENNIA_SECONDS = 10_000 * 366 * DAY
+
 
 def link_chains(
     points: DataFrame, metres: float, seconds: int, small_box: int = SMALL_BOX
@@ -40,7 +42,7 @@ def link_chains(
         with_spacetime(points).selectExpr(
             "*",
             f"(t - pmod(t, {span})) div {span} AS period",
-            f"concat_ws(',', period, {_cube(side)}) AS cell",
+            f"{_cell_number(side, seconds)} AS cell",
         )
     )
     members = placed.selectExpr("cell", "cell AS parent", "cell AS box", "period", *"xyzt")
@@ -66,12 +68,18 @@ def link_chains(
             pairs = pairs.join(children, f"{end}_box")
 
     labels = connected_components(links).withColumnRenamed("node", "cell")
-    labelled = placed.join(join_side(labels, row_bytes=F.lit(112)), "cell", "left")
+    labelled = placed.join(join_side(labels, row_bytes=F.lit(64)), "cell", "left")
     return labelled.selectExpr(*points.columns, "coalesce(component, cell) AS chain")
 
 
-def _cube(side: float) -> str:
-    return ", ".join(f"floor({axis} / {side!r}d)" for axis in "xyz")
+def _cell_number(side: float, seconds: int) -> str:
+    """SQL that numbers a point's cell by its period and cube, in a bigint where that fits."""
+    cubes = 2 * math.ceil(1 / side) + 2
+    fits = cubes**3 * _TEN_MILLENNIA_SECONDS / seconds < 2**63
+    number = "period" if fits else "CAST(period AS decimal(38, 0))"
+    for axis in "xyz":
+        number = f"({number}) * {cubes} + floor({axis} / {side!r}d)"
+    return number
 
 
 def _summarise(members: DataFrame) -> DataFrame:
@@ -86,10 +94,10 @@ def _summarise(members: DataFrame) -> DataFrame:
 def _neighbouring_cells(cells: DataFrame, reach: float) -> DataFrame:
     """Pairs ``u, v`` of nearby cells, ``v`` not the earlier. Geometry bounds their number."""
     corners = cells.selectExpr("summary", "summary.low.*", "period AS t")
-    nearby = Neighbourhood(reach, before=0, after=1)
+    nearby = Neighbourhood(reach, before=0, after=1, spans_per_bucket=3)
     probes = nearby.probes(corners).selectExpr("bucket", "summary AS u")
     targets = nearby.targets(corners).selectExpr("bucket", "summary AS v")
-    return probes.join(targets, "bucket").where("u.period < v.period OR u.cell < v.cell")
+    return probes.join(targets, "bucket").where("u.cell < v.cell")
 
 
 def _judge(pairs: DataFrame, metres: float, span: int) -> DataFrame:
@@ -107,7 +115,8 @@ def _judge(pairs: DataFrame, metres: float, span: int) -> DataFrame:
 def _split(members: DataFrame, open_pairs: DataFrame, side: float, is_small: str) -> DataFrame:
     """The points of the boxes that are still in question, each assigned to a smaller box."""
     boxes = open_pairs.selectExpr("stack(2, u_box, u_size, v_box, v_size) AS (box, size)")
-    child = f"IF({is_small}, concat_ws(',', x, y, z), concat_ws(',', {_cube(side)}))"
+    cube = ", ".join(f"floor({axis} / {side!r}d)" for axis in "xyz")
+    child = f"IF({is_small}, concat_ws(',', x, y, z), concat_ws(',', {cube}))"
     return materialize(
         members.join(join_side(boxes.distinct(), row_bytes=F.lit(128)), "box")
         .withColumn("parent", F.col("box"))

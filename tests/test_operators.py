@@ -73,6 +73,13 @@ def test_chains_in_dense_swarms_equal_all_pairs_linkage(spark, small_box):
     assert groups(rows(link_chains(points, 10_000, 3600, small_box), "n", "chain")) == expected
 
 
+def test_chains_of_very_short_links(spark):
+    steps = spark.range(6).selectExpr("id", "id * 5e-6 + id div 3 * 1e-5 AS lon", "0d AS lat")
+    points = steps.withColumn("time", F.lit(at("2024-01-01")))
+    chains = groups(rows(link_chains(points, metres=1, seconds=1), "id", "chain"))
+    assert chains == {frozenset([0, 1, 2]), frozenset([3, 4, 5])}
+
+
 @pytest.mark.parametrize("crowd_sizes", [(), (3, 2, 2)])
 def test_followers_in_crowds_equal_a_test_of_every_pair(spark, crowd_sizes):
     # Clumps at the limits of distance and time from one another, with ties and repeated ids.
