@@ -8,9 +8,10 @@ of the shock's reach. Only cells on an edge are looked into, by the same rule on
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions import geo
@@ -23,6 +24,7 @@ from seismark.session import parallelism
 # going down at all costs several more jobs. Below the last level every row is tested.
 CROWD_SIZES = (2000, 32, 32, 32, 32)
 
+_ROWS_PER_TASK = 1_000_000
 _MEASURES = ("magnitude", "x", "y", "z", "t")
 
 
@@ -44,51 +46,32 @@ def count_followers(
         events: ``earthquake_id``, ``magnitude`` and ``x, y, z, t``. They must include the shocks.
         weakest_shock: A magnitude that no shock is below, so that weaker events can share a cell.
     """
-    span = seconds * MICROS
-    nearby = Neighbourhood(geo.chord(metres), before=0, after=span)
+    rule = _Rule(metres, seconds * MICROS, weakest_shock)
+    nearby = Neighbourhood(geo.chord(metres), before=0, after=rule.span)
     asking = _sized(nearby.probes(shocks).withColumnRenamed("bucket", "cell"))
-    in_reach = nearby.targets(events.select("earthquake_id", *_MEASURES))
-    in_reach = in_reach.withColumnRenamed("bucket", "cell").join(asking, "cell", "left_semi")
-    rows = _with_shared_ids(materialize(in_reach.distinct()))
-
-    def follows(early: str, late: str, magnitude: str, gap: str) -> str:
-        close = is_short((gap.format(axis) for axis in "xyz"), metres)
-        return (
-            f"{early} > m.t AND {late} - m.t <= {span} AND {magnitude} < m.magnitude AND {close} "
-            "AND NOT (shared_id <=> m.earthquake_id)"
-        )
-
-    row_follows = follows("f.t", "f.t", "f.magnitude", "f.{0} - m.{0}")
-    some_may = follows(
-        "high.t", "low.t", "low.magnitude", "greatest(low.{0} - m.{0}, m.{0} - high.{0}, 0d)"
-    )
-    all_do = follows(
-        "low.t", "high.t", "high.magnitude", "greatest(high.{0} - m.{0}, m.{0} - low.{0})"
-    )
+    placed = nearby.targets(events.select("earthquake_id", *_MEASURES))
+    in_reach = placed.withColumnRenamed("bucket", "cell").join(asking, "cell", "left_semi")
+    distinct, seen = measure(in_reach.distinct(), size=F.expr("count(*)"))
 
-    def one_by_one(loose: DataFrame) -> DataFrame:
-        pairs = loose.alias("f").join(asking.alias("m"), "cell").where(row_follows)
-        return pairs.selectExpr("shock", "shared_id", "1L AS size", "f.magnitude")
+    # Dealing the rows out by hash gives every task its share of the busy places.
+    tasks = max(parallelism(events.sparkSession), seen["size"] // _ROWS_PER_TASK)
+    rows = _with_shared_ids(distinct).repartition(tasks, "earthquake_id", *_MEASURES)
 
     tallies = []
     for level, crowd_size in enumerate(crowd_sizes, start=1):
-        slots = [f"floor({axis} / {geo.chord(metres) / 4**level!r}d)" for axis in "xyz"]
-        slots.append(f"floor(t / {max(span // 16**level, 1)})")
-        slots.append(f"greatest(floor((magnitude - {weakest_shock}d) * {4 ** (level - 1)}), -1)")
-        part = F.expr(f"xxhash64(cell, shared_id, {', '.join(slots)})")
-        spread = rows.repartition(parallelism(rows.sparkSession), "earthquake_id", *_MEASURES)
-        rows = materialize(spread.withColumn("part", part))
-        crowds, seen = measure(_crowds(rows, crowd_size), parts=F.expr("count(*)"))
-        if not seen["parts"]:
+        rows = materialize(rows.withColumn("part", rule.part_of_cell(level)))
+        crowds, seen = measure(_crowds(rows, crowd_size), size=F.expr("count(*)"))
+        if not seen["size"]:
             break
-        crowded = broadcast_if_small(crowds.select("part"), 32 * seen["parts"])
-        tallies.append(one_by_one(rows.join(crowded, "part", "left_anti")))
+        crowded = broadcast_if_small(crowds.select("cell", "part"), 40 * seen["size"])
+        tallies.append(_one_by_one(rows.join(crowded, ["cell", "part"], "left_anti"), asking, rule))
 
-        met = crowds.join(asking.alias("m"), "cell").where(some_may)
-        tallies.append(met.where(all_do).selectExpr("shock", "shared_id", "size", "high.magnitude"))
-        asking = _sized(met.where(f"NOT ({all_do})").drop("cell").withColumnRenamed("part", "cell"))
-        rows = rows.drop("cell").withColumnRenamed("part", "cell").join(asking, "cell", "left_semi")
-    tallies.append(one_by_one(rows))
+        met = crowds.join(asking.alias("m"), "cell").where(rule.some_may_follow())
+        whole = met.where(rule.all_follow())
+        tallies.append(whole.selectExpr("shock", "shared_id", "size", "high.magnitude"))
+        asking = _sized(_descend(met.where(~rule.all_follow())))
+        rows = _descend(rows).join(asking, "cell", "left_semi")
+    tallies.append(_one_by_one(rows, asking, rule))
 
     # Most ids have one row and are simply counted where they are found. Only the tallies of an id
     # with several rows are kept apart, to count it once.
@@ -101,6 +84,52 @@ def count_followers(
     )
 
 
+@dataclass(frozen=True)
+class _Rule:
+    """When a row ``f``, or the rows between ``low`` and ``high``, follow the shock ``m``."""
+
+    metres: float
+    span: int
+    weakest_shock: float
+
+    def row_follows(self) -> Column:
+        return self._test("f", "f", (f"f.{c} - m.{c}" for c in "xyz"))
+
+    def some_may_follow(self) -> Column:
+        nearest = (f"greatest(low.{c} - m.{c}, m.{c} - high.{c}, 0d)" for c in "xyz")
+        return self._test("high", "low", nearest)
+
+    def all_follow(self) -> Column:
+        farthest = (f"greatest(high.{c} - m.{c}, m.{c} - low.{c})" for c in "xyz")
+        return self._test("low", "high", farthest)
+
+    def part_of_cell(self, level: int) -> Column:
+        """Each level is four times finer in space and magnitude, and sixteen times in time."""
+        slots = [
+            *(f"floor({axis} / {geo.chord(self.metres) / 4**level!r}d)" for axis in "xyz"),
+            f"floor(t / {max(self.span // 16**level, 1)})",
+            f"greatest(floor((magnitude - {self.weakest_shock}d) * {4 ** (level - 1)}), -1)",
+        ]
+        return F.expr(f"xxhash64(cell, shared_id, {', '.join(slots)})")
+
+    def _test(self, above: str, below: str, gaps: Iterable[str]) -> Column:
+        """``above`` must clear the lower limit, and ``below`` must stay under the upper ones."""
+        return F.expr(
+            f"{above}.t > m.t AND {below}.t - m.t <= {self.span} "
+            f"AND {below}.magnitude < m.magnitude AND {is_short(gaps, self.metres)} "
+            "AND NOT (shared_id <=> m.earthquake_id)"
+        )
+
+
+def _one_by_one(rows: DataFrame, asking: DataFrame, rule: _Rule) -> DataFrame:
+    pairs = rows.alias("f").join(asking.alias("m"), "cell").where(rule.row_follows())
+    return pairs.selectExpr("shock", "shared_id", "1L AS size", "f.magnitude")
+
+
+def _descend(rows: DataFrame) -> DataFrame:
+    return rows.drop("cell").withColumnRenamed("part", "cell")
+
+
 def _sized(asking: DataFrame) -> DataFrame:
     """The shocks, each with a cell that it has yet to look into, ready for joining."""
     asking = asking.select("cell", "shock", "earthquake_id", *_MEASURES)

@@ -97,6 +97,7 @@ def _neighbouring_cells(cells: DataFrame, reach: float) -> DataFrame:
     nearby = Neighbourhood(reach, before=0, after=1, spans_per_bucket=3)
     probes = nearby.probes(corners).selectExpr("bucket", "summary AS u")
     targets = nearby.targets(corners).selectExpr("bucket", "summary AS v")
+    # Cell numbers ascend with the period.
     return probes.join(targets, "bucket").where("u.cell < v.cell")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seismark.session import shared_folder
 
 BROADCAST_SETTING = "spark.seismark.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def materialize(rows: DataFrame) -> DataFrame:

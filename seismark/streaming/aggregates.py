@@ -15,13 +15,14 @@ from seismark.functions.utc import DAY, HOUR, MICROS, period_number, period_star
 from seismark.plans.summaries import DAILY_GROUP, daily_summary, with_country
 from seismark.sources.tables import PartitionedTable
 from seismark.sources.warehouse import Warehouse
-from seismark.streaming.runner import StreamJob
+from seismark.streaming.runner import State, StreamJob
 from seismark.streaming.state import Snapshot
 
 
 class _UpsertedAggregate(StreamJob):
     """An aggregate in Spark's state store, whose changed groups are upserted into a table."""
 
+    state = State.PER_PERIOD
     table: PartitionedTable
     key: tuple[str, ...]
 

@@ -16,7 +16,7 @@ from seismark.schemas import EVENT_KEY
 from seismark.session import side_by_side
 from seismark.sources.tables import PartitionedTable
 from seismark.sources.warehouse import Warehouse
-from seismark.streaming.runner import StreamJob
+from seismark.streaming.runner import State, StreamJob
 from seismark.streaming.state import BatchLog, Snapshot
 
 
@@ -55,7 +55,7 @@ class AlertEscalations(StreamJob):
     """
 
     name = "alert_escalations"
-    state_grows = True
+    state = State.PER_EVENT
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)

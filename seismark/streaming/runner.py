@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from enum import Enum, auto
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,19 @@ from seismark.sources.warehouse import Warehouse
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_OFF_HEAP = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _START_LOCK = Lock()
 
 
+class State(Enum):
+    """What a job keeps in Spark's state store."""
+
+    NONE = auto()
+    PER_PERIOD = auto()
+    PER_EVENT = auto()
+
+
 class StreamJob(ABC):
     """A streaming job whose output lives in a warehouse.
 
@@ -30,9 +39,7 @@ class StreamJob(ABC):
     """
 
     name: str
-
-    # Whether Spark's state for the job has an entry per event, and so must be kept off the heap.
-    state_grows = False
+    state = State.NONE
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -62,7 +69,8 @@ class StreamJob(ABC):
         Args:
             every: An interval such as ``"1 minute"`` to keep running. By default the job works off
                 what has arrived and stops.
-            state_partitions: How many ways the stream is shuffled. The first start fixes it.
+            state_partitions: How many ways Spark's state is split, by default at most one per
+                core. The first start fixes it for good.
         """
         writer = (
             self.transform(stream)
@@ -71,13 +79,19 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        settings = {_SHUFFLE_PARTITIONS: state_partitions} if state_partitions else {}
-        if self.state_grows and self.spark.conf.get(_STATE_STORE, None) is None:
-            settings[_STATE_STORE] = _ON_DISK
         # A stream copies the session's settings as it starts.
-        with _START_LOCK, _applied(self.spark, settings):
+        with _START_LOCK, _applied(self.spark, self._state_settings(state_partitions)):
             return writer.start()
 
+    def _state_settings(self, partitions: int | None) -> dict:
+        if self.state is State.NONE:
+            return {}
+        configured = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
+        settings = {_SHUFFLE_PARTITIONS: partitions or min(configured, parallelism(self.spark))}
+        if self.state is State.PER_EVENT and self.spark.conf.get(_STATE_STORE, None) is None:
+            settings[_STATE_STORE] = _OFF_HEAP
+        return settings
+
 
 @contextmanager
 def _applied(spark: SparkSession, settings: dict) -> Iterator[None]:
@@ -109,11 +123,9 @@ def replay(job: StreamJob, table: DataFrame, arrival: str, waves: int = 2) -> Da
     arrived = F.unix_micros(arrival)
     shares = [wave / waves for wave in range(1, waves)]
     cuts = table.select(arrived.alias("at")).approxQuantile("at", shares, 0.01) if shares else []
-    partitions = min(int(job.spark.conf.get(_SHUFFLE_PARTITIONS)), parallelism(job.spark))
     for after, until in zip([None, *cuts], [*cuts, None]):
         wave = table if after is None else table.where(arrived > after)
         wave = wave if until is None else wave.where(arrived <= until)
         wave.write.mode("append").parquet(inbox)
-        stream = read_inbox(job.spark, inbox, table.schema)
-        job.start(stream, state_partitions=partitions).awaitTermination()
+        job.start(read_inbox(job.spark, inbox, table.schema)).awaitTermination()
     return job.result()
