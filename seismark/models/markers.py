@@ -12,20 +12,19 @@ from seismark.functions import geo
 from seismark.models.linear import index_of_greatest, weighted_sum
 from seismark.operators.materialize import measure
 
+# Cell sizes in degrees, tried in turn until merging each cell's events loses at most this share of
+# their variance. The first does for a worldwide catalogue; a regional one needs a finer grid.
+_CELL_DEGREES = (1, 1 / 16, 1 / 256, 1 / 4096)
+_VARIANCE_LOST = 0.002
+
 
 def learn_markers(events: DataFrame, count: int = 50, seed: int = 0) -> np.ndarray:
     """Up to ``count`` markers as unit vectors, one per row.
 
-    The events are read once and reduced to one weighted point per degree of the map, so the
-    iterations cost the same for any number of events.
+    The events are first reduced to one weighted point per cell of the map, so the iterations cost
+    the same for any number of events.
     """
-    cells, seen = measure(
-        _on_sphere(events)
-        .groupBy(*geo.grid_cell(1))
-        .agg(F.expr("array(avg(x), avg(y), avg(z)) AS features"), F.expr("count(*) AS weight")),
-        cells=F.expr("count(*)"),
-        first=F.expr("min(features)"),
-    )
+    cells, seen = _weighted_cells(events)
     if min(count, seen["cells"]) > 1:
         k_means = KMeans(k=count, weightCol="weight", seed=seed, maxIter=8, tol=2e-3)
         fitted = k_means.fit(cells.withColumn("features", array_to_vector("features")))
@@ -62,5 +61,24 @@ def summarise_by_marker(events: DataFrame, markers: np.ndarray) -> DataFrame:
     )
 
 
+def _weighted_cells(events: DataFrame) -> tuple[DataFrame, dict]:
+    # The variance of unit vectors is one less the squared length of their mean.
+    lost = "sum(weight * (1 - x * x - y * y - z * z)) / sum(weight)"
+    total = " - ".join(["1", *(f"pow(sum(weight * {c}) / sum(weight), 2)" for c in "xyz")])
+    for degrees in _CELL_DEGREES:
+        cells, seen = measure(
+            _on_sphere(events)
+            .groupBy(*(F.floor(F.col(axis) / degrees) for axis in ("lon", "lat")))
+            .agg(*(F.avg(axis).alias(axis) for axis in "xyz"), F.count("*").alias("weight"))
+            .select(*"xyz", "weight", F.array(*"xyz").alias("features")),
+            cells=F.count("*"),
+            first=F.min("features"),
+            too_coarse=F.expr(f"{lost} > {_VARIANCE_LOST} * ({total}) + 1e-12"),
+        )
+        if not seen["too_coarse"]:
+            break
+    return cells, seen
+
+
 def _on_sphere(events: DataFrame) -> DataFrame:
     return geo.located(events).selectExpr("lon", "lat", "magnitude", *geo.unit_vector("lon", "lat"))

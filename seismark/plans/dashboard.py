@@ -107,7 +107,9 @@ def publish_charts(warehouse: Warehouse, events: DataFrame) -> dict[str, Table]:
 def chart_values(charts: dict[str, Table]) -> DataFrame:
     """Every plotted value of the pies, the series and the bars, in one long table."""
     parts = (
-        charts[name].read().selectExpr(
+        charts[name]
+        .read()
+        .selectExpr(
             f"'{name}' AS chart",
             f"{label} AS label",
             f"timestamp({day}) AS day_ts",

@@ -35,6 +35,8 @@ def extract_days(
     Raises:
         FeedError: If a day is unanswered after the last retry. The other days have landed.
     """
+    if last_day < first_day:
+        raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
     pending = {first_day + timedelta(days) for days in range((last_day - first_day).days + 1)}
 
     def attempt() -> None:

@@ -204,9 +204,8 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     before = maintenance.compact(facts).selectExpr(
         "event_date", "fragmented AS compacted", "file_count AS files_before"
     )
-    return maintenance.file_layout(facts).join(before, "event_date").selectExpr(
-        "* EXCEPT (file_count, fragmented)", "file_count AS files_after"
-    )
+    both = maintenance.file_layout(facts).join(before, "event_date")
+    return both.selectExpr("* EXCEPT (file_count, fragmented)", "file_count AS files_after")
 
 
 def fact_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def replay(job: StreamJob, table: DataFrame, arrival: str, waves: int = 2) -> Da
     resumes from its checkpoint for the next, as it would under a scheduler.
     """
     inbox = job.path("inbox")
-    arrived = F.unix_micros(arrival)
+    arrived = F.zeroifnull(F.unix_micros(arrival))
     shares = [wave / waves for wave in range(1, waves)]
     cuts = table.select(arrived.alias("at")).approxQuantile("at", shares, 0.01) if shares else []
     for after, until in zip([None, *cuts], [*cuts, None]):

@@ -131,6 +131,12 @@ def test_markers_are_close_to_the_events_they_count(spark, data_dir):
     assert squared.min(axis=1).mean() <= 0.035 * points.var(axis=0).sum()
 
 
+def test_a_regional_catalogue_gets_markers_of_its_own_scale(spark):
+    events = frame(spark, "earthquake", [event(lon=30 + n % 4 / 10, lat=5) for n in range(40)])
+    found = markers.summarise_by_marker(events, markers.learn_markers(events))
+    assert rows(found, "round(lon, 6)", "earthquake_count") == [(30 + n / 10, 10) for n in range(4)]
+
+
 def test_one_place_gives_one_marker(spark):
     events = frame(spark, "earthquake", [event(lon=30, lat=-20)] * 3)
     [marker] = rows(markers.summarise_by_marker(events, markers.learn_markers(events)))
