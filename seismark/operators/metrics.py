@@ -131,17 +131,17 @@ class GreatCircle:
     directions in which it leaves each end.
     """
 
-    edge_bytes = 216
+    edge_bytes = 136
     curved = True
 
     def point(self, lon: str, lat: str) -> list[str]:
         return geo.unit_vector(lon, lat, prefix="_")
 
     def distance(self, edge: str) -> str:
-        to_ends = (_length(*(f"_{axis} - {edge}.{end}.{axis}" for axis in "xyz")) for end in "ab")
+        to_ends = (_length(*(f"_{axis} - {edge}.{end}_{axis}" for axis in "xyz")) for end in "ab")
         return f"""{geo.EARTH_RADIUS_M}d * CASE
-            WHEN {_dot("_", f"{edge}.from_a.")} > 0 AND {_dot("_", f"{edge}.from_b.")} > 0
-            THEN asin(least(abs({_dot("_", f"{edge}.normal.")}), 1d))
+            WHEN {_dot("_", f"{edge}.from_a_")} > 0 AND {_dot("_", f"{edge}.from_b_")} > 0
+            THEN asin(least(abs({_dot("_", f"{edge}.normal_")}), 1d))
             ELSE 2 * asin(least({", ".join(to_ends)}, 2d) / 2) END"""
 
     def with_reach(self, edges: DataFrame, limit: float) -> DataFrame:
@@ -151,13 +151,12 @@ class GreatCircle:
             *geo.unit_vector("a_lon", "a_lat", prefix="a_"),
             *geo.unit_vector("b_lon", "b_lat", prefix="b_"),
             *(f"b_{axis} - a_{axis} AS step_{axis}" for axis in "xyz"),
-            f"{_cross('a_', 'step_')} AS pole",
-            f"sqrt({_dot('pole.', 'pole.')}) AS sine",
+            *_cross("a_", "step_", "pole_"),
+            f"sqrt({_dot('pole_', 'pole_')}) AS sine",
             # An edge without length has no plane; the distance to its ends then applies.
-            *(f"IF(sine < 1e-12, NULL, pole.{axis} / sine) AS normal_{axis}" for axis in "xyz"),
-            f"named_struct('a', {_vector('a_')}, 'b', {_vector('b_')}, "
-            f"'normal', {_vector('normal_')}, 'from_a', {_cross('normal_', 'a_')}, "
-            f"'from_b', {_cross('b_', 'normal_')}) AS edge",
+            *(f"IF(sine < 1e-12, NULL, pole_{axis} / sine) AS normal_{axis}" for axis in "xyz"),
+            *_cross("normal_", "a_", "from_a_"),
+            *_cross("b_", "normal_", "from_b_"),
             # Everything in reach lies within this angle of either end.
             f"degrees(2 * asin(sqrt(least({_dot('step_', 'step_')}, 4d)) / 2)) + {span}d AS cap",
             "IF(abs(a_lat) + cap >= 89, NULL, "
@@ -165,8 +164,10 @@ class GreatCircle:
         )
         # A reach over a pole takes all longitudes; one across ±180 takes a box on each side.
         turns = "explode(IF(half_width IS NULL, array(0), array(-360, 0, 360))) AS turn"
+        fields = (f"{v}_{axis}" for v in ("a", "b", "normal", "from_a", "from_b") for axis in "xyz")
         boxes = arcs.selectExpr("*", turns).selectExpr(
             "*",
+            f"struct({', '.join(fields)}) AS edge",
             "greatest(a_lon + turn - half_width, -180d) AS west",
             "least(a_lon + turn + half_width, 180d) AS east",
             "b_lat - cap AS south",
@@ -207,10 +208,6 @@ def _dot(u: str, v: str) -> str:
     return " + ".join(f"{u}{axis} * {v}{axis}" for axis in "xyz")
 
 
-def _cross(u: str, v: str) -> str:
-    parts = (f"'{i}', {u}{j} * {v}{k} - {u}{k} * {v}{j}" for i, j, k in ("xyz", "yzx", "zxy"))
-    return f"named_struct({', '.join(parts)})"
-
-
-def _vector(u: str) -> str:
-    return f"named_struct('x', {u}x, 'y', {u}y, 'z', {u}z)"
+def _cross(u: str, v: str, result: str) -> list[str]:
+    axes = ("xyz", "yzx", "zxy")
+    return [f"{u}{j} * {v}{k} - {u}{k} * {v}{j} AS {result}{i}" for i, j, k in axes]

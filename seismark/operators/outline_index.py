@@ -26,7 +26,7 @@ from seismark.operators.materialize import join_side
 from seismark.operators.metrics import MARGIN_M, TIE_M, MercatorPlane, Metric
 from seismark.session import parallelism
 
-# At this size an index of all countries takes 30 to 90 MB; at half of it, too much to broadcast.
+# At this size an index of all countries takes 30 to 70 MB; at half of it, too much to broadcast.
 FINEST_DEGREES = 0.5
 
 _NAMES = ("zone_id", "country", "continent")
