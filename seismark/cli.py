@@ -112,7 +112,7 @@ def _regeocode(warehouse: Warehouse, options: Namespace) -> None:
 
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite the days that late loads have fragmented."""
-    maintenance.compact(warehouse.facts)
+    maintenance.compact(warehouse.facts, options.first_day)
 
 
 def _deduplicate(warehouse: Warehouse, options: Namespace) -> None:
@@ -179,8 +179,9 @@ def _parser() -> ArgumentParser:
     summarise.add_argument("--lookback-days", type=int, default=0)
     summarise.add_argument("--full-refresh", action="store_true")
     command(_repair, "warehouse").add_argument("--loaded-since", required=True, **day)
-    for run in (_dashboard, _compact, _deduplicate):
-        command(run, "warehouse")
+    command(_dashboard, "warehouse")
+    command(_compact, "warehouse").add_argument("--first-day", default=date.min, **day)
+    command(_deduplicate, "warehouse")
     query = command(_query)
     query.add_argument("name", choices=sorted(catalog()), metavar="name")
     query.add_argument("data_dir")

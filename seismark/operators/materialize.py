@@ -1,7 +1,8 @@
-"""Computing an intermediate result once, and learning its size on the way."""
+"""Computing an intermediate result once, and choosing joins by the size learned on the way."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -12,6 +13,8 @@ from seismark.session import shared_folder
 BROADCAST_SETTING = "spark.seismark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
+_HASH_BYTES = 40
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows in the shared folder, where they outlive any executor."""
@@ -31,11 +34,27 @@ def broadcast_if_small(rows: DataFrame, total_bytes: int) -> DataFrame:
 
     In a sort-merge join, adaptive execution splits the partitions of hot keys.
     """
-    budget = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(rows) if total_bytes <= budget else rows.hint("merge")
+    return F.broadcast(rows) if total_bytes <= _budget(rows) else rows.hint("merge")
 
 
 def join_side(rows: DataFrame, row_bytes: Column) -> DataFrame:
     """Materialize the smaller side of a join and choose the join by its measured size."""
     rows, measured = measure(rows, total_bytes=F.sum(row_bytes))
     return broadcast_if_small(rows, measured["total_bytes"] or 0)
+
+
+def narrow_to_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """Drop, as they are read, the stored rows whose key a batch of ``size`` rows does not have.
+
+    This keeps a small batch from shuffling a large table. It only saves work: other rows may stay,
+    and all do if the hashes of the batch's keys are too many to broadcast.
+    """
+    if size * _HASH_BYTES > _budget(stored):
+        return stored
+    hashed = F.xxhash64(*key)
+    wanted = F.broadcast(batch.select(hashed.alias("_wanted")))
+    return stored.join(wanted, hashed == F.col("_wanted"), "left_semi")
+
+
+def _budget(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

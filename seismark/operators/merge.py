@@ -7,13 +7,18 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismark.operators.materialize import broadcast_if_small, measure
+from seismark.operators.materialize import broadcast_if_small, measure, narrow_to_keys
 from seismark.schemas import EVENT_KEY, FACT_COLUMNS
 from seismark.sources.fact_table import FactTable
 
 
 def insert_absent(
-    table: FactTable, rows: DataFrame, days: Iterable[object], batch: str, order: str | None = None
+    table: FactTable,
+    rows: DataFrame,
+    size: int,
+    days: Iterable[object],
+    batch: str,
+    order: str | None = None,
 ) -> int:
     """Insert each row whose id and time the table lacked before the row's batch.
 
@@ -26,7 +31,8 @@ def insert_absent(
     having the same rows.
 
     Args:
-        rows: Valid fact rows. They are read twice, so they should be stored or cheap.
+        rows: Valid fact rows. They are read several times, so they should be staged.
+        size: How many they are, at most.
         days: The UTC days that the rows fall on.
         batch: The table's lineage column that names the rows' batch.
         order: A column that orders batches ahead of ``batch`` itself.
@@ -35,7 +41,7 @@ def insert_absent(
         The number of rows inserted.
     """
     table.recover()
-    stored = table.read_partitions(days)
+    stored = narrow_to_keys(table.read_partitions(days), rows, EVENT_KEY, size)
     claims, seen = measure(
         _open_claims(rows, stored, batch, order or batch),
         missing=F.expr("sum(offered - stored)"),

@@ -151,7 +151,9 @@ def load_documents(
             raise SchemaViolation(f"Documents failed: {failed}")
         loadable = failed.remove_from(kept, "document_id")
         inserted = retry.run(
-            insert_absent, warehouse.facts, loadable, seen["days"], "document_id", "fetched_at"
+            lambda: insert_absent(
+                warehouse.facts, loadable, seen["size"], seen["days"], "document_id", "fetched_at"
+            )
         )
     log.info("Inserted %d events", inserted)
     return IngestResult(inserted, skipped, failed)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,14 +59,14 @@ def append_by_load_day(facts: FactTable, history: DataFrame) -> None:
         facts.append(slotted.repartitionById(tasks, task), rebalance=False)
 
 
-def file_layout(facts: FactTable) -> DataFrame:
+def file_layout(facts: FactTable, first_day: date = date.min) -> DataFrame:
     """Per stored day: control totals, its loads and files, and whether it is ``fragmented``.
 
     A day is fragmented while its files began with different loads. Compaction mixes the loads, so
     a compacted day stays alone until another late load reaches it.
     """
     per_file = (
-        facts.read()
+        facts.read_days(first_day, date.max)
         .selectExpr("*", "input_file_name() AS file")
         .groupBy("event_date", "file")
         .agg(
@@ -82,12 +84,14 @@ def file_layout(facts: FactTable) -> DataFrame:
     )
 
 
-def compact(facts: FactTable) -> DataFrame:
-    """Rewrite the fragmented days as few, clustered files. Returns the layout found before."""
+def compact(facts: FactTable, first_day: date = date.min) -> DataFrame:
+    """Rewrite the fragmented days as few, clustered files. Returns the layout found before.
+
+    Days before ``first_day`` are not even looked at.
+    """
     facts.recover()
-    layout, seen = measure(
-        file_layout(facts), days=F.expr("collect_set(IF(fragmented, string(event_date), NULL))")
-    )
+    fragmented = F.expr("collect_set(IF(fragmented, string(event_date), NULL))")
+    layout, seen = measure(file_layout(facts, first_day), days=fragmented)
     if seen["days"]:
         facts.rewrite(facts.read_partitions(seen["days"]), seen["days"])
     return layout

@@ -62,7 +62,9 @@ def merge_batches(
                 return MergeResult(inserted, failed, finished=False)
             days = sorted(seen["days"])[write::writes]
             rows = valid.where(utc_date("time").cast("string").isin(days)) if writes > 1 else valid
-            inserted += retry.run(insert_absent, warehouse.facts, rows, days, "run_date")
+            inserted += retry.run(
+                insert_absent, warehouse.facts, rows, seen["size"], days, "run_date"
+            )
     return MergeResult(inserted, failed)
 
 
@@ -77,7 +79,7 @@ def merge_tolerantly(warehouse: Warehouse, batches: DataFrame) -> MergeResult:
 
     def merge() -> int:
         with warehouse.stage(unique, days=days_of("time")) as (staged, seen):
-            return insert_absent(warehouse.facts, staged, seen["days"], "run_date")
+            return insert_absent(warehouse.facts, staged, seen["size"], seen["days"], "run_date")
 
     bad = checked.where("violations IS NOT NULL")
     return MergeResult(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seismark import schemas
 from seismark.functions.geo import with_coordinates
@@ -45,7 +44,8 @@ class FactTable(PartitionedTable):
     def read_days(self, first_day: date, last_day: date) -> DataFrame:
         """The events of a range of UTC days, both ends included."""
         wanted = (day for day in self.partitions() if str(first_day) <= day <= str(last_day))
-        return self.read_partitions(wanted).where(F.col("event_date").between(first_day, last_day))
+        in_range = f"event_date BETWEEN date'{first_day}' AND date'{last_day}'"
+        return self.read_partitions(wanted).where(in_range)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         absent = (f"{sql} AS {name}" for name, sql in _LINEAGE.items() if name not in rows.columns)

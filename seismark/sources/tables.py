@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seismark.operators.materialize import measure
+from seismark.operators.materialize import measure, narrow_to_keys
 from seismark.sources import files
 
 log = logging.getLogger(__name__)
@@ -113,8 +113,9 @@ class PartitionedTable(Table):
         """Add the rows whose key their partition lacks, so that a repeated call adds nothing."""
         self.recover()
         if self.partitions():
-            rows, seen = measure(rows, touched=self._values())
-            rows = rows.join(self.read_partitions(seen["touched"]), list(key), "left_anti")
+            rows, seen = measure(rows, touched=self._values(), size=F.expr("count(*)"))
+            stored = narrow_to_keys(self.read_partitions(seen["touched"]), rows, key, seen["size"])
+            rows = rows.join(stored, list(key), "left_anti")
         self.append(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:

@@ -9,7 +9,7 @@ from seismark.functions.features import has_status
 from seismark.functions.severity import ALERT_LEVELS, alert_name, alert_rank, magnitude_class
 from seismark.functions.utc import DAY, MICROS, utc_date
 from seismark.operators.asof import join_next
-from seismark.operators.materialize import broadcast_if_small, materialize, measure
+from seismark.operators.materialize import materialize, measure, narrow_to_keys
 from seismark.operators.ranking import first_per_key
 from seismark.plans.revisions import VERSION_ORDER, complete_versions, first_deliveries
 from seismark.schemas import EVENT_KEY
@@ -124,11 +124,9 @@ class CurrentClassCounts(StreamJob):
         return complete_versions(stream).select("earthquake_id", *VERSION_ORDER, entered)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        offered, seen = measure(
-            self._newest(batch), id_bytes=F.expr("sum(octet_length(earthquake_id) + 48)")
-        )
-        ids = broadcast_if_small(offered.select("earthquake_id"), seen["id_bytes"] or 0)
-        held = self._newest(self._moves.before(batch_id).join(ids, "earthquake_id", "left_semi"))
+        offered, seen = measure(self._newest(batch), size=F.expr("count(*)"))
+        log = narrow_to_keys(self._moves.before(batch_id), offered, ["earthquake_id"], seen["size"])
+        held = self._newest(log)
         is_newer = "struct(new.updated, new.delivery_id) > struct(old.updated, old.delivery_id)"
         moves = (
             offered.alias("new")

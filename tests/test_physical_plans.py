@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seismark.operators.asof import join_next
-from seismark.operators.materialize import BROADCAST_SETTING, join_side
+from seismark.operators.materialize import BROADCAST_SETTING, join_side, narrow_to_keys
 from seismark.plans import revisions, seismicity
 from seismark.queries import places, statistics, summaries
 from seismark.session import shared_folder
@@ -58,6 +58,12 @@ def test_a_side_too_large_to_broadcast_lets_a_hot_key_be_split(skewed, plan_of):
     assert "SortMergeJoin(skew=true)" in plan_of(skewed.join(counts, "key"))
 
 
+def test_only_a_batch_that_fits_the_budget_narrows_the_stored_rows(skewed):
+    batch = skewed.where("n IN (1, 2)")
+    assert narrow_to_keys(skewed, batch, ["key"], size=2).count() == 2
+    assert narrow_to_keys(skewed, skewed, ["key"], size=30_000) is skewed
+
+
 def test_the_as_of_join_splits_a_hot_key(skewed, plan_of):
     timed = skewed.withColumn("at", F.timestamp_seconds(F.lit(0)))
     assert "skew=true" in plan_of(join_next(timed, timed, "key", "at"))
