@@ -10,6 +10,7 @@ from seismark.schemas import LOCATED_COLUMNS
 from seismark.sources.inputs import read_input
 from seismark.sources.warehouse import Warehouse
 from seismark.streaming import aggregates, deliveries
+from seismark.streaming.bursts import ActivityBursts
 from seismark.streaming.documents import DocumentIngest
 from seismark.streaming.runner import StreamJob, replay
 
@@ -132,7 +133,7 @@ FROM windows GROUP BY ALL"""
 
 def stream_activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of quakes in one place as they arrive."""
-    return _replay_history(aggregates.ActivityBursts(Warehouse.scratch(spark)), data_dir)
+    return _replay_history(ActivityBursts(Warehouse.scratch(spark)), data_dir)
 
 
 STREAM_ACTIVITY_BURSTS_SQL = f"""

@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismark.functions import geo
 from seismark.functions.features import flatten_features, is_complete
-from seismark.functions.utc import DAY, HOUR, MICROS, period_number, period_start, utc_date
+from seismark.functions.utc import DAY, HOUR, MICROS, period_start, utc_date
 from seismark.plans.summaries import DAILY_GROUP, daily_summary, with_country
 from seismark.sources.tables import PartitionedTable
 from seismark.sources.warehouse import Warehouse
 from seismark.streaming.runner import State, StreamJob
-from seismark.streaming.state import Snapshot
 
 
 class _UpsertedAggregate(StreamJob):
@@ -106,63 +104,3 @@ class FeedQuality(_UpsertedAggregate):
                 F.expr(f"count_if(kept AND {late}) AS late_count"),
             )
         )
-
-
-class ActivityBursts(StreamJob):
-    """Detects bursts: fact rows in one degree of the map, each at most an hour after the last.
-
-    Spark's session windows would shuffle every row of a crowded cell to one task. Here the rows of
-    a cell and clock hour, which always share a burst, are first reduced to one span of time. Spans
-    are then merged with the stored ones, so that a late row can also bridge two earlier bursts.
-    """
-
-    name = "activity_bursts"
-
-    def __init__(self, warehouse: Warehouse, gap_seconds: int = HOUR, min_events: int = 3) -> None:
-        super().__init__(warehouse)
-        self._gap = gap_seconds
-        self._min_events = min_events
-        self._spans = Snapshot(
-            self.spark,
-            self.path("spans"),
-            "cell_lon int, cell_lat int, start_time timestamp, end_time timestamp, "
-            "earthquake_count bigint, max_magnitude double",
-        )
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return geo.located(stream).select(
-            *geo.grid_cell(1),
-            F.col("time").alias("start_time"),
-            F.col("time").alias("end_time"),
-            F.lit(1).alias("earthquake_count"),
-            F.col("magnitude").alias("max_magnitude"),
-        )
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._combine(batch.withColumn("group", period_number("start_time", self._gap)))
-        in_order = "PARTITION BY cell_lon, cell_lat ORDER BY start_time"
-        earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        reached = f"max(end_time) OVER ({earlier})"
-        opens = f"unix_micros(start_time) - unix_micros({reached}) > {self._gap * MICROS}"
-        spans = (
-            arrived.union(self._spans.before(batch_id))
-            .selectExpr("*", f"{opens} AS opens")
-            .selectExpr("*", f"count_if(opens) OVER ({in_order}) AS group")
-        )
-        self._spans.save(self._combine(spans), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._spans.latest().where(F.col("earthquake_count") >= self._min_events)
-
-    @staticmethod
-    def _combine(spans: DataFrame) -> DataFrame:
-        return (
-            spans.groupBy("cell_lon", "cell_lat", "group")
-            .agg(
-                F.min("start_time").alias("start_time"),
-                F.max("end_time").alias("end_time"),
-                F.sum("earthquake_count").alias("earthquake_count"),
-                F.max("max_magnitude").alias("max_magnitude"),
-            )
-            .drop("group")
-        )

@@ -9,6 +9,7 @@ from seismark.queries import streams
 from seismark.schemas import LOCATED_COLUMNS
 from seismark.sources.inputs import read_input
 from seismark.streaming import aggregates, deliveries
+from seismark.streaming.bursts import ActivityBursts
 from seismark.streaming.documents import DocumentIngest
 from seismark.streaming.runner import read_inbox
 from tests.comparison import assert_same_rows, run_sql
@@ -21,7 +22,7 @@ ARRIVALS = {
 JOBS = [
     (aggregates.CountryDaily, "earthquake", streams.STREAM_COUNTRY_DAILY_SQL),
     (aggregates.SlidingActivity, "earthquake", streams.STREAM_SLIDING_ACTIVITY_SQL),
-    (aggregates.ActivityBursts, "earthquake", streams.STREAM_ACTIVITY_BURSTS_SQL),
+    (ActivityBursts, "earthquake", streams.STREAM_ACTIVITY_BURSTS_SQL),
     (aggregates.FeedQuality, "feed_features", streams.STREAM_FEED_QUALITY_SQL),
     (deliveries.FirstDeliveries, "feed_features", streams.STREAM_DEDUPLICATE_SQL),
     (deliveries.AlertEscalations, "feed_features", streams.STREAM_ALERT_ESCALATIONS_SQL),
