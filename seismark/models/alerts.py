@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,6 +16,8 @@ from seismark.models.linear import index_of_greatest, weighted_sum
 from seismark.operators.materialize import measure
 from seismark.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Shaking grows with magnitude and fades with the logarithm of depth. Both are taken in steps far
 # finer than the noise in the labels, so that any number of events makes few distinct examples.
 _PREDICTORS = {
@@ -23,10 +26,11 @@ _PREDICTORS = {
 }
 
 
-def train(events: DataFrame) -> tuple[LogisticRegressionModel, str]:
+def train(events: DataFrame) -> tuple[LogisticRegressionModel | None, str]:
     """Fit the model to the events with an alert level. Returns it and the commonest level.
 
     The events are read once and counted into weighted examples; only those are iterated over.
+    Without any there is no model.
     """
     labelled = events.where(F.col("alert").isin(*ALERT_LEVELS))
     examples, totals = measure(
@@ -34,15 +38,20 @@ def train(events: DataFrame) -> tuple[LogisticRegressionModel, str]:
         **{level: F.expr(f"sum(IF(alert = '{level}', count, 0))") for level in ALERT_LEVELS},
     )
     if not any(totals.values()):
-        raise ValueError("No event has an alert level to learn from")
+        log.warning("No event has an alert level to learn from")
+        return None, ALERT_LEVELS[0]
     assembler = VectorAssembler(inputCols=list(_PREDICTORS), outputCol="features")
     examples = assembler.transform(examples).withColumn("label", alert_rank("alert") - 1)
-    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4).fit(examples)
-    return model, max(totals, key=totals.get)
+    regression = LogisticRegression(
+        family="multinomial", weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4
+    )
+    return regression.fit(examples), max(totals, key=totals.get)
 
 
-def predict(model: LogisticRegressionModel, events: DataFrame) -> DataFrame:
-    """Add ``predicted_alert``, from magnitude and depth alone."""
+def predict(model: LogisticRegressionModel | None, events: DataFrame) -> DataFrame:
+    """Add ``predicted_alert``, from magnitude and depth alone; the lowest level without a model."""
+    if model is None:
+        return events.withColumn("predicted_alert", F.lit(ALERT_LEVELS[0]))
     per_level = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
     scores = ", ".join(weighted_sum(_PREDICTORS, *fitted) for fitted in per_level)
     scored = _with_predictors(events).selectExpr("*", f"array({scores}) AS scores")

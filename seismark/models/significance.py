@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
@@ -14,9 +15,10 @@ from seismark.functions.severity import ALERT_LEVELS
 from seismark.models.evaluation import store_predictions
 from seismark.models.linear import weighted_sum
 from seismark.operators.materialize import measure
-from seismark.session import side_by_side
 from seismark.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MODEL_FOLDER = "models/significance"
 
 # Significance grows with the square of the magnitude, with the alert level, and with how widely
@@ -37,15 +39,16 @@ def describe_deliveries(deliveries: DataFrame) -> DataFrame:
     return flat.where("magnitude IS NOT NULL")
 
 
-def train(rows: DataFrame) -> tuple[LinearRegressionModel, float]:
-    """Fit the model to the rows with a significance. Returns it and their mean significance."""
+def train(rows: DataFrame) -> tuple[LinearRegressionModel | None, float]:
+    """Fit the model to the rows with a significance, if any. Returns it and their mean."""
     assembler = VectorAssembler(inputCols=list(_PREDICTORS), outputCol="predictors")
     labelled = assembler.transform(_with_predictors(rows.where("significance IS NOT NULL")))
     examples, seen = measure(
         labelled.select("predictors", "significance"), mean=F.avg("significance")
     )
     if seen["mean"] is None:
-        raise ValueError("No row has a significance to learn from")
+        log.warning("No row has a significance to learn from")
+        return None, 0.0
     regression = LinearRegression(
         featuresCol="predictors", labelCol="significance", regParam=1e-3, solver="normal"
     )
@@ -57,9 +60,9 @@ def load(warehouse: Warehouse) -> LinearRegressionModel:
     return LinearRegressionModel.load(warehouse.path(MODEL_FOLDER))
 
 
-def predict(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_significance``, to two decimals and never negative."""
-    score = weighted_sum(_PREDICTORS, model.coefficients.toArray(), model.intercept)
+def predict(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
+    """Add ``predicted_significance``, to two decimals and never negative; 0 without a model."""
+    score = weighted_sum(_PREDICTORS, model.coefficients.toArray(), model.intercept) if model else 0
     estimate = f"rint(greatest({score}, 0d) * 100) / 100 AS predicted_significance"
     return _with_predictors(rows).selectExpr(*rows.columns, estimate)
 
@@ -83,13 +86,10 @@ def train_and_evaluate(warehouse: Warehouse, deliveries: DataFrame, cutoff: date
         "rmse": F.expr("sqrt(avg(pow(predicted_significance - significance, 2)))"),
         "rmse_of_mean": F.expr(f"sqrt(avg(pow({mean!r}d - significance, 2)))"),
     }
-    columns = ("delivery_id", "significance", "predicted_significance")
-    stored, _ = side_by_side(
-        warehouse.spark,
-        lambda: store_predictions(warehouse, "significance", estimates.select(*columns), **errors),
-        lambda: model.write().overwrite().save(warehouse.path(MODEL_FOLDER)),
-    )
-    return stored
+    if model:
+        model.write().overwrite().save(warehouse.path(MODEL_FOLDER))
+    estimates = estimates.select("delivery_id", "significance", "predicted_significance")
+    return store_predictions(warehouse, "significance", estimates, **errors)
 
 
 def _felt_reports() -> list[Column]:

@@ -55,7 +55,7 @@ class ActivityBursts(StreamJob):
         arrived, seen = measure(
             _combine_spans(batch), size=F.count("*"), first=F.min(F.unix_micros("start_time"))
         )
-        # File statistics let this filter pass over the old part of the log unread.
+        # With file statistics, this filter passes over the old part of the log unread.
         horizon = f"timestamp_micros({(seen['first'] or 0) - gap})"
         recent = self._spans.before(batch_id).where(f"end_time >= {horizon}")
         held = _uncovered_spans(narrow_to_keys(recent, arrived, _CELL, seen["size"]))

@@ -186,6 +186,29 @@ def test_alerts_beat_the_commonest_level_without_seeing_held_out_ones(spark, war
     assert rows(again.drop("alert")) == rows(proposals.drop("alert"))
 
 
+@pytest.mark.parametrize(
+    ("levels", "proposed"),
+    [
+        ([], ["green", "green"]),
+        (["green", "green"], ["green", "green"]),
+        (["red"], ["red", "red"]),
+        (["green", "yellow"], ["green", "yellow"]),
+    ],
+)
+def test_alerts_are_proposed_from_however_few_levels(spark, warehouse, levels, proposed):
+    assessed = [event(magnitude=m, alert=level) for m, level in zip((4.0, 7.0), levels)]
+    events = frame(spark, "earthquake", [*assessed, event(magnitude=4.1), event(magnitude=6.9)])
+    proposals = alerts.train_and_evaluate(warehouse, events, at("2024-04-01"))
+    assert [level for _, level in rows(proposals, "magnitude", "predicted_alert")] == proposed
+
+
+@pytest.mark.parametrize(("known", "estimate"), [([], 0), ([50], 50), ([40, 60], 50)])
+def test_significance_is_estimated_from_however_few_rows(spark, warehouse, known, estimate):
+    log = frame(spark, "feed_features", (delivery(n, sig=s) for n, s in enumerate([*known, None])))
+    estimates = significance.train_and_evaluate(warehouse, log, at("2024-05-11"))
+    assert rows(estimates, "predicted_significance") == [(estimate,)]
+
+
 def test_the_forecast_beats_the_mean(spark, sample_dir):
     result = predictions.daily_count_forecast(spark, sample_dir).toPandas()
     events = exact(sample_dir, "FROM named")
