@@ -67,10 +67,10 @@ class MercatorPlane:
         return _length(f"greatest(abs({along}) - {edge}.half, 0d)", across)
 
     def with_reach(self, edges: DataFrame, limit: float) -> DataFrame:
-        # Without a limit the grid ends at ±180; with one it reaches as far beyond as a match can.
+        # The grid reaches as far beyond ±180 as a match can, unless the limit spans the world.
         metres = f"double('{limit + 1}')"
         span = f"degrees({metres} / {geo.MERCATOR_RADIUS_M}d)"
-        bounded = math.isfinite(limit)
+        bounded = limit < 2 * math.pi * geo.MERCATOR_RADIUS_M
         return edges.selectExpr(
             "*",
             f"{geo.mercator_x('b_lon - a_lon')} AS dx",

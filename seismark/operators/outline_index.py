@@ -70,8 +70,8 @@ class OutlineIndex:
     Args:
         outlines: ``zone_id, country, continent, geometry``. Holes are outside; null and empty
             geometries match nothing.
-        max_distance: The search limit in the metric's metres, or ``math.inf``. Without a limit,
-            and on the ground, points must lie within ±180.
+        max_distance: The search limit in the metric's metres, or ``math.inf``. On the ground, and
+            under a limit wider than the world, points must lie within ±180.
         answer: What will be asked of the index.
         metric: How distance is measured. Containment is always judged in the Mercator plane.
         cell_degrees: The grid's cell size. Smaller cells make the index larger and lookups

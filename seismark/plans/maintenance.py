@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -48,9 +49,10 @@ def append_by_load_day(facts: FactTable, history: DataFrame) -> None:
     """
     facts.recover()
     rows = history.withColumn("load_day", utc_date("loaded_at"))
+    day_sizes = rows.groupBy("load_day").count().collect()
     slots, tasks = [], 0
-    for day, size in sorted(rows.groupBy("load_day").count().collect()):
-        share = -(-size // ROWS_PER_IMPORT_TASK)
+    for day, size in sorted(day_sizes):
+        share = math.ceil(size / ROWS_PER_IMPORT_TASK)
         slots.append(f"date'{day}', array({tasks}, {share})")
         tasks += share
     if slots:

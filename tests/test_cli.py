@@ -6,16 +6,17 @@ import json
 
 from seismark.cli import main
 from seismark.plans.summaries import summary_drift
-from tests.builders import box, document, feature, frame, rows
+from tests.builders import box, delivery, document, feature, frame, rows
+
+MIDLAND = {
+    "properties": {"NAME": "Midland", "CONTINENT": "East"},
+    "geometry": {"type": "Polygon", "coordinates": [box(0, -5, 15, 5)]},
+}
 
 
 def test_from_files_to_charts(spark, tmp_path, capsys):
     root, inbox, world = str(tmp_path / "warehouse"), tmp_path / "inbox", tmp_path / "world.json"
-    outline = {
-        "properties": {"NAME": "Midland", "CONTINENT": "East"},
-        "geometry": {"type": "Polygon", "coordinates": [box(0, -5, 15, 5)]},
-    }
-    world.write_text(json.dumps({"features": [outline]}))
+    world.write_text(json.dumps({"features": [MIDLAND]}))
     inbox.mkdir()
     features = [feature("a", mag=6.1), feature("b", (-100, 40, 1))]
     (inbox / "day.json").write_text(json.dumps({"features": features}, indent=2))
@@ -53,3 +54,25 @@ def test_upkeep_of_an_imported_history(spark, warehouse, awkward_dir):
     facts = warehouse.facts.read()
     assert {("landed",), ("new1",)} <= set(rows(facts, "earthquake_id"))
     assert summary_drift(warehouse.daily_summary.read(), facts).isEmpty()
+
+
+def test_a_backfill_from_a_mirror_and_later_corrections(spark, warehouse, awkward_dir, tmp_path):
+    request = "query?starttime=2024-01-01T00:00:00Z&endtime=2024-01-02T00:00:00Z&format=geojson"
+    features = [feature("twice"), feature("twice"), feature("withdrawn")]
+    (tmp_path / request).write_text(json.dumps({"features": features}))
+    (tmp_path / "world.json").write_text(json.dumps({"features": [MIDLAND]}))
+    log = frame(spark, "feed_features", [delivery(1, "2024-01-03", "withdrawn", status="deleted")])
+    log.write.parquet(str(tmp_path / "log"))
+
+    for command, *arguments in (
+        ("load-boundaries", f"{awkward_dir}/boundaries.parquet"),
+        ("ingest", f"file://{tmp_path}/query", "--first-day", "2024-01-01"),
+        ("revise", str(tmp_path / "log")),
+        ("deduplicate",),
+        ("regeocode", str(tmp_path / "world.json")),
+    ):
+        main([command, warehouse.root, *arguments])
+
+    assert rows(warehouse.facts.read(), "earthquake_id", "country") == [("twice", "Midland")]
+    moves = warehouse.last_report("country_moves")
+    assert rows(moves) == [("B", "East", "Midland", "East", 1, True)]

@@ -7,11 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from seismark.queries import streams
 from seismark.schemas import LOCATED_COLUMNS
-from seismark.sources.inputs import read_input
+from seismark.sources.inputs import INPUT_SCHEMAS, read_input
 from seismark.streaming import aggregates, deliveries
 from seismark.streaming.bursts import ActivityBursts
 from seismark.streaming.documents import DocumentIngest
 from seismark.streaming.runner import read_inbox
+from tests.builders import event, frame, rows
 from tests.comparison import assert_same_rows, run_sql
 
 ARRIVALS = {
@@ -66,3 +67,23 @@ def test_a_batch_that_fails_after_writing_is_replayed_harmlessly(
     assert written == [0, 1, 1, 2]
     result = job.result().select(*LOCATED_COLUMNS, "document_id") if is_ingest else job.result()
     assert_same_rows(result, run_sql(awkward_dir, statement))
+
+
+def test_a_running_job_lets_a_late_row_bridge_two_bursts(spark, warehouse):
+    job = ActivityBursts(warehouse, min_events=2)
+
+    def arrive(*times: str) -> None:
+        arrived = frame(spark, "earthquake", (event(time=f"2024-01-01 {time}") for time in times))
+        arrived.coalesce(1).write.mode("append").parquet(job.path("inbox"))
+
+    arrive("00:30", "01:30", "03:30", "03:30")
+    stream = read_inbox(spark, job.path("inbox"), INPUT_SCHEMAS["earthquake"])
+    query = job.start(stream, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows(job.result(), "earthquake_count") == [(2,), (2,)]
+        arrive("02:30")
+        query.processAllAvailable()
+        assert rows(job.result(), "earthquake_count") == [(5,)]
+    finally:
+        query.stop()

@@ -74,3 +74,5 @@ def test_charts_weight_means_by_counts_and_are_offered_to_sql(spark, warehouse):
     assert rows(spark.sql("SELECT avg_magnitude FROM continent_series")) == [(3.0,)]
     assert rows(spark.sql("SELECT * FROM country_pie")) == [("B", 1, 1.0)]
     assert rows(spark.sql("SELECT count(*), max(lon) FROM event_map")) == [(5, 10.0)]
+    of_all = dashboard.pie(warehouse.daily_summary.read(), "country")
+    assert rows(of_all) == [("A", 3, 0.75), ("B", 1, 0.25)]
