@@ -2,44 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismark.operators.materialize import materialize, measure
-
-EDGES_PER_TASK = 100_000
+from seismark.operators.materialize import broadcast_if_small, materialize, measure
 
 
-def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another with one node of its ``component``.
 
     ``links`` has the columns ``a`` and ``b``, both text or both whole numbers.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node moves
-    to the member of its neighbourhood with the lowest hash. That removes a constant share of the
-    nodes even from one long chain, and uses only aggregates and joins, so hubs do no harm. Once
-    the contracted graph is measured to have at most ``edges_per_task`` edges, it is finished in
-    memory.
+    to the member of its neighbourhood with the lowest hash, until no edge is left. That removes a
+    constant share of the nodes even from one long chain, and uses only aggregates and joins, so
+    hubs do no harm.
     """
     edges, size = _distinct_edges(links)
     passes = []
-    while size > edges_per_task:
-        moves = materialize(_moves(edges, seed=len(passes)))
-        passes.append(moves)
-        for end in "ab":
-            moved = edges.join(moves.withColumnRenamed("node", end), end)
-            edges = moved.drop(end).withColumnRenamed("target", end)
-        edges, size = _distinct_edges(edges)
+    while size:
+        moves, total_bytes = _moves(edges, seed=len(passes))
+        passes.append((moves, total_bytes))
+        edges, size = _distinct_edges(_follow(edges, moves, total_bytes))
 
-    labels = _label_in_memory(edges)
-    for moves in reversed(passes):
-        known = moves.join(labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = materialize(known.selectExpr("node", "coalesce(component, target) AS component"))
-    return labels
+    labels, label_bytes = edges.selectExpr("a AS node", "b AS component").limit(0), 0
+    for moves, total_bytes in reversed(passes):
+        later = broadcast_if_small(labels.withColumnRenamed("node", "target"), label_bytes)
+        known = moves.join(later, "target", "left")
+        labels = known.selectExpr("node", "coalesce(component, target) AS component")
+        label_bytes = total_bytes
+    return materialize(labels)
 
 
 def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
@@ -48,29 +40,20 @@ def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
     return edges, seen["size"]
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
+def _moves(edges: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """The ``target`` that each ``node`` moves to, and the size of that table in bytes."""
     ends = (f"struct(xxhash64({seed}, {end}) AS priority, {end} AS target)" for end in "ab")
-    return (
+    moves, seen = measure(
         edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
         .groupBy("node")
-        .agg(F.expr("min(offer).target AS target"))
+        .agg(F.expr("min(offer).target AS target")),
+        total_bytes=F.expr("sum(64 + octet_length(string(node)) + octet_length(string(target)))"),
     )
+    return moves, seen["total_bytes"]
 
 
-def _label_in_memory(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
-        numbered = ends.dictionary_encode()
-        nodes, (a, b) = numbered.dictionary, numbered.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
+def _follow(edges: DataFrame, moves: DataFrame, total_bytes: int) -> DataFrame:
+    for end in "ab":
+        targets = broadcast_if_small(moves.withColumnRenamed("node", end), total_bytes)
+        edges = edges.join(targets, end).drop(end).withColumnRenamed("target", end)
+    return edges

@@ -15,6 +15,7 @@ from seismark.operators.asof import join_next
 from seismark.operators.components import connected_components
 from seismark.operators.followers import count_followers
 from seismark.operators.linkage import link_chains
+from seismark.operators.materialize import BROADCAST_SETTING
 from seismark.operators.proximity import with_spacetime
 from seismark.operators.ranking import first_per_key, top_per_key
 from seismark.operators.sampling import balanced_sample
@@ -37,15 +38,16 @@ def brute_force_groups(links) -> set[frozenset]:
     return set(group_of.values())
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 150, 10_000])
-def test_components_of_chains_hubs_and_cycles(spark, edges_per_task):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**27])
+def test_components_of_chains_hubs_and_cycles(spark, set_conf, broadcast_bytes):
+    set_conf(BROADCAST_SETTING, broadcast_bytes)
     chance = random.Random(3)
     path = chance.sample(range(200), 200)
     links = [*zip(path, path[1:]), *((300, spoke) for spoke in range(301, 400))]
     links += [tuple(chance.sample(range(500, 700), 2)) for _ in range(120)]
     noise = [(900, 900), (901, None), links[0], links[0][::-1]]
     table = frame(spark, "a bigint, b bigint", ({"a": a, "b": b} for a, b in links + noise))
-    assert groups(rows(connected_components(table, edges_per_task))) == brute_force_groups(links)
+    assert groups(rows(connected_components(table))) == brute_force_groups(links)
 
 
 @pytest.mark.parametrize("small_box", [2, 48])
