@@ -35,6 +35,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name on the same storage."""
+    system, location = _resolve(spark, source)
+    if not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 @contextmanager
 def temporary_folder(
     spark: SparkSession, parent: str, keep_on_failure: bool = False
