@@ -3,12 +3,15 @@
 Stripping the markup leaves a line for each block of text, and blank lines where the page's layout
 changes or a menu stood. Summed over a sliding window of lines, the lengths *surge* where running
 text begins and *dive* to zero where it ends. The text between a surge and the next dive is kept.
+Where the same markup goes on after a dive, the article was only interrupted, and that is kept too.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, compress
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +26,14 @@ SURGE_CHARACTERS = 100
 MIN_SHARE = 1 / 3
 
 
+class Stretch(NamedTuple):
+    """The lines between two dives, their total length, and whether the sum surged there."""
+
+    lines: slice
+    length: int
+    surged: bool
+
+
 def extract_main_text(
     pages: DataFrame, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTERS
 ) -> DataFrame:
@@ -47,28 +58,42 @@ def extract_main_text(
 
 
 def main_text(lines: list[Line], window: int = WINDOW_LINES, surge: int = SURGE_CHARACTERS) -> str:
-    """The text of one page's substantial stretches."""
-    lengths = [line.length for line in lines]
-    found = [(stretch, sum(lengths[stretch])) for stretch in stretches(lengths, window, surge)]
-    least = MIN_SHARE * max((size for _, size in found), default=0)
-    kept = (line.text for stretch, size in found if size >= least for line in lines[stretch])
+    """The text of the longest stretch that surges, and of the stretches that belong with it.
+
+    Those are the ones that continue it in the same setting. If none of them has the page's title,
+    they are also a title just before, and any other substantial stretch that surges.
+    """
+    found = list(stretches([len(line.text) for line in lines], window, surge))
+    if not found:
+        return ""
+    main = max(found, key=lambda stretch: (stretch.surged, stretch.length))
+    settings = Counter()
+    for line in lines[main.lines]:
+        settings[line.setting] += len(line.text)
+    [(setting, _)] = settings.most_common(1)
+
+    has_title = [any(line.is_title for line in lines[stretch.lines]) for stretch in found]
+    is_kept = [any(line.text and line.setting == setting for line in lines[s.lines]) for s in found]
+    if not any(compress(has_title, is_kept)):
+        before = is_kept.index(True) - 1
+        for place, stretch in enumerate(found):
+            is_substantial = stretch.surged and stretch.length >= MIN_SHARE * main.length
+            is_kept[place] |= is_substantial or (place == before and has_title[place])
+    kept = (line.text for stretch in compress(found, is_kept) for line in lines[stretch.lines])
     return "\n\n".join(filter(None, kept))
 
 
-def stretches(lengths: list[int], window: int, surge: int) -> Iterator[slice]:
-    """The lines from each surge to the next dive.
+def stretches(lengths: list[int], window: int, surge: int) -> Iterator[Stretch]:
+    """Cut the lines at every dive, where the sum of a window of them falls to zero.
 
-    A surge is a rise of the window's sum from zero to ``surge``, or on a thinner page to its peak.
-    It is taken from its foot, so that a short heading stays with its article.
+    The sum surges where it reaches ``surge``, or on a thinner page its peak. A stretch starts at
+    the foot of that rise, so that a short heading stays with its article.
     """
     totals = list(accumulate([0] * window + lengths + [0] * window))
     sums = [after - before for before, after in zip(totals, totals[window:])]
-    level = min(surge, max(sums))
-    foot, surged = 0, False
-    for line, total in enumerate(sums):
-        if total:
-            surged |= total >= level
-            continue
-        if surged:
-            yield slice(foot, line - window + 1)
-        foot, surged = line + 1, False
+    level, foot = min(surge, max(sums)), 0
+    for dive in (line for line, total in enumerate(sums) if not total):
+        if dive > foot:
+            found = slice(foot, dive - window + 1)
+            yield Stretch(found, sum(lengths[found]), max(sums[foot:dive]) >= level)
+        foot = dive + 1

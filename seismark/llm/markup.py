@@ -18,7 +18,13 @@ _BLOCKS = _PARAGRAPHS | frozenset(
 _AREAS = frozenset("article body center div main section td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An open element of the second kind ends where one of the first begins.
-_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
+_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+}
 _ENDS["tr"] = ("td", "th", "tr")
 
 # Elements, roles and words in class names or ids that mark something other than the article.
@@ -27,21 +33,23 @@ _BOILERPLATE_TAGS = frozenset(
     template video""".split()
 )
 _BOILERPLATE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _BOILERPLATE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
-    breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer gdpr
-    header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies reply respond share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+    breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer
+    gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination
+    popup promo related replies reply respond share sharing side sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
 # Class names such as "has-sidebar" or "tag-social" say nothing against the element itself.
 _MODIFIERS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
-    | <(script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>]).*?(?:</\1(?:[\s/][^>]*+)?>|\Z)
+    | <(script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>])
+        .*?(?:</\1(?:[\s/][^>]*+)?>|\Z)
     | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
     | <[!?/][^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -53,10 +61,11 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*+", re.ASCII)
 
 
 class Line(NamedTuple):
-    """A block's text, and the length that it counts with. Blank lines have neither."""
+    """A block's text, or a blank line. Blocks that the markup sets alike share a ``setting``."""
 
-    text: str
-    length: int
+    text: str = ""
+    setting: int = 0
+    is_title: bool = False
 
 
 class Page(NamedTuple):
@@ -68,10 +77,13 @@ class Page(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
-    # The innermost block element, and how many areas enclose that block and this one's content.
+    # The innermost block element.
     block: str
-    block_depth: int
+    # How many areas enclose the content, a number for the innermost, and one for its kind and
+    # place.
     depth: int
+    area: int
+    kind: int
     # The outermost element that marks this one as boilerplate.
     dropped_by: str | None
     in_link: bool
@@ -80,13 +92,11 @@ class _Element(NamedTuple):
 
 
 class _Block(NamedTuple):
-    text: str
+    line: Line
     is_menu: bool
     rank: int
     # The number of areas left and entered since the block before.
     distance: int
-    # Which <main> or <article> element holds it.
-    holder: int
 
 
 def strip_markup(html: str) -> Page:
@@ -96,7 +106,7 @@ def strip_markup(html: str) -> Page:
     mostly links is a blank line, and so is any text outside the ``<article>`` or ``<main>`` that a
     page may have. Moving to another area of the page adds blank lines, except inside those.
     """
-    reader, position = _Reader(), 0
+    reader, position = _Reader(), int(html.startswith("\N{BYTE ORDER MARK}"))
     for found in _MARKUP.finditer(html):
         if found.start() > position:
             reader.text(html[position : found.start()])
@@ -109,15 +119,16 @@ def strip_markup(html: str) -> Page:
     reader.text(html[position:])
     reader.end_block()
 
-    lines, holder, blank = [], 0, Line("", 0)
+    lines, setting = [], None
     rank = max((block.rank for block in reader.blocks if not block.is_menu), default=0)
     for block in reader.blocks:
-        if not rank or block.holder != holder:
-            lines += [blank] * (2 * block.distance)
-        holder = block.holder
-        is_text = block.rank == rank and not block.is_menu
-        if is_text or block.rank != rank or not rank:
-            lines.append(Line(block.text, len(block.text)) if is_text else blank)
+        if block.line.setting != setting:
+            lines += [Line()] * (2 * block.distance)
+        setting = block.line.setting
+        if block.rank == rank and not block.is_menu:
+            lines.append(block.line)
+        elif block.rank != rank or not rank:
+            lines.append(Line())
     return Page(lines, reader.language)
 
 
@@ -125,7 +136,8 @@ class _Reader:
     """Follows the open elements of a page, as leniently as a browser, and gathers its blocks."""
 
     def __init__(self):
-        self.stack = [_Element("", "", 0, 0, None, False, 0)]
+        self.stack = [_Element("", "", 0, 0, 0, None, False, 0)]
+        self.numbers: dict[object, int] = {}
         self.open_tags = Counter()
         self.blocks: list[_Block] = []
         self.language: str | None = None
@@ -148,13 +160,16 @@ class _Reader:
             self.breaks = 0
 
     def end_block(self) -> None:
-        if self.pieces and (text := " ".join("".join(self.pieces).split()).lstrip("﻿")):
+        if self.pieces and (text := " ".join("".join(self.pieces).split())):
             first = self.first
-            is_menu = 2 * self.linked > len(text) and not (first.rank and first.block in _PARAGRAPHS)
-            shared = min(self.least_depth, first.block_depth)
-            distance = self.last_depth + first.block_depth - 2 * shared
-            self.blocks.append(_Block(text, is_menu, first.rank, distance, self.holder))
-            self.last_depth = self.least_depth = first.block_depth
+            is_menu = 2 * self.linked > len(text) and not (
+                first.rank and first.block in _PARAGRAPHS
+            )
+            distance = self.last_depth + first.depth - 2 * min(self.least_depth, first.depth)
+            setting = first.kind if first.block in _AREAS else first.area
+            line = Line(text, -self.holder if first.rank else setting, first.block == "h1")
+            self.blocks.append(_Block(line, is_menu, first.rank, distance))
+            self.last_depth = self.least_depth = first.depth
         self.pieces, self.linked, self.breaks = [], 0, 0
 
     def open(self, tag: str, source: str) -> None:
@@ -177,6 +192,8 @@ class _Reader:
             return
 
         element = _child(self.stack[-1], tag, attributes)
+        if tag in _AREAS:
+            element = self._as_area(element, attributes.get("class"))
         self.holder += element.rank > self.stack[-1].rank
         self.stack.append(element)
         self.open_tags[tag] += 1
@@ -189,6 +206,15 @@ class _Reader:
             self.open_tags[self.stack.pop().tag] -= 1
         self.least_depth = min(self.least_depth, self.stack[-1].depth)
 
+    def _as_area(self, element: _Element, class_name: str | None) -> _Element:
+        def number(key: object) -> int:
+            return self.numbers.setdefault(key, len(self.numbers) + 1)
+
+        # Sibling sections, and siblings of one class, are parts of one area.
+        kind = number((element.area, element.tag, class_name))
+        area = kind if class_name or element.tag == "section" else number(object())
+        return element._replace(depth=element.depth + 1, area=area, kind=kind)
+
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     is_main = tag == "main" or attributes.get("role") == "main"
@@ -200,12 +226,12 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
         is_comment = tag == "article" and parent.rank == 2
         is_marked = is_comment or tag in _BOILERPLATE_TAGS or _is_marked(tag, attributes)
         dropped_by = parent.dropped_by or (tag if is_marked else None)
-    is_block = tag in _BLOCKS
     return _Element(
         tag,
-        tag if is_block else parent.block,
-        parent.depth if is_block else parent.block_depth,
-        parent.depth + (tag in _AREAS),
+        tag if tag in _BLOCKS else parent.block,
+        parent.depth,
+        parent.area,
+        parent.kind,
         dropped_by,
         (parent.in_link and tag != "p") or (tag == "a" and "href" in attributes),
         2 if tag == "article" else max(parent.rank, is_main),

@@ -12,11 +12,14 @@ from seismark.llm.main_text import extract_main_text, main_text, stretches
 from seismark.llm.markup import strip_markup
 from tests.llm.corpus import pages, tuples
 
-FIRST, SECOND = ("The tremor was felt across the valley. " * 6).strip(), ("Nobody was hurt. " * 9).strip()
-STORY = f"<h1>Quake</h1><p>{FIRST}</p><p>Short.</p><ul><li>An item</li></ul><p>{SECOND}</p><p>End.</p>"
+FIRST = ("The tremor was felt across the valley. " * 6).strip()
+SECOND = ("Nobody was hurt. " * 9).strip()
+STORY = f"<h1>Quake</h1><p>{FIRST}</p><p>Short.</p><ul><li>An item</li></ul>"
+STORY += f"<p>{SECOND}</p><p>End.</p>"
 TEXT = f"Quake\n\n{FIRST}\n\nShort.\n\nAn item\n\n{SECOND}\n\nEnd."
 MENU = "<ul>" + "<li><a href='/x'>A section of the site</a></li>" * 12 + "</ul>"
-CHATTER = "What a story, thanks for writing it up. " * 20
+CHAT = "What a story, thanks for writing it up. " * 20
+FRAGMENTS = [*"<>/='\"&# a", "<p>", "</p>", "<li>", "<td", "<tr>", "<div>", "<!--", "<main>"]
 
 
 def extracted(html):
@@ -26,16 +29,22 @@ def extracted(html):
 @pytest.mark.parametrize(
     "html",
     [
-        f"<header>Site</header><nav>{MENU}</nav><article>{STORY}</article><footer>{CHATTER}</footer>",
-        f"<main><article>{STORY}<article>{CHATTER}</article></article><p>{CHATTER}</main>",
-        f"<div class='cookie-notice'>{CHATTER}</div><div>{STORY}</div><div id=userComments>{CHATTER}",
-        f"<body class=sidebar><div class='page has-sidebar'>{STORY}<aside>{CHATTER}</aside></div>",
+        f"<header>Site</header><nav>{MENU}</nav><article>{STORY}</article><footer>{CHAT}</footer>",
+        f"<main><article>{STORY}<article>{CHAT}</article></article><p>{CHAT}</main>",
+        f"<div class='cookie-notice'>{CHAT}</div><div>{STORY}</div><div id=userComments>{CHAT}",
+        f"<body class=sidebar><div class='page has-sidebar'>{STORY}<aside>{CHAT}</aside></div>",
         f"<form><div role=main>{STORY}{MENU}<p hidden>Secret</p></div><label>Mail</label></form>",
         f"<div><p>We use cookies.</div>{MENU}<div>{STORY}</div><div><p>Imprint and contact</div>",
         f"<table><tr><td>{MENU}<td>{STORY}<td><p>Buy now, only today!</table>",
         f"<article><p>A teaser.</article><article>{STORY}</article><article><p>Another.</article>",
-        STORY.replace("<p>End", f"<div class=ad><div><p>{CHATTER}</div></div><p>End"),
+        STORY.replace("<p>End", f"<div class=ad><div><p>{CHAT}</div></div><p>End"),
         f"<article>{STORY.replace('<h1>Quake</h1>', '<header><h1>Quake</h1>By me</header>')}",
+        # Nothing but the layout tells the article from the rest.
+        f"<div class=a>We use cookies.</div><div class=b>{STORY}</div><div><p>{CHAT[:300]}",
+        f"<div><p>Hello</div><div>{STORY.replace('<p>End', MENU + '<p>End')}</div><div>Bye</div>",
+        f"<div>{STORY.replace('<p>', '<div class=z><p>').replace('</p>', '</div>')}</div><div>Bye",
+        "<div>" + STORY.replace("p>", "div>") + "</div><div><p>Imprint and contact</div>",
+        "<div>" + STORY.replace("</h1>", "</h1></div><div>") + "</div>",
     ],
 )
 def test_only_the_article_is_kept(html):
@@ -52,7 +61,7 @@ def test_only_the_article_is_kept(html):
         ("<article><p><a href=x>All a link</a></p><p>more</article>", "All a link\n\nmore"),
         ("<p class=ad>Buy<p>text</p></div></span><svg/><p>on", "text\n\non"),
         (f"<nav>{MENU}</nav><footer>Imprint</footer>", ""),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
         ("plain text", "plain text"),
     ],
 )
@@ -62,18 +71,25 @@ def test_markup_is_read_like_a_browser_reads_it(html, text):
 
 def test_a_stretch_runs_from_the_foot_of_a_surge_to_the_dive():
     lengths = [20, 0, 0, 0, 5, 60, 0, 60, 0, 0, 3, 0, 0, 0, 99, 0, 0, 0, 100]
-    assert list(stretches(lengths, window=3, surge=100)) == [slice(4, 11), slice(18, 19)]
-    assert list(stretches([4, 0, 0, 0, 9], window=3, surge=100)) == [slice(4, 5)]
+    assert list(stretches(lengths, window=3, surge=100)) == [
+        (slice(0, 1), 20, False),
+        (slice(4, 11), 128, True),
+        (slice(14, 15), 99, False),
+        (slice(18, 19), 100, True),
+    ]
+    assert [found.surged for found in stretches([4, 0, 0, 0, 9], 3, surge=100)] == [False, True]
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/='\"&# a", "<p>", "</p>", "<li>", "<td", "<tr>", "<!--", "<main>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(fragments):
     text = extracted("".join(fragments))
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
-@pytest.mark.parametrize("fragment", ["<div>x", "<a ", "<a b='", "<!--", "<script ", "</b>", "<b></i>"])
+@pytest.mark.parametrize(
+    "fragment", ["<div>x", "<a ", "<a b='", "<!--", "<script ", "</b>", "<b></i>"]
+)
 def test_hostile_markup_takes_linear_time(fragment):
     started = time.process_time()
     extracted(fragment * 100_000)
