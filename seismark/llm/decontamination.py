@@ -57,7 +57,7 @@ def contamination(
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The :func:`contamination` of documents, through an index kept only as long as it is needed."""
+    """The :func:`contamination` of documents, through an index that is removed afterwards."""
     spark = docs.sparkSession
     with temporary_folder(spark, shared_folder(spark)) as folder:
         index = PhraseIndex.build(docs, f"{folder}/postings")

@@ -155,7 +155,9 @@ def keep_languages(docs: DataFrame, model: LanguageModel, **criteria) -> DataFra
     return without_ids(docs, document_languages(docs, model).where(~is_accepted(**criteria)))
 
 
-def _host_priors(scored: DataFrame, languages: tuple[str, ...], everywhere: np.ndarray) -> DataFrame:
+def _host_priors(
+    scored: DataFrame, languages: tuple[str, ...], everywhere: np.ndarray
+) -> DataFrame:
     """Per ``host``: its ``host_votes``, and the ``prior`` that all other hosts imply for it."""
     size = len(languages)
 

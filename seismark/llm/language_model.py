@@ -46,7 +46,9 @@ class LanguageModel:
 
         Of more than ``MAX_LANGUAGES`` languages, those with the most rows are learnt.
         """
-        rows = docs.select(language_code(F.col("lang")).alias("lang"), utf8(F.col("text")).alias("text"))
+        rows = docs.select(
+            language_code(F.col("lang")).alias("lang"), utf8(F.col("text")).alias("text")
+        )
         sizes = rows.dropna(subset="lang").groupBy("lang").count().orderBy(F.desc("count"), "lang")
         languages = sorted(row.lang for row in sizes.take(MAX_LANGUAGES))
         cells = (len(languages) + 1) << BUCKET_BITS
@@ -59,7 +61,8 @@ class LanguageModel:
                 np.add.at(counts, np.repeat(language << BUCKET_BITS, np.diff(bounds)) + buckets, 1)
             yield pa.record_batch({"cell": np.flatnonzero(counts), "grams": counts[counts > 0]})
 
-        by_task = rows.where(F.col("lang").isin(languages)).mapInArrow(count, "cell long, grams long")
+        labelled = rows.where(F.col("lang").isin(languages))
+        by_task = labelled.mapInArrow(count, "cell long, grams long")
         cell, grams = by_task.groupBy("cell").sum("grams").toArrow().columns
         counts = np.bincount(cell.to_numpy(), grams.to_numpy(), cells).reshape(-1, 1 << BUCKET_BITS)
         seen = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -68,7 +71,7 @@ class LanguageModel:
         return LanguageModel((*languages, UNDETERMINED), np.log(smoothed).astype(np.float32))
 
     def likelihoods(self, rows: DataFrame) -> DataFrame:
-        """Replace the bytes of ``text`` by its number of ``letters`` and its ``log_likelihoods``."""
+        """Replace ``text`` (bytes) by its number of ``letters`` and its ``log_likelihoods``."""
         shared = rows.sparkSession.sparkContext.broadcast(self.log_probabilities)
         carried = rows.drop("text").schema
 

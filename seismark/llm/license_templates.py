@@ -24,7 +24,11 @@ _LICENSES = {
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
     "BSL-1.0": ("permissive", "the Boost Software License, Version 1.0"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
+    "CC-BY-4.0": (
+        "permissive",
+        "CC BY 4.0",
+        "a Creative Commons Attribution 4.0 International License",
+    ),
     "ISC": ("permissive", "the ISC License"),
     "MIT": ("permissive", "the MIT License"),
     "Zlib": ("permissive", "the zlib License"),
@@ -72,9 +76,9 @@ _GNU_GRANT = """This program is free software: you can redistribute it and/or mo
 _BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
     permitted provided that the following conditions are met:"""
 _BSD_CONDITIONS = """1. Redistributions of source code must retain the above copyright notice, this
-    list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce
-    the above copyright notice, this list of conditions and the following disclaimer in the
-    documentation and/or other materials provided with the distribution."""
+    list of conditions and the following disclaimer. 2. Redistributions in binary form must
+    reproduce the above copyright notice, this list of conditions and the following disclaimer in
+    the documentation and/or other materials provided with the distribution."""
 _BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors
     may be used to endorse or promote products derived from this software without specific prior
     written permission."""
@@ -105,10 +109,10 @@ _PASSAGES = (
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-        Software is furnished to do so, subject to the following conditions:""",
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions:""",
     ),
     (
         "MPL-2.0",
@@ -118,9 +122,9 @@ _PASSAGES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (
         "Zlib",
-        """Permission is granted to anyone to use this software for any purpose, including commercial
-        applications, and to alter it and redistribute it freely, subject to the following
-        restrictions:""",
+        """Permission is granted to anyone to use this software for any purpose, including
+        commercial applications, and to alter it and redistribute it freely, subject to the
+        following restrictions:""",
     ),
 )
 

@@ -56,9 +56,10 @@ def license_matches(
         familiar = F.size(F.filter(words, lambda word: word.isin(sorted(seen["vocabulary"]))))
         return size.between(smallest, largest) & (familiar >= ratio * size)
 
+    candidates = F.filter(_passages(F.col("outline")), may_match)
     passages = (
         identified(docs, "doc_id", outline=_outline(F.col("text").cast("string")))
-        .select("doc_id", F.explode(F.filter(_passages(F.col("outline")), may_match)).alias("words"))
+        .select("doc_id", F.explode(candidates).alias("words"))
         .select("doc_id", F.array_join("words", " ").alias("passage"))
         .distinct()
         .withColumn("words", F.split("passage", " "))

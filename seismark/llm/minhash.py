@@ -86,7 +86,7 @@ class MinHasher:
         return keys.view(np.int64)
 
     def jaccard(self, texts: Texts, probes: np.ndarray) -> np.ndarray:
-        """The exact similarity of the texts numbered in ``probes`` (rows) to all texts (columns)."""
+        """The exact similarity of the texts numbered in ``probes`` (rows) to all (columns)."""
         shingles, bounds = self.shingles(texts)
         size, order = len(bounds) - 1, np.argsort(shingles, kind="stable")
         shingles, text = shingles[order], np.repeat(np.arange(size), np.diff(bounds))[order]
@@ -149,10 +149,11 @@ def duplicates(
 ) -> DataFrame:
     """Each ``doc_id`` from which links lead to a smaller id, with the smallest as ``class_id``.
 
-    The classes are those that verifying every candidate pair would give, but no pair is ever listed.
-    Exact copies are reduced to one. Each document is then compared with the first that shares any
-    bucket with it, which settles a group of near copies in linear time. Last, in the buckets that
-    still hold several classes, the members outside the largest are compared with all the others.
+    The classes are those that verifying every candidate pair would give, but no pair is ever
+    listed. Exact copies are reduced to one. Each document is then compared with the first that
+    shares any bucket with it, which settles a group of near copies in linear time. Last, in the
+    buckets that still hold several classes, the members outside the largest are compared with all
+    the others.
 
     Rows that share an id are one document; if their texts differ, one of them stands for it.
     """
@@ -227,7 +228,8 @@ def _verify(docs: DataFrame, members: DataFrame, threshold: float, hasher: MinHa
         transform(sequence(0, height - 1), y -> y * width + pmod(xxhash64(doc_id), width)),
         transform(IF(is_probe, sequence(0, width - 1), array()),
             x -> pmod(xxhash64(doc_id), height) * width + x))) AS tile"""
-    places = members.join(id_table(shapes), "group").selectExpr("doc_id", "is_probe", "group", tiles)
+    shaped = members.join(id_table(shapes), "group")
+    places = shaped.selectExpr("doc_id", "is_probe", "group", tiles)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in sliced(batches) for row in batch.to_pylist())

@@ -61,7 +61,10 @@ class PhraseIndex:
         """Index every word of every ``text`` into the new folder ``path``, without a shuffle."""
         rows = document_texts(docs).withColumn("row", F.monotonically_increasing_id())
         postings = map_slices(rows, _invert, POSTINGS, segment_bytes)
-        options = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
+        options = {
+            "parquet.enable.dictionary": "false",
+            "parquet.compression.codec.zstd.level": "1",
+        }
         postings.write.options(**options).parquet(path, compression="zstd")
         return PhraseIndex.open(docs.sparkSession, path)
 
@@ -93,15 +96,17 @@ class PhraseIndex:
             block_words: About how many item words one task takes on. It changes no result.
 
         Returns:
-            ``doc_id``, ``item_id``, the ``item_start`` at which the phrase first stands in the item,
-            and the match's ``start`` and ``end`` (exclusive) in the document, all in words from 0.
-            A repeated document or item gives its matches again.
+            ``doc_id``, ``item_id``, the ``item_start`` at which the phrase first stands in the
+            item, and the match's ``start`` and ``end`` (exclusive) in the document, all in words
+            from 0. A repeated document or item gives its matches again.
         """
         if slop < 0 or (window_words is not None and window_words < 1):
             raise ValueError("slop must not be negative, and window_words must be positive")
         items, seen = measure(
             items.where(F.col("item_id").isNotNull()).select(
-                F.monotonically_increasing_id().alias("item"), "item_id", words("text").alias("words")
+                F.monotonically_increasing_id().alias("item"),
+                "item_id",
+                words("text").alias("words"),
             ),
             words=F.sum(F.size("words")),
             id_bytes=F.expr("sum(64 + octet_length(string(item_id)))"),
@@ -197,9 +202,9 @@ def _search(rows: pa.Table, window_words: int | None, slop: int) -> Iterator[pa.
         for some in cut_by_size(candidates, CANDIDATES_AT_ONCE):
             phrase, start, end = _intersect(lists, terms[some], slop)
             doc = np.searchsorted(doc_bounds, start, "right") - 1
-            first = doc_bounds[doc]
-            found = doc_ids[doc], item[some][phrase], item_start[some][phrase], start - first, end - first
-            yield pa.record_batch(list(found), _MATCHES).filter(end <= doc_bounds[doc + 1])
+            span = start - doc_bounds[doc], end - doc_bounds[doc]
+            found = [doc_ids[doc], item[some][phrase], item_start[some][phrase], *span]
+            yield pa.record_batch(found, _MATCHES).filter(end <= doc_bounds[doc + 1])
 
 
 def _phrases(uses: pa.Array, window_words: int | None) -> Iterator[tuple[np.ndarray, ...]]:

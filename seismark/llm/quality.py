@@ -60,7 +60,7 @@ class ImportanceModel:
 
     @staticmethod
     def fit(target: DataFrame, raw: DataFrame, bucket_bits: int = BUCKET_BITS) -> ImportanceModel:
-        """Count the n-grams of all documents of both tables. Without target text all ratios are 1."""
+        """Count all n-grams of both tables. Without any target text, all ratios are 1."""
         in_target, in_raw = (_bucket_counts(docs, bucket_bits) for docs in (target, raw))
         raw_model = (in_raw + 1) / (in_raw + 1).sum()
         expected = in_target.sum() * raw_model

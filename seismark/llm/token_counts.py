@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismark.llm.batches import SLICE_BYTES, Texts, bounds_of, cut_by_size, identified, ranges, utf8
+from seismark.llm.batches import (
+    SLICE_BYTES,
+    Texts,
+    bounds_of,
+    cut_by_size,
+    identified,
+    ranges,
+    utf8,
+)
 from seismark.llm.tokenizer import Encoder, characters_before, share_encoder
 
 RULES = ("first", "last", "largest")
@@ -94,7 +102,7 @@ def _count(batch: pa.RecordBatch, encoder: Encoder, rule: str) -> pa.RecordBatch
     tokens = encoder.spans(Texts(parts.data, parts.bounds[doc_bounds]))
     borders = characters_before(parts.data)[parts.bounds]
 
-    # The sections tile the text, so a token overlaps those from its first character's to its last's.
+    # The sections tile the text, so a token overlaps those between its two ends.
     section_of = np.repeat(np.arange(doc_bounds[-1]), np.diff(borders))
     owner = section_of.take(tokens.starts, mode="clip")
     last = section_of.take(np.maximum(tokens.ends - 1, tokens.starts), mode="clip")

@@ -22,6 +22,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MEMO_WORDS = 700_000
 MEMO_WORD_BYTES = 32
 
+_BPE_VARIANTS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 _WORD_ENDS = ",.\n"
 _BYTES = np.arange(256)
 _IS_WORD_END = np.isin(_BYTES, list(_WORD_ENDS.encode()))
@@ -102,7 +103,7 @@ class ByteLevelEncoder(Encoder):
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and model.get("type") == "BPE"
-            and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+            and not any(map(model.get, _BPE_VARIANTS))
             and sum(len(token) == 1 for token in model["vocab"]) == 256
             and all(
                 token["content"].isascii()

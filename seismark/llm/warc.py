@@ -66,7 +66,7 @@ def page_captures(pages: DataFrame, captured_at: datetime) -> DataFrame:
 
 
 def write_archives(captures: DataFrame, path: str, min_payload_bytes: int = 0) -> None:
-    """Write one record per capture, with fresh headers, to ``*.warc.gz`` in the new folder ``path``.
+    """Write one record per capture, with fresh headers, to ``*.warc.gz`` in a new folder.
 
     The response of a payload is its earliest capture, and of those the smallest ``page_id``.
     Payloads under ``min_payload_bytes`` are always stored. A null payload is empty, a null time is
@@ -101,7 +101,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``payload_digest`` and ``payload_bytes``. A revisit has the digest that it declares and no
     payload; the digests of other records are computed. Each archive is read by one task.
     """
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return (
         archives.select("content")
         .mapInArrow(_parse, from_arrow_schema(_RECORDS))
@@ -113,12 +113,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The headers of the responses and revisits, with each revisit joined to its original.
 
-    A revisit gets the ``payload_bytes`` and, as the struct ``original``, the time, page, address and
-    record id of the earliest response with its digest. Both stay null if there is none.
+    A revisit gets the ``payload_bytes`` and, as the struct ``original``, the time, page, address
+    and record id of the earliest response with its digest. Both stay null if there is none.
     """
     captured = records.where("record_type IN ('response', 'revisit')")
     headers = materialize(captured.drop("http_head", "payload"))
-    responses, revisits = (headers.where(F.col("record_type") == t) for t in ("response", "revisit"))
+    responses, revisits = _by_type(headers)
     originals = responses.groupBy("payload_digest").agg(
         F.min("payload_bytes").alias("payload_bytes"),
         F.expr("min((captured_at, page_id, url, record_id)) AS original"),
@@ -135,7 +135,7 @@ def restore_payloads(records: DataFrame) -> DataFrame:
     Pass them to :func:`write_archives` to deduplicate several crawls against each other. Records of
     other crawlers get a hash of their record id as ``page_id``.
     """
-    responses, revisits = (records.where(F.col("record_type") == t) for t in ("response", "revisit"))
+    responses, revisits = _by_type(records)
     wanted = join_side(revisits.select("payload_digest").distinct(), F.lit(96))
     bodies = (
         responses.join(wanted, "payload_digest", "left_semi")
@@ -145,7 +145,13 @@ def restore_payloads(records: DataFrame) -> DataFrame:
     bodies = join_side(bodies, F.length("payload") + 96)
     restored = revisits.drop("payload").join(bodies, "payload_digest", "left")
     page_id = F.coalesce("page_id", F.xxhash64("record_id")).alias("page_id")
-    return responses.unionByName(restored).select(page_id, "url", "captured_at", "http_head", "payload")
+    return responses.unionByName(restored).select(
+        page_id, "url", "captured_at", "http_head", "payload"
+    )
+
+
+def _by_type(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
 
 
 def _revisits(captures: DataFrame, min_payload_bytes: int) -> DataFrame:
@@ -221,4 +227,8 @@ def _row(headers: dict[str, str], block: bytes) -> dict:
     if row["record_type"] == "revisit":
         declared = headers.get("warc-payload-digest", "").rpartition(":")[2]
         return row | {"payload_digest": declared.upper() or None}
-    return row | {"payload_digest": digest(payload), "payload_bytes": len(payload), "payload": payload}
+    return row | {
+        "payload_digest": digest(payload),
+        "payload_bytes": len(payload),
+        "payload": payload,
+    }

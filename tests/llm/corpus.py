@@ -18,15 +18,15 @@ ODD_TEXTS = [
     "One",
     "two Words",
     "tabs\tand\r\nbreaks \n\n\n  between,words.\n",
-    "Ünïcödé ÉÈ 日本語のテキスト 🙂🙂 non breaking  　spaces",
+    "Ünïcödé ÉÈ 日本語のテキスト 🙂🙂 non\u00a0breaking\u2003 \u3000spaces",
     "it's <|endoftext|> we'll\x00 see. 1,234.5",
     "long " * 3 + "x" * 70_000,
 ]
 
 # Names that operators use for columns of their own, and one that needs quoting.
-CLASHING_COLUMNS = """a b bucket cell component_id count declared digest fingerprint host ids item key
-    language length license listed n_words node original outline payload row rows sections segment
-    selected start votes words _shard odd.name""".split()
+CLASHING_COLUMNS = """a b bucket cell component_id count declared digest fingerprint host ids item
+    key language length license listed n_words node original outline payload row rows sections
+    segment selected start votes words _shard odd.name""".split()
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -82,6 +82,8 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     assert all(row.ids_crc32 == zlib.crc32(row.ids) and row.offset == 0 for row in sequences)
 
 
-@pytest.mark.parametrize("job", [corpus_pipeline.run, queries.corpus_languages, queries.archive_revisits])
+@pytest.mark.parametrize(
+    "job", [corpus_pipeline.run, queries.corpus_languages, queries.archive_revisits]
+)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     assert job(spark, write_tables(spark, tmp_path, **dict.fromkeys(TABLES, []))).collect() == []

@@ -61,7 +61,9 @@ def test_the_surroundings_decide_what_the_text_leaves_open(spark, model, set_con
 def test_a_declaration_that_the_corpus_belies_counts_for_little(spark, model):
     def confidence(on_french_pages):
         texts = [page(EITHER, "de"), *[page(GERMAN, "de"), page(FRENCH, on_french_pages)] * 100]
-        found = language.page_languages(pages(spark, ((i, None, t) for i, t in enumerate(texts))), model)
+        found = language.page_languages(
+            pages(spark, ((i, None, t) for i, t in enumerate(texts))), model
+        )
         return found.where("page_id = 0").first().confidence
 
     assert confidence("fr") > 0.95 and confidence("de") < 0.55

@@ -46,7 +46,10 @@ def test_licences_are_found_wherever_they_stand(spark):
         f"{filler}. RELEASED under the MIT Licence! {filler}": (["MIT"], "permissive"),
         f"# {filler}\n#\n{header}\n#\n# {filler}": (["MIT"], "permissive"),
         "// SPDX-License-Identifier: GPL-2.0": (["GPL-2.0"], "copyleft"),
-        "Licensed under the GNU General\r\n\r\nPublic License, version 3": (["GPL-3.0"], "copyleft"),
+        "Licensed under the GNU General\r\n\r\nPublic License, version 3": (
+            ["GPL-3.0"],
+            "copyleft",
+        ),
         "All rights reserved. Licensed under the Apache License, Version 2.0.": (
             ["All-Rights-Reserved", "Apache-2.0"],
             "reserved",
@@ -60,15 +63,21 @@ def test_licences_are_found_wherever_they_stand(spark):
 
 
 def test_a_tie_goes_to_the_more_restrictive_template(spark):
-    templates = [Template("B", "permissive", "use it as b"), Template("A", "copyleft", "use it as a")]
+    templates = [
+        Template("B", "permissive", "use it as b"),
+        Template("A", "copyleft", "use it as a"),
+    ]
     scanned = scan_licenses(documents(spark, [(1, "Use it as")] * 2), templates)
     assert tuples(scanned) == [(1, "A", 0.8, ["A"], "copyleft")]
 
 
 def test_odd_rows_have_no_licence_and_no_python_runs(spark):
-    scanned = scan_licenses(documents(spark, [*enumerate(ODD_TEXTS), (None, "All rights reserved")]))
+    scanned = scan_licenses(
+        documents(spark, [*enumerate(ODD_TEXTS), (None, "All rights reserved")])
+    )
     assert tuples(scanned) == [(i, None, None, [], None) for i in range(len(ODD_TEXTS))]
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
     assert scan_licenses(documents(spark, [])).collect() == []
-    assert scan_licenses(documents(spark, [(1, "a.b\n" * 200_000), (2, "a.b" * 200_000)]), []).count() == 2
+    very_long = documents(spark, [(1, "a.b\n" * 200_000), (2, "a.b" * 200_000)])
+    assert scan_licenses(very_long, []).dropna().collect() == []

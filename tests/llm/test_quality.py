@@ -32,7 +32,9 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     assert np.mean(np.array(drawn) % 2) == pytest.approx(0.75, abs=0.03)
 
     def draw(rows, seed):
-        return {row.doc_id for row in quality.gumbel_top_k(rows, 0.01, seed).where("selected").collect()}
+        return {
+            row.doc_id for row in quality.gumbel_top_k(rows, 0.01, seed).where("selected").collect()
+        }
 
     assert draw(weights.repartition(3), 0) == set(drawn) != draw(weights, 1)
 
@@ -54,7 +56,8 @@ def test_the_weight_is_the_ratio_of_the_two_models(spark, monkeypatch):
     raw = documents(spark, enumerate(["good", "good", "!!!"]))
     model = quality.ImportanceModel.fit(raw.where("doc_id = 0"), raw)
     weights = dict(tuples(model.weigh(raw), "doc_id", "log_weight"))
-    # Each of its four n-grams is a quarter of the target, and 2 of the 12 raw ones before smoothing.
+    # Each of its four n-grams is a quarter of the target, and 2 of the 12 raw ones before
+    # smoothing.
     assert weights[0] == weights[1] == pytest.approx(4 * math.log(0.25 / (3 / (12 + 2**16))))
     assert weights[2] < 0
 

@@ -22,7 +22,7 @@ from seismark.llm.batches import Texts
 from seismark.llm.tokenizer import DEFAULT_TOKENIZER, ByteLevelEncoder
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, tuples
 
-FRAGMENTS = [*" \n\t.,'!a1é日🙂  \u0085\x1c\x00", "  ", "'s", "'ll", "The", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'!a1é日🙂\u00a0\u2003\u0085\x1c\x00", "  ", "'s", "'ll", "The", "<|endoftext|>"]
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
@@ -65,7 +65,11 @@ def counts_by_brute_force(doc_id, sections, rule, name):
     for start, end in offsets:
         overlaps = {i: min(end, b) - max(start, a) for i, (a, b) in enumerate(spans)}
         touched = [i for i, overlap in overlaps.items() if overlap > 0]
-        choice = {"first": touched[0], "last": touched[-1], "largest": max(touched, key=overlaps.get)}
+        choice = {
+            "first": touched[0],
+            "last": touched[-1],
+            "largest": max(touched, key=overlaps.get),
+        }
         owned[choice[rule]] += 1
         crossing[choice[rule]] += len(touched) > 1
     return [(doc_id, i, *span, owned[i], crossing[i], len(offsets)) for i, span in enumerate(spans)]
@@ -92,7 +96,9 @@ def test_tokens_go_to_sections_by_the_rule(spark, rule, name):
 
 def test_line_counts_add_up_to_the_documents(spark):
     texts = [*ODD_TEXTS, "a line\n" * 200_000]
-    counts = token_counts.section_token_counts(documents(spark, enumerate(texts)), token_counts.lines())
+    counts = token_counts.section_token_counts(
+        documents(spark, enumerate(texts)), token_counts.lines()
+    )
     totals = counts.groupBy("doc_id").agg(F.sum("tokens"), F.max("end"))
     assert tuples(totals) == [(i, len(encode(t)), len(t or "")) for i, t in enumerate(texts)]
 

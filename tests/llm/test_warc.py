@@ -80,7 +80,9 @@ def foreign_record(kind, number, day, body, extra=b""):
 def test_crawls_are_deduplicated_against_each_other_by_date(spark, tmp_path):
     (source := tmp_path / "crawls").mkdir()
     declared = b"WARC-Payload-Digest: sha1:%b\r\n" % warc_records.digest(b"one").encode()
-    later = foreign_record(b"response", 1, 9, b"one") + foreign_record(b"revisit", 2, 10, b"", declared)
+    later = foreign_record(b"response", 1, 9, b"one") + foreign_record(
+        b"revisit", 2, 10, b"", declared
+    )
     orphan = foreign_record(b"revisit", 5, 3, b"", b"WARC-Payload-Digest: sha1:GONE\r\n")
     earlier = foreign_record(b"request", 3, 2, b"") + foreign_record(b"response", 4, 2, b"one")
     (source / "later.warc").write_bytes(later + orphan)
@@ -91,7 +93,9 @@ def test_crawls_are_deduplicated_against_each_other_by_date(spark, tmp_path):
     assert tuples(unresolved, "record_id", "original") == [("<urn:x:5>", None)]
     warc.write_archives(warc.restore_payloads(records).dropna(subset="payload"), f"{tmp_path}/out")
     resolved = warc.resolve_revisits(warc.read_archives(spark, f"{tmp_path}/out"))
-    assert tuples(resolved.selectExpr("right(url, 1)", "record_type", "right(original.url, 1)")) == [
+    assert tuples(
+        resolved.selectExpr("right(url, 1)", "record_type", "right(original.url, 1)")
+    ) == [
         ("1", "revisit", "4"),
         ("2", "revisit", "4"),
         ("4", "response", None),
