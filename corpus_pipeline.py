@@ -59,8 +59,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the documents, each reading the Parquet that the one before it wrote.
 
-    The sequences are stored in the new folder ``output``, by default under ``spark.checkpoint.dir``.
-    The tables in between are removed at the end.
+    The sequences are stored in the new folder ``output``, by default under
+    ``spark.checkpoint.dir``. The tables in between are removed at the end.
     """
     output = output or f"{shared_folder(spark)}/sequences-{unique_name()}"
     docs = read_table(spark, sf_dir, "documents")
