@@ -37,7 +37,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
     edges = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     edges, seen = measure(edges, size=F.expr("count(*)"))
-    return edges, seen["size"]
+    return _without_size_estimate(edges), seen["size"]
+
+
+def _without_size_estimate(rows: DataFrame) -> DataFrame:
+    """Make Spark forget its estimate of a checkpoint's size.
+
+    It estimates a join as the product of its sides, and a checkpoint inherits that. The number
+    would get three times as many digits in every pass, until planning alone took hours.
+    """
+    spark, table = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(table.rdd(), table.schema()), spark)
 
 
 def _moves(edges: DataFrame, seed: int) -> tuple[DataFrame, int]:
