@@ -7,13 +7,19 @@ are not given a formula; they are learned by expectation maximisation, as in the
 declustering of Marsan and Lengliné (2008).
 
 No two events are ever paired. Spark counts events per cell and hour and sums each cell's past with
-windows, after which a region's data is bounded by its area and the calendar. Regions are fitted in
-parallel, twice: the second time each leans on the kernel pooled from all of them, which steadies
-those with few events. Events of one hour and cell do not explain each other.
+windows. The bands of lags grow fourfold until they span the catalogue, and the last has no end.
+Within its own hour, the first event of each magnitude band excites those that follow it.
+
+Each region and half-year is fitted by one task, so its data is bounded by the area and the
+calendar. All are fitted twice: the second time each leans on the kernel pooled from all of them,
+which steadies those with few events.
 """
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise, product
 
 import numpy as np
@@ -22,84 +28,135 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions import geo
-from seismark.functions.utc import HOUR, period_number
+from seismark.functions.utc import HOUR, MICROS
 from seismark.operators.materialize import materialize, measure
 
-REGION_DEGREES = 10
-
-# An event excites the cells that a square of this half-width around it overlaps, by area.
-SPREAD_DEGREES = 0.25
+log = logging.getLogger(__name__)
 
+REGION_DEGREES = 10
+EPOCH_HOURS = 183 * 24
 MAGNITUDE_BANDS = tuple(pairwise((float("-inf"), 4.0, 5.0, 6.0, 7.0, float("inf"))))
-LAG_BANDS_HOURS = tuple(pairwise((1, 4, 16, 64, 256, 1024)))
 FORECAST_HOURS = {"aftershocks_next_day": 24, "aftershocks_next_week": 168}
 
-_KERNEL = tuple(product(range(len(MAGNITUDE_BANDS)), LAG_BANDS_HOURS))
-_REGION = ("region_lon", "region_lat")
+# A fit has converged when a round moves less than this share of the events to other causes.
+TOLERANCE = 1e-4
+MAX_ROUNDS = 5000
+
+# An event excites the cells that a square around it overlaps, by area. In degrees, its half-width
+# is the length of the rupture, but at least the error of a location.
+_REACH = "greatest(0.25d, pow(10, 0.5d * least(magnitude, 9.5d) - 1.85d) / 111)"
 
+_BANDS = range(len(MAGNITUDE_BANDS))
+_FOR_EVER = 2**40
+_REGION = ("region_lon", "region_lat")
+_CELL_HOUR = ("x", "y", "hour")
 _FITTED = (
-    "region_lon int, region_lat int, earthquake_count bigint, triggered_count double, "
-    "kernel array<double>, offspring array<double>, exposure array<double>"
+    "region_lon int, region_lat int, earthquake_count bigint, offspring array<double>, "
+    "exposure array<double>, converged boolean"
 )
 
 
+@dataclass(frozen=True)
+class _Span:
+    """The first and the last hour with an event."""
+
+    first: int
+    last: int
+
+    @cached_property
+    def lags(self) -> list[tuple[int, int]]:
+        edges = [1]
+        while 4 * edges[-1] <= (self.last - self.first) // 2:
+            edges.append(4 * edges[-1])
+        return list(pairwise([*edges, _FOR_EVER]))
+
+    @property
+    def kernel_size(self) -> int:
+        """The kernel has each magnitude band's own hour, and then each band's lags."""
+        return len(_BANDS) * (1 + len(self.lags))
+
+
 def aftershock_rates(events: DataFrame) -> DataFrame:
     """Per region: its background and triggered events, and the aftershocks still to come.
 
     Regions are named by their south-west corner. The forecasts start at the last hour with an
-    event, and count the direct aftershocks of the events up to then.
+    event, and count the direct aftershocks of the events up to then. ``converged`` is false where
+    a fit ran out of rounds.
     """
-    activity, span = measure(_activity(events), first=F.min("hour"), last=F.max("hour"))
-    last_hour = span["last"] or 0
-    hours = last_hour - (span["first"] or 0) + 1
-    design = materialize(_design(activity, last_hour))
-
-    kernel_size = len(_KERNEL)
-    alone = _fit(design, hours, np.zeros(kernel_size), np.zeros(kernel_size))
-    sums = (f"sum({name}[{k}])" for name in ("offspring", "exposure") for k in range(kernel_size))
-    totals = np.array([total or 0.0 for total in alone.selectExpr(*sums).first()])
-    offspring, exposure = totals.reshape(2, kernel_size)
+    at = f"unix_micros(time) / {HOUR * MICROS}d AS at"
+    quakes = geo.located(events).selectExpr("lon", "lat", "magnitude", at, "floor(at) AS hour")
+    activity, seen = measure(_activity(quakes), first=F.min("hour"), last=F.max("hour"))
+    span = _Span(seen["first"] or 0, seen["last"] or 0)
+    design = materialize(_design(quakes, activity, span))
+
+    def summed(name: str) -> str:
+        return f"array({', '.join(f'sum({name}[{k}])' for k in range(span.kernel_size))}) AS {name}"
+
+    nothing = np.zeros(span.kernel_size)
+    totals = _fit(design, span, nothing, nothing).selectExpr(
+        *map(summed, ("offspring", "exposure"))
+    )
+    offspring, exposure = np.nan_to_num(np.array(totals.first(), float))
     # The pooled kernel enters each region with the weight of one aftershock per entry.
     pooled = np.minimum(offspring, 1), exposure / np.maximum(offspring, 1)
 
+    regions, seen = measure(
+        _fit(design, span, *pooled)
+        .groupBy(*_REGION)
+        .agg(
+            F.sum("earthquake_count").alias("earthquake_count"),
+            *(F.expr(summed(name)) for name in ("offspring", "exposure")),
+            F.every("converged").alias("converged"),
+        )
+        .where("earthquake_count > 0"),
+        unsettled=F.count_if(~F.col("converged")),
+    )
+    if seen["unsettled"]:
+        log.warning("%d regions had not converged after %d rounds", seen["unsettled"], MAX_ROUNDS)
+
     ahead = (
-        F.expr(_exposure(last_hour + 1, last_hour + horizon)).alias(name)
+        F.expr(_exposure(span, span.last + 1, span.last + 1 + horizon)).alias(name)
         for name, horizon in FORECAST_HOURS.items()
     )
+    rate = "(offspring[k] + prior_offspring[k]) / greatest(exposure[k] + prior_exposure[k], 1e-9)"
     expected = (
-        f"aggregate(zip_with(kernel, {name}, (k, e) -> k * e), 0d, (sum, n) -> sum + n) AS {name}"
+        f"{_total(f'transform({name}, (hours, k) -> hours * {rate})')} AS {name}"
         for name in FORECAST_HOURS
     )
     return (
-        _fit(design, hours, *pooled)
-        .join(activity.groupBy(*_REGION).agg(*ahead), list(_REGION))
-        .where("earthquake_count > 0")
+        regions.join(activity.groupBy(*_REGION).agg(*ahead), list(_REGION))
+        .withColumns({"prior_offspring": F.lit(pooled[0]), "prior_exposure": F.lit(pooled[1])})
+        .withColumn("triggered_count", F.expr(f"least({_total('offspring')}, earthquake_count)"))
         .selectExpr(
             *_REGION,
             "earthquake_count",
             "earthquake_count - triggered_count AS background_count",
             "triggered_count",
             "triggered_count / earthquake_count AS triggered_share",
-            f"(earthquake_count - triggered_count) * 24 / {hours} AS background_per_day",
+            f"background_count * 24 / {span.last - span.first + 1} AS background_per_day",
             *expected,
+            "converged",
         )
     )
 
 
-def _activity(events: DataFrame) -> DataFrame:
-    """Per cell and hour: its own ``events``, and the share of events per band that excites it."""
-    hour = period_number("time", HOUR).alias("hour")
-    rows = geo.located(events).select("lon", "lat", "magnitude", hour)
-    overlaps = []
+def _total(array: str) -> str:
+    return f"aggregate({array}, 0d, (sum, n) -> sum + n)"
+
+
+def _activity(quakes: DataFrame) -> DataFrame:
+    """Per cell, hour and band: the share of events that excites it, and the first of those."""
+    rows, overlaps = quakes.selectExpr("*", f"{_REACH} AS reach"), []
     for axis in ("lon", "lat"):
-        low, high = f"{axis} - {SPREAD_DEGREES}d", f"{axis} + {SPREAD_DEGREES}d"
+        low, high = f"{axis} - reach", f"{axis} + reach"
         rows = rows.selectExpr("*", f"explode(sequence(floor({low}), floor({high}))) AS at_{axis}")
         overlap = f"least({high}, at_{axis} + 1) - greatest({low}, at_{axis})"
-        overlaps.append(f"({overlap}) / {2 * SPREAD_DEGREES}d")
-    totals = ["count_if(at_lon = floor(lon) AND at_lat = floor(lat)) AS events"]
+        overlaps.append(f"({overlap}) / (2 * reach)")
+    totals = []
     for band, (low, high) in enumerate(MAGNITUDE_BANDS):
         in_band = f"magnitude >= double('{low}') AND magnitude < double('{high}')"
         totals.append(f"sum(IF({in_band}, share, 0d)) AS band{band}")
+        totals.append(f"min(IF({in_band}, struct(at, share), NULL)) AS first{band}")
     region = (f"int({c} - pmod({c}, {REGION_DEGREES})) AS {name}" for c, name in zip("xy", _REGION))
     return (
         rows.selectExpr("*", f"{' * '.join(overlaps)} AS share")
@@ -109,42 +166,69 @@ def _activity(events: DataFrame) -> DataFrame:
     )
 
 
-def _design(activity: DataFrame, last_hour: int) -> DataFrame:
-    """What a region is fitted to, with one number in ``past`` for each entry of the kernel.
+def _design(quakes: DataFrame, activity: DataFrame, span: _Span) -> DataFrame:
+    """What a region's epoch is fitted to, with one number in ``past`` for each kernel entry.
 
-    There is a row for each cell and hour with events, counting the earlier events at each entry.
-    One more row, without events, sums those counts over all hours, the quiet ones included.
+    There is a row for the ``events`` of a cell and hour that have the same past. One more row,
+    without events, sums the past over all of the epoch, the quiet hours included.
     """
-    cell = f"PARTITION BY {', '.join(_REGION)}, x, y ORDER BY hour"
 
     def until(band: int, lag: int) -> str:
         frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {lag} PRECEDING"
-        return f"coalesce(sum(band{band}) OVER ({cell} {frame}), 0d)"
+        total = f"sum(band{band}) OVER (PARTITION BY x, y ORDER BY hour {frame})"
+        return "0d" if lag == _FOR_EVER else f"coalesce({total}, 0d)"
 
-    past = ", ".join(f"{until(band, low)} - {until(band, high)}" for band, (low, high) in _KERNEL)
-    observed = activity.selectExpr(
-        *_REGION, "x * 1000 + y AS cell", "events", f"array({past}) AS past"
+    lagged = (
+        f"{until(b, low)} - {until(b, high)}" for b, (low, high) in product(_BANDS, span.lags)
+    )
+    own_hour = (f"IF(first{band}.at < at, first{band}.share, 0d)" for band in _BANDS)
+    epoch = f"(hour - {span.first}) div {EPOCH_HOURS}"
+    counts = (
+        quakes.selectExpr("pmod(floor(lon) + 180, 360) - 180 AS x", "floor(lat) AS y", "hour", "at")
+        .join(activity, list(_CELL_HOUR))
+        .groupBy(*_CELL_HOUR, F.expr(f"array({', '.join(own_hour)}) AS own_hour"))
+        .agg(F.count("*").alias("events"))
+    )
+    observed = (
+        activity.selectExpr(*_REGION, *_CELL_HOUR, f"array({', '.join(lagged)}) AS lagged")
+        .join(counts, list(_CELL_HOUR))
+        .withColumn("past", F.concat("own_hour", "lagged"))
+        .selectExpr(*_REGION, f"{epoch} AS epoch", "x * 1000 + y AS cell", "events", "past")
+    )
+
+    start = f"{span.first} + epoch * {EPOCH_HOURS}"
+    exposure = _exposure(span, start, f"least({start} + {EPOCH_HOURS}, {span.last + 1})")
+    later_epochs = f"explode(sequence({epoch}, {(span.last - span.first) // EPOCH_HOURS})) AS epoch"
+    totals = activity.selectExpr("*", later_epochs).groupBy(*_REGION, "epoch")
+    return observed.union(
+        totals.agg(F.lit(0).alias("cell"), F.lit(0).alias("events"), F.expr(exposure))
     )
-    totals = activity.groupBy(*_REGION).agg(F.expr(f"{_exposure(None, last_hour)} AS past"))
-    return observed.where("events > 0").union(totals.selectExpr(*_REGION, "0L", "0L", "past"))
 
 
-def _exposure(first_hour: int | None, last_hour: int) -> str:
-    """SQL for the event-hours that a group of rows spends at each kernel entry within a span."""
-    first = "NULL" if first_hour is None else first_hour
-    entries = (
-        f"sum(band{band} * greatest(least(hour + {high}, {last_hour + 1}) "
-        f"- greatest(hour + {low}, {first}), 0))"
-        for band, (low, high) in _KERNEL
+def _exposure(span: _Span, start: int | str, end: int | str) -> str:
+    """SQL for the event-hours that rows spend at each kernel entry from an hour until another."""
+    own_hour = (
+        f"sum(IF(hour >= {start} AND first{band} IS NOT NULL, "
+        f"first{band}.share * (hour + 1 - first{band}.at), 0d))"
+        for band in _BANDS
+    )
+    lagged = (
+        f"sum(band{band} * greatest(least(hour + {high}, {end}) "
+        f"- greatest(hour + {low}, {start}), 0))"
+        for band, (low, high) in product(_BANDS, span.lags)
     )
-    return f"array({', '.join(entries)})"
+    return f"array({', '.join([*own_hour, *lagged])})"
 
 
 def _fit(
-    design: DataFrame, hours: int, prior_offspring: np.ndarray, prior_exposure: np.ndarray
+    design: DataFrame, span: _Span, prior_offspring: np.ndarray, prior_exposure: np.ndarray
 ) -> DataFrame:
-    def fit_region(region: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        past, counts = np.stack(rows["past"]), rows["events"].to_numpy()
+    span_hours = span.last - span.first + 1
+
+    def fit_epoch(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        *region, epoch = key
+        hours = min(EPOCH_HOURS, span_hours - epoch * EPOCH_HOURS)
+        past, counts = np.stack(rows["past"]).clip(min=0), rows["events"].to_numpy()
         observed = counts > 0
         exposure = past[~observed].sum(axis=0)
         past, counts = past[observed], counts[observed]
@@ -153,15 +237,14 @@ def _fit(
         weight = np.maximum(exposure + prior_exposure, 1e-9)
         background = np.bincount(cells, counts) / (2 * hours)
         offspring = np.where(exposure > 0, counts.sum() / (2 * len(exposure)), 0)
-        for _ in range(200):
+        for _ in range(MAX_ROUNDS):
             kernel = (offspring + prior_offspring) / weight
             # Share each hour's events among their possible causes, then re-estimate every rate.
             surprise = counts / (background[cells] + past @ kernel)
             background *= np.bincount(cells, surprise) / hours
             previous, offspring = offspring, kernel * (surprise @ past)
-            if np.abs(offspring - previous).sum() <= 1e-3 * counts.sum():
+            if converged := np.abs(offspring - previous).sum() <= TOLERANCE * counts.sum():
                 break
-        kernel = (offspring + prior_offspring) / weight
-        return pd.DataFrame([(*region, counts.sum(), offspring.sum(), kernel, offspring, exposure)])
+        return pd.DataFrame([(*region, counts.sum(), offspring, exposure, converged)])
 
-    return design.groupBy(*_REGION).applyInPandas(fit_region, _FITTED)
+    return design.groupBy(*_REGION, "epoch").applyInPandas(fit_epoch, _FITTED)

@@ -18,6 +18,8 @@ from seismark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+MAX_ROUNDS = 100
+
 # Shaking grows with magnitude and fades with the logarithm of depth. Both are taken in steps far
 # finer than the noise in the labels, so that any number of events makes few distinct examples.
 _PREDICTORS = {
@@ -43,9 +45,12 @@ def train(events: DataFrame) -> tuple[LogisticRegressionModel | None, str]:
     assembler = VectorAssembler(inputCols=list(_PREDICTORS), outputCol="features")
     examples = assembler.transform(examples).withColumn("label", alert_rank("alert") - 1)
     regression = LogisticRegression(
-        family="multinomial", weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4
+        family="multinomial", weightCol="count", regParam=1e-4, maxIter=MAX_ROUNDS, tol=1e-4
     )
-    return regression.fit(examples), max(totals, key=totals.get)
+    model = regression.fit(examples)
+    if model.summary.totalIterations >= MAX_ROUNDS:
+        log.warning("The alert model had not converged after %d rounds", MAX_ROUNDS)
+    return model, max(totals, key=totals.get)
 
 
 def predict(model: LogisticRegressionModel | None, events: DataFrame) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+import math
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,26 +16,50 @@ from seismark.functions import geo
 from seismark.models.linear import index_of_greatest, weighted_sum
 from seismark.operators.materialize import measure
 
-# Cell sizes in degrees, tried in turn until merging each cell's events loses at most this share of
-# their variance. The first does for a worldwide catalogue; a regional one needs a finer grid.
-_CELL_DEGREES = (1, 1 / 16, 1 / 256, 1 / 4096)
+log = logging.getLogger(__name__)
+
+# The share of the epicentres' variance that the markers should leave unexplained, at most.
+VARIANCE_LEFT = 0.035
+STARTS = 3
+MAX_ROUNDS = 300
+
+# The grid starts at one degree. It is refined until merging each cell's events loses at most this
+# share of their variance and cells far outnumber markers, or until every place has its own cell.
 _VARIANCE_LOST = 0.002
+_CELLS_PER_MARKER = 20
+_REFINEMENT = 8
+
+# A fit has converged when no marker moves by more than this share of the epicentres' spread.
+_SETTLED = 0.01
 
 
 def learn_markers(events: DataFrame, count: int = 50, seed: int = 0) -> np.ndarray:
-    """Up to ``count`` markers as unit vectors, one per row.
+    """``count`` markers as unit vectors, one per row; fewer only if there are fewer places.
 
     The events are first reduced to one weighted point per cell of the map, so the iterations cost
-    the same for any number of events.
+    the same for any number of events. A fit that leaves more than ``VARIANCE_LEFT`` is started
+    again from other seeds, and a warning is logged if the best one still does.
     """
-    cells, seen = _weighted_cells(events)
-    if min(count, seen["cells"]) > 1:
-        k_means = KMeans(k=count, weightCol="weight", seed=seed, maxIter=8, tol=2e-3)
-        fitted = k_means.fit(cells.withColumn("features", array_to_vector("features")))
-        centres = np.array(fitted.clusterCenters())
+    cells, seen = _weighted_cells(events, count)
+    if seen["cells"] <= count:
+        return _unit_vectors(cells.select(*"xyz").sort(*"xyz").collect() or [(1.0, 0.0, 0.0)])
+    if count == 1:
+        return _unit_vectors([seen["mean"]])
+
+    points = cells.withColumn("features", array_to_vector(F.array(*"xyz")))
+    tolerance, fits = _SETTLED * math.sqrt(max(seen["variance"], 0)), []
+    for start in range(seed, seed + STARTS):
+        k_means = KMeans(k=count, weightCol="weight", seed=start, maxIter=MAX_ROUNDS, tol=tolerance)
+        fitted = k_means.setInitSteps(3).fit(points)
+        centres = fitted.clusterCenters()
+        left = seen["lost"] + fitted.summary.trainingCost / seen["events"]
+        fits.append((count - len(centres), left, start, centres))
+        if len(centres) == count and left <= VARIANCE_LEFT * seen["variance"]:
+            break
     else:
-        centres = np.array([seen["first"] or (1.0, 0.0, 0.0)])
-    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
+        share = min(fits)[1] / max(seen["variance"], 1e-15)
+        log.warning("The markers leave %.1f%% of the variance", 100 * share)
+    return _unit_vectors(min(fits)[-1])
 
 
 def summarise_by_marker(events: DataFrame, markers: np.ndarray) -> DataFrame:
@@ -61,23 +89,35 @@ def summarise_by_marker(events: DataFrame, markers: np.ndarray) -> DataFrame:
     )
 
 
-def _weighted_cells(events: DataFrame) -> tuple[DataFrame, dict]:
+def _unit_vectors(centres: Sequence) -> np.ndarray:
+    return np.array(centres) / np.linalg.norm(centres, axis=1, keepdims=True)
+
+
+def _weighted_cells(events: DataFrame, markers: int) -> tuple[DataFrame, dict]:
     # The variance of unit vectors is one less the squared length of their mean.
-    lost = "sum(weight * (1 - x * x - y * y - z * z)) / sum(weight)"
-    total = " - ".join(["1", *(f"pow(sum(weight * {c}) / sum(weight), 2)" for c in "xyz")])
-    for degrees in _CELL_DEGREES:
+    means = [f"sum(weight * {axis}) / sum(weight)" for axis in "xyz"]
+    degrees = 1.0
+    while True:
         cells, seen = measure(
             _on_sphere(events)
             .groupBy(*(F.floor(F.col(axis) / degrees) for axis in ("lon", "lat")))
-            .agg(*(F.avg(axis).alias(axis) for axis in "xyz"), F.count("*").alias("weight"))
-            .select(*"xyz", "weight", F.array(*"xyz").alias("features")),
+            .agg(
+                *(F.avg(axis).alias(axis) for axis in "xyz"),
+                F.count("*").alias("weight"),
+                F.expr("greatest(max(lon) - min(lon), max(lat) - min(lat)) > 1e-9 AS is_mixed"),
+            )
+            .select(*"xyz", "weight", "is_mixed"),
             cells=F.count("*"),
-            first=F.min("features"),
-            too_coarse=F.expr(f"{lost} > {_VARIANCE_LOST} * ({total}) + 1e-12"),
+            events=F.sum("weight"),
+            mixed=F.count_if("is_mixed"),
+            mean=F.array(*map(F.expr, means)),
+            variance=F.expr(" - ".join(["1", *(f"pow({mean}, 2)" for mean in means)])),
+            lost=F.expr("sum(weight * (1 - x * x - y * y - z * z)) / sum(weight)"),
         )
-        if not seen["too_coarse"]:
-            break
-    return cells, seen
+        has_enough = seen["cells"] >= _CELLS_PER_MARKER * markers
+        if not seen["mixed"] or (has_enough and seen["lost"] <= _VARIANCE_LOST * seen["variance"]):
+            return cells, seen
+        degrees /= _REFINEMENT
 
 
 def _on_sphere(events: DataFrame) -> DataFrame:
