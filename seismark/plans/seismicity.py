@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from seismark.functions import geo
 from seismark.functions.severity import STRONG_MAGNITUDE
 from seismark.functions.utc import HOUR, MICROS
+from seismark.operators.closest_pairs import least_gaps
 from seismark.operators.followers import count_followers
 from seismark.operators.linkage import link_chains
 from seismark.operators.materialize import materialize
-from seismark.operators.proximity import Neighbourhood, with_spacetime, within
+from seismark.operators.proximity import with_spacetime
 from seismark.operators.ranking import first_per_key
 
 _SHOCK = ("earthquake_id", "time", "position", "magnitude")
@@ -43,27 +44,11 @@ def cross_network_duplicates(
 
     The first three characters of an id name its network.
     """
-    span = seconds * MICROS
-    nearby = Neighbourhood(geo.chord(metres), before=span, after=span, spans_per_bucket=4)
     reports = with_spacetime(geo.located(events)).selectExpr(
-        "earthquake_id", "left(earthquake_id, 3) AS network", *"xyzt"
-    )
-    targets = nearby.targets(reports)
-
-    # Asking first which other networks are in a bucket drops the many reports that are alone, and
-    # keeps a swarm that only one network records from being paired with itself.
-    directory = targets.selectExpr("bucket", "network AS other").distinct()
-    probes = nearby.probes(reports).join(directory, "bucket").where("network < other").distinct()
-    matches = (
-        f"a.bucket = b.bucket AND a.other = b.network AND abs(a.t - b.t) <= {span} "
-        f"AND {within('a', 'b', metres)}"
-    )
-    return (
-        probes.alias("a")
-        .join(targets.alias("b"), F.expr(matches))
-        .groupBy(F.expr("a.earthquake_id AS first_id"), F.expr("b.earthquake_id AS second_id"))
-        .agg(F.expr("min(abs(a.t - b.t)) div 1000 AS gap_ms"))
+        "earthquake_id AS id", "left(earthquake_id, 3) AS group", *"xyzt"
     )
+    gaps = least_gaps(materialize(reports), metres, seconds * MICROS, unit=1000)
+    return gaps.withColumnRenamed("gap", "gap_ms")
 
 
 def event_sequences(events: DataFrame, seconds: int = HOUR, metres: float = 10_000) -> DataFrame:

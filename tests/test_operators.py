@@ -19,7 +19,8 @@ from seismark.operators.materialize import BROADCAST_SETTING
 from seismark.operators.proximity import with_spacetime
 from seismark.operators.ranking import first_per_key, top_per_key
 from seismark.operators.sampling import balanced_sample
-from tests.builders import NO_WAIT, at, frame, rows
+from seismark.plans.seismicity import cross_network_duplicates
+from tests.builders import NO_WAIT, at, event, frame, rows
 
 
 def groups(labelled: list[tuple]) -> set[frozenset]:
@@ -160,3 +161,28 @@ def test_a_step_is_tried_three_times_at_most():
 
     with pytest.raises(OSError, match="attempt 3"):
         NO_WAIT.run(step)
+
+
+def test_least_gaps_of_much_repeated_ids_equal_all_pairs(spark):
+    # Each id's reports are scattered about a place that lies near the limit from the next.
+    chance = np.random.default_rng(7)
+    ids = np.array([f"n{n % 3}-{n}" for n in range(12)])
+    which = chance.integers(0, 12, 900)
+    lon, lat = 0.16 * which + chance.normal(0, 0.02, 900), chance.normal(0, 0.02, 900)
+    millis = chance.integers(-40_000, 40_000, 900)
+
+    phi, lam = np.radians(lat)[:, None], np.radians(lon)[:, None]
+    half = np.sin((phi - phi.T) / 2) ** 2
+    half += np.cos(phi) * np.cos(phi.T) * np.sin((lam - lam.T) / 2) ** 2
+    gaps, expected = np.abs(millis[:, None] - millis), {}
+    matches = (2 * 6_371_000 * np.arcsin(np.sqrt(half)) <= 30_000) & (gaps <= 10_000)
+    for a, b in zip(*np.nonzero(matches & (which[:, None] % 3 < which % 3))):
+        pair = ids[which[a]], ids[which[b]]
+        expected[pair] = min(expected.get(pair, np.inf), gaps[a, b])
+
+    records = (
+        event(ids[n], at("1970-01-01") + timedelta(milliseconds=int(t)), lon=x, lat=y)
+        for n, t, x, y in zip(which, millis, lon, lat)
+    )
+    found = cross_network_duplicates(frame(spark, "earthquake", records))
+    assert rows(found) == sorted((*pair, gap) for pair, gap in expected.items())
