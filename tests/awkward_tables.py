@@ -28,7 +28,7 @@ SECONDS = [0, 0, 5, 10, 10.001, 1800, 3600, 7200.001, 50_000, 86_395]
 NAMES = [("B", "East"), ("B", "West"), ("b", "East"), ("Ẽ'ő, Isle", None), ("Unknown", None)]
 NAMES += [(None, None), (None, "East"), ("", "West"), ("B", "East")]
 MAGNITUDES = [-0.05, 0.0, 2.3, 2.99, 3.0, 3.99, 4.0, 5.0, 5.5, 6.0, 6.0, 7.0, 8.0, 9.5]
-IDS = ["", "ab", "abc", "ABC1", "é𝔘x1", "é￿x1", *(f"n{n % 4}x{n}" for n in range(90))]
+IDS = ["", "ab", "abc", "ABC1", "é𝔘x1", "é\uffffx1", *(f"n{n % 4}x{n}" for n in range(90))]
 
 ZONES = [
     *WORLD,

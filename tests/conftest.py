@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seismark.plans.geocoding import ingest_index
 from seismark.session import build_session
@@ -36,6 +36,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -50,6 +52,26 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def no_waiting() -> Iterator[None]:
+    """Retries follow at once, so that a broken step fails its test without minutes of delay."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("seismark.session.sleep", lambda seconds: None)
+        yield
+
+
+@pytest.fixture
+def plan_of(capsys) -> Callable[[DataFrame], str]:
+    """Runs a DataFrame and returns its final plan."""
+
+    def run(result: DataFrame) -> str:
+        result.toArrow()
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

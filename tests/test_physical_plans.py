@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,18 +14,6 @@ from seismark.queries import places, statistics, summaries
 from seismark.session import shared_folder
 
 
-@pytest.fixture
-def plan_of(capsys):
-    """Runs a DataFrame and returns its final plan."""
-
-    def run(result) -> str:
-        result.toArrow()
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return run
-
-
 @pytest.fixture
 def skewed(spark, set_conf):
     """Rows of which a third share a key, with Spark's size limits scaled down to match."""
@@ -94,3 +84,15 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(spark)
+
+
+def test_two_hot_ids_are_not_paired_report_by_report(spark):
+    # All pairs would be ten thousand million. The two networks report 4 ms apart at the least.
+    reports = spark.range(200_000).selectExpr(
+        "IF(id % 2 = 0, 'aaa1', 'bbb1') AS earthquake_id",
+        "concat('POINT(', 10 + id % 499 / 1e3, ' ', 20 + id % 401 / 1e3, ')') AS position",
+        "timestamp_millis(id div 2 % 3000 * 10 + id % 2 * 4) AS time",
+    )
+    started = time.perf_counter()
+    assert seismicity.cross_network_duplicates(reports).collect() == [("aaa1", "bbb1", 4)]
+    assert time.perf_counter() - started < 90

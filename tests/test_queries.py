@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -19,22 +20,22 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def results(spark, request, awkward_dir, sample_dir):
-    """The results of the selected cases. Small queries leave cores idle, so several run at once."""
-    folders = {"awkward": awkward_dir, "sample": sample_dir}
+def results(spark, request):
+    """The selected queries' results on a folder. They are small, so four run at once."""
     selected = (item for item in request.session.items if item.module is request.module)
-    cases = [(p["name"], folders[p["data_dir"]]) for p in (i.callspec.params for i in selected)]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
 
     def run(name: str, data_dir: str):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield cache(lambda data_dir: {name: pool.submit(run, name, data_dir) for name in names})
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(results, data_dir, name):
+    running = results(data_dir)[name]
     expected = run_sql(data_dir, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(results[name, data_dir].result(), expected)
+    assert_same_rows(running.result(), expected)
