@@ -2,24 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seismark.session import shared_folder
+from seismark.sources.files import removed_afterwards
 
 BROADCAST_SETTING = "spark.seismark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 _HASH_BYTES = 40
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_checkpoints", default=None)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _temporary.get()) is not None:
+        made.append(_folder_of(stored))
+    return stored
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, at the end of the block, whatever was materialized in it.
+
+    By default Spark keeps checkpoints for ever, so a loop or a stream would fill the shared folder.
+    Yields a function that materializes a result which is to outlive the block.
+    """
+    outside = copy_context()
+    with removed_afterwards(spark) as made:
+        token = _temporary.set(made)
+        try:
+            yield lambda result: outside.run(materialize, result)
+        finally:
+            _temporary.reset(token)
 
 
 def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -56,5 +80,14 @@ def narrow_to_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], size
     return stored.join(wanted, hashed == F.col("_wanted"), "left_semi")
 
 
+def _folder_of(checkpointed: DataFrame) -> str:
+    return checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
+
 def _budget(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    spark = rows.sparkSession
+    if (chosen := spark.conf.get(BROADCAST_SETTING, None)) is not None:
+        return int(chosen)
+    # Building a broadcast takes several times its size, and a plan may hold a few.
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_BYTES, heap // 16)

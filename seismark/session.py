@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
+from threading import Lock
 from time import sleep
 from typing import Any, TypeVar
 
@@ -24,10 +28,12 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of the ingest generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Unlike INT96, this type has Parquet statistics, so that time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_BORROW_LOCK = Lock()
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_values_before: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def build_session(
     app_name: str = "seismark", master: str | None = None, settings: dict[str, str] | None = None
@@ -35,11 +41,11 @@ def build_session(
     """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark)
+    _apply_defaults(spark)
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
+def _apply_defaults(spark: SparkSession) -> None:
     """Fill in the settings that suit day-partitioned tables, where the session leaves them unset.
 
     None of them changes a result.
@@ -57,6 +63,31 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def borrowed_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a setting for a step that Spark gives no option for, and restore it afterwards.
+
+    Threads may borrow the same value at once; the last to finish restores the setting.
+    """
+    setting = spark, key
+    with _BORROW_LOCK:
+        if setting not in _borrowers:
+            _values_before[setting] = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        _borrowers[setting] += 1
+    try:
+        yield
+    finally:
+        with _BORROW_LOCK:
+            _borrowers[setting] -= 1
+            if not _borrowers[setting]:
+                del _borrowers[setting]
+                if (before := _values_before.pop(setting)) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -81,8 +112,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        in_thread = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_thread(step)) for step in steps]
         return [step.result() for step in running]
 
 

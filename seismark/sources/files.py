@@ -42,21 +42,41 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set a file's modification time, by which streams order the files that they find."""
+    system, location = _resolve(spark, path)
+    system.setTimes(location, epoch_millis, -1)
+
+
+@contextmanager
+def removed_afterwards(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list for the folders that a step makes, and remove those still in it at the end."""
+    made: list[str] = []
+    try:
+        yield made
+    finally:
+        for folder in made:
+            system, location = _resolve(spark, folder)
+            system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(
     spark: SparkSession, parent: str, keep_on_failure: bool = False
 ) -> Iterator[str]:
     """Make a new folder inside ``parent``, and remove that folder alone afterwards."""
     folder = f"{parent}/{unique_name()}"
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-    succeeded = False
-    try:
+    make_folder(spark, folder)
+    with removed_afterwards(spark) as made:
+        made += [] if keep_on_failure else [folder]
         yield folder
-        succeeded = True
-    finally:
-        if succeeded or not keep_on_failure:
-            system.delete(location, True)
+        made[:] = [folder]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from seismark import schemas
 from seismark.functions.utc import utc_date
 from seismark.operators.materialize import broadcast_if_small
-from seismark.session import apply_defaults, shared_folder
+from seismark.session import RetryPolicy, shared_folder
 from seismark.sources import files
 from seismark.sources.fact_table import FactTable
 from seismark.sources.landing import Landing
-from seismark.sources.tables import PartitionedTable, Table, store
+from seismark.sources.tables import PartitionedTable, Table, empty, store
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,6 @@ class Warehouse:
     """The stored tables under ``root``, which may be any path that Spark can write to."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        apply_defaults(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
 
@@ -96,16 +95,24 @@ class Warehouse:
 
     @contextmanager
     def stage(
-        self, rows: DataFrame, **metrics: Column
+        self, rows: DataFrame, retry: RetryPolicy = RetryPolicy(retries=0), **metrics: Column
     ) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
-        """Hold rows in a staging table of this run's own, which is removed however the run ends."""
+        """Hold rows in a staging table of this step's own, which is removed when the step ends."""
         with files.temporary_folder(self.spark, self.path("staging")) as folder:
-            yield store(rows, f"{folder}/rows", **metrics)
+            yield retry.run(lambda: store(rows, f"{folder}/{files.unique_name()}", **metrics))
 
-    def report(self, name: str, rows: DataFrame) -> Report:
-        """Keep rows under ``reports/<name>``, in a new folder per run, and log their number."""
+    def report(self, name: str, rows: DataFrame, keep_empty: bool = True) -> Report:
+        """Keep rows under ``reports/<name>``, in a new folder per run, and log their number.
+
+        Without ``keep_empty``, a run with nothing to report leaves no folder.
+        """
         path = self.new_folder(f"reports/{name}")
-        stored, seen = store(rows, path)
+        with files.removed_afterwards(self.spark) as made:
+            made.append(path)
+            stored, seen = store(rows, path)
+            if not seen["size"] and not keep_empty:
+                return Report(empty(rows.sparkSession, rows.schema), 0, path)
+            made.clear()
         if seen["size"]:
             log.info("%s: %d rows in %s", name, seen["size"], path)
         return Report(stored, seen["size"], path)
