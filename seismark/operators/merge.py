@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.operators.materialize import broadcast_if_small, measure, narrow_to_keys
-from seismark.schemas import EVENT_KEY, FACT_COLUMNS
+from seismark.schemas import EVENT_KEY, FACT_COLUMNS, VALUE_COLUMNS
 from seismark.sources.fact_table import FactTable
 
 
+@dataclass(frozen=True)
+class Insertion:
+    """The rows that a merge wrote, their number, and whether no new row is left to write."""
+
+    rows: DataFrame
+    count: int
+    is_complete: bool = True
+
+
 def insert_absent(
     table: FactTable,
     rows: DataFrame,
@@ -19,7 +29,8 @@ def insert_absent(
     days: Iterable[object],
     batch: str,
     order: str | None = None,
-) -> int:
+    share: float = 1.0,
+) -> Insertion:
     """Insert each row whose id and time the table lacked before the row's batch.
 
     The result is that of merging the batches one after another, but it takes one pass: a key
@@ -27,57 +38,78 @@ def insert_absent(
     batch's rows with the key go in. Stored rows never change, so a replay inserts nothing.
 
     Only the given days of the table are read, and only their key columns. If a writer was killed
-    with some of a key's repeats stored, the others are added, which relies on a batch always
-    having the same rows.
+    with some of a key's repeats stored, the others are added, but only from a batch that offers the
+    very same repeats again, as their stored digest shows.
 
     Args:
         rows: Valid fact rows. They are read several times, so they should be staged.
         size: How many they are, at most.
         days: The UTC days that the rows fall on.
         batch: The table's lineage column that names the rows' batch.
-        order: A column that orders batches ahead of ``batch`` itself.
-
-    Returns:
-        The number of rows inserted.
+        order: SQL that orders batches ahead of ``batch`` itself.
+        share: Write only about this share of the new keys, and leave the rest to a later call.
     """
     table.recover()
     stored = narrow_to_keys(table.read_partitions(days), rows, EVENT_KEY, size)
+    draw, lacking = F.xxhash64(*EVENT_KEY) % 2**40, F.expr("sum(offered - stored)")
     claims, seen = measure(
         _open_claims(rows, stored, batch, order or batch),
-        missing=F.expr("sum(offered - stored)"),
+        missing=lacking,
         half_stored=F.expr("count_if(stored > 0)"),
-        total_bytes=F.expr("sum(octet_length(earthquake_id) + 64)"),
+        total_bytes=F.expr("sum(octet_length(earthquake_id) + 72)"),
     )
-    if not seen["missing"]:
-        return 0
+    count = seen["missing"]
+    if not count:
+        return Insertion(rows.limit(0), 0)
+    if share < 1:
+        claims = claims.where(draw <= claims.agg(F.percentile_approx(draw, share)).first()[0])
+        count = claims.agg(lacking).first()[0]
 
-    def claimed(side: DataFrame, condition: str) -> DataFrame:
-        keys = broadcast_if_small(claims.where(condition), seen["total_bytes"])
-        return side.join(keys, [*EVENT_KEY, batch], "left_semi").select(*FACT_COLUMNS, batch)
+    def claimed(side: DataFrame, condition: str, *key: str) -> DataFrame:
+        keys = claims.where(condition).drop("offered", "stored")
+        return side.join(broadcast_if_small(keys, seen["total_bytes"]), [*EVENT_KEY, *key])
 
-    new_rows = claimed(rows, "stored = 0")
+    offered = rows.drop("repeat_digest")
+    new_rows = claimed(offered, "stored = 0", batch)
     if seen["half_stored"]:
-        remainder = claimed(rows, "stored > 0").exceptAll(claimed(stored, "stored > 0"))
-        new_rows = new_rows.union(remainder)
-    table.append(new_rows)
-    return seen["missing"]
+        present = claimed(stored.select(*FACT_COLUMNS), "stored > 0")
+        new_rows = new_rows.unionByName(_without(claimed(offered, "stored > 0", batch), present))
+    table.append(new_rows.select(*FACT_COLUMNS, batch, "repeat_digest"), count)
+    return Insertion(new_rows, count, is_complete=count == seen["missing"])
 
 
 def _open_claims(rows: DataFrame, stored: DataFrame, batch: str, order: str) -> DataFrame:
-    """Each key's batch, where that batch offers more rows with the key than are stored."""
-    offers = rows.selectExpr(*EVENT_KEY, batch, f"{order} AS turn", "true AS is_offer")
-    holdings = stored.selectExpr(*EVENT_KEY, batch, "NULL", "false")
-    owner = f"min(struct(stored = 0 AS is_absent, turn, {batch}, offered, stored)) AS owner"
-    return (
-        offers.union(holdings)
-        .groupBy(*EVENT_KEY, batch)
+    """Each key that is absent or was cut off, with the first batch that offers it."""
+    hashed = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in VALUE_COLUMNS)})"
+    digest = f"xxhash64(count(*), bit_xor({hashed}), sum(shiftright({hashed}, 40)))"
+    offers = (
+        rows.groupBy(*EVENT_KEY, batch)
         .agg(
-            F.expr("min(turn) AS turn"),
-            F.expr("count_if(is_offer) AS offered"),
-            F.expr("count_if(NOT is_offer) AS stored"),
+            F.expr(f"min({order}) AS turn"),
+            F.expr("count(*) AS offered"),
+            F.expr(f"IF(count(*) > 1, {digest}, NULL) AS repeat_digest"),
         )
+        .selectExpr(*EVENT_KEY, f"struct(turn, {batch}, offered, repeat_digest) AS offer")
+    )
+    return (
+        offers.unionByName(stored.select(*EVENT_KEY, "repeat_digest"), allowMissingColumns=True)
         .groupBy(*EVENT_KEY)
-        .agg(F.expr(owner))
-        .select(*EVENT_KEY, f"owner.{batch}", "owner.offered", "owner.stored")
-        .where("offered > stored")
+        .agg(
+            F.expr("min(offer) AS offer"),
+            F.expr("count_if(offer IS NULL) AS stored"),
+            F.expr("min(repeat_digest) AS stored_digest"),
+        )
+        .where("offer.offered > stored AND (stored = 0 OR offer.repeat_digest = stored_digest)")
+        .select(*EVENT_KEY, f"offer.{batch}", "offer.repeat_digest", "offer.offered", "stored")
+    )
+
+
+def _without(rows: DataFrame, present: DataFrame) -> DataFrame:
+    """The rows, less one for each present row with the same fact columns."""
+    signed = rows.selectExpr(*FACT_COLUMNS, "struct(*) AS row", "1 AS sign").union(
+        present.selectExpr(*FACT_COLUMNS, "NULL", "-1")
+    )
+    left = signed.groupBy(*FACT_COLUMNS).agg(
+        F.expr("array_repeat(max(row), int(sum(sign))) AS rows")
     )
+    return left.select(F.inline("rows"))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.operators.materialize import materialize
-from seismark.session import side_by_side
+from seismark.session import RetryPolicy, side_by_side
 from seismark.sources.geojson import parse_outlines
 from seismark.sources.warehouse import Warehouse
 
 
-def ensure_boundaries(warehouse: Warehouse, outlines: DataFrame | None = None) -> DataFrame:
+def ensure_boundaries(
+    warehouse: Warehouse, outlines: DataFrame | None = None, retry: RetryPolicy = RetryPolicy()
+) -> DataFrame:
     """The stored outlines, after storing the given ones if there are none yet.
 
     Stored outlines are never replaced, so that all of the history is tagged alike.
@@ -19,7 +21,7 @@ def ensure_boundaries(warehouse: Warehouse, outlines: DataFrame | None = None) -
     if not warehouse.boundaries.is_built():
         if outlines is None:
             raise FileNotFoundError(f"Load boundaries into {warehouse.boundaries.path} first")
-        warehouse.boundaries.replace(outlines)
+        retry.run(warehouse.boundaries.replace, outlines)
     return warehouse.boundaries.read()
 
 

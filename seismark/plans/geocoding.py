@@ -69,8 +69,9 @@ def ingest_index(outlines: DataFrame, detailed: bool = False) -> OutlineIndex:
 
 
 def tag_countries(events: DataFrame, index: OutlineIndex) -> DataFrame:
-    """Set ``country`` and ``continent`` as the fact table stores them."""
-    return with_default_country(index.nearest(events)).drop("zone_id", "distance_m")
+    """Set ``country`` and ``continent`` as the fact table stores them, and add ``is_matched``."""
+    tagged = index.nearest(events).withColumn("is_matched", F.col("zone_id").isNotNull())
+    return with_default_country(tagged).drop("zone_id", "distance_m")
 
 
 def delivery_points(deliveries: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def retag_history(
         report, _ = side_by_side(
             warehouse.spark,
             lambda: warehouse.report("country_moves", moves),
-            lambda: warehouse.facts.rewrite(staged),
+            lambda: warehouse.facts.rewrite(staged.drop("repeat_digest")),
         )
     return report.rows
 

@@ -16,6 +16,9 @@ from seismark.sources.fact_table import FactTable
 
 ROWS_PER_IMPORT_TASK = 400_000
 
+# A file is small if it has less than this share of the rows that the table aims at.
+SMALL_FILE_SHARE = 0.1
+
 
 def describe_days(facts: DataFrame) -> DataFrame:
     """Control totals, time span and bounding box of each stored day."""
@@ -58,15 +61,20 @@ def append_by_load_day(facts: FactTable, history: DataFrame) -> None:
     if slots:
         slotted = rows.selectExpr("*", f"map({', '.join(slots)})[load_day] AS slot")
         task = F.expr("int(slot[0] + pmod(xxhash64(earthquake_id, time), slot[1]))")
-        facts.append(slotted.repartitionById(tasks, task), rebalance=False)
+        facts.append(slotted.repartitionById(tasks, task), shuffle=False)
 
 
-def file_layout(facts: FactTable, first_day: date = date.min) -> DataFrame:
+def file_layout(
+    facts: FactTable, first_day: date = date.min, max_small_files: float = math.inf
+) -> DataFrame:
     """Per stored day: control totals, its loads and files, and whether it is ``fragmented``.
 
     A day is fragmented while its files began with different loads. Compaction mixes the loads, so
-    a compacted day stays alone until another late load reaches it.
+    a compacted day stays alone until another late load reaches it. A day with more than
+    ``max_small_files``, as frequent loads leave, is fragmented too.
     """
+    small_files = F.count_if(F.col("n") < SMALL_FILE_SHARE * facts.rows_per_file)
+    has_late_loads = F.expr("min(array_min(loads)) < max(array_min(loads))")
     per_file = (
         facts.read_days(first_day, date.max)
         .selectExpr("*", "input_file_name() AS file")
@@ -82,18 +90,20 @@ def file_layout(facts: FactTable, first_day: date = date.min) -> DataFrame:
         F.expr("sum(significance) AS significance_sum"),
         F.expr("bigint(size(array_distinct(flatten(collect_set(loads))))) AS load_count"),
         F.expr("count(*) AS file_count"),
-        F.expr("min(array_min(loads)) < max(array_min(loads)) AS fragmented"),
+        (has_late_loads | (small_files > max_small_files)).alias("fragmented"),
     )
 
 
-def compact(facts: FactTable, first_day: date = date.min) -> DataFrame:
+def compact(
+    facts: FactTable, first_day: date = date.min, max_small_files: float = math.inf
+) -> DataFrame:
     """Rewrite the fragmented days as few, clustered files. Returns the layout found before.
 
     Days before ``first_day`` are not even looked at.
     """
     facts.recover()
     fragmented = F.expr("collect_set(IF(fragmented, string(event_date), NULL))")
-    layout, seen = measure(file_layout(facts, first_day), days=fragmented)
+    layout, seen = measure(file_layout(facts, first_day, max_small_files), days=fragmented)
     if seen["days"]:
         facts.rewrite(facts.read_partitions(seen["days"]), seen["days"])
     return layout
@@ -112,9 +122,6 @@ def deduplicate(facts: FactTable, events: DataFrame | None = None) -> DataFrame:
     """Make the fact table hold one row per event of ``events``, by default its own rows."""
     facts.recover()
     kept = materialize(one_row_per_event(facts.read() if events is None else events))
-    # A row that outlives its repeats forgets its batch. A replay of that batch would otherwise take
-    # the missing repeats for an interrupted write, and bring them back.
-    batches = {"run_date", "document_id"} & set(kept.columns)
-    forgotten = {name: F.expr(f"IF(removed_count > 0, NULL, {name})") for name in batches}
-    facts.rewrite(kept.withColumns(forgotten))
+    # With the digest of its repeats, a row would make a replay bring the missing ones back.
+    facts.rewrite(kept.drop("repeat_digest"))
     return kept.select(*FACT_COLUMNS, "removed_count")

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismark.functions.utc import days_of, utc_date
+from seismark.functions.utc import days_of
 from seismark.operators.materialize import join_side
-from seismark.operators.merge import insert_absent
+from seismark.operators.merge import Insertion, insert_absent
 from seismark.operators.ranking import first_per_key
 from seismark.operators.validation import SchemaViolation, failed_batches, violations
 from seismark.schemas import EVENT_KEY, VALUE_COLUMNS
@@ -45,30 +45,31 @@ def merge_batches(
 
     Args:
         strict: Raise :class:`SchemaViolation`, and merge nothing, if any batch is invalid.
-        writes: Commit the days in this many separate writes, so that a failure costs less work.
+        writes: Commit the new keys in this many separate writes, so that a failure costs less
+            work. Each has its own staging, so none exists between two of them.
         should_stop: Asked between writes, with the number of rows inserted so far, whether to
             leave the rest to the next run, for instance because a time slot is ending.
     """
-    with warehouse.stage(batches, days=days_of("time")) as (staged, seen):
-        failed = warehouse.report("failed_batches", failed_batches(staged, "run_date"))
-        if strict and failed.size:
-            raise SchemaViolation(f"Batches failed: {failed}")
-        valid = failed.remove_from(staged, "run_date")
-
-        inserted = 0
-        for write in range(writes):
-            if write and should_stop and should_stop(inserted):
-                log.warning("Stopped after %d of %d writes", write, writes)
-                return MergeResult(inserted, failed, finished=False)
-            days = sorted(seen["days"])[write::writes]
-            rows = valid.where(utc_date("time").cast("string").isin(days)) if writes > 1 else valid
-            inserted += retry.run(
-                insert_absent, warehouse.facts, rows, seen["size"], days, "run_date"
-            )
+    failed = retry.run(warehouse.report, "failed_batches", failed_batches(batches, "run_date"))
+    if strict and failed.size:
+        raise SchemaViolation(f"Batches failed: {failed}")
+    valid = failed.remove_from(batches, "run_date")
+
+    inserted = 0
+    for writes_left in range(max(writes, 1), 0, -1):
+        written = _stage_and_insert(warehouse, valid, retry, share=1 / writes_left)
+        inserted += written.count
+        if written.is_complete:
+            break
+        if should_stop and should_stop(inserted):
+            log.warning("Stopped with %d writes left", writes_left - 1)
+            return MergeResult(inserted, failed, finished=False)
     return MergeResult(inserted, failed)
 
 
-def merge_tolerantly(warehouse: Warehouse, batches: DataFrame) -> MergeResult:
+def merge_tolerantly(
+    warehouse: Warehouse, batches: DataFrame, retry: RetryPolicy = RetryPolicy()
+) -> MergeResult:
     """Quarantine bad rows instead of failing their batch, and insert one row for each new key.
 
     The row is that of the earliest batch, and then the smallest by its values.
@@ -76,15 +77,22 @@ def merge_tolerantly(warehouse: Warehouse, batches: DataFrame) -> MergeResult:
     checked = batches.withColumn("violations", violations())
     good = checked.where("violations IS NULL").drop("violations")
     unique = first_per_key(good, EVENT_KEY, ["run_date", *VALUE_COLUMNS])
+    written, rejected = side_by_side(
+        warehouse.spark,
+        lambda: _stage_and_insert(warehouse, unique, retry),
+        lambda: warehouse.report("quarantined_rows", checked.where("violations IS NOT NULL")),
+    )
+    return MergeResult(written.count, rejected)
 
-    def merge() -> int:
-        with warehouse.stage(unique, days=days_of("time")) as (staged, seen):
-            return insert_absent(warehouse.facts, staged, seen["size"], seen["days"], "run_date")
 
-    bad = checked.where("violations IS NOT NULL")
-    return MergeResult(
-        *side_by_side(warehouse.spark, merge, lambda: warehouse.report("quarantined_rows", bad))
-    )
+def _stage_and_insert(
+    warehouse: Warehouse, rows: DataFrame, retry: RetryPolicy, share: float = 1.0
+) -> Insertion:
+    with warehouse.stage(rows, retry, days=days_of("time")) as (staged, seen):
+        size, days = seen["size"], seen["days"]
+        return retry.run(
+            lambda: insert_absent(warehouse.facts, staged, size, days, "run_date", share=share)
+        )
 
 
 def preview_merge(batches: DataFrame, events: DataFrame) -> DataFrame:

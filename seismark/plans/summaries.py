@@ -65,8 +65,8 @@ def refresh_summaries(warehouse: Warehouse, events: DataFrame | None = None, **o
 
 def high_water_mark(summary: PartitionedTable) -> date | None:
     """The newest summarised day; ``None`` if the summary is missing, half-built or empty."""
-    days = summary.partitions() if summary.is_built() else []
-    return date.fromisoformat(days[-1]) if days else None
+    day = summary.newest_partition() if summary.is_built() else None
+    return date.fromisoformat(day) if day else None
 
 
 def refresh_daily_summary(

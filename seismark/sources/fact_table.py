@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seismark import schemas
 from seismark.functions.geo import with_coordinates
-from seismark.functions.utc import utc_date
+from seismark.functions.utc import DAY, MICROS, utc_date
 from seismark.operators.validation import require_values
-from seismark.sources.tables import PartitionedTable
+from seismark.sources.tables import EVENTS_PER_FILE, PartitionedTable
 
 CLUSTER_BY = ("earthquake_id", "continent", "country")
 
 # When a row came and in which staged batch or document, with the values for rows that do not say.
-_LINEAGE = {"loaded_at": "current_timestamp()", "run_date": "NULL", "document_id": "NULL"}
+# Rows that one batch brought under the same key share a digest of them all.
+_LINEAGE = {
+    "loaded_at": "current_timestamp()",
+    "run_date": "NULL",
+    "document_id": "NULL",
+    "repeat_digest": "NULL",
+}
 
 _STORED = (
     f"{schemas.FACT}, lon double, lat double, "
-    "loaded_at timestamp, run_date date, document_id bigint, event_date date"
+    "loaded_at timestamp, run_date date, document_id bigint, repeat_digest bigint, event_date date"
 )
 
 
@@ -30,7 +37,7 @@ class FactTable(PartitionedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, _STORED, utc_date("time"), CLUSTER_BY)
+        super().__init__(spark, path, _STORED, utc_date("time"), CLUSTER_BY, EVENTS_PER_FILE)
 
     def load(self, history: DataFrame) -> None:
         """Bulk-load events in place of whatever is stored.
@@ -47,6 +54,36 @@ class FactTable(PartitionedTable):
         in_range = f"event_date BETWEEN date'{first_day}' AND date'{last_day}'"
         return self.read_partitions(wanted).where(in_range)
 
+    def read_between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The events from one instant until before another; ``None`` leaves that side open.
+
+        Only the days that the range overlaps are listed and read.
+
+        Raises:
+            ValueError: If an instant has no time zone.
+        """
+        if any(instant and instant.utcoffset() is None for instant in (start, end)):
+            raise ValueError("An instant needs a time zone")
+        first = start.astimezone(timezone.utc) if start else datetime.min
+        last = end.astimezone(timezone.utc) - timedelta.resolution if end else datetime.max
+        rows = self.read_days(first.date(), last.date())
+        rows = rows.where(F.col("time") >= start) if start else rows
+        return rows.where(F.col("time") < end) if end else rows
+
+    def register(self, name: str) -> None:
+        """Offer the table to SQL, and :meth:`read_between` as ``<name>_between(start, end)``."""
+        super().register(name)
+        day_of = f"date_from_unix_date(int(floor(({{}}) / {DAY * MICROS}BD)))".format
+        self.spark.sql(
+            f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}_between(
+                start_time TIMESTAMP DEFAULT NULL, end_time TIMESTAMP DEFAULT NULL)
+            RETURNS TABLE RETURN SELECT * FROM {name}
+            WHERE (start_time IS NULL
+                   OR time >= start_time AND event_date >= {day_of("unix_micros(start_time)")})
+              AND (end_time IS NULL
+                   OR time < end_time AND event_date <= {day_of("unix_micros(end_time) - 1")})"""
+        )
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         absent = (f"{sql} AS {name}" for name, sql in _LINEAGE.items() if name not in rows.columns)
         return super()._conform(with_coordinates(rows).selectExpr("*", *absent))

@@ -13,6 +13,9 @@ from seismark.operators.materialize import broadcast_if_small, measure
 from seismark.sources.geojson import HTTP_OK
 from seismark.sources.tables import PartitionedTable
 
+FEEDS_PER_BUCKET = 256
+MAX_FEED_BUCKETS = 1024
+
 
 def was_answered() -> Column:
     """Whether an attempt brought a payload with status 200; never null."""
@@ -20,7 +23,7 @@ def was_answered() -> Column:
 
 
 class Landing(PartitionedTable):
-    """One folder per interval label, holding the payloads of all feeds in ``feed_id`` order.
+    """One folder per interval label and bucket of feeds, holding payloads in ``feed_id`` order.
 
     Payloads are packed into Parquet files, because a file for each would make millions of small
     ones. An answer that a service splits has several rows with one ``document_id``.
@@ -28,42 +31,52 @@ class Landing(PartitionedTable):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         label = interval_label("interval_start", "interval_end")
-        schema = f"{schemas.DOCUMENTS}, label string"
-        super().__init__(spark, path, schema, label, cluster_by=("feed_id", "document_id"))
+        schema = f"{schemas.DOCUMENTS}, feed_bucket int, label string"
+        order = ("feed_id", "document_id")
+        super().__init__(spark, path, schema, label, order, subfolders=["feed_bucket"])
 
     def land(self, attempts: DataFrame, keep_refetches: bool = False) -> None:
-        """Store the answered attempts. Landing the same ones again changes nothing.
+        """Store the answered attempts. Landing the same ones again changes no file.
 
         Per feed and label the latest answer stays, by ``fetched_at`` and then ``document_id``,
-        unless ``keep_refetches`` asks for all of them. New payloads are appended; a label's folder
+        unless ``keep_refetches`` asks for all of them. New payloads are appended; a bucket's folder
         is rewritten only if one of its payloads is superseded.
         """
         self.recover()
-        arrived = self._conform(attempts.where(was_answered())).selectExpr("*", "true AS is_new")
-        labels = arrived.agg(F.collect_set("label")).first()[0] if self.partitions() else []
+        answered = attempts.where(was_answered())
+        arrived = self._conform(answered).withColumn("is_stored", F.lit(False))
+        touched = arrived.agg(F.collect_set("label"), F.collect_set("feed_bucket"))
+        labels, buckets = touched.first() if self.partitions() else ([], [])
         if keep_refetches and not set(labels) & set(self.partitions()):
             self.append(arrived)
             return
 
-        documents = arrived.union(self.read_partitions(labels).selectExpr("*", "false"))
-        contests = documents.groupBy("label", "document_id" if keep_refetches else "feed_id").agg(
-            F.expr("max(struct(fetched_at, document_id, is_new)) AS latest"),
-            F.expr("bool_or(NOT is_new) AS was_landed"),
+        stored = self.read_partitions(labels).where(F.col("feed_bucket").isin(buckets))
+        documents = arrived.unionByName(stored.withColumn("is_stored", F.lit(True)))
+        rival = "document_id" if keep_refetches else "feed_id"
+        contests = documents.groupBy("label", "feed_bucket", rival).agg(
+            F.expr("max(struct(fetched_at, document_id, is_stored)) AS latest"),
+            F.expr("bool_or(is_stored) AS was_landed"),
         )
+        folder = F.concat_ws("/", "label", "feed_bucket")
         contests, seen = measure(
             contests,
             size=F.expr("count(*)"),
-            superseded=F.expr("collect_set(IF(latest.is_new AND was_landed, label, NULL))"),
+            superseded=F.collect_set(F.when(F.expr("was_landed AND NOT latest.is_stored"), folder)),
         )
         winners = broadcast_if_small(contests.select("latest.*"), 48 * seen["size"])
-        is_rewritten = F.col("label").isin(seen["superseded"])
+        is_rewritten = folder.isin(seen["superseded"])
 
         def winning(rows: DataFrame) -> DataFrame:
-            return rows.join(winners, ["document_id", "is_new"], "left_semi")
+            return rows.join(winners, ["document_id", "is_stored"], "left_semi")
 
         self.append(winning(arrived.where(~is_rewritten)))
         if seen["superseded"]:
-            self.rewrite(winning(documents.where(is_rewritten)), seen["superseded"])
+            self.rewrite(winning(documents.where(is_rewritten)), values=[])
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        bucket = F.expr(f"pmod(feed_id div {FEEDS_PER_BUCKET}, {MAX_FEED_BUCKETS})")
+        return super()._conform(rows.withColumn("feed_bucket", bucket))
 
     def read_intervals(self, first_day: date | None, last_day: date | None) -> DataFrame:
         """The documents of the intervals that start on the given days; ``None`` is open-ended."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -11,21 +13,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seismark.operators.materialize import measure, narrow_to_keys
+from seismark.session import borrowed_setting
 from seismark.sources import files
 
 log = logging.getLogger(__name__)
 
+# Events take about 60 bytes each, which makes files of about 120 MB.
+EVENTS_PER_FILE = 2_000_000
+
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows, in a form that the optimizer removes from plans."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _write(spark: SparkSession, writer: DataFrameWriter, path: str, mode: str) -> None:
+    # Spark's default type for timestamps has no statistics, so time filters could skip nothing.
+    with borrowed_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        writer.parquet(path, mode=mode)
+
+
 def store(rows: DataFrame, path: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Write rows to a new folder. Returns them as stored, with their ``size`` and any metrics."""
     observation = Observation()
     named = (value.alias(name) for name, value in metrics.items())
-    rows.observe(observation, F.expr("count(*) AS size"), *named).write.parquet(path)
+    observed = rows.observe(observation, F.expr("count(*) AS size"), *named)
+    _write(rows.sparkSession, observed.write, path, "error")
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
 
 
@@ -54,7 +67,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, leaving no earlier row."""
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite")
+        _write(self.spark, writer, self.path, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._conform(rows).write
@@ -68,9 +81,14 @@ class Table:
 class PartitionedTable(Table):
     """A table in one folder per value of its last column, which is derived from the others.
 
+    While a rewrite is under way, or after one was cut off, readers are served from its copy.
+
     Args:
         partition_by: The expression that gives the last column of ``schema``.
-        cluster_by: The order of the rows within each file.
+        cluster_by: The order of the rows within each partition.
+        rows_per_file: Cut a partition with more rows into ranges of that order, one per file.
+            Without it Spark splits large partitions by size, and their files overlap.
+        subfolders: Other columns of ``schema`` that divide each partition's folder.
     """
 
     def __init__(
@@ -80,43 +98,65 @@ class PartitionedTable(Table):
         schema: str,
         partition_by: Column,
         cluster_by: Sequence[str] = (),
+        rows_per_file: int | None = None,
+        subfolders: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema)
         self.partition_column = self.schema.names[-1]
+        self.rows_per_file = rows_per_file
         self._partition_by = partition_by
         self._cluster_by = cluster_by
+        self._folders = (self.partition_column, *subfolders)
         self._rewrites = f"{path}/_rewrites"
 
     def partitions(self) -> list[str]:
         """The stored partition values in order, from the folder names alone."""
-        prefix = f"{self.partition_column}="
-        names = files.children(self.spark, self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        pending = (value for _, values in self._pending_copies() for value in values)
+        return sorted({*self._listed(), *pending})
+
+    def newest_partition(self) -> str | None:
+        """The last partition value that has rows."""
+        for value in reversed(self.partitions()):
+            was_emptied = files.exists(self.spark, f"{self.partition_path(value)}/_EMPTIED")
+            if not was_emptied or not self.read_partitions([value]).isEmpty():
+                return value
+        return None
 
     def partition_path(self, value: object) -> str:
         """The folder of one partition."""
         return f"{self.path}/{self.partition_column}={value}"
 
+    def read(self) -> DataFrame:
+        return self.read_partitions(self.partitions()) if self._pending() else super().read()
+
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows of some partitions. The folders of the others are not even listed."""
-        present = sorted({str(value) for value in values} & set(self.partitions()))
-        if not present:
-            return empty(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self.partition_path, present))
-
-    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Add rows in new files. Without ``rebalance``, each task writes files of its own rows."""
-        self._writer(rows, rebalance).parquet(self.path, mode="append")
+        wanted, parts = {str(value) for value in values}, []
+        for copy, replaced in self._pending_copies():
+            parts.append(copy.where(F.col(self.partition_column).cast("string").isin(*wanted)))
+            wanted -= replaced
+        if present := sorted(wanted & set(self._listed())):
+            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            parts.append(reader.parquet(*map(self.partition_path, present)))
+        return reduce(DataFrame.unionByName, parts) if parts else empty(self.spark, self.schema)
+
+    def append(self, rows: DataFrame, size: int | None = None, shuffle: bool = True) -> None:
+        """Add rows in new files.
+
+        Args:
+            size: How many rows there are at most, if known. It can save counting them.
+            shuffle: Whether to gather each partition's rows; if not, each task writes its own.
+        """
+        _write(self.spark, self._writer(rows, size, shuffle), self.path, "append")
 
     def append_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key their partition lacks, so that a repeated call adds nothing."""
         self.recover()
+        rows, seen = measure(rows, touched=self._values(), size=F.expr("count(*)"))
         if self.partitions():
-            rows, seen = measure(rows, touched=self._values(), size=F.expr("count(*)"))
             stored = narrow_to_keys(self.read_partitions(seen["touched"]), rows, key, seen["size"])
             rows = rows.join(stored, list(key), "left_anti")
-        self.append(rows)
+        self.append(rows, seen["size"])
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows that have the key of a new row, and add the other new rows.
@@ -140,14 +180,14 @@ class PartitionedTable(Table):
         computed again without those files, use :meth:`rewrite`.
         """
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        _write(self.spark, writer, self.path, "overwrite")
 
     def rewrite(self, rows: DataFrame, values: Iterable[object] | None = None) -> None:
         """Make ``rows``, which may come from this table, the whole content of some partitions.
 
-        ``values`` names the partitions, by default all. So that a stop loses nothing, the rows are
-        first copied aside. The copy stays until the overwrite has succeeded, and :meth:`recover`
-        finishes from it.
+        Every folder that gets rows is replaced. The other partitions in ``values``, by default all,
+        are emptied. So that a stop loses nothing, the rows are first copied aside. The copy stays
+        until the overwrite has succeeded, and :meth:`recover` finishes from it.
         """
         stored = set(self.partitions())
         if not stored:
@@ -166,19 +206,40 @@ class PartitionedTable(Table):
         # Spark publishes the finished files of a killed append along with the next append. An empty
         # one makes that happen now, so that those rows are seen and not added a second time.
         if files.exists(self.spark, f"{self.path}/_temporary"):
-            self.append(empty(self.spark, self.schema))
-        for name in files.children(self.spark, self._rewrites):
-            folder = f"{self._rewrites}/{name}"
-            markers = files.children(self.spark, folder)
-            if "READY" in markers and "APPLIED" not in markers:
-                self._apply_rewrite(folder)
-                log.warning("Finished an interrupted rewrite; %s is no longer needed", folder)
+            self.append(empty(self.spark, self.schema), size=0)
+        for folder in self._pending():
+            self._apply_rewrite(folder)
+            log.warning("Finished an interrupted rewrite; %s is no longer needed", folder)
+
+    def _listed(self) -> list[str]:
+        prefix = f"{self.partition_column}="
+        names = files.children(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def _pending(self) -> list[str]:
+        """The folders of the rewrites that are decided but not yet carried out to the end."""
+        folders = (
+            f"{self._rewrites}/{name}" for name in files.children(self.spark, self._rewrites)
+        )
+        markers = {folder: files.children(self.spark, folder) for folder in folders}
+        return [f for f, names in markers.items() if "READY" in names and "APPLIED" not in names]
+
+    def _pending_copies(self) -> Iterator[tuple[DataFrame, set[str]]]:
+        """The rows of each pending rewrite, and the partitions that they stand for."""
+        for folder in self._pending():
+            copy = self._copy_in(folder)
+            filled = copy.agg(F.collect_set(F.col(self.partition_column).cast("string"))).first()[0]
+            yield copy, {*filled, *files.children(self.spark, f"{folder}/emptied")}
+
+    def _copy_in(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
 
     def _apply_rewrite(self, folder: str) -> None:
-        self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{folder}/rows"))
+        self.replace_partitions(self._copy_in(folder))
         for value in files.children(self.spark, f"{folder}/emptied"):
             nothing = empty(self.spark, self.schema).drop(self.partition_column)
             nothing.write.parquet(self.partition_path(value), mode="overwrite")
+            files.touch(self.spark, f"{self.partition_path(value)}/_EMPTIED")
         files.touch(self.spark, f"{folder}/APPLIED")
 
     def _values(self) -> Column:
@@ -187,11 +248,30 @@ class PartitionedTable(Table):
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(rows.withColumn(self.partition_column, self._partition_by))
 
-    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
-        rows, column = self._conform(rows), self.partition_column
-        if rebalance:
-            # This gives a small partition one file and splits a large one over many tasks. It needs
-            # adaptive execution, which Spark turns off within a stateful stream.
-            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-            rows = rows.hint("rebalance", column) if adaptive else rows.repartition(column)
-        return rows.sortWithinPartitions(column, *self._cluster_by).write.partitionBy(column)
+    def _writer(
+        self, rows: DataFrame, size: int | None = None, shuffle: bool = True
+    ) -> DataFrameWriter:
+        rows = self._conform(rows)
+        if shuffle and self.rows_per_file:
+            rows = self._cut_into_files(rows, size)
+        elif shuffle and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            # This gives a small partition one file and splits a large one over many tasks. Within a
+            # stateful stream Spark cannot, and the rows stay in the tasks that hold their state.
+            rows = rows.hint("rebalance", *self._folders)
+        ordered = rows.sortWithinPartitions(*self._folders, *self._cluster_by)
+        return ordered.write.partitionBy(*self._folders)
+
+    def _cut_into_files(self, rows: DataFrame, size: int | None) -> DataFrame:
+        """Give each small partition to one task, and cut the large ones into ranges."""
+        column, large = self.partition_column, {}
+        if size is None or size > self.rows_per_file:
+            sizes = rows.groupBy(column).count().where(F.col("count") > self.rows_per_file)
+            large = dict(sizes.dropna().collect())
+        if not large:
+            return rows.repartition(column)
+        is_large = F.col(column).isin(*large).eqNullSafe(True)
+        tasks = math.ceil(sum(large.values()) / self.rows_per_file)
+        # The hash comes last, so that it splits only a key which would overfill a file.
+        order = column, *self._cluster_by, F.xxhash64(*rows.columns)
+        ranged = rows.where(is_large).repartitionByRange(tasks, *order)
+        return ranged.union(rows.where(~is_large).repartition(column))

@@ -46,7 +46,7 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 
 def data_files(folder: str) -> set[str]:
     """The Parquet files under a folder. Spark never reuses a name, so this shows any rewrite."""
-    return {str(path.relative_to(folder)) for path in Path(folder).glob("[!_]*/*.parquet")}
+    return {str(path.relative_to(folder)) for path in Path(folder).glob("[!_]*/**/*.parquet")}
 
 
 def event(earthquake_id: str | None = "a", time="2024-01-01 12:00", **values) -> dict:
