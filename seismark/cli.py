@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from seismark.functions.utc import start_of
 from seismark.plans import boundaries, dashboard, extract, geocoding, ingest, maintenance, summaries
 from seismark.plans.ingest import OnInvalid
 from seismark.plans.revisions import apply_revisions
+from seismark.plans.rollback import roll_back
 from seismark.plans.staging import merge_batches, merge_tolerantly
 from seismark.queries import catalog
 from seismark.session import build_session
@@ -111,8 +112,15 @@ def _regeocode(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
-    """Rewrite the days that late loads have fragmented."""
-    maintenance.compact(warehouse.facts, options.first_day)
+    """Rewrite the days that late or frequent loads have fragmented."""
+    maintenance.compact(warehouse.facts, options.first_day, options.max_small_files)
+
+
+def _roll_back(warehouse: Warehouse, options: Namespace) -> None:
+    """Undo the loads after an ISO-8601 instant, in UTC unless it has an offset."""
+    instant = datetime.fromisoformat(options.restore_point)
+    days = roll_back(warehouse, instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc))
+    print(f"Rewrote {len(days)} days")
 
 
 def _deduplicate(warehouse: Warehouse, options: Namespace) -> None:
@@ -121,7 +129,7 @@ def _deduplicate(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
-    """Run SQL over earthquake, country_earthquakes and magnitude_summary."""
+    """Run SQL over earthquake, earthquake_between(start, end) and the two summaries."""
     warehouse.register_tables()
     _deliver(warehouse.spark.sql(options.statement), options)
 
@@ -180,7 +188,10 @@ def _parser() -> ArgumentParser:
     summarise.add_argument("--full-refresh", action="store_true")
     command(_repair, "warehouse").add_argument("--loaded-since", required=True, **day)
     command(_dashboard, "warehouse")
-    command(_compact, "warehouse").add_argument("--first-day", default=date.min, **day)
+    compact = command(_compact, "warehouse")
+    compact.add_argument("--first-day", default=date.min, **day)
+    compact.add_argument("--max-small-files", type=int, default=8, help="that a day may keep")
+    command(_roll_back, "warehouse", "restore_point")
     command(_deduplicate, "warehouse")
     query = command(_query)
     query.add_argument("name", choices=sorted(catalog()), metavar="name")

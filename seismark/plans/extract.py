@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+import logging
+from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions.utc import utc_date
+from seismark.operators.materialize import broadcast_if_small, measure
 from seismark.session import RetryPolicy, side_by_side
-from seismark.sources.geojson import parse_documents, unnest_features
+from seismark.sources.geojson import HTTP_OK, parse_documents, unnest_features
 from seismark.sources.landing import was_answered
-from seismark.sources.services import REQUEST_PARAMETERS, EventService, daily_requests, with_request
+from seismark.sources.services import (
+    REQUEST_KEY,
+    REQUEST_PARAMETERS,
+    EventService,
+    daily_requests,
+    with_request,
+)
 from seismark.sources.warehouse import Report, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class FeedError(RuntimeError):
     """An event service did not answer some requests."""
@@ -27,39 +38,80 @@ def extract_days(
     feed_id: int = 0,
     retry: RetryPolicy = RetryPolicy(),
 ) -> None:
-    """Request each UTC day of a range, both ends included, and land the answers.
+    """Request each UTC day of a range from one feed, both ends included, and land the answers.
+
+    Raises:
+        FeedError: If a day is unanswered after the last retry. The other days have landed.
+    """
+    feed = warehouse.spark.range(1, numPartitions=1).select(F.lit(feed_id).alias("feed_id"))
+    send_requests(warehouse, service, daily_requests(feed, first_day, last_day), retry, strict=True)
+
+
+def send_requests(
+    warehouse: Warehouse,
+    service: EventService,
+    requests: DataFrame,
+    retry: RetryPolicy = RetryPolicy(),
+    strict: bool = False,
+) -> DataFrame:
+    """Send requests until each has status 200 or is out of retries, and land the answers.
 
     An answer replaces the feed's earlier one for that day and nothing else. Only the requests that
     failed are sent again, and the waiting happens between Spark jobs, so no executor sits idle.
 
+    Returns:
+        Each request with its ``request_count``, whether it ``succeeded``, and the ``document_id``
+        of its last answer.
+
     Raises:
-        FeedError: If a day is unanswered after the last retry. The other days have landed.
+        FeedError: If ``strict`` is set and a request never succeeded.
     """
-    if last_day < first_day:
-        raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
-    pending = {first_day + timedelta(days) for days in range((last_day - first_day).days + 1)}
-
-    def attempt() -> None:
-        answers = service.answer(daily_requests(warehouse.spark, sorted(pending)))
-        documents = answers.withColumns(
-            {"feed_id": F.lit(feed_id), "fetched_at": F.lit(datetime.now(timezone.utc))}
-        ).withColumn("document_id", F.xxhash64("feed_id", "interval_start", "fetched_at"))
-        day = utc_date("interval_start")
-        outcome = {
-            "days": F.collect_set(day),
-            "failed": F.collect_set(F.when(~was_answered(), day)),
-            "cause": F.max(F.when(~was_answered(), F.concat_ws(" ", "http_status", "payload"))),
-        }
-        # Staging keeps the later steps from sending the requests a second time.
-        with warehouse.stage(documents, **outcome) as (staged, seen):
-            warehouse.landing.land(staged.where(~day.isin(seen["failed"])))
-        pending.difference_update(set(seen["days"]) - set(seen["failed"]))
-        if pending:
-            raise FeedError(
-                f"No answer for {len(pending)} days from {min(pending)} on: {seen['cause']}"
-            )
-
-    retry.run(attempt)
+    rounds: list[DataFrame] = []
+
+    def send_pending() -> None:
+        pending = rounds[-1].where("NOT succeeded").select(requests.columns) if rounds else requests
+        outcomes, seen = _send_once(warehouse, service, pending, attempt=len(rounds) + 1)
+        rounds.append(outcomes)
+        if seen["failed"]:
+            raise FeedError("No answer for {failed} days from {first} on: {cause}".format(**seen))
+
+    try:
+        retry.run(send_pending)
+    except FeedError as error:
+        if strict:
+            raise
+        log.warning("%s", error)
+    return reduce(DataFrame.union, (sent.where("succeeded") for sent in rounds[:-1]), rounds[-1])
+
+
+def _send_once(
+    warehouse: Warehouse, service: EventService, requests: DataFrame, attempt: int
+) -> tuple[DataFrame, dict]:
+    documents = (
+        service.answer(requests, attempt)
+        .withColumn("fetched_at", F.lit(datetime.now(timezone.utc)))
+        .withColumn("document_id", F.xxhash64(*REQUEST_KEY, "fetched_at"))
+    )
+    is_ok, has_failed = F.col("http_status").eqNullSafe(HTTP_OK), ~F.col("succeeded")
+    cause = F.when(~is_ok, F.concat_ws(" ", "http_status", F.left("payload", F.lit(200))))
+
+    # Staging keeps the later steps from sending the requests a second time.
+    with warehouse.stage(documents, cause=F.max(cause)) as (staged, answered):
+        verdicts = staged.groupBy(*REQUEST_KEY, "document_id").agg(
+            F.every(is_ok).alias("succeeded")
+        )
+        outcomes, seen = measure(
+            requests.join(verdicts, list(REQUEST_KEY), "left")
+            .fillna(False, "succeeded")
+            .withColumn("request_count", F.lit(attempt).cast("bigint")),
+            failed=F.count_if(has_failed),
+            first=F.min(F.when(has_failed, utc_date("interval_start"))).cast("string"),
+        )
+        if seen["failed"]:
+            failed = broadcast_if_small(outcomes.where(has_failed), 48 * seen["failed"])
+            staged = staged.join(failed, list(REQUEST_KEY), "left_anti")
+        warehouse.landing.land(staged)
+    return outcomes, seen | answered
 
 
 def land_attempts(

@@ -11,21 +11,24 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seismark.functions.features import flatten_features, is_complete, skip_reasons
-from seismark.functions.utc import days_of, iso_offset_text, start_of
+from seismark.functions.utc import days_of, iso_offset_text, start_of, utc_date
+from seismark.operators.materialize import join_side, materialize
 from seismark.operators.merge import insert_absent
 from seismark.operators.outline_index import OutlineIndex
 from seismark.operators.validation import SchemaViolation, failed_batches, violations
 from seismark.plans.boundaries import ensure_boundaries
-from seismark.plans.extract import extract_days, land_attempts
+from seismark.plans.extract import extract_days, land_attempts, send_requests
 from seismark.plans.geocoding import ingest_index, tag_countries
 from seismark.session import RetryPolicy, side_by_side
 from seismark.sources.geojson import parse_documents, unnest_features
-from seismark.sources.services import EventService
+from seismark.sources.services import EventService, daily_requests
 from seismark.sources.tables import store
 from seismark.sources.warehouse import Report, Warehouse
 
 log = logging.getLogger(__name__)
 
+_FEATURE = ("document_id", "feature_index")
+_COUNTS = ("kept_count", "skipped_count", "inserted_count", "unmatched_count")
 _REJECTED = ("earthquake_id", "lon", "lat", "depth", "magnitude", "reasons")
 
 
@@ -42,11 +45,12 @@ class OnInvalid(Enum):
 
 @dataclass(frozen=True)
 class IngestResult:
-    """What one load did."""
+    """What one load did; on request also ``by_document``, its kept, skipped and new features."""
 
     inserted: int
     skipped_features: Report
     failed_documents: Report
+    by_document: DataFrame | None = None
 
 
 def ingest_attempts(
@@ -103,6 +107,49 @@ def ingest_from_service(
     return load_documents(warehouse, own, index, retry, on_invalid)
 
 
+def ingest_feeds(
+    warehouse: Warehouse,
+    service: EventService,
+    feeds: DataFrame,
+    first_day: date,
+    last_day: date,
+    outlines: DataFrame | None = None,
+    retry: RetryPolicy = RetryPolicy(),
+) -> DataFrame:
+    """The scheduled runs of many feeds and days at once, as if by day and then by ``feed_id``.
+
+    A run that fails is reported and holds back no other. ``outlines`` are stored unless some are.
+
+    Returns:
+        For each run its ``feed_id``, ``interval_day``, ``request_count`` and ``outcome`` (``ok``,
+        ``http_error``, ``malformed`` or ``invalid``). Then the features that it kept, skipped and
+        inserted, and the inserted ones without an outline in range, all 0 unless it was ``ok``.
+    """
+    requests = daily_requests(feeds.select("feed_id").distinct(), first_day, last_day)
+    index, runs = side_by_side(
+        warehouse.spark,
+        lambda: retry.run(ingest_index, ensure_boundaries(warehouse, outlines, retry)),
+        lambda: send_requests(warehouse, service, requests, retry),
+    )
+    answers = join_side(runs.where("succeeded").select("document_id"), row_bytes=F.lit(32))
+    landed = warehouse.landing.read_intervals(first_day, last_day)
+    own = landed.join(answers, "document_id", "left_semi")
+    order = "struct(interval_start, feed_id)"
+    loaded = load_documents(warehouse, own, index, retry, order=order, itemise=True)
+
+    # An answer without a body has nothing to land, and so no counts.
+    outcome = """CASE WHEN NOT succeeded THEN 'http_error' WHEN kept_count IS NULL THEN 'malformed'
+        ELSE coalesce(failure, 'ok') END AS outcome"""
+    summary = (
+        runs.join(loaded.by_document, "document_id", "left")
+        .join(loaded.failed_documents.rows.dropDuplicates(["document_id"]), "document_id", "left")
+        .withColumn("interval_day", utc_date("interval_start"))
+        .selectExpr("feed_id", "interval_day", "request_count", outcome, *_COUNTS)
+        .withColumns({name: F.expr(f"IF(outcome = 'ok', {name}, 0)") for name in _COUNTS})
+    )
+    return warehouse.report("runs", summary).rows
+
+
 def ingest_landed(
     warehouse: Warehouse,
     first_day: date | None = None,
@@ -121,62 +168,49 @@ def load_documents(
     index: OutlineIndex,
     retry: RetryPolicy = RetryPolicy(),
     on_invalid: OnInvalid = OnInvalid.SKIP_DOCUMENT,
+    order: str = "fetched_at",
+    itemise: bool = False,
 ) -> IngestResult:
-    """Flatten, geocode, validate and merge documents, as if one by one in the order of fetching.
+    """Flatten, geocode, validate and merge documents, as if one by one.
 
     Incomplete features are skipped. A failed document loads nothing, and the others go ahead. Both
-    are reported. Loading a document again inserts nothing.
+    are reported. Loading a document again inserts nothing. Every step is retried if it fails.
+
+    Args:
+        order: SQL over the documents that gives the order in which they load.
+        itemise: Whether to count what each document brought.
 
     Raises:
         SchemaViolation: If a document failed under ``FAIL_RUN``. Nothing is merged then.
     """
-    parsed = parse_documents(documents, keep_spelling=True)
-    origin = ("document_id", "fetched_at", "failure")
+    parsed = parse_documents(documents, keep_spelling=True).withColumn("turn", F.expr(order))
+    origin = ("document_id", "turn", "failure")
     reasons = F.nullif(skip_reasons(), F.lit(""))
     if on_invalid is OnInvalid.SKIP_FEATURE:
         reasons = F.coalesce(reasons, violations())
     flat = unnest_features(parsed, *origin, keep_empty=True).withColumn("reasons", reasons)
 
-    with warehouse.stage(tag_countries(flat, index), days=days_of("time")) as (staged, seen):
+    def report(name: str, rows: DataFrame) -> Report:
+        return retry.run(lambda: warehouse.report(name, rows, keep_empty=False))
+
+    with warehouse.stage(tag_countries(flat, index), retry, days=days_of("time")) as (staged, seen):
         kept = staged.where("reasons IS NULL")
         dropped = staged.where("reasons IS NOT NULL AND feature_index IS NOT NULL")
         skipped, failed = side_by_side(
             warehouse.spark,
-            lambda: warehouse.report(
-                "skipped_features", dropped.select("document_id", "feature_index", *_REJECTED)
-            ),
-            lambda: warehouse.report("failed_documents", _failed_documents(staged, kept)),
+            lambda: report("skipped_features", dropped.select(*_FEATURE, *_REJECTED)),
+            lambda: report("failed_documents", _failed_documents(staged, kept)),
         )
         if on_invalid is OnInvalid.FAIL_RUN and failed.size:
             raise SchemaViolation(f"Documents failed: {failed}")
         loadable = failed.remove_from(kept, "document_id")
-        inserted = retry.run(
-            lambda: insert_absent(
-                warehouse.facts, loadable, seen["size"], seen["days"], "document_id", "fetched_at"
-            )
+        size, days = seen["size"], seen["days"]
+        written = retry.run(
+            lambda: insert_absent(warehouse.facts, loadable, size, days, "document_id", "turn")
         )
-    log.info("Inserted %d events", inserted)
-    return IngestResult(inserted, skipped, failed)
-
-
-def run_summary(
-    warehouse: Warehouse, result: IngestResult, first_day: date, last_day: date
-) -> DataFrame:
-    """For each interval of a run, its documents, failed ones, skipped features and new events."""
-    # An interval includes its end, so its last event can lie on the following day.
-    inserted = warehouse.facts.read_days(first_day, last_day + timedelta(1))
-    counted = {
-        "failed_count": result.failed_documents.rows.select("document_id").distinct(),
-        "skipped_count": result.skipped_features.rows,
-        "inserted_count": inserted.where("document_id IS NOT NULL"),
-    }
-    landed = warehouse.landing.read_intervals(first_day, last_day)
-    documents = landed.select("label", "document_id").distinct()
-    for name, rows in counted.items():
-        counts = rows.groupBy("document_id").agg(F.count("*").alias(name))
-        documents = documents.join(counts, "document_id", "left")
-    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counted)
-    return documents.groupBy("label").agg(F.count("*").alias("document_count"), *totals)
+        counts = materialize(_counts_by_document(staged, written.rows)) if itemise else None
+    log.info("Inserted %d events", written.count)
+    return IngestResult(written.count, skipped, failed, counts)
 
 
 def flatten_documents(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
@@ -219,6 +253,17 @@ def quarantine_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> tuple[
     return rejected, kept
 
 
+def _counts_by_document(staged: DataFrame, inserted: DataFrame) -> DataFrame:
+    features = staged.groupBy("document_id").agg(
+        F.expr("count_if(reasons IS NULL) AS kept_count"),
+        F.expr("count_if(reasons IS NOT NULL AND feature_index IS NOT NULL) AS skipped_count"),
+    )
+    new = inserted.groupBy("document_id").agg(
+        F.expr("count(*) AS inserted_count"), F.expr("count_if(NOT is_matched) AS unmatched_count")
+    )
+    return features.join(new, "document_id", "left").fillna(0)
+
+
 def _failed_documents(staged: DataFrame, kept: DataFrame) -> DataFrame:
     unreadable = staged.where("failure IS NOT NULL").select("document_id", "failure")
     invalid = failed_batches(kept, "document_id").withColumn("failure", F.lit("invalid"))

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Mapping
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seismark.functions.utc import midnight, utc_date
 from seismark.operators.validation import violation_counts
-from seismark.plans import audits, ingest, maintenance, staging
-from seismark.plans.boundaries import ensure_boundaries
+from seismark.plans import audits, ingest, maintenance, rollback, staging
+from seismark.plans.summaries import refresh_summaries
 from seismark.queries import shared_sql as sql
 from seismark.queries.shared_sql import FACTS, QUAKES, STAGED
 from seismark.schemas import FACT_COLUMNS
+from seismark.session import RetryPolicy
 from seismark.sources.inputs import read_input
-from seismark.sources.services import ArchiveService, HttpService
+from seismark.sources.services import RecordedService
 from seismark.sources.warehouse import Warehouse
 
-FEED_URL_SETTING = "spark.seismark.feedUrl"
+_TIME_FILTERS = {
+    "local_day": ("2024-03-10T00:00:00-08:00", "2024-03-11T00:00:00-07:00"),
+    "to_midnight": ("2024-02-27T18:30:00Z", "2024-03-01T00:00:00Z"),
+    "since": ("2024-04-26T00:00:00Z", None),
+}
 
 
 def warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -47,27 +56,52 @@ SELECT earthquake_id, position, depth, magnitude, time, alert, significance, {sq
 FROM first_loaded LEFT JOIN nearest USING (lon, lat) ANTI JOIN quakes USING (earthquake_id, time)"""
 
 
-def live_feed_ingest(
-    spark: SparkSession, data_dir: str, last_day: date = date(2024, 5, 14)
-) -> DataFrame:
-    """Catch the fact table up from an event service, and say what each day's answer brought.
-
-    It requests every day after the newest stored one, up to ``last_day``. The service is the HTTP
-    endpoint named by ``spark.seismark.feedUrl``, or without that setting the delivery log. So that
-    one bad feature does not hold back a whole day, such features are skipped and reported.
-    """
-    warehouse = warehouse_with_history(spark, data_dir)
-    ensure_boundaries(warehouse, read_input(spark, data_dir, "boundaries"))
-    if url := spark.conf.get(FEED_URL_SETTING, None):
-        service = HttpService(url)
-    else:
-        service = ArchiveService(read_input(spark, data_dir, "feed_features"))
-    newest = max(map(date.fromisoformat, warehouse.facts.partitions()), default=last_day)
-    first_day = min(newest + timedelta(1), last_day)
-    result = ingest.ingest_from_service(
-        warehouse, service, first_day, last_day, on_invalid=ingest.OnInvalid.SKIP_FEATURE
+def live_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every feed's daily runs against their recorded answers, and say how each one went."""
+    recorded = read_input(spark, data_dir, "feed_documents")
+    day = utc_date("interval_start")
+    days = (found or date.today() for found in recorded.agg(F.min(day), F.max(day)).first())
+    return ingest.ingest_feeds(
+        warehouse_with_history(spark, data_dir),
+        RecordedService(recorded),
+        recorded.select("feed_id"),
+        *days,
+        outlines=read_input(spark, data_dir, "boundaries"),
+        retry=RetryPolicy(delay_seconds=0),
     )
-    return ingest.run_summary(warehouse, result, first_day, last_day)
+
+
+LIVE_FEED_INGEST_SQL = f"""
+WITH {QUAKES}, {sql.DOCUMENTS}, answers AS (
+    SELECT * FROM (
+        SELECT *, interval_start::DATE AS interval_day, row_number() OVER (
+            PARTITION BY feed_id, interval_start::DATE ORDER BY fetched_at, document_id) AS request
+        FROM documents)
+    WHERE http_status = 200 AND request <= 3
+    QUALIFY request = min(request) OVER (PARTITION BY feed_id, interval_day)
+), tallies AS (
+    SELECT document_id, count(*) FILTER (complete) AS kept, count(*) - kept AS skipped,
+           bool_or(complete AND (significance IS NULL OR abs(lon) > 180 OR abs(lat) > 90)) AS bad
+    FROM features GROUP BY document_id
+), inserted AS (
+    SELECT * FROM features JOIN answers USING (document_id) JOIN tallies USING (document_id)
+    ANTI JOIN quakes USING (earthquake_id, time) WHERE complete AND NOT bad
+    QUALIFY rank() OVER (PARTITION BY earthquake_id, time ORDER BY interval_day, feed_id) = 1
+), {sql.nearest_outline("inserted", "boundaries", 300_000)}, additions AS (
+    SELECT document_id, count(*) AS added, count(*) FILTER (zone_id IS NULL) AS unmatched
+    FROM inserted LEFT JOIN nearest USING (lon, lat) GROUP BY document_id
+), runs AS (
+    FROM (SELECT DISTINCT feed_id FROM documents),
+         (SELECT unnest(generate_series(min(interval_start)::DATE, max(interval_start)::DATE,
+              INTERVAL 1 DAY))::DATE AS interval_day FROM documents)
+)
+SELECT feed_id, interval_day, coalesce(request, 3) AS request_count,
+       CASE WHEN request IS NULL THEN 'http_error' WHEN NOT readable THEN 'malformed'
+            WHEN bad THEN 'invalid' ELSE 'ok' END AS outcome,
+       if(NOT bad, kept, 0) AS kept_count, if(NOT bad, skipped, 0) AS skipped_count,
+       coalesce(added, 0) AS inserted_count, coalesce(unmatched, 0) AS unmatched_count
+FROM runs LEFT JOIN answers USING (feed_id, interval_day)
+LEFT JOIN tallies USING (document_id) LEFT JOIN additions USING (document_id)"""
 
 
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +231,74 @@ WITH {QUAKES}
 SELECT {FACTS}, event_date FROM quakes WHERE time >= '2024-02-26' AND time < '2024-03-04'"""
 
 
+def fact_time_filter(
+    spark: SparkSession,
+    data_dir: str,
+    filters: Mapping[str, tuple[str | None, str | None]] = _TIME_FILTERS,
+) -> DataFrame:
+    """Store the history and serve named ranges of time, each reading only the days it overlaps."""
+    facts = warehouse_with_history(spark, data_dir).facts
+    facts.register("earthquake_facts")
+
+    def served(name: str) -> DataFrame:
+        start, end = (text and datetime.fromisoformat(text) for text in filters[name])
+        rows = facts.read_between(start, end)
+        return rows.select(F.lit(name).alias("filter_name"), *FACT_COLUMNS)
+
+    return reduce(DataFrame.union, map(served, filters))
+
+
+FACT_TIME_FILTER_SQL = f"""
+WITH {QUAKES}, filters (filter_name, opens, closes) AS (
+    VALUES ('local_day', '2024-03-10 08:00', '2024-03-11 07:00'),
+           ('to_midnight', '2024-02-27 18:30', '2024-03-01'), ('since', '2024-04-26', 'infinity')
+)
+SELECT filter_name, {FACTS}
+FROM quakes JOIN filters ON time >= opens::TIMESTAMP AND time < closes::TIMESTAMP"""
+
+
+def load_rollback(spark: SparkSession, data_dir: str, hours: int = 96) -> DataFrame:
+    """Undo the loads of the last four days, and read back the fact table and both summaries."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    refresh_summaries(warehouse, full_refresh=True)
+    if newest := rollback.last_load(warehouse):
+        rollback.roll_back(warehouse, newest - timedelta(hours=hours))
+
+    day = midnight("event_date").alias("day_ts")
+    tables = {
+        "earthquake": warehouse.facts.read().groupBy(day).count(),
+        "country_earthquakes": warehouse.daily_summary.read(),
+        "magnitude_summary": warehouse.class_counts.read(),
+    }
+    counts = dict.fromkeys(("count", "earthquakes_count"), "earthquake_count")
+    named = (
+        rows.withColumnsRenamed(counts).withColumn("table_name", F.lit(name))
+        for name, rows in tables.items()
+    )
+    groups = "table_name", "country", "continent", "day_ts", "magnitude_category"
+    measures = "earthquake_count", "avg_magnitude", "avg_depth", "avg_significance"
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(stack, named).select(*groups, *measures)
+
+
+LOAD_ROLLBACK_SQL = f"""
+WITH {QUAKES}, restored AS (
+    SELECT *, event_date::TIMESTAMP AS day_ts FROM quakes
+    WHERE loaded_at <= (SELECT max(loaded_at) - INTERVAL 96 HOUR FROM quakes)
+)
+SELECT 'country_earthquakes' AS table_name, country, continent, day_ts,
+       NULL::VARCHAR AS magnitude_category, count(*) AS earthquake_count,
+       avg(magnitude) AS avg_magnitude, avg(depth) AS avg_depth,
+       avg(significance) AS avg_significance
+FROM restored WHERE country IS NOT NULL GROUP BY ALL
+UNION ALL BY NAME
+SELECT 'earthquake' AS table_name, day_ts, count(*) AS earthquake_count FROM restored GROUP BY ALL
+UNION ALL BY NAME
+SELECT 'magnitude_summary' AS table_name, country, continent,
+       {sql.MAGNITUDE_CLASS} AS magnitude_category, count(*) AS earthquake_count
+FROM restored WHERE country IS NOT NULL AND magnitude >= 3 GROUP BY ALL"""
+
+
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history load by load, compact the fragmented days, and compare their files."""
     facts = Warehouse.scratch(spark).facts

@@ -9,30 +9,36 @@ from __future__ import annotations
 import http.client
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions import utc
 from seismark.functions.features import finite
 from seismark.operators.materialize import join_side
+from seismark.operators.ranking import top_per_key
 from seismark.sources.geojson import HTTP_OK
 
+REQUEST_KEY = ("feed_id", "interval_start")
 REQUEST_PARAMETERS = ("starttime", "endtime", "format")
 
 _DAY_MS = utc.DAY * 1000
+_SENT = "feed_id bigint, starttime string, endtime string, format string"
 
 
-def daily_requests(spark: SparkSession, days: Iterable[date]) -> DataFrame:
-    """One request per UTC day: its interval, its label and the parameters to send."""
-    starts = spark.createDataFrame(pa.table({"day": pa.array(days, pa.date32())}))
-    intervals = starts.select(
+def daily_requests(feeds: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """One request per ``feed_id`` and UTC day: its interval, label and the parameters to send."""
+    if last_day < first_day:
+        raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
+    offsets = F.explode(F.sequence(F.lit(0), F.lit((last_day - first_day).days)))
+    days = feeds.withColumn("day", offsets).withColumn("day", F.date_add(F.lit(first_day), "day"))
+    intervals = days.select(
+        F.col("feed_id").cast("bigint"),
         utc.midnight("day").alias("interval_start"),
         utc.midnight(F.date_add("day", 1)).alias("interval_end"),
     )
@@ -54,11 +60,11 @@ def with_request(intervals: DataFrame) -> DataFrame:
 class EventService(Protocol):
     """Answers requests for the events between two instants, both included."""
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """Return ``interval_start, interval_end, http_status, payload`` for the requests.
+    def answer(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
+        """Return ``feed_id, interval_start, interval_end, http_status, payload`` for the requests.
 
         A large answer may come as several collections. A failure is a row with another status
-        than 200, or no row; retrying is the caller's business.
+        than 200, or no row; retrying is the caller's business, and ``attempt`` counts from 1.
         """
 
 
@@ -67,7 +73,7 @@ class HttpService:
     """A remote service that takes the request parameters in a GET query string.
 
     Args:
-        url: The query endpoint.
+        url: The query endpoint, in which ``{feed_id}`` stands for the feed that is asked.
         connections: The most requests in flight at once.
         open_url: Stands in for ``urllib.request.urlopen``, to add a proxy or credentials.
     """
@@ -77,13 +83,13 @@ class HttpService:
     connections: int = 8
     open_url: Callable = urllib.request.urlopen
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def answer(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
         # Local names only, so that executors need not have this package installed.
         endpoint = self.url + ("&" if "?" in self.url else "?")
         open_url, timeout = self.open_url, self.timeout_seconds
 
-        def get(parameters: dict[str, str]) -> tuple[int | None, bytes]:
-            url = endpoint + urllib.parse.urlencode(parameters)
+        def get(feed_id: int, **parameters: str) -> tuple[int | None, bytes]:
+            url = endpoint.replace("{feed_id}", str(feed_id)) + urllib.parse.urlencode(parameters)
             try:
                 with open_url(url, timeout=timeout) as response:
                     # A mirror behind a file: address has no status.
@@ -94,15 +100,15 @@ class HttpService:
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for parameters in batch.to_dict("records"):
-                    status, body = get(parameters)
+                    status, body = get(**parameters)
                     yield pd.DataFrame([{**parameters, "http_status": status, "body": body}])
 
-        schema = "starttime string, endtime string, format string, http_status int, body binary"
+        sent = requests.select("feed_id", *REQUEST_PARAMETERS)
         return (
-            requests.select(*REQUEST_PARAMETERS)
-            .repartition(self.connections, "starttime")
-            .mapInPandas(fetch, schema)
+            sent.repartition(self.connections, "feed_id", "starttime")
+            .mapInPandas(fetch, f"{_SENT}, http_status int, body binary")
             .selectExpr(
+                "feed_id",
                 "timestamp(starttime) AS interval_start",
                 "timestamp(endtime) AS interval_end",
                 "http_status",
@@ -111,6 +117,29 @@ class HttpService:
         )
 
 
+@dataclass(frozen=True)
+class RecordedService:
+    """Replays recorded fetch attempts: the n-th request for a feed and day gets its n-th document.
+
+    A request beyond the recorded ones gets no answer, as after a timeout.
+    """
+
+    documents: DataFrame
+
+    def answer(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
+        recorded = self.documents.select(
+            "feed_id",
+            utc.period_start("interval_start", utc.DAY).alias("interval_start"),
+            "fetched_at",
+            "document_id",
+        )
+        ranked = top_per_key(recorded, REQUEST_KEY, ["fetched_at", "document_id"], attempt)
+        due = requests.join(ranked.where(F.col("rank") == attempt), list(REQUEST_KEY))
+        due = join_side(due.select(*REQUEST_KEY, "interval_end", "document_id"), F.lit(64))
+        payloads = self.documents.select("document_id", "http_status", "payload")
+        return payloads.join(due, "document_id").drop("document_id")
+
+
 @dataclass(frozen=True)
 class ArchiveService:
     """Answers from a stored log of delivered features, to backfill without the remote service.
@@ -121,21 +150,22 @@ class ArchiveService:
     deliveries: DataFrame
     features_per_part: int = 1000
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        features = self._features_by_day()
+    def answer(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
+        days = requests.select("feed_id", utc.period_number("interval_start", utc.DAY).alias("day"))
+        features = self._features_by_day(*days.agg(F.min("day"), F.max("day")).fillna(0).first())
         parts = F.expr(f"int(ceil(count(*) / {self.features_per_part})) AS parts")
-        days = requests.select(utc.period_number("interval_start", utc.DAY).alias("day"))
         sizes = features.groupBy("day").agg(parts).join(days, "day")
         asked_for = features.join(join_side(sizes, row_bytes=F.lit(48)), "day").selectExpr(
-            "day", "int(pmod(xxhash64(delivery_id), parts)) AS part", "feature"
+            "feed_id", "day", "int(pmod(xxhash64(delivery_id), parts)) AS part", "feature"
         )
         collection = """concat('{"type":"FeatureCollection","features":[',
             array_join(sort_array(collect_list(feature)), ',\\n'), ']}')"""
         return (
-            asked_for.union(days.selectExpr("day", "0", "string(NULL)"))
-            .groupBy("day", "part")
+            asked_for.union(days.selectExpr("*", "0", "string(NULL)"))
+            .groupBy("feed_id", "day", "part")
             .agg(F.expr(collection).alias("payload"))
             .selectExpr(
+                "feed_id",
                 f"timestamp_seconds(day * {utc.DAY}) AS interval_start",
                 f"timestamp_seconds((day + 1) * {utc.DAY}) AS interval_end",
                 f"{HTTP_OK} AS http_status",
@@ -143,7 +173,7 @@ class ArchiveService:
             )
         )
 
-    def _features_by_day(self) -> DataFrame:
+    def _features_by_day(self, first_day: int, last_day: int) -> DataFrame:
         """Each feature as JSON, under the day it falls in; one at midnight ends a day as well."""
         coordinates = F.expr("transform(geometry.coordinates, c -> IF(c - c = 0, c, NULL))")
         properties = F.col("properties")
@@ -156,7 +186,8 @@ class ArchiveService:
             properties.alias("properties"),
         )
         days = f"properties.time / {_DAY_MS}"
-        return self.deliveries.select(
+        in_range = F.col("properties.time").between(first_day * _DAY_MS, (last_day + 1) * _DAY_MS)
+        return self.deliveries.where(in_range).select(
             F.expr(f"explode(sequence(ceil({days}) - 1, floor({days}))) AS day"),
             "delivery_id",
             F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"),

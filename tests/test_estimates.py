@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from seismark.models import alerts, forecast, markers, significance
 from seismark.models.aftershock_rates import aftershock_rates
+from seismark.plans.boundaries import ensure_boundaries
+from seismark.plans.ingest import OnInvalid, ingest_from_service
 from seismark.queries import loads, maps, places, predictions, statistics
 from seismark.queries import shared_sql as sql
 from seismark.sources.inputs import read_input
+from seismark.sources.services import ArchiveService
 from tests.builders import at, delivery, event, frame, rows
 from tests.comparison import assert_same_rows, run_sql
 
@@ -105,16 +108,20 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, data_dir):
     assert_same_rows(layout, run_sql(data_dir, statement))
 
 
-def test_catching_up_inserts_every_new_loadable_delivery(spark, sample_dir):
+def test_a_backfill_inserts_every_new_loadable_delivery(spark, sample_dir):
     expected = exact(
         sample_dir,
         """FROM deliveries ANTI JOIN quakes USING (earthquake_id, time)
         WHERE complete AND significance IS NOT NULL
             AND time BETWEEN '2024-05-01' AND '2024-05-15'""",
     )
-    summary = loads.live_feed_ingest(spark, sample_dir)
-    totals = rows(summary, "count(*)", "sum(failed_count)", "sum(inserted_count)")
-    assert totals == [(14, 0, len(expected))]
+    warehouse = loads.warehouse_with_history(spark, sample_dir)
+    ensure_boundaries(warehouse, read_input(spark, sample_dir, "boundaries"))
+    service = ArchiveService(read_input(spark, sample_dir, "feed_features"))
+    days = date(2024, 5, 1), date(2024, 5, 14)
+    result = ingest_from_service(warehouse, service, *days, on_invalid=OnInvalid.SKIP_FEATURE)
+    totals = len(warehouse.landing.partitions()), result.failed_documents.size, result.inserted
+    assert totals == (14, 0, len(expected))
 
 
 def test_markers_are_close_to_the_events_they_count(spark, data_dir):
@@ -137,6 +144,14 @@ def test_a_regional_catalogue_gets_markers_of_its_own_scale(spark):
     assert rows(found, "round(lon, 6)", "earthquake_count") == [(30 + n / 10, 10) for n in range(4)]
 
 
+def test_a_few_tight_clusters_still_get_all_their_markers(spark):
+    corners = (10, 10), (-120, 45), (100, -60)
+    places = [(lon + n % 10 / 11, lat + n // 10 / 11) for lon, lat in corners for n in range(100)]
+    events = frame(spark, "earthquake", (event(lon=lon, lat=lat) for lon, lat in places))
+    found = markers.summarise_by_marker(events, markers.learn_markers(events))
+    assert rows(found, "count(*)", "sum(earthquake_count)") == [(50, 300)]
+
+
 def test_one_place_gives_one_marker(spark):
     events = frame(spark, "earthquake", [event(lon=30, lat=-20)] * 3)
     [marker] = rows(markers.summarise_by_marker(events, markers.learn_markers(events)))
@@ -232,7 +247,16 @@ def test_the_forecast_ignores_bursts_and_the_future(spark):
     ]
 
 
-def test_the_aftershock_model_recovers_a_made_up_catalogue(spark):
+@pytest.mark.parametrize(
+    ("delays", "next_week"),
+    [
+        (lambda chance: 1 + chance.exponential(20, 40), 40),
+        # A rate of 1/t from 36 seconds to 300 hours; 56% falls between half an hour and a week.
+        (lambda chance: 0.01 * 30_000 ** chance.uniform(size=40), 22.6),
+    ],
+    ids=["exponential", "inverse-time"],
+)
+def test_the_aftershock_model_recovers_a_made_up_catalogue(spark, delays, next_week):
     # Two regions with the same background. In the second, each strong event is followed by forty
     # aftershocks that die away over days; the last such event comes just before the catalogue ends.
     chance, hours = np.random.default_rng(2), 3000
@@ -246,7 +270,7 @@ def test_the_aftershock_model_recovers_a_made_up_catalogue(spark):
         quakes.append((start, lon, lat, 6.5))
         quakes += [
             (start + delay, *chance.normal((lon, lat), 0.1), 3.0)
-            for delay in 1 + chance.exponential(20, 40)
+            for delay in delays(chance)
         ]
     records = (
         event(time=at("2024-01-01") + timedelta(hours=hour), lon=lon, lat=lat, magnitude=magnitude)
@@ -258,7 +282,24 @@ def test_the_aftershock_model_recovers_a_made_up_catalogue(spark):
     assert steady.triggered_share < 0.15 and steady.aftershocks_next_day < 2
     assert shaken.triggered_count == pytest.approx(29 * 40, rel=0.15)
     assert shaken.background_per_day == pytest.approx(1230 * 24 / hours, rel=0.15)
-    assert shaken.aftershocks_next_week == pytest.approx(40, rel=0.25)
+    assert shaken.aftershocks_next_week == pytest.approx(next_week, rel=0.25)
+    assert steady.converged and shaken.converged
+
+
+def test_aftershocks_are_explained_however_late_and_far_a_great_quake_reaches(spark):
+    # A made-up catalogue of two years: one great quake, with aftershocks a degree around for a
+    # year.
+    chance, hours = np.random.default_rng(3), 17_000
+    quakes = [(chance.uniform(0, hours), *chance.uniform(1, 9, 2), 3.0) for _ in range(1500)]
+    quakes += [(3000, 5.0, 5.0, 8.0)]
+    quakes += [(3000 + 9000 ** chance.uniform(), *chance.uniform(4, 6, 2), 3.0) for _ in range(900)]
+    records = (
+        event(time=at("2022-01-01") + timedelta(hours=hour), lon=lon, lat=lat, magnitude=magnitude)
+        for hour, lon, lat, magnitude in quakes
+    )
+    [region] = aftershock_rates(frame(spark, "earthquake", records)).collect()
+    assert region.earthquake_count == 2401
+    assert region.triggered_count == pytest.approx(900, rel=0.15)
 
 
 def test_the_aftershock_model_accounts_for_every_event(spark, data_dir):

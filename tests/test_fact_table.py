@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from seismark.operators.validation import SchemaViolation
-from seismark.plans import maintenance, staging
+from seismark.plans import maintenance, rollback, staging, summaries
 from seismark.plans.revisions import apply_revisions
 from seismark.schemas import FACT_COLUMNS
 from seismark.sources.fact_table import FactTable
@@ -127,15 +128,31 @@ def test_the_tolerant_merge_starts_a_missing_table(spark, warehouse):
     assert rows(result.rejected.rows, "earthquake_id", "violations") == [("bad", "depth")]
 
 
-def test_a_stopped_merge_resumes_from_the_table_alone(spark, warehouse):
-    staged = batches(spark, event("a"), event("a"), event("b", JAN_2))
-    stopped = staging.merge_batches(warehouse, staged, writes=2, should_stop=bool)
-    assert (stopped.finished, stopped.inserted) == (False, 2)
-    assert not any(Path(warehouse.path("staging")).iterdir())
+def test_a_merge_of_one_day_stops_part_way_and_resumes_from_the_table_alone(spark, warehouse):
+    warehouse.facts.load(history(spark, *(event(f"old{n}") for n in range(9))))
+    staged = batches(spark, *[event("a"), event("b")] * 2, *(event(f"old{n}") for n in range(9)))
+
+    def stop(inserted):
+        # Even a process killed at this moment would leave no staging.
+        assert not any(Path(warehouse.path("staging")).iterdir())
+        return True
+
+    stopped = staging.merge_batches(warehouse, staged, writes=2, should_stop=stop)
+    assert (stopped.finished, stopped.inserted, warehouse.facts.read().count()) == (False, 2, 11)
 
     resumed = staging.merge_batches(Warehouse(spark, warehouse.root), staged, writes=2)
-    assert (resumed.finished, resumed.inserted) == (True, 1)
-    assert rows(warehouse.facts.read(), "earthquake_id") == [("a",), ("a",), ("b",)]
+    assert (resumed.finished, resumed.inserted) == (True, 2)
+    assert rows(warehouse.facts.read(), "earthquake_id") == rows(staged, "earthquake_id")
+
+
+@pytest.mark.parametrize(
+    ("stored", "changed"), [([4.0], [5.0, 5.5]), ([4.0], [4.0, 4.0]), ([4.0, 5.0], [4.0, 5.0, 5.5])]
+)
+def test_a_changed_batch_adds_nothing_under_a_stored_key(spark, warehouse, stored, changed):
+    staging.merge_batches(warehouse, batches(spark, *(event(magnitude=m) for m in stored)))
+    again = batches(spark, *(event(magnitude=m) for m in changed), event("new", magnitude=9.0))
+    assert staging.merge_batches(warehouse, again).inserted == 1
+    assert rows(warehouse.facts.read(), "magnitude") == [(m,) for m in [*stored, 9.0]]
 
 
 def test_a_write_that_fails_after_committing_is_retried_without_doubling(
@@ -143,8 +160,8 @@ def test_a_write_that_fails_after_committing_is_retried_without_doubling(
 ):
     append = FactTable.append
 
-    def append_and_fail(table, new_rows):
-        append(table, new_rows)
+    def append_and_fail(*arguments):
+        append(*arguments)
         raise OSError("made up for the test")
 
     monkeypatch.setattr(FactTable, "append", append_and_fail)
@@ -153,14 +170,17 @@ def test_a_write_that_fails_after_committing_is_retried_without_doubling(
 
 
 def test_a_writer_killed_inside_a_commit_neither_loses_nor_doubles_rows(spark, warehouse):
-    records = [event("a"), event("a"), event("a", magnitude=5.0), event("b"), event("c")]
+    staged = batches(spark, *[event("a")] * 2, event("a", magnitude=5.0), event("b"), event("c"))
+    undisturbed = Warehouse(spark, f"{warehouse.root}-undisturbed")
+    staging.merge_batches(undisturbed, staged)
+    written = undisturbed.facts.read()
+
     # One file was published, one was finished but not yet published, and the rest never written.
-    warehouse.facts.append(batches(spark, records[0]))
+    warehouse.facts.append(written.where("earthquake_id = 'a' AND magnitude = 4").limit(1))
     unpublished = f"{warehouse.facts.path}/_temporary/0/task_202401010000_0001_m_000001"
-    FactTable(spark, unpublished).append(batches(spark, records[3]))
+    FactTable(spark, unpublished).append(written.where("earthquake_id = 'b'"))
 
-    staged = batches(spark, *records)
-    staging.merge_batches(warehouse, staged)
+    assert staging.merge_batches(warehouse, staged).inserted == 3
     assert rows(warehouse.facts.read(), *FACT_COLUMNS) == rows(staged, *FACT_COLUMNS)
 
 
@@ -216,6 +236,12 @@ def test_a_stop_during_compaction_loses_no_rows(spark, fragmented, monkeypatch):
         patch.setattr(FactTable, "replace_partitions", drop_old_files_and_die)
         maintenance.compact(fragmented.facts)
 
+    # Until a writer finishes the job, readers are served from the copy.
+    assert rows(fragmented.facts.read()) == before
+    summaries.refresh_summaries(fragmented)
+    assert rows(fragmented.daily_summary.read(), "earthquakes_count") == [(1,), (4,)]
+    assert rows(fragmented.class_counts.read(), "earthquake_count") == [(5,)]
+
     maintenance.compact(Warehouse(spark, fragmented.root).facts)
     assert rows(fragmented.facts.read()) == before
 
@@ -232,3 +258,92 @@ def test_a_replay_does_not_bring_removed_repeats_back(spark, warehouse):
     staging.merge_batches(warehouse, staged)
     maintenance.deduplicate(warehouse.facts)
     assert staging.merge_batches(warehouse, staged).inserted == 0
+
+
+def test_many_small_files_of_one_load_day_can_be_compacted(spark, warehouse):
+    for name in "abc":
+        warehouse.facts.append(history(spark, event(name)))
+    maintenance.compact(warehouse.facts, max_small_files=3)
+    assert len(files_of(warehouse, "2024-01-01")) == 3
+    maintenance.compact(warehouse.facts, max_small_files=2)
+    assert len(files_of(warehouse, "2024-01-01")) == 1
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_the_files_of_a_large_day_overlap_only_at_their_edges(spark, warehouse, set_conf, adaptive):
+    set_conf("spark.sql.adaptive.enabled", adaptive)
+    busy = (event("5hot" if n % 3 == 0 else str(n * 37 % 4000), depth=n) for n in range(4000))
+    warehouse.facts.rows_per_file = 500
+    warehouse.facts.load(history(spark, *busy, *(event(str(n), JAN_2) for n in range(500))))
+
+    paths = (Path(warehouse.facts.path, name) for name in files_of(warehouse, "2024-01-01"))
+    ids = sorted(pq.ParquetFile(path).read()["earthquake_id"].to_pylist() for path in paths)
+    assert len(ids) == 8 and max(map(len, ids)) < 800 and sum(map(len, ids)) == 4000
+    spans = sorted((file[0], file[-1]) for file in ids)
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+    assert len(files_of(warehouse, "2024-01-02")) == 1
+
+
+def test_a_range_of_time_opens_only_its_days_also_from_sql(spark, warehouse, plan_of):
+    times = [f"2024-01-0{day} {hour}:00" for day in (1, 2, 3, 4) for hour in ("00", "20")]
+    warehouse.facts.load(history(spark, *(event(time=time) for time in times)))
+    start = datetime.fromisoformat("2024-01-03T05:00:00+09:00")
+    served = warehouse.facts.read_between(start, at("2024-01-04"))
+    assert rows(served, "time") == [(at(time),) for time in times[3:6]]
+    assert len(served.inputFiles()) == 2
+    assert len(warehouse.facts.read_between(end=at("2024-01-02")).inputFiles()) == 1
+    assert warehouse.facts.read_between(start).count() == 5
+    with pytest.raises(ValueError, match="time zone"):
+        warehouse.facts.read_between(datetime(2024, 1, 1))
+
+    warehouse.register_tables()
+    between = "SELECT * FROM earthquake_between({}, TIMESTAMP '2024-01-04 00:00:00Z')".format
+    assert rows(spark.sql(between(f"TIMESTAMP '{start}'"))) == rows(served)
+    assert spark.sql(between("NULL")).count() == 6
+    plan = plan_of(spark.sql(between(f"TIMESTAMP '{start}'")))
+    [pruning] = {line for line in plan.splitlines() if line.startswith("PartitionFilters")}
+    assert ">= 2024-01-02" in pruning and "<= 2024-01-03" in pruning
+    assert "GreaterThanOrEqual(time," in plan
+
+
+def test_any_session_writes_times_with_statistics_and_keeps_its_settings(spark, tmp_path):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    warehouse = Warehouse(session, str(tmp_path))
+    warehouse.facts.load(history(session, event()))
+    assert session.conf.getAll == settings
+
+    [name] = data_files(warehouse.facts.path)
+    columns = pq.ParquetFile(Path(warehouse.facts.path, name)).metadata.row_group(0)
+    assert columns.column(FACT_COLUMNS.index("time")).statistics.min == at("2024-01-01 12:00")
+
+
+def test_a_rollback_that_stops_halfway_can_be_repeated(spark, warehouse, monkeypatch):
+    good = [event("a"), event("b", JAN_2, loaded_at=at("2024-01-05"))]
+    late = {"loaded_at": at("2024-01-09"), "magnitude": 6.0}
+    bad = [
+        event("c", JAN_2, **late),
+        event("d", "2024-01-04", **late),
+        event("e", "2024-01-08", **late),
+    ]
+    warehouse.facts.load(history(spark, *good, *bad))
+    summaries.refresh_summaries(warehouse)
+    untouched = files_of(warehouse, "2024-01-01")
+    assert rollback.last_load(warehouse) == at("2024-01-09")
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FactTable, "rewrite", lambda *_: 1 / 0)
+        rollback.roll_back(warehouse, at("2024-01-05"))
+    assert len(rollback.roll_back(warehouse, at("2024-01-05"))) == 3
+    assert rollback.roll_back(warehouse, at("2024-01-05")) == []
+
+    assert rows(warehouse.facts.read(), "earthquake_id") == [("a",), ("b",)]
+    assert files_of(warehouse, "2024-01-01") == untouched
+    daily = ("day(event_date)", "earthquakes_count", "avg_magnitude")
+    assert rows(warehouse.daily_summary.read(), *daily) == [(1, 1, 4.0), (2, 1, 4.0)]
+    assert rows(warehouse.class_counts.read()) == [("B", "East", "Light", 2)]
+
+    # The emptied days do not hold the high-water mark, so a corrected load is summarised.
+    warehouse.facts.append(history(spark, event("d", "2024-01-04")))
+    summaries.refresh_summaries(warehouse)
+    assert rows(warehouse.daily_summary.read(), *daily)[2:] == [(4, 1, 4.0)]

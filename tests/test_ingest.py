@@ -14,8 +14,8 @@ import pytest
 from seismark.plans import boundaries, extract, ingest
 from seismark.plans.ingest import OnInvalid
 from seismark.session import RetryPolicy
-from seismark.sources import geojson
-from seismark.sources.services import ArchiveService, HttpService
+from seismark.sources import geojson, tables
+from seismark.sources.services import ArchiveService, HttpService, RecordedService, daily_requests
 from tests.builders import (
     NO_WAIT,
     at,
@@ -23,6 +23,7 @@ from tests.builders import (
     data_files,
     delivery,
     document,
+    event,
     feature,
     frame,
     millis,
@@ -44,12 +45,13 @@ class ScriptedService:
         self.failures = failures or {}
         self.asked: list[str] = []
 
-    def answer(self, requests):
+    def answer(self, requests, attempt):
         answers = []
-        for (day,) in rows(requests, "left(starttime, 10)"):
+        for feed_id, day in rows(requests, "feed_id", "left(starttime, 10)"):
             status = 503 if self.asked.count(day) < self.failures.get(day, 0) else 200
             self.asked.append(day)
-            answers.append(document(0, [feature(day, time=millis(day))], day, http_status=status))
+            features = [feature(day, time=millis(day))]
+            answers.append(document(0, features, day, feed_id=feed_id, http_status=status))
         return documents(requests.sparkSession, *answers)
 
 
@@ -239,3 +241,76 @@ def test_boundaries_are_stored_once_and_their_faults_reported(spark, warehouse,
     ]
     conflicts = warehouse.last_report("continent_conflicts")
     assert rows(conflicts, "country", "continent") == [("Both", "East"), ("Both", None)]
+
+
+def test_landing_again_changes_no_file_and_a_refetch_only_its_bucket(spark, warehouse):
+    first = documents(spark, document(1, "one"), document(2, "far", feed_id=1000))
+    warehouse.landing.land(first)
+
+    def stored_files(bucket="*"):
+        return set(Path(warehouse.landing.path).glob(f"label=*/feed_bucket={bucket}/*.parquet"))
+
+    everything, far = stored_files(), stored_files(3)
+    for keep_refetches in (False, True):
+        warehouse.landing.land(first, keep_refetches)
+        assert stored_files() == everything
+    warehouse.landing.land(documents(spark, document(3, "newer")))
+    assert stored_files() & everything == far != set()
+    assert rows(warehouse.landing.read(), "payload") == [("far",), ("newer",)]
+
+
+def test_the_archive_reads_only_the_times_asked_for(spark, sample_dir, plan_of):
+    service = ArchiveService(spark.read.parquet(f"{sample_dir}/feed_features.parquet"))
+    plan = plan_of(service.answer(daily_requests(spark.sql("SELECT 0 AS feed_id"), JAN_1, JAN_2)))
+    assert f"GreaterThanOrEqual(properties.time,{millis('2024-01-01')})" in plan
+    assert f"LessThanOrEqual(properties.time,{millis('2024-01-03')})" in plan
+
+
+def test_scheduled_runs_replay_recorded_answers(spark, warehouse):
+    shared, stored = feature("shared"), feature("stored", time=millis("2024-01-02"))
+    recorded = documents(
+        spark,
+        document(1, [shared, feature("two")], feed_id=2),
+        document(2, "busy", http_status=503),
+        document(3, [shared, shared, feature("at-sea", (-100, 40, 1)), feature(mag=None)]),
+        document(4, [feature("never-asked-for")]),
+        document(5, [stored, feature("next-day", time=millis("2024-01-02 05:00"))], "2024-01-02"),
+        document(6, [feature("no-sig", sig=None), feature("fine")], "2024-01-02", feed_id=2),
+        *(document(n, None, "2024-01-03", http_status=None) for n in (7, 8, 9)),
+        document(10, [feature("too-late")], "2024-01-03"),
+        document(11, None, "2024-01-03", feed_id=2),
+    )
+    # A stored event at midnight must not make the run of that day look done.
+    warehouse.facts.load(frame(spark, "earthquake", [event("stored", "2024-01-02")]))
+
+    def run():
+        service, world = RecordedService(recorded), outlines(spark)
+        return ingest.ingest_feeds(warehouse, service, recorded, JAN_1, JAN_3, world, NO_WAIT)
+
+    assert rows(run()) == [
+        (1, JAN_1, 2, "ok", 3, 1, 3, 1),
+        (1, JAN_2, 1, "ok", 2, 0, 1, 0),
+        (1, JAN_3, 3, "http_error", 0, 0, 0, 0),
+        (2, JAN_1, 1, "ok", 2, 0, 1, 0),
+        (2, JAN_2, 1, "invalid", 0, 0, 0, 0),
+        (2, JAN_3, 1, "malformed", 0, 0, 0, 0),
+    ]
+    assert rows(run(), "sum(kept_count)", "sum(inserted_count)") == [(7, 0)]
+    assert warehouse.facts.read().count() == 6
+
+
+def test_every_write_of_the_ingest_is_retried(spark, warehouse, monkeypatch):
+    write, failed = tables._write, set()
+
+    def fail_once_per_table(session, writer, path, mode):
+        name = Path(path).relative_to(warehouse.root).parts[0]
+        if name not in failed:
+            failed.add(name)
+            raise OSError("made up for the test")
+        write(session, writer, path, mode)
+
+    warehouse.landing.land(documents(spark, document(1, [feature()])))
+    monkeypatch.setattr(tables, "_write", fail_once_per_table)
+    boundaries.ensure_boundaries(warehouse, outlines(spark))
+    assert ingest.ingest_landed(warehouse).inserted == 1
+    assert failed == {"boundaries", "staging", "reports", "earthquake"}
