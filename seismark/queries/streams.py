@@ -1,24 +1,32 @@
-"""Queries that replay a table through a streaming job, with a stop and a restart halfway."""
+"""Queries that run a table through a streaming job.
+
+A job that depends on the order of arrival gets a sorted copy, with a stop and a restart halfway.
+The others stream the table where it lies.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seismark.plans.revisions import ARRIVAL_ORDER
 from seismark.queries import shared_sql as sql
 from seismark.queries.shared_sql import DELIVERIES, QUAKES
 from seismark.schemas import LOCATED_COLUMNS
-from seismark.sources.inputs import read_input
+from seismark.sources.inputs import read_input, stream_input
 from seismark.sources.warehouse import Warehouse
 from seismark.streaming import aggregates, deliveries
 from seismark.streaming.bursts import ActivityBursts
 from seismark.streaming.documents import DocumentIngest
-from seismark.streaming.runner import StreamJob, replay
+from seismark.streaming.runner import StreamJob, drain, replay
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the documents as they land into an empty fact table, and return the table."""
     job = DocumentIngest(Warehouse.scratch(spark), read_input(spark, data_dir, "boundaries"))
-    facts = replay(job, read_input(spark, data_dir, "feed_documents"), "fetched_at")
+    documents = read_input(spark, data_dir, "feed_documents")
+    arrival = ("fetched_at", "document_id")
+    facts = replay(job, documents.select(*arrival, "http_status", "payload"), arrival)
     return facts.select(*LOCATED_COLUMNS, "document_id")
 
 
@@ -32,7 +40,8 @@ FROM first_loaded LEFT JOIN nearest USING (lon, lat)"""
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each id and time once from a feed that redelivers and revises."""
-    return _replay_deliveries(deliveries.FirstDeliveries(Warehouse.scratch(spark)), data_dir)
+    job = deliveries.FirstDeliveries(Warehouse.scratch(spark))
+    return _replay_deliveries(job, data_dir, ["mag", "time", "alert", "sig"], "geometry")
 
 
 STREAM_DEDUPLICATE_SQL = f"""
@@ -44,7 +53,8 @@ QUALIFY row_number() OVER (
 
 def stream_alert_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notify once each time an event reaches a higher alert level than it has had."""
-    return _replay_deliveries(deliveries.AlertEscalations(Warehouse.scratch(spark)), data_dir)
+    job = deliveries.AlertEscalations(Warehouse.scratch(spark))
+    return _replay_deliveries(job, data_dir, ["alert"])
 
 
 STREAM_ALERT_ESCALATIONS_SQL = f"""
@@ -62,7 +72,8 @@ FROM ranked WHERE level > coalesce(highest, 0)"""
 
 def stream_current_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the class counts live while revisions move events between classes or withdraw them."""
-    return _replay_deliveries(deliveries.CurrentClassCounts(Warehouse.scratch(spark)), data_dir)
+    job = deliveries.CurrentClassCounts(Warehouse.scratch(spark))
+    return drain(job, stream_input(spark, data_dir, "feed_features"))
 
 
 STREAM_CURRENT_CLASS_COUNTS_SQL = f"""
@@ -76,7 +87,8 @@ FROM newest WHERE magnitude >= 3 AND status IS DISTINCT FROM 'deleted' GROUP BY
 
 def stream_review_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each automatic report with its first review within a day, if there is one."""
-    return _replay_deliveries(deliveries.ReviewMatching(Warehouse.scratch(spark)), data_dir)
+    job = deliveries.ReviewMatching(Warehouse.scratch(spark))
+    return _replay_deliveries(job, data_dir, ["status"])
 
 
 STREAM_REVIEW_MATCHING_SQL = f"""
@@ -92,7 +104,8 @@ QUALIFY row_number() OVER (PARTITION BY a.delivery_id ORDER BY r.received_at, r.
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the feed hour by hour for incomplete, unloadable and late features."""
-    return _replay_deliveries(aggregates.FeedQuality(Warehouse.scratch(spark)), data_dir)
+    job = aggregates.FeedQuality(Warehouse.scratch(spark))
+    return drain(job, stream_input(spark, data_dir, "feed_features"))
 
 
 STREAM_FEED_QUALITY_SQL = f"""
@@ -106,7 +119,8 @@ FROM deliveries GROUP BY ALL"""
 
 def stream_country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily country summary current as fact rows arrive."""
-    return _replay_history(aggregates.CountryDaily(Warehouse.scratch(spark)), data_dir)
+    job = aggregates.CountryDaily(Warehouse.scratch(spark))
+    return drain(job, stream_input(spark, data_dir, "earthquake"))
 
 
 STREAM_COUNTRY_DAILY_SQL = f"""
@@ -117,7 +131,8 @@ FROM named GROUP BY ALL"""
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each continent's last 24 hours of activity, every six hours."""
-    return _replay_history(aggregates.SlidingActivity(Warehouse.scratch(spark)), data_dir)
+    job = aggregates.SlidingActivity(Warehouse.scratch(spark))
+    return drain(job, stream_input(spark, data_dir, "earthquake"))
 
 
 STREAM_SLIDING_ACTIVITY_SQL = f"""
@@ -133,7 +148,8 @@ FROM windows GROUP BY ALL"""
 
 def stream_activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of quakes in one place as they arrive."""
-    return _replay_history(ActivityBursts(Warehouse.scratch(spark)), data_dir)
+    job = ActivityBursts(Warehouse.scratch(spark))
+    return drain(job, stream_input(spark, data_dir, "earthquake"))
 
 
 STREAM_ACTIVITY_BURSTS_SQL = f"""
@@ -151,9 +167,10 @@ SELECT cell_lon, cell_lat, min(time) AS start_time, max(time) AS end_time,
 FROM numbered GROUP BY cell_lon, cell_lat, burst HAVING count(*) >= 3"""
 
 
-def _replay_deliveries(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, read_input(job.spark, data_dir, "feed_features"), "received_at")
-
-
-def _replay_history(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, read_input(job.spark, data_dir, "earthquake"), "loaded_at")
+def _replay_deliveries(
+    job: StreamJob, data_dir: str, properties: list[str], *columns: str
+) -> DataFrame:
+    """Replay just the properties and further columns of the deliveries that a job reads."""
+    wanted = F.struct(*(f"properties.{name}" for name in properties)).alias("properties")
+    log = read_input(job.spark, data_dir, "feed_features")
+    return replay(job, log.select(*ARRIVAL_ORDER, "id", wanted, *columns), ARRIVAL_ORDER)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seismark import schemas
 from seismark.functions.features import flatten_features
 from seismark.functions.geo import wkt_point
+from seismark.sources.inputs import BATCH_BYTES
 
 HTTP_OK = 200
 
@@ -33,7 +34,7 @@ def read_documents(
     spark: SparkSession, folder: str, feed_id: int = 0, as_stream: bool = False
 ) -> DataFrame:
     """Read a folder of GeoJSON files, each of any number of lines, as one document per file."""
-    reader = spark.readStream if as_stream else spark.read
+    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES) if as_stream else spark.read
     return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("document_id"),
         F.lit(feed_id).cast("bigint").alias("feed_id"),

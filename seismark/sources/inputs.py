@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seismark import schemas
 
+# A stream takes files of about this size at a time, so a failure repeats only that much work.
+BATCH_BYTES = 16 << 30
+
 INPUT_SCHEMAS = {
     # Event history: the fact columns and when each row was merged.
     "earthquake": f"{schemas.FACT}, loaded_at timestamp",
@@ -25,3 +28,10 @@ INPUT_SCHEMAS = {
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read one input table as a stream, where it lies and in no particular order."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxBytesPerTrigger", BATCH_BYTES)
+    # Given as a pattern, the path may be a single file as well as a folder.
+    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seismark.functions.features import flatten_features, is_complete
 from seismark.functions.utc import DAY, HOUR, MICROS, period_start, utc_date
 from seismark.plans.summaries import DAILY_GROUP, daily_summary, with_country
+from seismark.schemas import DAILY_SUMMARY
 from seismark.sources.tables import PartitionedTable
 from seismark.sources.warehouse import Warehouse
 from seismark.streaming.runner import State, StreamJob
@@ -36,14 +37,17 @@ class _UpsertedAggregate(StreamJob):
 
 
 class CountryDaily(_UpsertedAggregate):
-    """Keeps the warehouse's daily country summary current as fact rows arrive."""
+    """Keeps a daily country summary current as fact rows arrive.
+
+    It covers the rows of its stream alone, so it has a table of its own beside the weekly job's.
+    """
 
     name = "country_daily"
     key = DAILY_GROUP
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = warehouse.daily_summary
+        self.table = self._monthly_table(DAILY_SUMMARY, "day_ts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return daily_summary(stream)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions import geo
-from seismark.functions.utc import HOUR, MICROS, period_number
+from seismark.functions.utc import DAY, HOUR, MICROS, period_number
 from seismark.operators.materialize import measure, narrow_to_keys
 from seismark.sources.warehouse import Warehouse
 from seismark.streaming.runner import StreamJob
 from seismark.streaming.state import BatchLog
 
+# Further periods are merged into the last, which keeps the filter short and only reads more.
+_MAX_PERIODS = 64
+
 _CELL = ("cell_lon", "cell_lat")
 _IN_ORDER = "PARTITION BY cell_lon, cell_lat ORDER BY start_time, earthquake_count DESC"
 _REACHED = f"max(end_time) OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -37,6 +40,8 @@ class ActivityBursts(StreamJob):
             self.path("spans"),
             "cell_lon int, cell_lat int, start_time timestamp, end_time timestamp, "
             "earthquake_count bigint, max_magnitude double",
+            compact=_uncovered_spans,
+            cluster_by="end_time",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -52,13 +57,12 @@ class ActivityBursts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         gap = self._gap_seconds * MICROS
+        reached = F.array(*(period_number(end, DAY) for end in ("start_time", "end_time")))
         arrived, seen = measure(
-            _combine_spans(batch), size=F.count("*"), first=F.min(F.unix_micros("start_time"))
+            _combine_spans(batch), size=F.count("*"), days=F.collect_set(reached)
         )
-        # With file statistics, this filter passes over the old part of the log unread.
-        horizon = f"timestamp_micros({(seen['first'] or 0) - gap})"
-        recent = self._spans.before(batch_id).where(f"end_time >= {horizon}")
-        held = _uncovered_spans(narrow_to_keys(recent, arrived, _CELL, seen["size"]))
+        nearby = self._spans.before(batch_id).where(_touches(seen["days"], self._gap_seconds))
+        held = _uncovered_spans(narrow_to_keys(nearby, arrived, _CELL, seen["size"]))
 
         opens = f"unix_micros(start_time) - unix_micros({_REACHED}) > {gap}"
         grouped = (
@@ -69,8 +73,21 @@ class ActivityBursts(StreamJob):
         self._spans.add(_combine_spans(grouped).where("is_new"), batch_id)
 
     def result(self) -> DataFrame:
-        large = self._spans.read().where(F.col("earthquake_count") >= self._min_events)
-        return _uncovered_spans(large.drop("batch_id"))
+        large = self._spans.latest().where(F.col("earthquake_count") >= self._min_events)
+        return _uncovered_spans(large)
+
+
+def _touches(day_ranges: list[list[int]], gap_seconds: int) -> str:
+    """SQL for the spans near some days. With file statistics, it passes over the others unread."""
+    periods: list[list[int]] = []
+    for first, last in sorted(day_ranges):
+        start, end = first * DAY - gap_seconds, (last + 1) * DAY + gap_seconds
+        if periods and (start <= periods[-1][1] or len(periods) == _MAX_PERIODS):
+            periods[-1][1] = max(periods[-1][1], end)
+        else:
+            periods.append([start, end])
+    near = "end_time >= timestamp_seconds({}) AND start_time <= timestamp_seconds({})"
+    return " OR ".join(near.format(*period) for period in periods) or "false"
 
 
 def _combine_spans(spans: DataFrame) -> DataFrame:

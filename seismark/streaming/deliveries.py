@@ -14,7 +14,7 @@ from seismark.operators.ranking import first_per_key
 from seismark.plans.revisions import VERSION_ORDER, complete_versions, first_deliveries
 from seismark.schemas import EVENT_KEY
 from seismark.session import side_by_side
-from seismark.sources.tables import PartitionedTable
+from seismark.sources.tables import EVENTS_PER_FILE, PartitionedTable
 from seismark.sources.warehouse import Warehouse
 from seismark.streaming.runner import State, StreamJob
 from seismark.streaming.state import BatchLog, Snapshot
@@ -38,6 +38,7 @@ class FirstDeliveries(StreamJob):
             "magnitude double, event_date date",
             utc_date("time"),
             cluster_by=EVENT_KEY,
+            rows_per_file=EVENTS_PER_FILE,
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,18 +103,20 @@ class AlertEscalations(StreamJob):
 class CurrentClassCounts(StreamJob):
     """Keeps the events per magnitude class current while revisions move or withdraw them.
 
-    A log records each version that became an event's current one, with the class that it took the
-    event out of. The counts change by just those moves.
+    A log records each version that became an event's current one, and forgets the older ones as
+    its runs merge. The counts change by just the moves of a batch.
     """
 
     name = "current_class_counts"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._moves = BatchLog(
+        self._versions = BatchLog(
             self.spark,
-            self.path("moves"),
-            "earthquake_id string, updated bigint, delivery_id bigint, entered string, left string",
+            self.path("versions"),
+            "earthquake_id string, updated bigint, delivery_id bigint, entered string",
+            compact=self._newest,
+            cluster_by="earthquake_id",
         )
         self._counts = Snapshot(
             self.spark, self.path("counts"), "magnitude_category string, earthquake_count bigint"
@@ -124,17 +127,20 @@ class CurrentClassCounts(StreamJob):
         return complete_versions(stream).select("earthquake_id", *VERSION_ORDER, entered)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        offered, seen = measure(self._newest(batch), size=F.expr("count(*)"))
-        log = narrow_to_keys(self._moves.before(batch_id), offered, ["earthquake_id"], seen["size"])
-        held = self._newest(log)
+        key = F.col("earthquake_id")
+        offered, seen = measure(
+            self._newest(batch), size=F.count("*"), low=F.min(key), high=F.max(key)
+        )
+        log = self._versions.before(batch_id).where(key.between(seen["low"], seen["high"]))
+        held = self._newest(narrow_to_keys(log, offered, ["earthquake_id"], seen["size"]))
         is_newer = "struct(new.updated, new.delivery_id) > struct(old.updated, old.delivery_id)"
-        moves = (
+        moves = materialize(
             offered.alias("new")
             .join(held.alias("old"), "earthquake_id", "left")
             .where(is_newer)
             .selectExpr("new.*", "old.entered AS left")
         )
-        changes = self._moves.add(moves, batch_id).selectExpr("stack(2, entered, 1L, left, -1L)")
+        changes = moves.selectExpr("stack(2, entered, 1L, left, -1L)")
         counts = (
             self._counts.before(batch_id)
             .union(changes)
@@ -142,7 +148,11 @@ class CurrentClassCounts(StreamJob):
             .agg(F.sum("earthquake_count").alias("earthquake_count"))
             .where("magnitude_category IS NOT NULL AND earthquake_count > 0")
         )
-        self._counts.save(counts, batch_id)
+        side_by_side(
+            self.spark,
+            lambda: self._versions.add(moves, batch_id),
+            lambda: self._counts.save(counts, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self._counts.latest()
@@ -216,4 +226,4 @@ class ReviewMatching(StreamJob):
 
     def result(self) -> DataFrame:
         waiting = self._open.latest().where("NOT is_review").select("delivery_id", "earthquake_id")
-        return self._settled.read().drop("batch_id").unionByName(waiting, allowMissingColumns=True)
+        return self._settled.latest().unionByName(waiting, allowMissingColumns=True)

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import math
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import ExitStack
 from enum import Enum, auto
+from itertools import batched
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from seismark.session import parallelism
+from seismark.operators.materialize import temporary_checkpoints
+from seismark.session import borrowed_setting
+from seismark.sources import files
+from seismark.sources.inputs import BATCH_BYTES
+from seismark.sources.tables import EVENTS_PER_FILE
 from seismark.sources.warehouse import Warehouse
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _OFF_HEAP = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -69,63 +75,68 @@ class StreamJob(ABC):
         Args:
             every: An interval such as ``"1 minute"`` to keep running. By default the job works off
                 what has arrived and stops.
-            state_partitions: How many ways Spark's state is split, by default at most one per
-                core. The first start fixes it for good.
+            state_partitions: How many ways Spark's state is split, by default
+                ``spark.sql.shuffle.partitions``. The first start fixes it for good.
         """
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            with temporary_checkpoints(self.spark):
+                self.write_batch(batch, batch_id)
+
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(write_batch)
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         # A stream copies the session's settings as it starts.
-        with _START_LOCK, _applied(self.spark, self._state_settings(state_partitions)):
+        with _START_LOCK, ExitStack() as settings:
+            if state_partitions and self.state is not State.NONE:
+                settings.enter_context(borrowed_setting(self.spark, _PARTITIONS, state_partitions))
+            if self.state is State.PER_EVENT and self.spark.conf.get(_STATE_STORE, None) is None:
+                settings.enter_context(borrowed_setting(self.spark, _STATE_STORE, _OFF_HEAP))
             return writer.start()
 
-    def _state_settings(self, partitions: int | None) -> dict:
-        if self.state is State.NONE:
-            return {}
-        configured = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
-        settings = {_SHUFFLE_PARTITIONS: partitions or min(configured, parallelism(self.spark))}
-        if self.state is State.PER_EVENT and self.spark.conf.get(_STATE_STORE, None) is None:
-            settings[_STATE_STORE] = _OFF_HEAP
-        return settings
-
-
-@contextmanager
-def _applied(spark: SparkSession, settings: dict) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).parquet(folder)
-
-
-def replay(job: StreamJob, table: DataFrame, arrival: str, waves: int = 2) -> DataFrame:
-    """Feed a stored table through a job in order of arrival, and return the job's result.
-
-    The rows reach the job's inbox in waves of about equal size. The job stops after each wave and
-    resumes from its checkpoint for the next, as it would under a scheduler.
+
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, oldest first, about ``batch_bytes`` at a time."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+
+
+def drain(job: StreamJob, stream: DataFrame) -> DataFrame:
+    """Work off what a stream holds now, and return the job's result."""
+    job.start(stream).awaitTermination()
+    return job.result()
+
+
+def replay(
+    job: StreamJob,
+    table: DataFrame,
+    arrival: Sequence[str],
+    waves: int = 2,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Feed a stored table through a new job in the order of ``arrival``, and return its result.
+
+    The table is copied once, into files that follow one another in that order. They reach the job
+    in waves; it stops after each and resumes from its checkpoint, as it would under a scheduler.
     """
-    inbox = job.path("inbox")
-    arrived = F.zeroifnull(F.unix_micros(arrival))
-    shares = [wave / waves for wave in range(1, waves)]
-    cuts = table.select(arrived.alias("at")).approxQuantile("at", shares, 0.01) if shares else []
-    for after, until in zip([None, *cuts], [*cuts, None]):
-        wave = table if after is None else table.where(arrived > after)
-        wave = wave if until is None else wave.where(arrived <= until)
-        wave.write.mode("append").parquet(inbox)
-        job.start(read_inbox(job.spark, inbox, table.schema)).awaitTermination()
+    spark = job.spark
+    ranges = table.repartitionByRange(max(waves, len(table.inputFiles())), *arrival)
+    with files.temporary_folder(spark, job.path("replay")) as folder:
+        writer = ranges.sortWithinPartitions(*arrival).write
+        writer.option("maxRecordsPerFile", EVENTS_PER_FILE).parquet(f"{folder}/waiting")
+        names = [n for n in files.children(spark, f"{folder}/waiting") if n.endswith(".parquet")]
+        names.sort(key=lambda name: int(name.split("-")[1]))
+
+        inbox, now = f"{folder}/inbox", int(time.time())
+        files.make_folder(spark, inbox)
+        for wave in batched(enumerate(names, now - len(names)), math.ceil(len(names) / waves)):
+            for second, name in wave:
+                files.rename(spark, f"{folder}/waiting/{name}", f"{inbox}/{name}")
+                files.set_modified(spark, f"{inbox}/{name}", 1000 * second)
+            job.start(read_inbox(spark, inbox, table.schema, batch_bytes)).awaitTermination()
     return job.result()

@@ -2,30 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from seismark.sources import files
-from seismark.sources.tables import Table
+from seismark.sources.tables import Table, empty
 
 _MARKER = "_batch_"
 
 
-class BatchLog(Table):
-    """An append-only table in which each batch owns, and on a replay replaces, one folder."""
+class BatchLog:
+    """A log that every batch adds to, kept in a few runs however many batches there were.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, f"{schema}, batch_id bigint")
-        self._batch_schema = schema
+    The runs follow the binary digits of the number of batches: a batch merges its rows with the
+    runs of the digits that it carries over, and writes the run of the digit that it sets. It never
+    writes a run that it reads, so a replay finds what the first attempt found. After n batches
+    there are at most log2(n) + 1 runs, and a row has been rewritten as often.
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, and return them as stored."""
-        part = Table(self.spark, f"{self.path}/batch_id={batch_id}", self._batch_schema)
-        part.replace(rows)
-        return part.read()
+    Args:
+        compact: Reduces merged rows to those that still matter.
+        cluster_by: A column by whose ranges merged runs are cut into files, so that filters skip.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        cluster_by: str | None = None,
+    ) -> None:
+        self._spark, self._path, self._schema = spark, path, StructType.fromDDL(schema)
+        self._compact, self._cluster_by = compact, cluster_by
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows."""
+        level = _digits(batch_id + 1)[0]
+        rows = rows.select(self._schema.names)
+        if level:
+            rows = self._compact(rows.union(self._read(range(level))))
+            if self._cluster_by:
+                rows = rows.orderBy(self._cluster_by)
+        run = Table(self._spark, f"{self._path}/{level}", self._schema)
+        run.replace(rows)
+        files.touch(self._spark, f"{run.path}/{_MARKER}{batch_id}")
 
     def before(self, batch_id: int) -> DataFrame:
         """What earlier batches stored, regardless of an earlier attempt at this one."""
-        return self.read().where(f"batch_id < {batch_id}").drop("batch_id")
+        return self._read(_digits(batch_id))
+
+    def latest(self) -> DataFrame:
+        """What all batches stored that were written to the end."""
+        runs = (f"{self._path}/{level}" for level in files.children(self._spark, self._path))
+        return self.before(max((_batch_of(self._spark, run) for run in runs), default=-1) + 1)
+
+    def _read(self, levels: Sequence[int]) -> DataFrame:
+        if not levels:
+            return empty(self._spark, self._schema)
+        folders = (f"{self._path}/{level}" for level in levels)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
 
 class Snapshot:
@@ -52,9 +89,14 @@ class Snapshot:
 
     def latest(self) -> DataFrame:
         """The newest state that was stored to the end."""
-        return max(self._sides, key=self._batch_of).read()
+        return max(self._sides, key=lambda side: _batch_of(self._spark, side.path)).read()
+
+
+def _batch_of(spark: SparkSession, folder: str) -> int:
+    """The batch that wrote a folder to the end; -1 if none did."""
+    markers = (name for name in files.children(spark, folder) if name.startswith(_MARKER))
+    return max((int(name.removeprefix(_MARKER)) for name in markers), default=-1)
+
 
-    def _batch_of(self, side: Table) -> int:
-        names = files.children(self._spark, side.path)
-        batches = (int(name.removeprefix(_MARKER)) for name in names if name.startswith(_MARKER))
-        return max(batches, default=-1)
+def _digits(number: int) -> list[int]:
+    return [digit for digit in range(number.bit_length()) if number >> digit & 1]

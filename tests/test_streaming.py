@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from seismark.plans.summaries import refresh_summaries
 from seismark.queries import streams
 from seismark.schemas import LOCATED_COLUMNS
 from seismark.sources.inputs import INPUT_SCHEMAS, read_input
 from seismark.streaming import aggregates, deliveries
 from seismark.streaming.bursts import ActivityBursts
 from seismark.streaming.documents import DocumentIngest
-from seismark.streaming.runner import read_inbox
+from seismark.streaming.runner import read_inbox, replay
+from seismark.streaming.state import BatchLog
 from tests.builders import event, frame, rows
 from tests.comparison import assert_same_rows, run_sql
 
@@ -87,3 +92,49 @@ def test_a_running_job_lets_a_late_row_bridge_two_bursts(spark, warehouse):
         assert rows(job.result(), "earthquake_count") == [(5,)]
     finally:
         query.stop()
+
+
+def test_the_streamed_summary_leaves_the_weekly_one_alone(spark, warehouse):
+    refresh_summaries(warehouse, frame(spark, "earthquake", [event()] * 100))
+    late = frame(spark, "earthquake", [event()])
+    streamed = replay(aggregates.CountryDaily(warehouse), late, ["loaded_at"])
+    assert rows(streamed, "earthquakes_count") == [(1,)]
+    assert rows(warehouse.daily_summary.read(), "earthquakes_count") == [(100,)]
+
+
+def test_a_backlog_is_drained_in_order_in_bounded_batches_that_leave_no_checkpoints(
+    spark, warehouse, awkward_dir, monkeypatch
+):
+    job, batches, made = deliveries.ReviewMatching(warehouse), [], []
+    write_batch, checkpoint = job.write_batch, type(spark.range(0)).checkpoint
+
+    def counted(batch, batch_id):
+        batches.append(batch_id)
+        write_batch(batch, batch_id)
+
+    def remembered(table):
+        # Holding on to a checkpoint keeps Spark's own cleaner away from it.
+        made.append(checkpoint(table))
+        return made[-1]
+
+    job.write_batch = counted
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", remembered)
+    source = read_input(spark, awkward_dir, "feed_features")
+    monkeypatch.setattr("seismark.streaming.runner.EVENTS_PER_FILE", source.count() // 5 + 1)
+    result = replay(job, source, ARRIVALS["feed_features"], waves=1, batch_bytes=1)
+
+    assert batches == list(range(5))
+    assert_same_rows(result, run_sql(awkward_dir, streams.STREAM_REVIEW_MATCHING_SQL))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    ids = [table._jdf.queryExecution().logical().rdd().id() for table in made]
+    assert ids and not any((folder / f"rdd-{n}").exists() for n in ids)
+    assert not any(Path(job.path("replay")).iterdir())
+
+
+def test_a_log_keeps_few_files_however_many_batches_it_gets(spark, tmp_path):
+    log, files_read = BatchLog(spark, str(tmp_path), "id bigint", cluster_by="id"), []
+    for batch_id in [*range(16), 15, *range(16, 20)]:
+        files_read.append(len(log.before(batch_id).inputFiles()))
+        log.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert rows(log.latest()) == [(n,) for n in range(20)]
+    assert max(files_read) == 4 and len(list(tmp_path.iterdir())) == 5
