@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismark.operators.materialize import broadcast_if_small, materialize, measure
+from seismark.operators.materialize import (
+    broadcast_if_small,
+    materialize,
+    measure,
+    temporary_checkpoints,
+)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,11 +18,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``, both text or both whole numbers.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node moves
-    to the member of its neighbourhood with the lowest hash, until no edge is left. That removes a
-    constant share of the nodes even from one long chain, and uses only aggregates and joins, so
-    hubs do no harm.
+    The graph is contracted until no edge is left, in the manner of Borůvka's algorithm with hashes
+    for weights. In each pass a node follows its lightest edge, and moves to the smaller end of that
+    neighbour's lightest edge. That removes a constant share of the nodes even from one long chain,
+    and folds a star at once. It uses only aggregates and joins, so hubs do no harm.
     """
+    with temporary_checkpoints(links.sparkSession) as keep:
+        return keep(_contract(links))
+
+
+def _contract(links: DataFrame) -> DataFrame:
     edges, size = _distinct_edges(links)
     passes = []
     while size:
@@ -31,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         known = moves.join(later, "target", "left")
         labels = known.selectExpr("node", "coalesce(component, target) AS component")
         label_bytes = total_bytes
-    return materialize(labels)
+    return labels
 
 
 def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
@@ -52,14 +62,16 @@ def _without_size_estimate(rows: DataFrame) -> DataFrame:
 
 def _moves(edges: DataFrame, seed: int) -> tuple[DataFrame, int]:
     """The ``target`` that each ``node`` moves to, and the size of that table in bytes."""
-    ends = (f"struct(xxhash64({seed}, {end}) AS priority, {end} AS target)" for end in "ab")
-    moves, seen = measure(
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
+    lightest, seen = measure(
+        edges.selectExpr("explode(array(a, b)) AS node", f"(xxhash64({seed}, a, b), a, b) AS edge")
         .groupBy("node")
-        .agg(F.expr("min(offer).target AS target")),
-        total_bytes=F.expr("sum(64 + octet_length(string(node)) + octet_length(string(target)))"),
+        .agg(F.min("edge").alias("edge"))
+        .selectExpr("node", "IF(edge.a = node, edge.b, edge.a) AS neighbour"),
+        size=F.expr("sum(64 + octet_length(string(node)) + octet_length(string(neighbour)))"),
     )
-    return moves, seen["total_bytes"]
+    onward = lightest.selectExpr("node AS via", "least(node, neighbour) AS target")
+    moves = lightest.join(broadcast_if_small(onward, seen["size"]), F.expr("neighbour = via"))
+    return materialize(moves.select("node", "target")), seen["size"]
 
 
 def _follow(edges: DataFrame, moves: DataFrame, total_bytes: int) -> DataFrame:

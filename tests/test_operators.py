@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from seismark.operators import components
 from seismark.operators.asof import join_next
 from seismark.operators.components import connected_components
 from seismark.operators.followers import count_followers
@@ -51,6 +52,25 @@ def test_components_of_chains_hubs_and_cycles(spark, set_conf, broadcast_bytes):
     assert groups(rows(connected_components(table))) == brute_force_groups(links)
 
 
+def test_a_star_takes_one_pass_and_a_long_chain_few(spark, monkeypatch):
+    passes, moves = [], components._moves
+
+    def counted(edges, seed):
+        passes.append(edges._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return moves(edges, seed)
+
+    monkeypatch.setattr(components, "_moves", counted)
+    for other_end, most_passes in (("0L", 1), ("id + 1", 16)):
+        passes.clear()
+        labels = connected_components(
+            spark.range(20_000).selectExpr("id AS a", f"{other_end} AS b")
+        )
+        assert labels.select("component").distinct().count() == 1
+        assert len(passes) <= most_passes
+    # An estimate that grew from pass to pass would soon take longer to compute than the join.
+    assert len(set(passes)) == 1
+
+
 @pytest.mark.parametrize("small_box", [2, 48])
 def test_chains_in_dense_swarms_equal_all_pairs_linkage(spark, small_box):
     # Tight clumps about one link apart, in space and in time, so that few pairs decide each join.
