@@ -14,15 +14,11 @@ from pyspark.sql import functions as F
 
 from seismark.llm.batches import Texts, bounds_of, document_texts, map_slices
 from seismark.llm.tokenizer import share_encoder
-from seismark.operators.materialize import measure
+from seismark.operators.materialize import materialize
 
 MAX_LENGTH = 2048
 BATCH_TOKENS = 1 << 19
-
-# A bucket is numbered in shards of about this many tokens or sequences, whichever gives more.
-SHARD_TOKENS = 1 << 18
-SHARD_SEQUENCES = 1 << 8
-MAX_SHARD_BITS = 17
+MAX_SHARD_BITS = 16
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -82,15 +78,14 @@ def bucket_by_length(
     through each in a shuffled order that depends on the seed alone; ``bucket``, the logarithm of
     the length; and ``batch``, which numbers groups of ``batch_tokens`` tokens within the bucket.
 
-    Each bucket is numbered in shards of the shuffled order. Only the sizes of the shards, at most
-    ``2 ** MAX_SHARD_BITS`` a bucket, meet in one task and are broadcast.
+    Each bucket is numbered in shards of the shuffled order, a few per shuffle partition. Only the
+    sizes of the shards, at most ``2 ** MAX_SHARD_BITS`` a bucket, are summed up and broadcast.
     """
     columns = pieces.columns
-    pieces, seen = measure(pieces, sequences=F.count("*"), tokens=F.sum("length"))
-    shards = max((seen["tokens"] or 0) // SHARD_TOKENS, seen["sequences"] // SHARD_SEQUENCES, 1)
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = F.xxhash64(F.lit(seed), "doc_id", "start")
-    shard = F.shiftright(draw, 64 - min(shards.bit_length(), MAX_SHARD_BITS))
-    pieces = pieces.withColumn("_shard", shard)
+    shard = F.shiftright(draw, 64 - min((2 * tasks).bit_length(), MAX_SHARD_BITS))
+    pieces = materialize(pieces).withColumn("_shard", shard)
 
     earlier = F.sum("count").over(Window.orderBy("length", "_shard")) - F.col("count")
     firsts = (

@@ -127,7 +127,7 @@ def test_pieces_are_the_binary_digits_of_a_document_and_restore_it(spark):
     assert lengths == [[2048, 512, 32, 8], [2048], [2048, 1]]
 
 
-def test_sequences_are_numbered_without_gaps_and_batched_by_length(spark, monkeypatch):
+def test_sequences_are_numbered_without_gaps_and_batched_by_length(spark, set_conf):
     rng = random.Random(2)
     rows = [(i, prose(rng, rng.randrange(60))) for i in range(300)]
     docs = documents(spark, [*rows, rows[0], (None, "no id")])
@@ -141,7 +141,7 @@ def test_sequences_are_numbered_without_gaps_and_batched_by_length(spark, monkey
         assert (length, batch) == (2**bucket, filled[bucket] // 256)
         filled[bucket] += length
 
-    monkeypatch.setattr(packing, "SHARD_SEQUENCES", 3)
+    set_conf("spark.sql.shuffle.partitions", 50)
     again = packing.pack(docs.repartition(3), end_id=1, max_length=64, batch_tokens=256)
     assert tuples(again) == tuples(packed)
 
