@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ _BLOCKS = _PARAGRAPHS | frozenset(
 )
 # Blocks that divide a page into areas, unlike the lists and tables inside a text.
 _AREAS = frozenset("article body center div main section td".split())
+_FORMATTING = frozenset("b big code em font i s small span strong sub sup u".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An open element of the second kind ends where one of the first begins.
 _ENDS = {
@@ -24,8 +25,8 @@ _ENDS = {
     "dt": ("dd", "dt"),
     "td": ("td", "th"),
     "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
 }
-_ENDS["tr"] = ("td", "th", "tr")
 
 # Elements, roles and words in class names or ids that mark something other than the article.
 _BOILERPLATE_TAGS = frozenset(
@@ -44,7 +45,7 @@ _BOILERPLATE_WORDS = frozenset(
     sponsored subscribe toolbar topbar widget""".split()
 )
 # Class names such as "has-sidebar" or "tag-social" say nothing against the element itself.
-_MODIFIERS = frozenset("category has no tag with without".split())
+_MODIFIERS = frozenset("category closed has layout no open tag with without".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -77,10 +78,10 @@ class Page(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
-    # The innermost block element.
+    # The innermost block element, and its place among the open elements.
     block: str
-    # How many areas enclose the content, a number for the innermost, and one for its kind and
-    # place.
+    block_place: int
+    # How many areas enclose the content, a number for the innermost, and one for its likes.
     depth: int
     area: int
     kind: int
@@ -119,8 +120,7 @@ def strip_markup(html: str) -> Page:
     reader.text(html[position:])
     reader.end_block()
 
-    lines, setting = [], None
-    rank = max((block.rank for block in reader.blocks if not block.is_menu), default=0)
+    lines, setting, rank = [], None, _main_rank(reader.blocks)
     for block in reader.blocks:
         if block.line.setting != setting:
             lines += [Line()] * (2 * block.distance)
@@ -132,13 +132,23 @@ def strip_markup(html: str) -> Page:
     return Page(lines, reader.language)
 
 
+def _main_rank(blocks: list[_Block]) -> int:
+    """The highest rank that has a title or a tenth of the text, and so is more than a teaser."""
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.rank] += 0 if block.is_menu else len(block.line.text)
+    titled = {block.rank for block in blocks if block.line.is_title}
+    large = {rank for rank, size in sizes.items() if size and 10 * size >= sizes.total()}
+    return max(titled | large, default=0)
+
+
 class _Reader:
     """Follows the open elements of a page, as leniently as a browser, and gathers its blocks."""
 
     def __init__(self):
-        self.stack = [_Element("", "", 0, 0, 0, None, False, 0)]
+        self.stack = [_Element("", "", 0, 0, 0, 0, None, False, 0)]
         self.numbers: dict[object, int] = {}
-        self.open_tags = Counter()
+        self.places: dict[str, list[int]] = defaultdict(list)
         self.blocks: list[_Block] = []
         self.language: str | None = None
         self.pieces: list[str] = []
@@ -162,9 +172,8 @@ class _Reader:
     def end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             first = self.first
-            is_menu = 2 * self.linked > len(text) and not (
-                first.rank and first.block in _PARAGRAPHS
-            )
+            is_prose = first.rank and first.block in _PARAGRAPHS
+            is_menu = 2 * self.linked > len(text) and not is_prose
             distance = self.last_depth + first.depth - 2 * min(self.least_depth, first.depth)
             setting = first.kind if first.block in _AREAS else first.area
             line = Line(text, -self.holder if first.rank else setting, first.block == "h1")
@@ -192,18 +201,23 @@ class _Reader:
             return
 
         element = _child(self.stack[-1], tag, attributes)
+        if tag in _BLOCKS:
+            element = element._replace(block=tag, block_place=len(self.stack))
         if tag in _AREAS:
             element = self._as_area(element, attributes.get("class"))
         self.holder += element.rank > self.stack[-1].rank
+        self.places[tag].append(len(self.stack))
         self.stack.append(element)
-        self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
-        wanted = self.open_tags[tag] - 1
-        while self.open_tags[tag] > wanted >= 0:
-            self.open_tags[self.stack.pop().tag] -= 1
+        # An end tag that nothing opened, or that would end a block from within its text, is stray.
+        places = self.places[tag]
+        if not places or (tag in _FORMATTING and places[-1] < self.stack[-1].block_place):
+            return
+        for _ in range(places[-1], len(self.stack)):
+            self.places[self.stack.pop().tag].pop()
         self.least_depth = min(self.least_depth, self.stack[-1].depth)
 
     def _as_area(self, element: _Element, class_name: str | None) -> _Element:
@@ -224,11 +238,13 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     else:
         # An article within an article is a comment on it.
         is_comment = tag == "article" and parent.rank == 2
-        is_marked = is_comment or tag in _BOILERPLATE_TAGS or _is_marked(tag, attributes)
+        is_marked = is_comment or tag in _BOILERPLATE_TAGS
+        is_marked = is_marked or (parent.block != "pre" and _is_marked(tag, attributes))
         dropped_by = parent.dropped_by or (tag if is_marked else None)
     return _Element(
         tag,
-        tag if tag in _BLOCKS else parent.block,
+        parent.block,
+        parent.block_place,
         parent.depth,
         parent.area,
         parent.kind,

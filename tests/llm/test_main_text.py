@@ -39,6 +39,7 @@ def extracted(html):
         f"<article><p>A teaser.</article><article>{STORY}</article><article><p>Another.</article>",
         STORY.replace("<p>End", f"<div class=ad><div><p>{CHAT}</div></div><p>End"),
         f"<article>{STORY.replace('<h1>Quake</h1>', '<header><h1>Quake</h1>By me</header>')}",
+        f"<div>{STORY}</div><article><p>Read this next</article>",
         # Nothing but the layout tells the article from the rest.
         f"<div class=a>We use cookies.</div><div class=b>{STORY}</div><div><p>{CHAT[:300]}",
         f"<div><p>Hello</div><div>{STORY.replace('<p>End', MENU + '<p>End')}</div><div>Bye</div>",
@@ -63,6 +64,8 @@ def test_only_the_article_is_kept(html):
         (f"<nav>{MENU}</nav><footer>Imprint</footer>", ""),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
         ("plain text", "plain text"),
+        ("<b><article><p>one</b> two<p>three</article>", "one two\n\nthree"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
     ],
 )
 def test_markup_is_read_like_a_browser_reads_it(html, text):
