@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 1 << 20
@@ -51,7 +52,7 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], dict],
-    schema: str,
+    schema: StructType | str,
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``compute``, which returns the columns of ``schema``, to each slice of the rows."""

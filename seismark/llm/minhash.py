@@ -8,7 +8,7 @@ a link if its exact Jaccard similarity reaches the threshold.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from seismark.llm.batches import (
     WHITE_SPACE,
@@ -28,9 +29,10 @@ from seismark.llm.batches import (
     map_slices,
     ranges,
     sliced,
+    utf8,
 )
 from seismark.llm.selection import id_table, with_classes
-from seismark.operators.materialize import materialize
+from seismark.operators.materialize import materialize, temporary_checkpoints
 
 THRESHOLD = 0.8
 # Each side of a tile has about this many documents or bytes, whichever is reached first.
@@ -108,16 +110,6 @@ class MinHasher:
         return common / (sizes[probes, None] + sizes - common)
 
 
-def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity that each pair of signatures estimates."""
-    return (left == right).mean(axis=-1)
-
-
-def packed(signatures: np.ndarray) -> pa.Array:
-    """Signatures as a column of bytes."""
-    return pa.array([signature.astype(">u4").tobytes() for signature in signatures], pa.binary())
-
-
 def fingerprints(docs: DataFrame, hasher: MinHasher = MinHasher()) -> DataFrame:
     """Each row's ``doc_id``, ``signature``, band ``buckets``, ``content`` hash and ``n_bytes``."""
 
@@ -126,7 +118,7 @@ def fingerprints(docs: DataFrame, hasher: MinHasher = MinHasher()) -> DataFrame:
         signatures = hasher.sign(texts)
         return {
             "doc_id": batch["doc_id"],
-            "signature": packed(signatures),
+            "signature": _packed(signatures),
             "buckets": list(hasher.buckets(signatures)),
             "content": texts.hashes().view(np.int64),
             "n_bytes": np.diff(texts.bounds),
@@ -136,6 +128,28 @@ def fingerprints(docs: DataFrame, hasher: MinHasher = MinHasher()) -> DataFrame:
     return map_slices(document_texts(docs), compute, schema)
 
 
+def compare(rows: DataFrame, others: Sequence[str], hasher: MinHasher = MinHasher()) -> DataFrame:
+    """Compare each row's ``text`` with its texts in the columns ``others``.
+
+    Each of these columns is replaced by its ``<name>_signature``. ``<other>_likeness`` is the share
+    of places in which that agrees with the text's, which estimates their Jaccard similarity.
+    """
+    names = ["text", *others]
+    added = {f"{name}_signature": BinaryType() for name in names}
+    added |= {f"{name}_likeness": DoubleType() for name in others}
+    carried = rows.drop(*names, *added).schema
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        texts = pa.concat_arrays([batch[name] for name in names]).dictionary_encode()
+        signed = hasher.sign(Texts.of(texts.dictionary))[texts.indices.to_numpy()]
+        own, *of_others = signatures = np.split(signed, len(names))
+        results = [*map(_packed, signatures), *((own == other).mean(axis=1) for other in of_others)]
+        return {name: batch[name] for name in carried.names} | dict(zip(added, results))
+
+    schema = StructType([*carried, *(StructField(*field) for field in added.items())])
+    return map_slices(rows.withColumns({n: utf8(F.col(n)) for n in names}), compute, schema)
+
+
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = THRESHOLD, hasher: MinHasher = MinHasher()
 ) -> DataFrame:
@@ -157,13 +171,23 @@ def duplicates(
 
     Rows that share an id are one document; if their texts differ, one of them stands for it.
     """
+    with temporary_checkpoints(docs.sparkSession) as keep:
+        found = keep(_classes(docs, threshold, hasher).where("class_id < doc_id"))
+    return id_table(found)
+
+
+def _packed(signatures: np.ndarray) -> pa.Array:
+    return pa.array([signature.tobytes() for signature in signatures], pa.binary())
+
+
+def _classes(docs: DataFrame, threshold: float, hasher: MinHasher) -> DataFrame:
     prints = materialize(fingerprints(docs, hasher).drop("signature"))
     copies = _exact_copies(prints)
     entries = prints.join(copies, "doc_id", "left_anti").selectExpr(
         "doc_id", "n_bytes", "explode(buckets) AS group"
     )
     shared = id_table(entries.groupBy("group").count().where("count > 1").drop("count"))
-    members = materialize(entries.join(shared, "group"))
+    members = materialize(entries.join(shared, "group").distinct())
 
     links = _verify(docs, _with_first_neighbours(members), threshold, hasher)
     grouped = with_classes(members.withColumn("node", F.col("doc_id")), links, "class_id")
@@ -171,7 +195,7 @@ def duplicates(
 
     linked = links.selectExpr("explode(array(a, b)) AS doc_id").distinct()
     nodes = linked.withColumn("node", F.col("doc_id")).unionByName(copies)
-    return id_table(with_classes(nodes, links, "class_id").where("class_id < doc_id"))
+    return with_classes(nodes, links, "class_id")
 
 
 def _exact_copies(prints: DataFrame) -> DataFrame:
@@ -231,7 +255,7 @@ def _verify(docs: DataFrame, members: DataFrame, threshold: float, hasher: MinHa
     shaped = members.join(id_table(shapes), "group")
     places = shaped.selectExpr("doc_id", "is_probe", "group", tiles)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def connect_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in sliced(batches) for row in batch.to_pylist())
         by_tile = groupby(rows, itemgetter("group", "tile"))
         links = (link for _, tile in by_tile for link in _connect(tile, threshold, hasher))
@@ -243,7 +267,7 @@ def _verify(docs: DataFrame, members: DataFrame, threshold: float, hasher: MinHa
         .join(id_table(places), "doc_id")
         .repartition("group", "tile")
         .sortWithinPartitions("group", "tile", "doc_id", "text")
-        .mapInArrow(compare, "a long, b long")
+        .mapInArrow(connect_tiles, "a long, b long")
     )
 
 

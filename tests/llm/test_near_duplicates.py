@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from seismark.llm import minhash, simhash
@@ -95,12 +96,14 @@ def test_a_crowded_cell_is_refined_instead_of_paired(spark, monkeypatch, set_con
     assert max(paired) <= 65
 
 
-def test_signatures_estimate_the_jaccard_similarity():
+def test_signatures_estimate_the_jaccard_similarity(spark):
     rng = random.Random(8)
     base = prose(rng, 500)
     others = [base.upper(), prose(rng, 500), *(edited(rng, base, n) for n in range(1, 200, 4))]
-    signatures = minhash.MinHasher().sign(Texts.of(pa.array([base, *others])))
-    estimates = minhash.likeness(signatures[0], signatures[1:])
+    pairs = frame(spark, enumerate(others), "pair long, other string").withColumn(
+        "text", F.lit(base)
+    )
+    estimates = np.array(tuples(minhash.compare(pairs, ["other"]), "pair", "other_likeness"))[:, 1]
     errors = estimates - [jaccard(base, other) for other in others]
     assert estimates[:2].tolist() == [1, 0]
     assert abs(errors.mean()) < 0.02 and np.abs(errors).max() < 0.15
