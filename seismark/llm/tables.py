@@ -1,19 +1,16 @@
-"""The text tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
+"""The text tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder.
+
+- ``documents``: ``doc_id``, ``text``, its ``lang`` where known, and the ``source`` it came from.
+- ``pages``: ``page_id``, ``url`` and raw ``html``.
+- ``benchmark``: ``item_id`` and ``text`` of the test items that training data must not contain.
+- ``labels``: the ``doc_id`` of some documents, and a ``quality`` of 0 or 1.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "pages": "page_id long, url string, html string",
-    # Test items that training data must not contain.
-    "benchmark": "item_id long, text string",
-    # Verdicts of 0 or 1 on some of the documents.
-    "labels": "doc_id long, quality int, toxic int",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read one table with all its columns, so that filters can pass on those they do not know."""
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")

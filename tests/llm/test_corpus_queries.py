@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import random
 import re
@@ -13,10 +14,17 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from seismark.llm import queries
-from seismark.llm.tables import TABLES, read_table
+from seismark.llm.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import frame, tuples, with_clashing_columns
 
+TABLES = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "pages": "page_id long, url string, html string",
+    "benchmark": "item_id string, text string",
+    "labels": "doc_id long, quality int, toxic int",
+}
+
 
 def test_contamination_matches_its_statement(spark, sample_dir):
     with duckdb.connect() as connection:
@@ -46,7 +54,8 @@ def test_exactly_the_sample_documents_that_state_a_licence_have_one(spark, sampl
 
 def write_tables(spark, folder, **tables):
     for name, rows in tables.items():
-        frame(spark, rows, TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
+        table = with_clashing_columns(frame(spark, rows, TABLES[name]))
+        table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -66,10 +75,10 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
         tmp_path,
         documents=[*rows, rows[7], (None, clean(), "xx", "feed", 1)],
         labels=[*((i, 1, None) for i in range(30)), (200, 0, 0), (31, None, None)],
-        benchmark=[(1, question), (2, None)],
+        benchmark=[("q1", question), ("q2", None)],
     )
 
-    docs, dropped = with_clashing_columns(read_table(spark, folder, "documents")), []
+    docs, dropped = read_table(spark, folder, "documents"), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         before, docs = docs, spark.read.parquet(f"{folder}/{name}")
@@ -87,3 +96,21 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
 )
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     assert job(spark, write_tables(spark, tmp_path, **dict.fromkeys(TABLES, []))).collect() == []
+
+
+def test_tables_with_nothing_but_ids_give_a_row_for_each(spark, tmp_path):
+    ids = dict.fromkeys(("documents", "pages", "labels"), [(1,), (2,)])
+    folder = write_tables(spark, tmp_path, **ids, benchmark=[("q1",)])
+    expected = {
+        queries.line_token_counts: (2, 0, 0, 0, 0, 0, 0),
+        queries.benchmark_contamination: (2, 0, 0, 0, hashlib.sha256().hexdigest(), False),
+        queries.simhash_groups: (2, "0" * 16, 1),
+        queries.quality_sample: (2, 0, 0.0, None, False),
+        queries.license_scan: (2, None, None, "", None),
+        queries.archive_revisits: (2, 0, "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ", "revisit", 1),
+        queries.page_texts: (2, None, "", 0),
+    }
+    for query, second_row in expected.items():
+        assert tuples(query(spark, folder))[1:] == [second_row]
+    assert tuples(queries.packed_sequences(spark, folder), "doc_id", "length") == [(1, 1), (2, 1)]
+    assert tuples(queries.corpus_languages(spark, folder), "accepted") == [(False,)] * 4
