@@ -58,7 +58,7 @@ class Landing(PartitionedTable):
             F.expr("max(struct(fetched_at, document_id, is_stored)) AS latest"),
             F.expr("bool_or(is_stored) AS was_landed"),
         )
-        folder = F.concat_ws("/", "label", "feed_bucket")
+        folder = self._folder()
         contests, seen = measure(
             contests,
             size=F.expr("count(*)"),

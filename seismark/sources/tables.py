@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -111,7 +110,7 @@ class PartitionedTable(Table):
 
     def partitions(self) -> list[str]:
         """The stored partition values in order, from the folder names alone."""
-        pending = (value for _, values in self._pending_copies() for value in values)
+        pending = (name.split("/")[0] for _, names in self._pending_copies() for name in names)
         return sorted({*self._listed(), *pending})
 
     def newest_partition(self) -> str | None:
@@ -131,14 +130,16 @@ class PartitionedTable(Table):
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows of some partitions. The folders of the others are not even listed."""
-        wanted, parts = {str(value) for value in values}, []
-        for copy, replaced in self._pending_copies():
-            parts.append(copy.where(F.col(self.partition_column).cast("string").isin(*wanted)))
-            wanted -= replaced
+        wanted = {str(value) for value in values}
         if present := sorted(wanted & set(self._listed())):
             reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-            parts.append(reader.parquet(*map(self.partition_path, present)))
-        return reduce(DataFrame.unionByName, parts) if parts else empty(self.spark, self.schema)
+            rows = reader.parquet(*map(self.partition_path, present))
+        else:
+            rows = empty(self.spark, self.schema)
+        for copy, replaced in self._pending_copies():
+            copy = copy.where(F.col(self.partition_column).cast("string").isin(*wanted))
+            rows = rows.where(~self._folder().isin(*replaced)).unionByName(copy)
+        return rows
 
     def append(self, rows: DataFrame, size: int | None = None, shuffle: bool = True) -> None:
         """Add rows in new files.
@@ -225,12 +226,15 @@ class PartitionedTable(Table):
         return [f for f, names in markers.items() if "READY" in names and "APPLIED" not in names]
 
     def _pending_copies(self) -> Iterator[tuple[DataFrame, set[str]]]:
-        """The rows of each pending rewrite, and the partitions that they stand for."""
+        """The rows of each pending rewrite, and the folders that they stand for."""
         for folder in self._pending():
             copy = self._copy_in(folder)
-            filled = copy.agg(F.collect_set(F.col(self.partition_column).cast("string"))).first()[0]
+            filled = copy.agg(F.collect_set(self._folder())).first()[0]
             yield copy, {*filled, *files.children(self.spark, f"{folder}/emptied")}
 
+    def _folder(self) -> Column:
+        return F.concat_ws("/", *self._folders)
+
     def _copy_in(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
 

@@ -243,7 +243,7 @@ def test_boundaries_are_stored_once_and_their_faults_reported(spark, warehouse,
     assert rows(conflicts, "country", "continent") == [("Both", "East"), ("Both", None)]
 
 
-def test_landing_again_changes_no_file_and_a_refetch_only_its_bucket(spark, warehouse):
+def test_landing_again_changes_no_file_and_a_refetch_only_its_bucket(spark, warehouse, monkeypatch):
     first = documents(spark, document(1, "one"), document(2, "far", feed_id=1000))
     warehouse.landing.land(first)
 
@@ -258,6 +258,11 @@ def test_landing_again_changes_no_file_and_a_refetch_only_its_bucket(spark, ware
     assert stored_files() & everything == far != set()
     assert rows(warehouse.landing.read(), "payload") == [("far",), ("newer",)]
 
+    monkeypatch.setattr(tables.PartitionedTable, "replace_partitions", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        warehouse.landing.land(documents(spark, document(4, "newest")))
+    assert rows(warehouse.landing.read(), "payload") == [("far",), ("newest",)]
+
 
 def test_the_archive_reads_only_the_times_asked_for(spark, sample_dir, plan_of):
     service = ArchiveService(spark.read.parquet(f"{sample_dir}/feed_features.parquet"))
