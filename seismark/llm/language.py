@@ -11,7 +11,7 @@ below, so no vote counts twice and no text votes for itself.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -225,6 +225,6 @@ def _normalised(weights: Column) -> Column:
     return _let(weights, shares)
 
 
-def _let(value: Column, use) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often it is used."""
     return F.transform(F.array(value), use)[0]

@@ -8,9 +8,9 @@ two sizes are within a factor (2 - t) / t, and only such templates are candidate
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,8 +166,9 @@ def _bigrams(rows: DataFrame, size: str) -> DataFrame:
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     rows = [{"template": number, **one._asdict()} for number, one in enumerate(templates)]
-    schema = pa.schema({"template": pa.int32(), **dict.fromkeys(Template._fields, pa.string())})
-    table = spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+    schema = "array<struct<template: int, license: string, category: string, text: string>>"
+    listed = F.from_json(F.lit(json.dumps(rows)), schema)
+    table = spark.range(1, numPartitions=1).select(F.inline(listed))
     worded = table.withColumn("words", _all(_normalised(F.col("text")), _WORD, 1)).drop("text")
     bigrams = _bigrams(worded, "template_size")
     return bigrams.groupBy(bigrams.columns).count()

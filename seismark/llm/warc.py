@@ -65,7 +65,12 @@ def page_captures(pages: DataFrame, captured_at: datetime) -> DataFrame:
     )
 
 
-def write_archives(captures: DataFrame, path: str, min_payload_bytes: int = 0) -> None:
+def write_archives(
+    captures: DataFrame,
+    path: str,
+    min_payload_bytes: int = 0,
+    records_per_archive: int = RECORDS_PER_ARCHIVE,
+) -> None:
     """Write one record per capture, with fresh headers, to ``*.warc.gz`` in a new folder.
 
     The response of a payload is its earliest capture, and of those the smallest ``page_id``.
@@ -88,7 +93,7 @@ def write_archives(captures: DataFrame, path: str, min_payload_bytes: int = 0) -
     # Spark's own writer commits the files, so a retried task leaves no duplicates. It puts back the
     # zero byte that each record was shortened by.
     writer = marked.mapInArrow(_render, "record binary").selectExpr("string(record)").write
-    writer.option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path, "none", lineSep="\0")
+    writer.option("maxRecordsPerFile", records_per_archive).text(path, "none", lineSep="\0")
     for name in files.children(spark, path):
         if name.endswith(".txt"):
             files.rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
@@ -99,7 +104,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Besides the columns of a capture, it has ``record_type``, ``record_id``, ``refers_to_record``,
     ``payload_digest`` and ``payload_bytes``. A revisit has the digest that it declares and no
-    payload; the digests of other records are computed. Each archive is read by one task.
+    payload; the digests of other records are computed. A task holds one compressed archive,
+    which must be smaller than 2 GB, and a few megabytes of its records.
     """
     archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return (
