@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismark.functions.utc import start_of
 from seismark.plans.summaries import class_counts, daily_summary, high_water_mark
 from seismark.session import side_by_side
+from seismark.sources.tables import PartitionedTable
 from seismark.sources.warehouse import Warehouse
 
 _EPOCH = datetime.fromtimestamp(0, timezone.utc)
@@ -22,15 +22,14 @@ def last_load(warehouse: Warehouse) -> datetime | None:
 
 
 def roll_back(warehouse: Warehouse, restore_point: datetime) -> list[str]:
-    """Remove the rows loaded after an instant, and correct the summaries that exist.
+    """Remove the rows loaded after an instant, and take them out of both summaries.
 
     Only the days that lose rows are rewritten; they are returned. The fact table changes last, so
     if the job stops halfway, running it again finds the same days. After that it changes nothing.
     Rows that a revision or a deduplication removed are not brought back.
     """
-    facts, daily, counts = warehouse.facts, warehouse.daily_summary, warehouse.class_counts
+    facts = warehouse.facts
     facts.recover()
-    daily.recover()
     is_undone = F.col("loaded_at") > restore_point
     stays = ~is_undone | F.col("loaded_at").isNull()
     undone = facts.read().where(is_undone)
@@ -39,18 +38,17 @@ def roll_back(warehouse: Warehouse, restore_point: datetime) -> list[str]:
         return days
 
     kept = facts.read_partitions(days).where(stays)
-    corrections = {
-        daily: lambda: daily.rewrite(daily_summary(kept).where(_is_summarised(warehouse)), days),
-        counts: lambda: counts.replace(class_counts(facts.read().where(stays))),
-    }
     side_by_side(
-        warehouse.spark, *(step for table, step in corrections.items() if table.is_built())
+        warehouse.spark,
+        lambda: _correct_days(warehouse.daily_summary, kept, days),
+        lambda: warehouse.class_counts.replace(class_counts(facts.read().where(stays))),
     )
     facts.rewrite(kept, days)
     return days
 
 
-def _is_summarised(warehouse: Warehouse) -> Column:
-    """Whether a day is up to the high-water mark, which a correction must not move forward."""
-    mark = high_water_mark(warehouse.daily_summary)
-    return F.col("day_ts") <= (start_of(mark) if mark else None)
+def _correct_days(summary: PartitionedTable, events: DataFrame, days: list[str]) -> None:
+    """Recompute days up to the high-water mark. Moving that forward would make refreshes skip."""
+    summary.recover()
+    if mark := high_water_mark(summary):
+        summary.rewrite(daily_summary(events.where(F.col("event_date") <= mark)), days)

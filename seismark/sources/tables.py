@@ -219,11 +219,12 @@ class PartitionedTable(Table):
 
     def _pending(self) -> list[str]:
         """The folders of the rewrites that are decided but not yet carried out to the end."""
-        folders = (
-            f"{self._rewrites}/{name}" for name in files.children(self.spark, self._rewrites)
-        )
-        markers = {folder: files.children(self.spark, folder) for folder in folders}
-        return [f for f, names in markers.items() if "READY" in names and "APPLIED" not in names]
+        pending = []
+        for name in files.children(self.spark, self._rewrites):
+            markers = files.children(self.spark, f"{self._rewrites}/{name}")
+            if "READY" in markers and "APPLIED" not in markers:
+                pending.append(f"{self._rewrites}/{name}")
+        return pending
 
     def _pending_copies(self) -> Iterator[tuple[DataFrame, set[str]]]:
         """The rows of each pending rewrite, and the folders that they stand for."""
