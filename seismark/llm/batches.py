@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
+from seismark.session import borrowed_setting
+
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -35,6 +39,23 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return identified(docs, "doc_id", text=utf8(F.col("text")))
 
 
+def in_small_batches[**P, T](step: Callable[P, T]) -> Callable[P, T]:
+    """Make the jobs that a step runs on its DataFrame send Python ``BATCH_BYTES`` at a time.
+
+    Spark's own batches hold tens of megabytes of text, and an executor keeps each several times
+    over, outside its heap.
+    """
+
+    @wraps(step)
+    def run(*arguments: P.args, **options: P.kwargs) -> T:
+        rows = next(a for a in (*arguments, *options.values()) if isinstance(a, DataFrame))
+        setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+        with borrowed_setting(rows.sparkSession, setting, BATCH_BYTES):
+            return step(*arguments, **options)
+
+    return run
+
+
 def cut_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into slices whose sizes, the last one aside, add up to less than ``limit``."""
     part = (np.cumsum(sizes) - sizes) // limit

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismark.llm.batches import identified, utf8
+from seismark.llm.batches import identified, in_small_batches, utf8
 from seismark.llm.language_model import UNDETERMINED, LanguageModel, language_code
 from seismark.llm.main_text import extract_main_text
 from seismark.llm.selection import without_ids
@@ -63,6 +63,7 @@ _VOTE = 1000
 _DOMAIN = r"(?:^|\.)([^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]++))$"
 
 
+@in_small_batches
 def identify_languages(
     rows: DataFrame, model: LanguageModel, key: str, host: Column, declared: Column | None = None
 ) -> DataFrame:

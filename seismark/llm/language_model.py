@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismark.llm.batches import Texts, map_slices, sliced, sum_between, utf8
+from seismark.llm.batches import Texts, in_small_batches, map_slices, sliced, sum_between, utf8
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
@@ -41,6 +41,7 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     @staticmethod
+    @in_small_batches
     def fit(docs: DataFrame) -> LanguageModel:
         """Count the trigrams of every ``text`` under its ``lang``. Rows without one are ignored.
 

@@ -26,6 +26,7 @@ from seismark.llm.batches import (
     document_texts,
     hash_pairs,
     identified,
+    in_small_batches,
     map_slices,
     ranges,
     sliced,
@@ -158,6 +159,7 @@ def near_duplicate_classes(
     return classes.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
+@in_small_batches
 def duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, hasher: MinHasher = MinHasher()
 ) -> DataFrame:

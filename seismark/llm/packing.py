@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seismark.llm.batches import Texts, bounds_of, document_texts, map_slices
+from seismark.llm.batches import Texts, bounds_of, document_texts, in_small_batches, map_slices
 from seismark.llm.tokenizer import share_encoder
 from seismark.operators.materialize import materialize
 
@@ -69,6 +69,7 @@ def decompose(
     return map_slices(document_texts(docs), cut, _PIECES)
 
 
+@in_small_batches
 def bucket_by_length(
     pieces: DataFrame, batch_tokens: int = BATCH_TOKENS, seed: int = 0
 ) -> DataFrame:

@@ -24,6 +24,7 @@ from seismark.llm.batches import (
     bounds_of,
     cut_by_size,
     document_texts,
+    in_small_batches,
     map_slices,
     ranges,
 )
@@ -57,6 +58,7 @@ class PhraseIndex:
     postings: DataFrame
 
     @staticmethod
+    @in_small_batches
     def build(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> PhraseIndex:
         """Index every word of every ``text`` into the new folder ``path``, without a shuffle."""
         rows = document_texts(docs).withColumn("row", F.monotonically_increasing_id())

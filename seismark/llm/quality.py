@@ -24,6 +24,7 @@ from seismark.llm.batches import (
     Texts,
     document_texts,
     hash_pairs,
+    in_small_batches,
     map_slices,
     sliced,
     sum_between,
@@ -59,6 +60,7 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
     @staticmethod
+    @in_small_batches
     def fit(target: DataFrame, raw: DataFrame, bucket_bits: int = BUCKET_BITS) -> ImportanceModel:
         """Count all n-grams of both tables. Without any target text, all ratios are 1."""
         in_target, in_raw = (_bucket_counts(docs, bucket_bits) for docs in (target, raw))
@@ -80,6 +82,7 @@ class ImportanceModel:
         return map_slices(document_texts(docs), compute, schema)
 
 
+@in_small_batches
 def gumbel_top_k(weights: DataFrame, share: float | None = None, seed: int = 0) -> DataFrame:
     """Sample a ``share`` of the weighed documents, rounded up, without replacement.
 

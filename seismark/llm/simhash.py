@@ -22,6 +22,7 @@ from seismark.llm.batches import (
     Texts,
     bounds_of,
     document_texts,
+    in_small_batches,
     map_slices,
     ranges,
     sum_between,
@@ -54,6 +55,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return map_slices(document_texts(docs), compute, "doc_id long, fingerprint long")
 
 
+@in_small_batches
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,

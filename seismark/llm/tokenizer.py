@@ -18,8 +18,8 @@ from seismark.llm.batches import Texts, bounds_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Each Python worker remembers the ids of at most this many words of at most this length.
-MEMO_WORDS = 700_000
+# Each Python worker remembers the ids of at most this many words of at most this length: 45 MB.
+MEMO_WORDS = 340_000
 MEMO_WORD_BYTES = 32
 
 _BPE_VARIANTS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")

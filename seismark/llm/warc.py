@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from seismark.llm.batches import identified, sliced, utf8
+from seismark.llm.batches import identified, in_small_batches, sliced, utf8
 from seismark.llm.warc_records import (
     compressed_record,
     digest,
@@ -65,6 +65,7 @@ def page_captures(pages: DataFrame, captured_at: datetime) -> DataFrame:
     )
 
 
+@in_small_batches
 def write_archives(
     captures: DataFrame,
     path: str,
@@ -116,6 +117,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The headers of the responses and revisits, with each revisit joined to its original.
 
