@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismark.llm.batches import (
+    BATCH_BYTES,
     Texts,
     bounds_of,
     cut_by_size,
@@ -32,7 +33,6 @@ from seismark.operators.materialize import broadcast_if_small, join_side, measur
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-SEGMENT_BYTES = 4 << 20
 # Items are searched in blocks of about this many words, which bounds what one task holds.
 BLOCK_WORDS = 500_000
 CANDIDATES_AT_ONCE = 1 << 20
@@ -59,8 +59,11 @@ class PhraseIndex:
 
     @staticmethod
     @in_small_batches
-    def build(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> PhraseIndex:
-        """Index every word of every ``text`` into the new folder ``path``, without a shuffle."""
+    def build(docs: DataFrame, path: str, segment_bytes: int = BATCH_BYTES) -> PhraseIndex:
+        """Index every word of every ``text`` into the new folder ``path``, without a shuffle.
+
+        A segment is cut from one Arrow batch, so ``segment_bytes`` can only make it smaller.
+        """
         rows = document_texts(docs).withColumn("row", F.monotonically_increasing_id())
         postings = map_slices(rows, _invert, POSTINGS, segment_bytes)
         options = {
