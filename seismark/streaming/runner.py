@@ -134,7 +134,8 @@ def replay(
 
         inbox, now = f"{folder}/inbox", int(time.time())
         files.make_folder(spark, inbox)
-        for wave in batched(enumerate(names, now - len(names)), math.ceil(len(names) / waves)):
+        per_wave = math.ceil(len(names) / waves) or 1
+        for wave in batched(enumerate(names, now - len(names)), per_wave):
             for second, name in wave:
                 files.rename(spark, f"{folder}/waiting/{name}", f"{inbox}/{name}")
                 files.set_modified(spark, f"{inbox}/{name}", 1000 * second)

@@ -55,6 +55,11 @@ def test_upkeep_of_an_imported_history(spark, warehouse, awkward_dir):
     assert {("landed",), ("new1",)} <= set(rows(facts, "earthquake_id"))
     assert summary_drift(warehouse.daily_summary.read(), facts).isEmpty()
 
+    main(["roll-back", warehouse.root, "2025-01-01"])
+    facts = warehouse.facts.read()
+    assert facts.count() == spark.read.parquet(f"{awkward_dir}/earthquake.parquet").count()
+    assert summary_drift(warehouse.daily_summary.read(), facts).isEmpty()
+
 
 def test_a_backfill_from_a_mirror_and_later_corrections(spark, warehouse, awkward_dir, tmp_path):
     request = "query?starttime=2024-01-01T00:00:00Z&endtime=2024-01-02T00:00:00Z&format=geojson"
