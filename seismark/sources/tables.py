@@ -66,7 +66,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, leaving no earlier row."""
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        _write(self.spark, writer, self.path, "overwrite")
+        _write(rows.sparkSession, writer, self.path, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._conform(rows).write
@@ -148,7 +148,7 @@ class PartitionedTable(Table):
             size: How many rows there are at most, if known. It can save counting them.
             shuffle: Whether to gather each partition's rows; if not, each task writes its own.
         """
-        _write(self.spark, self._writer(rows, size, shuffle), self.path, "append")
+        _write(rows.sparkSession, self._writer(rows, size, shuffle), self.path, "append")
 
     def append_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key their partition lacks, so that a repeated call adds nothing."""
@@ -181,7 +181,7 @@ class PartitionedTable(Table):
         computed again without those files, use :meth:`rewrite`.
         """
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        _write(self.spark, writer, self.path, "overwrite")
+        _write(rows.sparkSession, writer, self.path, "overwrite")
 
     def rewrite(self, rows: DataFrame, values: Iterable[object] | None = None) -> None:
         """Make ``rows``, which may come from this table, the whole content of some partitions.

@@ -307,11 +307,12 @@ def test_a_range_of_time_opens_only_its_days_also_from_sql(spark, warehouse, pla
 
 
 def test_any_session_writes_times_with_statistics_and_keeps_its_settings(spark, tmp_path):
-    session = spark.newSession()
-    settings = session.conf.getAll
-    warehouse = Warehouse(session, str(tmp_path))
-    warehouse.facts.load(history(session, event()))
-    assert session.conf.getAll == settings
+    # As in a stream, the rows belong to another session than the warehouse.
+    sessions = spark.newSession(), spark.newSession()
+    settings = [session.conf.getAll for session in sessions]
+    warehouse = Warehouse(sessions[0], str(tmp_path))
+    warehouse.facts.load(history(sessions[1], event()))
+    assert [session.conf.getAll for session in sessions] == settings
 
     [name] = data_files(warehouse.facts.path)
     columns = pq.ParquetFile(Path(warehouse.facts.path, name)).metadata.row_group(0)
