@@ -106,10 +106,6 @@ def _open_claims(rows: DataFrame, stored: DataFrame, batch: str, order: str) ->
 
 def _without(rows: DataFrame, present: DataFrame) -> DataFrame:
     """The rows, less one for each present row with the same fact columns."""
-    signed = rows.selectExpr(*FACT_COLUMNS, "struct(*) AS row", "1 AS sign").union(
-        present.selectExpr(*FACT_COLUMNS, "NULL", "-1")
-    )
-    left = signed.groupBy(*FACT_COLUMNS).agg(
-        F.expr("array_repeat(max(row), int(sum(sign))) AS rows")
-    )
-    return left.select(F.inline("rows"))
+    facts = F.struct(*FACT_COLUMNS).alias("facts")
+    lacking = rows.select(facts).exceptAll(present.select(facts))
+    return lacking.join(rows.select("*", facts).dropDuplicates(["facts"]), "facts").drop("facts")

@@ -97,11 +97,10 @@ def _send_once(
 
     # Staging keeps the later steps from sending the requests a second time.
     with warehouse.stage(documents, cause=F.max(cause)) as (staged, answered):
-        verdicts = staged.groupBy(*REQUEST_KEY, "document_id").agg(
-            F.every(is_ok).alias("succeeded")
-        )
+        parts = staged.groupBy(*REQUEST_KEY, "document_id")
+        answers = parts.agg(F.every(is_ok).alias("succeeded"))
         outcomes, seen = measure(
-            requests.join(verdicts, list(REQUEST_KEY), "left")
+            requests.join(answers, list(REQUEST_KEY), "left")
             .fillna(False, "succeeded")
             .withColumn("request_count", F.lit(attempt).cast("bigint")),
             failed=F.count_if(has_failed),
