@@ -11,6 +11,7 @@ below, so no vote counts twice and no text votes for itself.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 
 import numpy as np
@@ -23,6 +24,8 @@ from seismark.llm.main_text import extract_main_text
 from seismark.llm.selection import without_ids
 from seismark.operators.materialize import join_side, materialize
 
+log = logging.getLogger(__name__)
+
 MIN_CONFIDENCE = 0.65
 # A prior weighs as much as this many documents of the level below it.
 PRIOR_DOCUMENTS = 5.0
@@ -151,9 +154,22 @@ def is_accepted(
     return is_wanted & (F.col("confidence") >= min_confidence) & F.col("text_language").isNotNull()
 
 
-def keep_languages(docs: DataFrame, model: LanguageModel, **criteria) -> DataFrame:
-    """The rows of ``docs``, unchanged, that meet the ``criteria`` of :func:`is_accepted`."""
-    return without_ids(docs, document_languages(docs, model).where(~is_accepted(**criteria)))
+def keep_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    wanted: Collection[str] | None = None,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, for which :func:`is_accepted` holds.
+
+    A model that learnt no language has nothing to judge by. Unless languages are ``wanted``, it
+    rejects only the texts without letters, so a corpus without labels is not emptied.
+    """
+    if wanted is None and model.languages == (UNDETERMINED,):
+        log.warning("No language was learnt, so every text with letters is kept")
+        wanted = model.languages
+    accepted = is_accepted(wanted, min_confidence)
+    return without_ids(docs, document_languages(docs, model).where(~accepted))
 
 
 def _host_priors(

@@ -94,3 +94,10 @@ def test_with_nothing_to_learn_from_all_is_undetermined(spark):
     assert language.document_languages(documents(spark, []), model).collect() == []
     found = language.document_languages(documents(spark, [(1, GERMAN, None, "feed")]), model)
     assert tuples(found) == [(1, "und", 1.0, "und")]
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    docs = documents(spark, enumerate([GERMAN, FRENCH, "12 + 34", None]))
+    model = LanguageModel.fit(docs)
+    assert tuples(language.keep_languages(docs, model), "doc_id") == [(0,), (1,)]
+    assert language.keep_languages(docs, model, wanted=["fr"]).collect() == []
