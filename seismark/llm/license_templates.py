@@ -1,4 +1,4 @@
-"""The licences that a scan knows by default: their notices, and passages of their texts."""
+"""The licences that a scan knows by default: their notices, granting passages and texts."""
 
 from __future__ import annotations
 
@@ -82,38 +82,67 @@ _BSD_CONDITIONS = """1. Redistributions of source code must retain the above cop
 _BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors
     may be used to endorse or promote products derived from this software without specific prior
     written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+    ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+    MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+    COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+    ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+    OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+_APACHE_GRANT = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+    this file except in compliance with the License. You may obtain a copy of the License at"""
+_APACHE_REST = """http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or
+    agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+    WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+    specific language governing permissions and limitations under the License."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+    with or without fee is hereby granted, provided that the above copyright notice and this
+    permission notice appear in all copies."""
+_ISC_REST = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD
+    TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+    SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+    DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+    CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+    PERFORMANCE OF THIS SOFTWARE."""
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+    software and associated documentation files (the "Software"), to deal in the Software without
+    restriction, including without limitation the rights to use, copy, modify, merge, publish,
+    distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to do so, subject to the following conditions:"""
+_MIT_REST = """The above copyright notice and this permission notice shall be included in all copies
+    or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF
+    ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+    FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+    HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+    TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+    DEALINGS IN THE SOFTWARE."""
+_RESERVED = "All rights reserved."
 
-# The granting passages of licence texts and standard file headers.
+# Licence texts and standard file headers, and their granting passages on their own.
 _PASSAGES = (
-    ("All-Rights-Reserved", "All rights reserved."),
-    (
-        "Apache-2.0",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
-        except in compliance with the License. You may obtain a copy of the License at""",
-    ),
+    ("All-Rights-Reserved", _RESERVED),
+    ("Apache-2.0", _APACHE_GRANT),
+    ("Apache-2.0", f"{_APACHE_GRANT} {_APACHE_REST}"),
     ("AGPL-3.0", _GNU_GRANT.format("Affero General", "3")),
     ("BSD-2-Clause", _BSD_GRANT),
     ("BSD-2-Clause", f"{_BSD_GRANT} {_BSD_CONDITIONS}"),
+    ("BSD-2-Clause", f"{_RESERVED} {_BSD_GRANT} {_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", _BSD_ENDORSEMENT),
     ("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_CONDITIONS} {_BSD_ENDORSEMENT}"),
-    ("GPL-2.0", _GNU_GRANT.format("General", "2")),
-    ("GPL-3.0", _GNU_GRANT.format("General", "3")),
     (
-        "ISC",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-        without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies.""",
+        "BSD-3-Clause",
+        f"{_RESERVED} {_BSD_GRANT} {_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
     ),
+    ("GPL-2.0", _GNU_GRANT.format("General", "2")),
+    ("GPL-3.0", _GNU_GRANT.format("General", "3")),
+    ("ISC", _ISC_GRANT),
+    ("ISC", f"{_ISC_GRANT} {_ISC_REST}"),
     ("LGPL-2.1", _GNU_GRANT.format("Lesser General", "2.1")),
     ("LGPL-3.0", _GNU_GRANT.format("Lesser General", "3")),
-    (
-        "MIT",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software
-        without restriction, including without limitation the rights to use, copy, modify, merge,
-        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
-        to whom the Software is furnished to do so, subject to the following conditions:""",
-    ),
+    ("MIT", _MIT_GRANT),
+    ("MIT", f"{_MIT_GRANT} {_MIT_REST}"),
     (
         "MPL-2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a

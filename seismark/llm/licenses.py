@@ -1,15 +1,18 @@
 """Licence scans: the Dice coefficient of word bigrams against templates, in Spark SQL alone.
 
 A licence is usually a small part of its document, so every sentence, line and paragraph is compared
-as well as the whole text. With n and m bigrams (repeats included) of which o are shared, Dice is
-2o / (n + m). Since o is at most the smaller of n and m, a threshold t can only be reached if the
-two sizes are within a factor (2 - t) / t, and only such templates are candidates for a passage.
+as well as the whole text. So are the paragraphs in the templates' words taken together, which is
+how a licence stands at the top of a source file.
+
+With n and m bigrams (repeats included) of which o are shared, Dice is 2o / (n + m). Since o is at
+most the smaller of n and m, a threshold t can only be reached if the two sizes are within a factor
+(2 - t) / t, and only such templates are candidates for a passage.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +39,17 @@ def license_matches(
     Returns ``doc_id``, the normalised ``passage``, ``license``, ``category`` and ``dice``. Case,
     punctuation, comment signs and the spelling "licence" make no difference. Of tied templates the
     most restrictive wins, then the last by name. A passage that a document repeats appears once,
-    and one that is part of a passage which matches at least as well, not at all.
+    and one that is part of a passage which matches at least as well, not at all. Nor does one whose
+    template is part of another that the document matches: the "All rights reserved" which opens a
+    BSD licence is no licence of its own.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = threshold / (2 - threshold) - _ROUNDING
+    worded = _template_words(docs.sparkSession, templates)
+    pairs = _bigrams(worded, "template_size")
     known, seen = measure(
-        _template_bigrams(docs.sparkSession, templates),
+        pairs.groupBy(pairs.columns).count(),
         total_bytes=F.sum(F.octet_length("first") + F.octet_length("second") + 160),
         smallest=F.min("template_size"),
         largest=F.max("template_size"),
@@ -56,7 +63,7 @@ def license_matches(
         familiar = F.size(F.filter(words, lambda word: word.isin(sorted(seen["vocabulary"]))))
         return size.between(smallest, largest) & (familiar >= ratio * size)
 
-    candidates = F.filter(_passages(F.col("outline")), may_match)
+    candidates = _passages(F.col("outline"), may_match)
     passages = (
         identified(docs, "doc_id", outline=_outline(F.col("text").cast("string")))
         .select("doc_id", F.explode(candidates).alias("words"))
@@ -78,15 +85,12 @@ def license_matches(
         .agg(F.expr("2 * sum(shared) / (size + template_size) AS dice"))
         .where(F.col("dice") >= threshold - _ROUNDING)
         .groupBy("doc_id", "passage")
-        .agg(_best().alias("best"))
-    )
-    outdone = """exists(found, other -> contains(other.passage, one.passage)
-        AND other.passage != one.passage AND other.dice >= one.dice)"""
-    return (
-        best.groupBy("doc_id")
-        .agg(F.expr("collect_list((passage, best.license, best.category, best.dice)) AS found"))
-        .selectExpr("doc_id", f"inline(filter(found, one -> NOT {outdone}))")
+        .agg(_best("template").alias("best"))
+        .select("doc_id", "passage", "best.license", "best.category", "best.dice", "best.template")
     )
+    wordings = worded.select("template", F.array_join("words", " ").alias("wording"))
+    wording_bytes = sum(len(template.text.encode()) + 64 for template in templates)
+    return _outermost(best.join(broadcast_if_small(wordings, wording_bytes), "template"))
 
 
 def scan_licenses(
@@ -116,8 +120,25 @@ def _strictness() -> Column:
     return F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
 
 
-def _best() -> Column:
-    return F.max(F.struct("dice", _strictness(), "license", "category"))
+def _best(*carried: str) -> Column:
+    return F.max(F.struct("dice", _strictness(), "license", "category", *carried))
+
+
+def _outermost(matches: DataFrame) -> DataFrame:
+    """The matches that no larger match in the same document accounts for."""
+
+    def unless_inside(text: str, condition: str = "true") -> Column:
+        inside = f"contains(other.{text}, one.{text}) AND other.{text} != one.{text}"
+        explained = f"exists(found, other -> {inside} AND {condition})"
+        return F.expr(f"filter(found, one -> NOT {explained})")
+
+    return (
+        matches.groupBy("doc_id")
+        .agg(F.expr("collect_list((passage, license, category, dice, wording)) AS found"))
+        .withColumn("found", unless_inside("passage", "other.dice >= one.dice"))
+        .select("doc_id", F.inline(unless_inside("wording")))
+        .drop("wording")
+    )
 
 
 def _normalised(text: Column) -> Column:
@@ -138,20 +159,25 @@ def _outline(text: Column) -> Column:
     return F.transform(paragraphs, lambda paragraph: F.transform(_all(paragraph, _LINE), sentences))
 
 
-def _passages(paragraphs: Column) -> Column:
-    """The words of each sentence, and of each line, paragraph and text that has several parts."""
+def _passages(paragraphs: Column, may_match: Callable[[Column], Column]) -> Column:
+    """The words of each passage that may match.
+
+    The passages are the sentences; the lines, paragraphs and text where they have several parts;
+    and all the paragraphs that may match, end to end.
+    """
 
-    def joined(units: Column, depth: int) -> Column:
+    def joined(units: Column, depth: int, least_parts: int = 2) -> Column:
         def words(unit: Column) -> Column:
             for _ in range(depth):
                 unit = F.flatten(unit)
             return unit
 
-        return F.transform(F.filter(units, lambda parts: F.size(parts) > 1), words)
+        return F.transform(F.filter(units, lambda parts: F.size(parts) >= least_parts), words)
 
     lines = F.flatten(paragraphs)
     wholes = joined(lines, 1), joined(paragraphs, 2), joined(F.array(paragraphs), 3)
-    return F.concat(F.flatten(lines), *wholes)
+    together = F.flatten(F.filter(joined(paragraphs, 2, least_parts=1), may_match))
+    return F.filter(F.concat(F.flatten(lines), *wholes, F.array(together)), may_match)
 
 
 def _bigrams(rows: DataFrame, size: str) -> DataFrame:
@@ -164,11 +190,9 @@ def _bigrams(rows: DataFrame, size: str) -> DataFrame:
     )
 
 
-def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+def _template_words(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     rows = [{"template": number, **one._asdict()} for number, one in enumerate(templates)]
     schema = "array<struct<template: int, license: string, category: string, text: string>>"
     listed = F.from_json(F.lit(json.dumps(rows)), schema)
     table = spark.range(1, numPartitions=1).select(F.inline(listed))
-    worded = table.withColumn("words", _all(_normalised(F.col("text")), _WORD, 1)).drop("text")
-    bigrams = _bigrams(worded, "template_size")
-    return bigrams.groupBy(bigrams.columns).count()
+    return table.withColumn("words", _all(_normalised(F.col("text")), _WORD, 1)).drop("text")

@@ -62,6 +62,27 @@ def test_licences_are_found_wherever_they_stand(spark):
     assert tuples(scanned, "doc_id", "licenses", "category") == expected
 
 
+def test_a_whole_licence_is_not_mistaken_for_those_whose_words_it_holds(spark):
+    code = prose(random.Random(12), 400)
+    rows, expected = [], []
+    for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"):
+        whole = max((" ".join(t.text.split()) for t in TEMPLATES if t.license == name), key=len)
+        body = whole.replace("the copyright holder", "Frobnitz Ltd")
+        text = "Copyright (c) 2031 Frobnitz Ltd.\n" + re.sub(r"(?<=\D[.:]) ", "\n\n", body)
+        header = textwrap.indent(text, "// ", lambda line: True)
+        cases = {
+            text: ([name], "permissive"),
+            " ".join(text.split()): ([name], "permissive"),
+            f"{header}\n\n{code}": ([name], "permissive"),
+            f"{text}\n\nSPDX-License-Identifier: MPL-2.0": ([name, "MPL-2.0"], "copyleft"),
+        }
+        for case, result in cases.items():
+            expected.append((len(rows), *result))
+            rows.append((len(rows), case))
+    scanned = scan_licenses(documents(spark, rows))
+    assert tuples(scanned, "doc_id", "licenses", "category") == expected
+
+
 def test_a_tie_goes_to_the_more_restrictive_template(spark):
     templates = [
         Template("B", "permissive", "use it as b"),
