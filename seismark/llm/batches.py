@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import wraps
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,20 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
         yield from (batch[rows] for rows in cut_by_size(sizes, limit))
 
 
+def runs(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[tuple[list[int], pa.Table]]:
+    """Each run of rows that agree in the whole-number columns ``key``, with those numbers."""
+
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[name].to_numpy() for name in key])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+                yield values[start].tolist(), batch[start:end]
+
+    for values, run in groupby(pieces(), itemgetter(0)):
+        yield values, pa.Table.from_batches([rows for _, rows in run])
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], dict],

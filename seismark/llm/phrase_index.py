@@ -2,7 +2,8 @@
 
 The index is partitioned by document. A *segment* is a few megabytes of consecutive documents, and
 has a posting list of its own for each of its terms. However common a word is, its postings thus
-come in short rows, and the work of a search spreads evenly over the segments.
+come in short rows, and the work of a search spreads evenly over the segments. Those of one file
+make a *shard*, which a task searches segment by segment with a single copy of the phrases.
 
 A word is a run of digits, ASCII letters and characters beyond ASCII, with A to Z in lower case.
 """
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from seismark.llm.batches import (
     in_small_batches,
     map_slices,
     ranges,
+    runs,
 )
 from seismark.operators.materialize import broadcast_if_small, join_side, measure
 
@@ -41,6 +44,11 @@ CANDIDATES_AT_ONCE = 1 << 20
 # lists the segment's documents and their numbers of words.
 POSTINGS = "segment long, term string, gaps binary, doc_ids array<long>, doc_words array<long>"
 
+# A segment is numbered like its first row: the bits above these name the task that wrote it.
+_ROW_BITS = 33
+# In a search, a block's items go by this number, which sorts them ahead of every segment.
+_ITEMS = -1
+
 _IN_WORD = np.array([value > 127 or chr(value).isalnum() for value in range(256)])
 _MATCHES = pa.schema(dict.fromkeys(("doc_id", "item", "item_start", "start", "end"), pa.int64()))
 
@@ -114,33 +122,39 @@ class PhraseIndex:
                 words("text").alias("words"),
             ),
             words=F.sum(F.size("words")),
+            word_bytes=F.expr("sum(64 + 16L * size(words) + octet_length(array_join(words, '')))"),
             id_bytes=F.expr("sum(64 + octet_length(string(item_id)))"),
         )
         blocks = (seen["words"] or 0) // block_words + 1
+        shards = max(len(self.postings.inputFiles()), 1)
+        blocked = items.selectExpr(f"int(pmod(xxhash64(item), {blocks})) AS block", "item", "words")
 
         # No word is empty, so the empty term can stand for a segment's list of documents.
-        uses = (
-            items.select(
-                F.expr(f"int(pmod(xxhash64(item), {blocks})) AS block"),
-                "item",
-                F.size("words").alias("item_words"),
-                F.posexplode(F.array_append("words", "")).alias("offset", "term"),
-            )
-            .groupBy("block", "term")
-            .agg(F.expr("collect_list(IF(term = '', NULL, (item, offset, item_words))) AS uses"))
+        terms = blocked.selectExpr("block", "explode(array_append(words, '')) AS term").distinct()
+        lists = (
+            self.postings.fillna("", "term")
+            .join(join_side(terms, F.octet_length("term") + 64), "term")
+            .withColumn("shard", (F.shiftright("segment", _ROW_BITS) % shards).cast("int"))
+        )
+        asked = (
+            items.sparkSession.range(shards)
+            .selectExpr("int(id) AS shard", f"explode(sequence(0, {blocks - 1})) AS block")
+            .join(broadcast_if_small(blocked, seen["word_bytes"] or 0), "block")
+            .withColumn("segment", F.lit(_ITEMS))
         )
-        uses = join_side(uses, F.expr("64 + octet_length(term) + 40L * size(uses)"))
 
-        def search_segment(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _search(pa.Table.from_batches(rows), window_words, slop)
+        def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (*_, segment), rows in runs(batches, "shard", "block", "segment"):
+                if segment == _ITEMS:
+                    phrases = _Phrases(rows, window_words)
+                else:
+                    yield from _search(rows, phrases, slop)
 
-        schema = ", ".join(f"{name} long" for name in _MATCHES.names)
         matches = (
-            self.postings.fillna("", "term")
-            .join(uses, "term")
-            .drop("term")
-            .groupBy("segment", "block")
-            .applyInArrow(search_segment, schema)
+            lists.unionByName(asked, allowMissingColumns=True)
+            .repartitionById(shards, "shard")
+            .sortWithinPartitions("shard", "block", "segment")
+            .mapInArrow(search_shard, ", ".join(f"{name} long" for name in _MATCHES.names))
         )
         names = broadcast_if_small(items.select("item", "item_id"), seen["id_bytes"] or 0)
         return matches.join(names, "item").select("doc_id", "item_id", "item_start", "start", "end")
@@ -193,43 +207,54 @@ class _PostingLists:
         return self.keys[np.searchsorted(self.keys, base + positions)] - base
 
 
-def _search(rows: pa.Table, window_words: int | None, slop: int) -> Iterator[pa.RecordBatch]:
+class _Phrases:
+    """The phrases of a block of items, spelled in the numbers of its ``vocabulary``.
+
+    ``by_length`` holds, for each length, every phrase's item, its first start there and its words.
+    """
+
+    def __init__(self, items: pa.Table, window_words: int | None):
+        listed = items["words"].combine_chunks()
+        encoded = listed.flatten().dictionary_encode()
+        sizes = listed.value_lengths().to_numpy()
+        lengths = np.minimum(sizes, window_words) if window_words else sizes
+        numbers, bounds = items["item"].to_numpy(), bounds_of(sizes)
+
+        self.vocabulary = encoded.dictionary
+        self.by_length: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for length in np.unique(lengths[lengths > 0]):
+            chosen = np.flatnonzero(lengths == length).astype(np.int32)
+            counts = sizes[chosen] - length + 1
+            owner, first = np.repeat(chosen, counts), ranges(bounds[chosen], counts)
+            windows = sliding_window_view(encoded.indices.to_numpy(), length)
+            phrases = np.column_stack([owner, windows[first]])
+            _, once = np.unique(phrases.view(f"V{phrases[0].nbytes}").ravel(), return_index=True)
+            owner, first = owner[once], first[once]
+            self.by_length.append((numbers[owner], first - bounds[owner], windows[first]))
+
+
+def _search(segment: pa.Table, phrases: _Phrases, slop: int) -> Iterator[pa.RecordBatch]:
     """The matches of one block of items in one segment."""
-    postings = rows.filter(rows["gaps"].is_valid())
+    postings = segment.filter(segment["gaps"].is_valid())
     if not len(postings):
         return
     lists = _PostingLists(postings["gaps"].combine_chunks())
-    doc_ids = pc.list_flatten(rows["doc_ids"]).to_numpy()
-    doc_bounds = bounds_of(pc.list_flatten(rows["doc_words"]).to_numpy())
+    doc_ids = pc.list_flatten(segment["doc_ids"]).to_numpy()
+    doc_bounds = bounds_of(pc.list_flatten(segment["doc_words"]).to_numpy())
+    term_of = pc.index_in(phrases.vocabulary, postings["term"]).fill_null(-1).to_numpy()
 
-    for item, item_start, terms in _phrases(postings["uses"].combine_chunks(), window_words):
+    for item, item_start, spelled in phrases.by_length:
+        possible = np.flatnonzero((term_of >= 0)[spelled].all(axis=1))
+        item, item_start, terms = item[possible], item_start[possible], term_of[spelled[possible]]
         candidates = lists.sizes[terms].min(axis=1) * (slop + 1)
         for some in cut_by_size(candidates, CANDIDATES_AT_ONCE):
-            phrase, start, end = _intersect(lists, terms[some], slop)
+            phrase, start, end = _intersect(lists, terms[some].astype(np.int64), slop)
             doc = np.searchsorted(doc_bounds, start, "right") - 1
             span = start - doc_bounds[doc], end - doc_bounds[doc]
             found = [doc_ids[doc], item[some][phrase], item_start[some][phrase], *span]
             yield pa.record_batch(found, _MATCHES).filter(end <= doc_bounds[doc + 1])
 
 
-def _phrases(uses: pa.Array, window_words: int | None) -> Iterator[tuple[np.ndarray, ...]]:
-    """By length, the item, start and terms of the phrases whose every word is in the segment."""
-    item, offset, item_words = (field.to_numpy() for field in uses.flatten().flatten())
-    order = np.lexsort((offset, item))
-    item, offset, item_words = item[order], offset[order].astype(np.int64), item_words[order]
-    term = uses.value_parent_indices().to_numpy()[order]
-
-    length = np.minimum(item_words, window_words) if window_words else item_words
-    last = np.arange(len(term)) + length - 1
-    complete = (last < len(term)) & (item.take(last, mode="clip") == item)
-    complete &= offset.take(last, mode="clip") == offset + length - 1
-    for size in np.unique(length[complete]):
-        first = np.flatnonzero(complete & (length == size))
-        phrases = np.column_stack([item[first], term[first[:, None] + np.arange(size)]])
-        _, once = np.unique(phrases.view(f"V{phrases[0].nbytes}").ravel(), return_index=True)
-        yield item[first[once]], offset[first[once]], phrases[once, 1:]
-
-
 def _intersect(lists: _PostingLists, terms: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
     """The phrase (a row of ``terms``), start and end of each match."""
     by_rarity = np.argsort(lists.sizes[terms], axis=1, kind="stable")

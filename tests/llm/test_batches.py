@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seismark.llm.batches import BATCH_BYTES, WHITE_SPACE, Texts, in_small_batches, sliced
+from seismark.llm.batches import BATCH_BYTES, WHITE_SPACE, Texts, in_small_batches, runs, sliced
 
 
 @settings(deadline=None)
@@ -22,6 +22,15 @@ def test_slices_keep_every_row_and_words_never_cross_rows(texts, limit):
     assert found == [text.encode().split() for text in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(st.integers(-1, 0), st.integers(0, 1)))))
+def test_runs_are_the_same_wherever_the_batches_end(parts):
+    schema = pa.schema({"a": pa.int32(), "b": pa.int64()})
+    batches = [pa.record_batch([[a for a, _ in p], [b for _, b in p]], schema) for p in parts]
+    expected = [(list(key), len(list(run))) for key, run in groupby(sum(parts, []))]
+    assert [(key, len(rows)) for key, rows in runs(batches, "a", "b")] == expected
+
+
 def test_a_step_gets_small_batches_and_leaves_the_session_as_it_was(spark):
     def sizes(batches):
         return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)

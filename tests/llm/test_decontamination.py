@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from seismark.llm.decontamination import contamination_report, decontaminate
 from seismark.llm.phrase_index import WORD, PhraseIndex
@@ -73,6 +74,15 @@ def test_a_test_set_too_large_to_broadcast_is_searched_in_blocks(spark, indexed,
     assert tuples(found) == sorted(matches_by_brute_force(rows, item_rows, 4, 0))
 
 
+def test_a_search_covers_an_index_that_only_some_tasks_wrote_to(spark, tmp_path):
+    rows = [(7 * i + 2, f"w{i % 2} w2 w3") for i in range(4)]
+    docs = documents(spark, rows).repartitionById(30, F.col("doc_id").cast("int"))
+    index = PhraseIndex.build(docs, str(tmp_path / "postings"))
+    item_rows = [(1, "w1 w2"), (2, "w2 w3")]
+    found = index.search(items(spark, item_rows))
+    assert tuples(found) == sorted(matches_by_brute_force(rows, item_rows, None, 0))
+
+
 def test_the_index_knows_every_documents_length(indexed):
     rows, index = indexed
     assert tuples(index.documents()) == sorted((i, len(words(text))) for i, text in rows)
