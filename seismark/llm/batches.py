@@ -64,11 +64,21 @@ def cut_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
+def release_memory() -> None:
+    """Hand the memory that Arrow and NumPy have freed back to the system.
+
+    A Python worker outlives its task, and would otherwise carry its peak into every later stage.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into slices with about ``limit`` bytes of ``text``."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         yield from (batch[rows] for rows in cut_by_size(sizes, limit))
+    release_memory()
 
 
 def runs(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[tuple[list[int], pa.Table]]:
@@ -83,6 +93,7 @@ def runs(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[tuple[list[in
 
     for values, run in groupby(pieces(), itemgetter(0)):
         yield values, pa.Table.from_batches([rows for _, rows in run])
+    release_memory()
 
 
 def map_slices(
@@ -116,6 +127,11 @@ def sum_between(values: np.ndarray, bounds: np.ndarray, dtype: type) -> np.ndarr
     return sums
 
 
+def look_up(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[data]`` for a table of 256 one-byte values, without widening the data eightfold."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ordered pair of 64-bit hashes."""
     # Odd multipliers of the SplitMix64 generator.
@@ -164,7 +180,7 @@ class Texts:
 
         ``kinds`` gives each byte value a kind. A word is a run of one kind other than zero.
         """
-        kind = kinds.take(self.data)
+        kind = look_up(kinds, self.data)
         changes = np.ones(len(kind) + 1, bool)
         np.not_equal(kind[1:], kind[:-1], out=changes[1:-1])
         changes[self.bounds] = True

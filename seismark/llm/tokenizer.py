@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from seismark.llm.batches import Texts, bounds_of
+from seismark.llm.batches import Texts, bounds_of, look_up
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -116,8 +116,8 @@ class ByteLevelEncoder(Encoder):
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         before, after = texts.data[:-1], texts.data[1:]
         is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[1:-1] = _IS_LETTER.take(before) & _IS_WORD_END.take(after)
-        is_cut[:-2] |= (before == ord(" ")) & _STARTS_NO_SPACE.take(after)
+        is_cut[1:-1] = look_up(_IS_LETTER, before) & look_up(_IS_WORD_END, after)
+        is_cut[:-2] |= (before == ord(" ")) & look_up(_STARTS_NO_SPACE, after)
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
 
