@@ -97,12 +97,13 @@ class OutlineIndex:
         self._to_edges = f"array_min(transform(s.edges, e -> {self._metric.distance('e')}))"
         self._cells = join_side(self._build(_edges(outlines)), self._cell_bytes())
 
-    def nearest(self, points: DataFrame) -> DataFrame:
+    def nearest(self, points: DataFrame, only: str = "true") -> DataFrame:
         """Left-join points with ``lon`` and ``lat`` to their nearest outline within the limit.
 
         Adds or replaces ``zone_id``, ``country``, ``continent`` and, unless only names were asked
         for, ``distance_m``, which is 0 inside an outline. Of outlines within a millimetre of the
-        least distance the lowest ``zone_id`` wins, so there is exactly one row per point.
+        least distance the lowest ``zone_id`` wins, so there is exactly one row per point. Points
+        that fail the SQL condition ``only`` are not looked up, and pass through without a match.
         """
         tied = f"transform(_distances, d -> d <= _least + {TIE_M}d)"
         winner = _match(f"_outlines[int(array_position({tied}, true)) - 1]", "_least")
@@ -121,7 +122,7 @@ class OutlineIndex:
         distance = [] if self._answer is Answer.NEAREST_NAME else ["_metres AS distance_m"]
         # The generator keeps a later filter on the answer from computing it all over again.
         return (
-            self._look_up(points, "left")
+            self._look_up(points, "left", only)
             .selectExpr(*kept, f"array({found}) AS _found")
             .selectExpr(*kept, "inline_outer(_found)")
             .selectExpr(*kept, "_outline.*", *distance)
@@ -141,9 +142,9 @@ class OutlineIndex:
             .selectExpr(*kept, *(f"_outlines[_place].{c} AS {c}" for c in _NAMES), "distance_m")
         )
 
-    def _look_up(self, points: DataFrame, how: str) -> DataFrame:
+    def _look_up(self, points: DataFrame, how: str, only: str = "true") -> DataFrame:
         cell = _cell(_column_of("lon", self._degrees), _row_of("lat", self._degrees))
-        keyed = points.selectExpr("*", f"nvl2(lat, {cell}, NULL) AS _cell")
+        keyed = points.selectExpr("*", f"IF(lat IS NOT NULL AND ({only}), {cell}, NULL) AS _cell")
         return keyed.join(self._cells, "_cell", how).selectExpr(
             "*", f"{geo.mercator_y('lat')} AS _north", *self._metric.point("lon", "lat")
         )

@@ -68,9 +68,12 @@ def ingest_index(outlines: DataFrame, detailed: bool = False) -> OutlineIndex:
     return OutlineIndex(outlines, INGEST_LIMIT_M, Answer.NEAREST_NAME, cell_degrees=degrees)
 
 
-def tag_countries(events: DataFrame, index: OutlineIndex) -> DataFrame:
-    """Set ``country`` and ``continent`` as the fact table stores them, and add ``is_matched``."""
-    tagged = index.nearest(events).withColumn("is_matched", F.col("zone_id").isNotNull())
+def tag_countries(events: DataFrame, index: OutlineIndex, only: str = "true") -> DataFrame:
+    """Set ``country`` and ``continent`` as the fact table stores them, and add ``is_matched``.
+
+    Events that fail the SQL condition ``only`` cost no geometry and stay unmatched.
+    """
+    tagged = index.nearest(events, only).withColumn("is_matched", F.col("zone_id").isNotNull())
     return with_default_country(tagged).drop("zone_id", "distance_m")
 
 

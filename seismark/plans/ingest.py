@@ -189,11 +189,12 @@ def load_documents(
     if on_invalid is OnInvalid.SKIP_FEATURE:
         reasons = F.coalesce(reasons, violations())
     flat = unnest_features(parsed, *origin, keep_empty=True).withColumn("reasons", reasons)
+    tagged = tag_countries(flat, index, only="reasons IS NULL")
 
     def report(name: str, rows: DataFrame) -> Report:
         return retry.run(lambda: warehouse.report(name, rows, keep_empty=False))
 
-    with warehouse.stage(tag_countries(flat, index), retry, days=days_of("time")) as (staged, seen):
+    with warehouse.stage(tagged, retry, days=days_of("time")) as (staged, seen):
         kept = staged.where("reasons IS NULL")
         dropped = staged.where("reasons IS NOT NULL AND feature_index IS NOT NULL")
         skipped, failed = side_by_side(

@@ -70,6 +70,22 @@ def test_a_feature_becomes_a_fact_row(spark, warehouse, index):
     assert not any(Path(warehouse.path("staging")).iterdir())
 
 
+def test_a_skipped_feature_is_reported_without_being_geocoded(spark, warehouse, index, monkeypatch):
+    staged, stage = [], warehouse.stage
+
+    def remember(tagged, *arguments, **metrics):
+        staged.extend(rows(tagged, "earthquake_id", "is_matched"))
+        return stage(tagged, *arguments, **metrics)
+
+    monkeypatch.setattr(warehouse, "stage", remember)
+    place = {"geometry": {"coordinates": [12, 0.5, 7.5]}}
+    features = [feature("kept") | place, feature("skipped", mag=None) | place]
+    result = ingest.load_documents(warehouse, documents(spark, document(1, features)), index)
+
+    assert staged == [("kept", True), ("skipped", False)]
+    assert rows(result.skipped_features.rows, "earthquake_id", "lon") == [("skipped", 12.0)]
+
+
 def test_what_a_null_significance_stops_is_a_choice(spark, warehouse, index):
     batch = documents(
         spark,
