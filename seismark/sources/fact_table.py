@@ -11,6 +11,7 @@ from seismark import schemas
 from seismark.functions.geo import with_coordinates
 from seismark.functions.utc import DAY, MICROS, utc_date
 from seismark.operators.validation import require_values
+from seismark.session import side_by_side
 from seismark.sources.tables import EVENTS_PER_FILE, PartitionedTable
 
 CLUSTER_BY = ("earthquake_id", "continent", "country")
@@ -45,8 +46,12 @@ class FactTable(PartitionedTable):
         Raises:
             SchemaViolation: If a required column holds a null. The table is then unchanged.
         """
-        require_values(history)
-        self.replace(history)
+        spark = history.sparkSession
+        # Preparing the writer counts the rows of each day, which need not wait for the check.
+        _, writer = side_by_side(
+            spark, lambda: require_values(history), lambda: self._writer(history)
+        )
+        self._overwrite(spark, writer)
 
     def read_days(self, first_day: date, last_day: date) -> DataFrame:
         """The events of a range of UTC days, both ends included."""

@@ -65,8 +65,10 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, leaving no earlier row."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        _write(rows.sparkSession, writer, self.path, "overwrite")
+        self._overwrite(rows.sparkSession, self._writer(rows))
+
+    def _overwrite(self, spark: SparkSession, writer: DataFrameWriter) -> None:
+        _write(spark, writer.option("partitionOverwriteMode", "static"), self.path, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._conform(rows).write
