@@ -6,6 +6,9 @@ to the log weights and keeping the top k samples k documents by weight, without
 
 The n-grams are the unigrams and bigrams of tokens, and of their shapes (case, kind, length and
 whether the token repeats the one before), which carry over to words that neither model has seen.
+
+A group of exact or near copies counts as one text in each model. Otherwise a much-copied text would
+dominate the raw model, and its weight would fall with the number of its copies, however good it is.
 """
 
 from __future__ import annotations
@@ -24,12 +27,14 @@ from seismark.llm.batches import (
     Texts,
     document_texts,
     hash_pairs,
+    identified,
     in_small_batches,
     map_slices,
     sliced,
     sum_between,
 )
-from seismark.llm.selection import with_ids, without_ids
+from seismark.llm.minhash import duplicates
+from seismark.llm.selection import id_table, with_ids, without_ids
 from seismark.operators.materialize import measure
 
 BUCKET_BITS = 16
@@ -61,9 +66,20 @@ class ImportanceModel:
 
     @staticmethod
     @in_small_batches
-    def fit(target: DataFrame, raw: DataFrame, bucket_bits: int = BUCKET_BITS) -> ImportanceModel:
-        """Count all n-grams of both tables. Without any target text, all ratios are 1."""
-        in_target, in_raw = (_bucket_counts(docs, bucket_bits) for docs in (target, raw))
+    def fit(
+        target: DataFrame,
+        raw: DataFrame,
+        bucket_bits: int = BUCKET_BITS,
+        copies: DataFrame | None = None,
+    ) -> ImportanceModel:
+        """Count all n-grams of both tables. Without any target text, all ratios are 1.
+
+        ``copies`` are the :func:`~seismark.llm.minhash.duplicates` among the documents. With them,
+        a row's n-grams count one over the number of rows that its class has in the same table.
+        """
+        in_target, in_raw = (
+            _bucket_counts(_with_group_sizes(docs, copies), bucket_bits) for docs in (target, raw)
+        )
         raw_model = (in_raw + 1) / (in_raw + 1).sum()
         expected = in_target.sum() * raw_model
         target_model = raw_model * (in_target + PRIOR_PER_BUCKET) / (expected + PRIOR_PER_BUCKET)
@@ -116,9 +132,11 @@ def resample_by_quality(
     """The :func:`gumbel_top_k` of ``docs``, with those whose ``quality`` label is 1 as the target.
 
     Null labels and labels of other documents are ignored. Without any target document all weights
-    are 1, and by default all documents that have tokens are selected.
+    are 1, and by default all documents that have tokens are selected. Copies share one vote in the
+    models, but each is weighed and drawn on its own.
     """
-    model = ImportanceModel.fit(with_ids(docs, labels.where(F.col("quality") == 1)), docs)
+    target = with_ids(docs, labels.where(F.col("quality") == 1))
+    model = ImportanceModel.fit(target, docs, copies=duplicates(docs))
     return gumbel_top_k(model.weigh(docs), share, seed)
 
 
@@ -150,15 +168,29 @@ def ngram_buckets(texts: Texts, bucket_bits: int) -> tuple[np.ndarray, np.ndarra
     return (np.stack(grams) >> np.uint64(64 - bucket_bits)).view(np.int64), bounds
 
 
-def _bucket_counts(docs: DataFrame, bucket_bits: int) -> np.ndarray:
+def _with_group_sizes(docs: DataFrame, copies: DataFrame | None) -> DataFrame:
+    """Each row's ``text``, and as ``group_size`` the number of rows of ``docs`` in its class."""
+    texts = document_texts(docs)
+    if copies is None:
+        return texts.select("text", F.lit(1).alias("group_size"))
+    members = identified(docs, "doc_id").join(copies, "doc_id", "left")
+    members = members.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    groups = id_table(members.groupBy("class_id").count().where("count > 1"))
+    sizes = id_table(members.join(groups, "class_id").select("doc_id", "count").distinct())
+    return texts.join(sizes, "doc_id", "left").selectExpr("text", "nvl(count, 1) AS group_size")
+
+
+def _bucket_counts(texts: DataFrame, bucket_bits: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << bucket_bits, np.int64)
+        counts = np.zeros(1 << bucket_bits)
         for batch in sliced(batches):
-            buckets, _ = ngram_buckets(Texts.of(batch["text"]), bucket_bits)
-            counts += np.bincount(buckets.ravel(), minlength=len(counts))
+            buckets, bounds = ngram_buckets(Texts.of(batch["text"]), bucket_bits)
+            shares = np.repeat(1 / batch["group_size"].to_numpy(), np.diff(bounds))
+            for of_one_kind in buckets:
+                counts += np.bincount(of_one_kind, shares, len(counts))
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "grams": counts[counts > 0]})
 
-    by_task = document_texts(docs).mapInArrow(count, "bucket long, grams long")
+    by_task = texts.mapInArrow(count, "bucket long, grams double")
     bucket, grams = by_task.groupBy("bucket").sum("grams").toArrow().columns
     return np.bincount(bucket.to_numpy(), grams.to_numpy(), minlength=1 << bucket_bits)
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seismark.llm import quality
+from seismark.llm import quality, simhash
 from seismark.llm.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, documents, frame, tuples
+from tests.llm.corpus import ODD_TEXTS, documents, edited, frame, tuples
 
 LABELS = "doc_id long, quality int"
 
@@ -23,6 +24,35 @@ def test_held_out_good_documents_stay_and_junk_goes(spark, sample_dir):
     assert kept[1] > 0.98 and kept[0] < 0.15
 
 
+@pytest.mark.parametrize("edits", [0, 2])
+def test_a_clean_text_stays_though_a_third_of_the_rows_copy_it(spark, sample_dir, edits):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    original = good.where("length(text) BETWEEN 1500 AND 2500").sort("doc_id").first()
+    docs = docs.where(F.col("text") != original.text).select("doc_id", "text")
+    # The copies, and the words replaced in them, are made up for the test. None has a label.
+    rng, first, size = random.Random(13), 10**12, docs.count() // 2
+    copies = [(first + i, edited(rng, original.text, edits)) for i in range(size)]
+    docs = docs.union(frame(spark, copies, "doc_id long, text string"))
+
+    kept, is_copy = quality.keep_quality(docs, labels), F.col("doc_id") >= first
+    assert kept.where(is_copy).count() > 0.95 * size
+    if not edits:
+        assert tuples(simhash.drop_near_duplicates(kept).where(is_copy), "doc_id") == [(first,)]
+
+
+def test_copies_and_repeated_rows_change_no_weight(spark):
+    rows = list(enumerate(["a good text", "more good words", "!!! $$$"]))
+    once = documents(spark, rows)
+    alone = quality.ImportanceModel.fit(once.where("doc_id < 2"), once).weigh(once)
+    expected = [(i, pytest.approx(weight)) for i, weight in tuples(alone, "doc_id", "log_weight")]
+
+    docs = documents(spark, [*rows, *[rows[2]] * 9, *((i, rows[0][1]) for i in range(10, 50))])
+    labels = frame(spark, [(i, 1) for i in (0, 1, 10, 11)], LABELS)
+    sample = quality.resample_by_quality(docs, labels).where("doc_id < 3")
+    assert tuples(sample, "doc_id", "log_weight") == expected
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     weights = spark.range(200_000).selectExpr(
         "id AS doc_id", "1 AS n_tokens", "ln(IF(id % 2 = 0, 1, 3)) AS log_weight"
