@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.llm.batches import identified, map_slices, utf8
-from seismark.llm.markup import Line, strip_markup
+from seismark.llm.markup import SURGE_CHARACTERS, Line, strip_markup
 
 WINDOW_LINES = 3
-SURGE_CHARACTERS = 100
 # A stretch of text with less than this share of the page's longest is not part of the article.
 MIN_SHARE = 1 / 3
 

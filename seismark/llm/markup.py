@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Collection
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+SURGE_CHARACTERS = 100
+
 # Elements that start a new block of text.
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 _BLOCKS = _PARAGRAPHS | frozenset(
@@ -44,6 +48,11 @@ _BOILERPLATE_WORDS = frozenset(
     popup promo related replies reply respond share sharing side sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
+# Those of the words that name a part of the layout, and so also the wrappers of a whole page.
+_LAYOUT_WORDS = frozenset(
+    """aside banner header masthead menu menubar nav navbar navigation side sidebar toolbar topbar
+    widget""".split()
+)
 # Class names such as "has-sidebar" or "tag-social" say nothing against the element itself.
 _MODIFIERS = frozenset("category closed has layout no open tag with without".split())
 
@@ -87,6 +96,8 @@ class _Element(NamedTuple):
     kind: int
     # The outermost element that marks this one as boilerplate.
     dropped_by: str | None
+    # The innermost wrapper that only its name marks as boilerplate; 0 if there is none.
+    wrapper: int
     in_link: bool
     # How firmly the markup calls this the main content: 1 in <main>, 2 in <article>.
     rank: int
@@ -100,14 +111,56 @@ class _Block(NamedTuple):
     distance: int
 
 
+class _Wrapper(NamedTuple):
+    """An element marked by its name alone. Those of one class in one place count as one."""
+
+    parent: int
+    rank: int
+    class_name: str | None
+    words: frozenset[str]
+
+
+@dataclass
+class _Content:
+    """How much text outside links a part of a page has, and what the markup says of it."""
+
+    length: int = 0
+    has_title: bool = False
+    is_article: bool = False
+
+    @property
+    def signs(self) -> int:
+        """The number of signs that this is the main text."""
+        return self.has_title + self.is_article + (self.length >= SURGE_CHARACTERS)
+
+
 def strip_markup(html: str) -> Page:
     """Turn a page into lines.
 
     Scripts, styles and what the markup itself marks as boilerplate leave no text. A block that is
     mostly links is a blank line, and so is any text outside the ``<article>`` or ``<main>`` that a
     page may have. Moving to another area of the page adds blank lines, except inside those.
+
+    A class name or id does not count against the wrappers around the page's main text.
     """
-    reader, position = _Reader(), int(html.startswith("\N{BYTE ORDER MARK}"))
+    reader = _read(html)
+    if spared := _main_wrappers(reader):
+        reader = _read(html, spared)
+
+    lines, setting, rank = [], None, _main_rank(reader.blocks)
+    for block in reader.blocks:
+        if block.line.setting != setting:
+            lines += [Line()] * (2 * block.distance)
+        setting = block.line.setting
+        if block.rank == rank and not block.is_menu:
+            lines.append(block.line)
+        elif block.rank != rank or not rank:
+            lines.append(Line())
+    return Page(lines, reader.language)
+
+
+def _read(html: str, spared: Collection[int] = ()) -> _Reader:
+    reader, position = _Reader(spared), int(html.startswith("\N{BYTE ORDER MARK}"))
     for found in _MARKUP.finditer(html):
         if found.start() > position:
             reader.text(html[position : found.start()])
@@ -119,17 +172,33 @@ def strip_markup(html: str) -> Page:
             reader.open(tag.lower(), attributes)
     reader.text(html[position:])
     reader.end_block()
+    return reader
 
-    lines, setting, rank = [], None, _main_rank(reader.blocks)
-    for block in reader.blocks:
-        if block.line.setting != setting:
-            lines += [Line()] * (2 * block.distance)
-        setting = block.line.setting
-        if block.rank == rank and not block.is_menu:
-            lines.append(block.line)
-        elif block.rank != rank or not rank:
-            lines.append(Line())
-    return Page(lines, reader.language)
+
+def _main_wrappers(reader: _Reader) -> list[int]:
+    """The marked wrappers around the strongest article or running text, if it is the main text.
+
+    With as many signs of that as the unmarked text, it must be three times as long; each further
+    sign cuts this to a third. A name like "comments" says what a wrapper holds rather than where it
+    stands, and outweighs one sign.
+    """
+    unmarked, parents, doubts = reader.contents[0, 0], [0], [0.0]
+    for wrapper in reader.wrappers:
+        parents.append(wrapper.parent)
+        doubts.append(doubts[wrapper.parent] if wrapper.words <= _LAYOUT_WORDS else 1.5)
+
+    strongest, chosen = unmarked.length, 0
+    for (number, _), content in reader.contents.items():
+        lead = content.signs - doubts[number] - unmarked.signs
+        is_text = content.is_article or content.length >= SURGE_CHARACTERS
+        if is_text and lead >= 0 and (strength := content.length * 3 ** (lead - 1)) > strongest:
+            strongest, chosen = strength, number
+
+    around = []
+    while chosen:
+        around.append(chosen)
+        chosen = parents[chosen]
+    return around
 
 
 def _main_rank(blocks: list[_Block]) -> int:
@@ -145,8 +214,13 @@ def _main_rank(blocks: list[_Block]) -> int:
 class _Reader:
     """Follows the open elements of a page, as leniently as a browser, and gathers its blocks."""
 
-    def __init__(self):
-        self.stack = [_Element("", "", 0, 0, 0, 0, None, False, 0)]
+    def __init__(self, spared: Collection[int]):
+        self.stack = [_Element("", "", 0, 0, 0, 0, None, 0, False, 0)]
+        self.spared = {0, *spared}
+        self.wrappers: dict[_Wrapper, int] = {}
+        # By wrapper, and by article within it. All that is in no wrapper is under (0, 0).
+        self.contents: dict[tuple[int, int], _Content] = defaultdict(_Content)
+        self.wrapper_ranks = {0: 0}
         self.numbers: dict[object, int] = {}
         self.places: dict[str, list[int]] = defaultdict(list)
         self.blocks: list[_Block] = []
@@ -162,6 +236,10 @@ class _Reader:
         is_blank = not raw or raw.isspace()
         if element.dropped_by or (is_blank and not self.pieces):
             return
+        if not is_blank:
+            self._tally(element, len(raw.strip()))
+        if element.wrapper not in self.spared:
+            return
         if not self.pieces:
             self.first = element
         self.pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
@@ -201,6 +279,8 @@ class _Reader:
             return
 
         element = _child(self.stack[-1], tag, attributes)
+        if not element.dropped_by and (words := _marking_words(self.stack[-1], tag, attributes)):
+            element = self._as_marked(element, attributes.get("class"), words)
         if tag in _BLOCKS:
             element = element._replace(block=tag, block_place=len(self.stack))
         if tag in _AREAS:
@@ -220,6 +300,22 @@ class _Reader:
             self.places[self.stack.pop().tag].pop()
         self.least_depth = min(self.least_depth, self.stack[-1].depth)
 
+    def _tally(self, element: _Element, length: int) -> None:
+        is_article = element.rank > self.wrapper_ranks[element.wrapper]
+        article = self.holder if element.wrapper and is_article else 0
+        content = self.contents[element.wrapper, article]
+        content.length += 0 if element.in_link else length
+        content.has_title |= element.block == "h1"
+        content.is_article |= is_article
+
+    def _as_marked(self, element: _Element, name: str | None, words: frozenset[str]) -> _Element:
+        if element.tag in _PARAGRAPHS or element.block in _PARAGRAPHS:
+            return element._replace(dropped_by=element.tag)
+        wrapper = _Wrapper(element.wrapper, self.stack[-1].rank, name, words)
+        number = self.wrappers.setdefault(wrapper, len(self.wrappers) + 1)
+        self.wrapper_ranks[number] = wrapper.rank
+        return element._replace(wrapper=number)
+
     def _as_area(self, element: _Element, class_name: str | None) -> _Element:
         def number(key: object) -> int:
             return self.numbers.setdefault(key, len(self.numbers) + 1)
@@ -231,7 +327,7 @@ class _Reader:
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
-    is_main = tag == "main" or attributes.get("role") == "main"
+    is_main = _is_main(tag, attributes)
     is_title = tag == "h1" and parent.rank == 2 and parent.dropped_by == "header"
     if is_main or is_title or (tag == "article" and parent.dropped_by == "form"):
         dropped_by = None
@@ -249,23 +345,36 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
         parent.area,
         parent.kind,
         dropped_by,
+        0 if is_main else parent.wrapper,
         (parent.in_link and tag != "p") or (tag == "a" and "href" in attributes),
         2 if tag == "article" else max(parent.rank, is_main),
     )
 
 
+def _is_main(tag: str, attributes: dict[str, str]) -> bool:
+    return tag == "main" or attributes.get("role") == "main"
+
+
 def _is_marked(tag: str, attributes: dict[str, str]) -> bool:
-    """Whether its attributes hide an element or mark it as boilerplate."""
+    """Whether its attributes hide an element or give it the role of boilerplate."""
     if not attributes or tag in ("html", "body"):
         return False
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
-    if attributes.get("role") in _BOILERPLATE_ROLES or _HIDDEN.search(attributes.get("style", "")):
-        return True
+    is_invisible = bool(_HIDDEN.search(attributes.get("style", "")))
+    return is_invisible or attributes.get("role") in _BOILERPLATE_ROLES
+
+
+def _marking_words(parent: _Element, tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words in an element's class names and id that mark it as boilerplate."""
+    found = frozenset()
+    is_exempt = tag in ("html", "body") or parent.dropped_by or parent.block == "pre"
+    if not attributes or is_exempt or _is_main(tag, attributes):
+        return found
     # The id of a heading is made from its text.
     names = attributes.get("class", ""), "" if tag in _PARAGRAPHS else attributes.get("id", "")
     for name in " ".join(names).split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if words & _BOILERPLATE_WORDS and not words & _MODIFIERS:
-            return True
-    return False
+        if not words & _MODIFIERS:
+            found |= words & _BOILERPLATE_WORDS
+    return found

@@ -52,6 +52,41 @@ def test_only_the_article_is_kept(html):
     assert extracted(html) == TEXT
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div class=content-sidebar-wrap><article>{STORY}</article></div>",
+        f"<div class=content-sidebar-wrap><article>{STORY}</article><div class=sidebar>{CHAT}",
+        f"<div id=nav-push><div class=share-area><article>{STORY}<div class=ad>{CHAT}</article>",
+        f"<div class=sidebar-left><article>{STORY}</article><div id=comments><article>{CHAT}",
+        f"<div class=sidebar-left><article>{STORY}</article></div><div><p>{CHAT}</div>",
+        f"<article class='post comments-enabled'>{STORY}</article>",
+        f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{CHAT}</div></div>",
+    ],
+)
+def test_a_wrappers_name_does_not_drop_the_article_in_it(html):
+    assert extracted(html) == TEXT
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_wrapped_text_needs_no_title(tag):
+    assert extracted(f"<div class=sidebar-wrap><{tag}><p>{FIRST}</{tag}></div><div>Bye") == FIRST
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (f"<div><p>{FIRST}</div><div class=comments><article>{CHAT}</article></div>", FIRST),
+        (f"<div><p>{FIRST}</div><div class=sidebar>" + f"<article>{SECOND}</article>" * 5, FIRST),
+        (f"<article>{STORY}</article><div class=sidebar><article>{CHAT * 9}</article>", TEXT),
+        (f"<div class=sidebar hidden><article>{STORY}</article></div>", ""),
+        (f"<div class=cookie-notice><p>{CHAT}</div>", ""),
+    ],
+)
+def test_marked_text_that_is_not_the_article_stays_out(html, text):
+    assert extracted(html) == text
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
