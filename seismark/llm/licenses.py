@@ -2,7 +2,8 @@
 
 A licence is usually a small part of its document, so every sentence, line and paragraph is compared
 as well as the whole text. So are the paragraphs in the templates' words taken together, which is
-how a licence stands at the top of a source file.
+how a licence stands at the top of a source file. Any run of words that spells out a template is a
+passage as well, so a verbatim notice is found however long the sentence around it.
 
 With n and m bigrams (repeats included) of which o are shared, Dice is 2o / (n + m). Since o is at
 most the smaller of n and m, a threshold t can only be reached if the two sizes are within a factor
@@ -25,6 +26,8 @@ THRESHOLD = 0.8
 
 # Letters or a number, without the ".0" that a version may end in.
 _WORD = r"(\p{L}++|\d++)(?:\.0(?!\d))?"
+# A word, or nothing where a sentence ends.
+_WORD_OR_STOP = rf"{_WORD}|(?<=[.!?])\s"
 _LINE = r"[^\n]++"
 _SENTENCE = r"(?:[^.!?]++|[.!?]++(?!\s))++"
 _PARAGRAPH = r"(?:[^\n]++|\n(?![^\p{L}\d\n]*+\n))++"
@@ -47,7 +50,12 @@ def license_matches(
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = threshold / (2 - threshold) - _ROUNDING
     worded = _template_words(docs.sparkSession, templates)
-    pairs = _bigrams(worded, "template_size")
+    worded, quotable = measure(
+        worded.where("size(words) > 1"),
+        spellings=F.collect_set("spelling"),
+        keywords=F.expr("collect_set(array_max(transform(words, w -> (length(w), w AS w))).w)"),
+    )
+    pairs = _bigrams(worded.drop("spelling"), "template_size")
     known, seen = measure(
         pairs.groupBy(pairs.columns).count(),
         total_bytes=F.sum(F.octet_length("first") + F.octet_length("second") + 160),
@@ -63,9 +71,10 @@ def license_matches(
         familiar = F.size(F.filter(words, lambda word: word.isin(sorted(seen["vocabulary"]))))
         return size.between(smallest, largest) & (familiar >= ratio * size)
 
-    candidates = _passages(F.col("outline"), may_match)
+    text = F.col("text").cast("string")
+    candidates = F.concat(_passages(F.col("outline"), may_match), "quoted")
     passages = (
-        identified(docs, "doc_id", outline=_outline(F.col("text").cast("string")))
+        identified(docs, "doc_id", outline=_outline(text), quoted=_quoted(text, **quotable))
         .select("doc_id", F.explode(candidates).alias("words"))
         .select("doc_id", F.array_join("words", " ").alias("passage"))
         .distinct()
@@ -180,6 +189,34 @@ def _passages(paragraphs: Column, may_match: Callable[[Column], Column]) -> Colu
     return F.filter(F.concat(F.flatten(lines), *wholes, F.array(together)), may_match)
 
 
+def _spelling(text: Column) -> Column:
+    """A text's words between spaces, with two where one sentence ends and another begins."""
+    words = F.trim(F.array_join(_all(text, _WORD_OR_STOP, 1), " "))
+    return F.concat(F.lit(" "), words, F.lit(" "))
+
+
+def _quoted(text: Column, spellings: list[str], keywords: list[str]) -> Column:
+    """The words of each template that a paragraph spells out, wherever in it.
+
+    The words lie in one sentence, or in sentences that end where the template's do. Every template
+    has one of the ``keywords``, so a paragraph without any need not be searched.
+    """
+    spellings = {*spellings, *(f" {' '.join(one.split())} " for one in spellings)}
+    sought, hints = (
+        F.from_json(F.lit(json.dumps(sorted(some))), "array<string>")
+        for some in (spellings, keywords)
+    )
+    paragraphs = F.filter(
+        _all(_normalised(text), _PARAGRAPH),
+        lambda paragraph: F.exists(hints, lambda word: paragraph.contains(word)),
+    )
+    found = F.transform(
+        F.transform(paragraphs, _spelling),
+        lambda paragraph: F.filter(sought, lambda template: paragraph.contains(template)),
+    )
+    return F.transform(F.flatten(found), lambda template: F.split(F.trim(template), " +"))
+
+
 def _bigrams(rows: DataFrame, size: str) -> DataFrame:
     """Replace ``words`` by one row for each ``first`` and ``second`` word, and their number."""
     pairs = "arrays_zip(slice(words, 1, size(words) - 1), slice(words, 2, size(words)))"
@@ -195,4 +232,6 @@ def _template_words(spark: SparkSession, templates: Sequence[Template]) -> DataF
     schema = "array<struct<template: int, license: string, category: string, text: string>>"
     listed = F.from_json(F.lit(json.dumps(rows)), schema)
     table = spark.range(1, numPartitions=1).select(F.inline(listed))
-    return table.withColumn("words", _all(_normalised(F.col("text")), _WORD, 1)).drop("text")
+    text = _normalised(F.col("text"))
+    columns = {"words": _all(text, _WORD, 1), "spelling": _spelling(text)}
+    return table.withColumns(columns).drop("text")

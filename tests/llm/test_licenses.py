@@ -10,8 +10,8 @@ from itertools import pairwise
 
 import pytest
 
-from seismark.llm.license_templates import TEMPLATES, Template
-from seismark.llm.licenses import scan_licenses
+from seismark.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from seismark.llm.licenses import license_matches, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tuples
 
 
@@ -24,6 +24,15 @@ def dice(left, right):
     return 2 * (left & right).total() / (left.total() + right.total())
 
 
+def quotes_a_template(text, threshold):
+    """Whether a text spells out a template, other than a part of the one it matches as a whole."""
+    wordings = {t: f" {' '.join(words(t.text))} " for t in TEMPLATES}
+    quoted = [wording for wording in wordings.values() if wording in f" {text} "]
+    best = max(TEMPLATES, key=lambda t: (dice(text, t.text), CATEGORIES.index(t.category), t))
+    whole = wordings[best] if dice(text, best.text) >= threshold else ""
+    return any(wording == whole or wording not in whole for wording in quoted)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, threshold):
     rng, texts = random.Random(9), []
@@ -33,8 +42,29 @@ def test_pruning_loses_no_match(spark, threshold):
     best = [max(dice(text, template.text) for template in TEMPLATES) for text in texts]
     expected = [(i, pytest.approx(d) if d >= threshold else None) for i, d in enumerate(best)]
     assert 30 < sum(d >= threshold for d in best) < 150
-    scanned = scan_licenses(documents(spark, enumerate(texts)), threshold=threshold)
-    assert tuples(scanned, "doc_id", "dice") == expected
+    docs = documents(spark, enumerate(texts))
+    matches = license_matches(docs, threshold=threshold).collect()
+    of_whole = {row.doc_id: row.dice for row in matches if row.passage == texts[row.doc_id]}
+    assert [(i, of_whole.get(i)) for i in range(len(texts))] == expected
+
+    quoting = {i for i, text in enumerate(texts) if quotes_a_template(text, threshold)}
+    scanned = scan_licenses(docs, threshold=threshold)
+    assert tuples(scanned, "doc_id", "dice") == [(i, 1 if i in quoting else d) for i, d in expected]
+
+
+def test_a_notice_is_found_inside_a_longer_sentence(spark):
+    filler = prose(random.Random(15), 200)
+    cases = {
+        "Copyright 2020 Acme Corp, all rights reserved.": ["All-Rights-Reserved"],
+        "Copyright 2020 Acme Corp all rights reserved worldwide": ["All-Rights-Reserved"],
+        f"# {filler} released under the\n# MIT Licence {filler}": ["MIT"],
+        "Text licensed under CC BY 4.0, code released under the ISC License": ["CC-BY-4.0", "ISC"],
+        "The heirs gave up all rights. Reserved seats were sold.": [],
+        "There are some small rights reserved for the tenants.": [],
+    }
+    cases |= {f"{filler} {t.text.rstrip('.')} {filler}": [t.license] for t in TEMPLATES}
+    scanned = scan_licenses(documents(spark, enumerate(cases)))
+    assert tuples(scanned, "doc_id", "licenses") == list(enumerate(cases.values()))
 
 
 def test_licences_are_found_wherever_they_stand(spark):
