@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from seismark.llm.batches import Texts, in_small_batches, map_slices, sliced, su
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
-# The most languages that a model holds; with the buckets, this bounds its size at 64 MiB.
-MAX_LANGUAGES = 255
+# Languages are counted this many at a time, which bounds a task's counters at 128 MiB.
+BLOCK_LANGUAGES = 255
 # The share of a language's probability that is kept for trigrams not seen in it.
 UNSEEN_SHARE = 0.02
 
@@ -45,31 +46,15 @@ class LanguageModel:
     def fit(docs: DataFrame) -> LanguageModel:
         """Count the trigrams of every ``text`` under its ``lang``. Rows without one are ignored.
 
-        Of more than ``MAX_LANGUAGES`` languages, those with the most rows are learnt.
+        Every language is learnt, however rare, and adds 256 KiB to the model.
         """
         rows = docs.select(
             language_code(F.col("lang")).alias("lang"), utf8(F.col("text")).alias("text")
         )
-        sizes = rows.dropna(subset="lang").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        languages = sorted(row.lang for row in sizes.take(MAX_LANGUAGES))
-        cells = (len(languages) + 1) << BUCKET_BITS
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(cells, np.int64)
-            for batch in sliced(batches):
-                buckets, bounds = _trigrams(Texts.of(batch["text"]))
-                language = np.searchsorted(languages, batch["lang"].to_pylist())
-                np.add.at(counts, np.repeat(language << BUCKET_BITS, np.diff(bounds)) + buckets, 1)
-            yield pa.record_batch({"cell": np.flatnonzero(counts), "grams": counts[counts > 0]})
-
-        labelled = rows.where(F.col("lang").isin(languages))
-        by_task = labelled.mapInArrow(count, "cell long, grams long")
-        cell, grams = by_task.groupBy("cell").sum("grams").toArrow().columns
-        counts = np.bincount(cell.to_numpy(), grams.to_numpy(), cells).reshape(-1, 1 << BUCKET_BITS)
-        seen = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        seen[-1] = 1 / seen.shape[1]
-        smoothed = (1 - UNSEEN_SHARE) * seen + UNSEEN_SHARE / seen.shape[1]
-        return LanguageModel((*languages, UNDETERMINED), np.log(smoothed).astype(np.float32))
+        languages = sorted(row.lang for row in rows.select("lang").dropna().distinct().collect())
+        blocks = [_fit_block(rows, block) for block in batched(languages, BLOCK_LANGUAGES)]
+        uniform = np.full((1, 1 << BUCKET_BITS), -np.log(1 << BUCKET_BITS), np.float32)
+        return LanguageModel((*languages, UNDETERMINED), np.concatenate([*blocks, uniform]))
 
     def likelihoods(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` (bytes) by its number of ``letters`` and its ``log_likelihoods``."""
@@ -90,6 +75,25 @@ class LanguageModel:
         return map_slices(rows, compute, schema)
 
 
+def _fit_block(rows: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
+    """One row of trigram log probabilities for each of these sorted languages."""
+    cells = len(languages) << BUCKET_BITS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(cells, np.int64)
+        for batch in sliced(batches):
+            buckets, bounds = _trigrams(Texts.of(batch["text"]))
+            language = np.searchsorted(languages, batch["lang"].to_pylist())
+            np.add.at(counts, np.repeat(language << BUCKET_BITS, np.diff(bounds)) + buckets, 1)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "grams": counts[counts > 0]})
+
+    by_task = rows.where(F.col("lang").isin(*languages)).mapInArrow(count, "cell long, grams long")
+    cell, grams = by_task.groupBy("cell").sum("grams").toArrow().columns
+    counts = np.bincount(cell.to_numpy(), grams.to_numpy(), cells).reshape(-1, 1 << BUCKET_BITS)
+    seen = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return np.log((1 - UNSEEN_SHARE) * seen + UNSEEN_SHARE / seen.shape[1]).astype(np.float32)
+
+
 def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the trigram around each letter, and the bounds of each text's trigrams."""
     folded = np.frombuffer(texts.data.tobytes().translate(_FOLDED), np.uint8)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from itertools import product
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +93,15 @@ def test_only_texts_confidently_in_a_wanted_language_stay(spark, model):
     assert tuples(language.keep_languages(docs, model, wanted=["fr"]), "doc_id") == [(1,), (1,)]
 
 
+def test_the_rarest_of_hundreds_of_languages_are_learnt_too(spark):
+    # The codes and their texts are made up for the test.
+    rng, codes = random.Random(14), [a + b for a, b in product(ascii_lowercase, "abcdefghij")]
+    rows = [(i, "".join(rng.choices(ascii_lowercase, k=60)), code) for i, code in enumerate(codes)]
+    docs = documents(spark, [*rows, *rows[:255]])
+    found = language.document_languages(docs, LanguageModel.fit(docs))
+    assert dict(tuples(found, "doc_id", "language")) == dict(enumerate(codes))
+
+
 def test_with_nothing_to_learn_from_all_is_undetermined(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert language.document_languages(documents(spark, []), model).collect() == []
