@@ -1,8 +1,13 @@
 """Single-linkage clustering in space and time that stays exact in dense swarms.
 
 Listing all links would be quadratic in a swarm. Instead, space and time are cut into cells so
-small that all points of one are linked, which makes each cell a single node. Two cells are joined
-if *any* link runs between them, and a summary of each mostly settles that: either two chosen
+small that all points of one are linked. Two cells are joined if *any* link runs between them.
+
+Even the pairs of cells outgrow the points as a catalogue gets denser, so most are never shuffled.
+The points are sorted by tile and time, and tasks link them in blocks of bounded size. That leaves
+the loose points: those at the edge of a tile or a block, and crowds too large to compare there.
+
+Their cells are paired by a join, and a summary of each mostly settles a pair: either two chosen
 points are linked, or the bounding boxes are too far apart. The pairs that stay open are asked
 again about ever smaller boxes, down to single places.
 """
@@ -10,13 +15,16 @@ again about ever smaller boxes, down to single places.
 from __future__ import annotations
 
 import math
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from seismark.functions import geo
 from seismark.functions.utc import DAY, MICROS
+from seismark.operators.block_linkage import TILE_CUBES, link_blocks
 from seismark.operators.components import connected_components
 from seismark.operators.materialize import join_side, materialize, measure
 from seismark.operators.proximity import Neighbourhood, is_short, with_spacetime, within
@@ -25,51 +33,93 @@ from seismark.operators.proximity import Neighbourhood, is_short, with_spacetime
 SMALL_BOX = 48
 _MAX_HALVINGS = 30
 
+# A task links at most this many points at a time.
+BLOCK_ROWS = 250_000
+
 _TEN_MILLENNIA_SECONDS = 10_000 * 366 * DAY
 
 
 def link_chains(
-    points: DataFrame, metres: float, seconds: int, small_box: int = SMALL_BOX
+    points: DataFrame,
+    metres: float,
+    seconds: int,
+    small_box: int = SMALL_BOX,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``chain``, which is equal for points that any chain of links joins.
 
     Two points, given by ``lon``, ``lat`` and ``time``, are linked if they are at most ``metres``
     apart on the ground and at most ``seconds`` apart in time.
     """
-    span = seconds * MICROS
     side = 0.999 * geo.chord(metres) / math.sqrt(3)
-    placed = materialize(
-        with_spacetime(points).selectExpr(
-            "*",
-            f"(t - pmod(t, {span})) div {span} AS period",
-            f"{_cell_number(side, seconds)} AS cell",
-        )
+    chained = materialize(_chains_in_blocks(points, metres, seconds, side, small_box, block_rows))
+    loose = _with_cells(chained.where("_loose"), side, seconds)
+    members = materialize(loose.select("chain", "cell", "period", *"xyzt"))
+    links = _links_between_chains(members, metres, seconds * MICROS, side, small_box)
+
+    labels = connected_components(links).withColumnRenamed("node", "chain")
+    labelled = chained.join(join_side(labels, row_bytes=F.lit(64)), "chain", "left")
+    return labelled.selectExpr(*points.columns, "coalesce(component, chain) AS chain")
+
+
+def _chains_in_blocks(
+    points: DataFrame, metres: float, seconds: int, side: float, small_box: int, block_rows: int
+) -> DataFrame:
+    """Add each point's ``chain`` within its block, named by one of its cells, and ``_loose``."""
+    placed = _with_cells(_by_tile_and_time(points, side), side, seconds)
+    schema = placed.selectExpr(*points.columns, "cell AS chain", "true AS _loose").schema
+    limits = {"side": side, "chord": geo.chord(metres), "span": seconds * MICROS}
+    link = partial(link_blocks, block_rows=block_rows, tries=small_box, **limits)
+    return placed.select(*points.columns, "cell", *"xyzt").mapInArrow(link, schema)
+
+
+def _by_tile_and_time(points: DataFrame, side: float) -> DataFrame:
+    """Sort the points into even ranges, which may cut a busy tile and even a single instant."""
+    tile = (f"floor((floor({c} / {side!r}d) + {TILE_CUBES // 2}) / {TILE_CUBES})" for c in "xyz")
+    plain = (f.name for f in points.schema if isinstance(f.dataType, (NumericType, StringType)))
+    return (
+        with_spacetime(points)
+        .selectExpr(*points.columns, f"xxhash64({', '.join(tile)}) AS _tile")
+        .repartitionByRange("_tile", "time", F.xxhash64(*plain))
+        .sortWithinPartitions("_tile", "time", "lon", "lat")
     )
-    members = placed.selectExpr("cell", "cell AS parent", "cell AS box", "period", *"xyzt")
-    pairs = _neighbouring_cells(_summarise(members), geo.chord(metres) + side)
 
-    links = None
+
+def _links_between_chains(
+    members: DataFrame, metres: float, span: int, side: float, small_box: int
+) -> DataFrame:
+    """Pairs ``a, b`` of chains, enough to join all that share a cell or have linked members."""
+    shared = members.groupBy("cell").agg(F.collect_set("chain").alias("chains"))
+    links = shared.selectExpr("array_min(chains) AS a", "explode(chains) AS b")
+
+    members = members.selectExpr("*", "cell AS parent", "cell AS box")
+    pairs = _neighbouring_cells(_summarise(members), geo.chord(metres) + side)
+    pairs = pairs.selectExpr("u.chain AS a", "v.chain AS b", "u", "v").where("a != b")
     for halvings in count(1):
         verdicts, seen = measure(_judge(pairs, metres, span), open=F.expr("count_if(NOT linked)"))
         found = verdicts.where("linked").select("a", "b")
-        links = found if links is None else links.union(found)
+        links = links.union(found)
         if not seen["open"]:
-            break
-        open_pairs = verdicts.where("NOT linked")
-        if halvings > 1:
-            open_pairs = open_pairs.join(found, ["a", "b"], "left_anti")
+            return links
+        open_pairs = verdicts.where("NOT linked").join(found.distinct(), ["a", "b"], "left_anti")
         side /= 2
         is_small = f"size <= {small_box}" if halvings <= _MAX_HALVINGS else "true"
         members = _split(members, open_pairs, side, is_small)
         boxes = _summarise(members)
-        pairs = open_pairs.select("u_box", "v_box")
+        pairs = open_pairs.select("a", "b", "u_box", "v_box")
         for end in "uv":
             children = boxes.selectExpr(f"parent AS {end}_box", f"summary AS {end}")
             pairs = pairs.join(children, f"{end}_box")
 
-    labels = connected_components(links).withColumnRenamed("node", "cell")
-    labelled = placed.join(join_side(labels, row_bytes=F.lit(64)), "cell", "left")
-    return labelled.selectExpr(*points.columns, "coalesce(component, cell) AS chain")
+
+def _with_cells(points: DataFrame, side: float, seconds: int) -> DataFrame:
+    """Add ``x, y, z, t``, and the ``period`` and ``cell`` that they fall in."""
+    span = seconds * MICROS
+    return with_spacetime(points).selectExpr(
+        "*",
+        f"(t - pmod(t, {span})) div {span} AS period",
+        f"{_cell_number(side, seconds)} AS cell",
+    )
 
 
 def _cell_number(side: float, seconds: int) -> str:
@@ -83,9 +133,9 @@ def _cell_number(side: float, seconds: int) -> str:
 
 
 def _summarise(members: DataFrame) -> DataFrame:
-    """Per box: its size, its bounds, and its earliest and latest point."""
+    """Per box: one of its chains, its size, its bounds, and its earliest and latest point."""
     low, high = (", ".join(f"{end}({axis}) AS {axis}" for axis in "xyz") for end in ("min", "max"))
-    summary = f"""struct(cell, box, period, count(*) AS size,
+    summary = f"""struct(cell, box, period, min(chain) AS chain, count(*) AS size,
         struct({low}) AS low, struct({high}) AS high,
         min(struct(t, x, y, z)) AS earliest, max(struct(t, x, y, z)) AS latest) AS summary"""
     return members.groupBy("cell", "parent", "box", "period").agg(F.expr(summary))
@@ -106,8 +156,8 @@ def _judge(pairs: DataFrame, metres: float, span: int) -> DataFrame:
     gaps = (f"greatest(u.low.{c} - v.high.{c}, v.low.{c} - u.high.{c}, 0d)" for c in "xyz")
     possible = f"v.earliest.t - u.latest.t <= {span} AND {is_short(gaps, metres)}"
     return pairs.where(possible).selectExpr(
-        "u.cell AS a",
-        "v.cell AS b",
+        "a",
+        "b",
         *(f"{end}.{field} AS {end}_{field}" for end in "uv" for field in ("box", "size")),
         f"{within('u.latest', 'v.earliest', metres)} AS linked",
     )

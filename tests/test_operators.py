@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from seismark.operators import components
+from seismark.functions import geo
+from seismark.operators import components, linkage
 from seismark.operators.asof import join_next
+from seismark.operators.block_linkage import TILE_CUBES, link_blocks
 from seismark.operators.components import connected_components
 from seismark.operators.followers import count_followers
 from seismark.operators.linkage import link_chains
@@ -96,6 +101,84 @@ def test_chains_in_dense_swarms_equal_all_pairs_linkage(spark, small_box):
     assert groups(rows(link_chains(points, 10_000, 3600, small_box), "n", "chain")) == expected
 
 
+def test_the_links_inside_a_long_swarm_are_not_shuffled(spark, monkeypatch):
+    shuffled = []
+
+    def counted(links):
+        shuffled.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(linkage, "connected_components", counted)
+    swarm = spark.range(60_000).selectExpr(
+        "10 + pmod(xxhash64(id, 1), 2000) / 1e4 AS lon",
+        "20 + pmod(xxhash64(id, 2), 2000) / 1e4 AS lat",
+        "timestamp_seconds(id * 60) AS time",
+    )
+    assert link_chains(swarm, 10_000, 3600).groupBy("chain").count().first()["count"] == 60_000
+    assert sum(shuffled) < 6000
+
+
+@pytest.mark.parametrize(("block_rows", "small_box"), [(7, 48), (150, 1), (10_000, 48)])
+def test_chains_cross_the_edges_of_tiles_and_blocks(spark, set_conf, block_rows, small_box):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
+    # Swarms around the epoch: on the edge of a tile, on the antimeridian and at a pole.
+    edge = np.degrees(np.arcsin(TILE_CUBES / 2 * 0.999 * geo.chord(10_000) / np.sqrt(3)))
+    chance = np.random.default_rng(8)
+    areas = [
+        ((20, edge - 0.15), (20.3, edge + 0.15)),
+        ((179.85, -0.15), (180.15, 0.15)),
+        ((-180, 89.8), (180, 90)),
+    ]
+    lon, lat = np.vstack([chance.uniform(low, high, (700, 2)) for low, high in areas]).T
+    lon = (lon + 180) % 360 - 180
+    seconds = 600 * chance.integers(-400, 400, len(lon))
+
+    phi, lam = np.radians(lat)[:, None], np.radians(lon)[:, None]
+    half = np.sin((phi - phi.T) / 2) ** 2
+    half += np.cos(phi) * np.cos(phi.T) * np.sin((lam - lam.T) / 2) ** 2
+    near = 2 * 6_371_000 * np.arcsin(np.sqrt(half)) <= 10_000
+    linked = near & (np.abs(seconds[:, None] - seconds) <= 3600)
+    expected = brute_force_groups(np.argwhere(linked).tolist())
+    assert 100 < len(expected) < 1000
+
+    records = (
+        {"n": n, "lon": x, "lat": y, "time": at("1970-01-01") + timedelta(seconds=s)}
+        for n, (x, y, s) in enumerate(zip(lon, lat, seconds.tolist()))
+    )
+    points = frame(spark, "n int, lon double, lat double, time timestamp", records)
+    chains = link_chains(points, 10_000, 3600, small_box, block_rows)
+    assert groups(rows(chains, "n", "chain")) == expected
+
+
+@pytest.mark.parametrize(("gap", "sizes"), [(0.0899, [1, 1, 200]), (0.09, [1, 1, 100, 100])])
+def test_two_crowds_inside_a_block_are_joined_by_their_last_points_alone(spark, gap, sizes):
+    # Ten kilometres are 0.08993 degrees. The two lone points keep the crowds off the block's ends.
+    west = [(0.005, second) for second in range(99)] + [(0.03, 99)]
+    east = [(0.14, second) for second in range(99)] + [(0.03 + gap, 99)]
+    records = (
+        {"lon": lon, "lat": 0.0, "time": at("2024-01-01") + timedelta(seconds=second)}
+        for lon, second in [(0.0, -86_400), *west, *east, (0.0, 86_400)]
+    )
+    points = frame(spark, "lon double, lat double, time timestamp", records)
+    chains = link_chains(points, 10_000, 3600).groupBy("chain").count()
+    assert sorted(row["count"] for row in chains.collect()) == sizes
+
+
+def test_points_without_a_place_or_a_time_have_no_chain(spark):
+    points = spark.range(4).selectExpr(
+        "id", "nullif(id, 1) / 1e3 AS lon", "0d AS lat", "timestamp_seconds(nullif(id, 2)) AS time"
+    )
+    chain = dict(rows(link_chains(points, 10_000, 3600), "id", "chain"))
+    assert chain[1] is None and chain[2] is None
+    assert chain[0] is not None and chain[0] == chain[3]
+    assert link_chains(points.where("id < 0"), 10_000, 3600).isEmpty()
+
+
+def test_linking_blocks_does_not_need_the_package_on_executors():
+    load = "import pickle, sys; sys.modules['seismark'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(link_blocks), check=True)
+
+
 def test_chains_of_very_short_links(spark):
     steps = spark.range(6).selectExpr("id", "id * 5e-6 + id div 3 * 1e-5 AS lon", "0d AS lat")
     points = steps.withColumn("time", F.lit(at("2024-01-01")))
