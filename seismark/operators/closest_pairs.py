cross_network_duplicates: drop lone reports before pairing

Symptom: The query shuffled 836 MB to read 50 MB of events, although few reports have another network anywhere near them.
Evidence: On 1.84 million rows every report became a wide site row (136 MB), which was shuffled again as a target (156 MB) and as 6.6 million probes (499 MB).
Fix: Send only the network to the neighbouring buckets, and build sites just for the reports in buckets that two networks reach; the filter is a sort-merge semi join that can split a crowded bucket and broadcasts nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 991 -> 525 s, shuffle 9.00 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 210 -> 268 MB; at 6 GB of input CPU 3764 -> 2061 s, shuffle 54.29 -> 19.80 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 520 -> 503 MB; with hot keys, at 1 GB of input CPU 878 -> 574 s, shuffle 9.00 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 210 -> 268 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seismark.functions import geo
 from seismark.operators.materialize import join_side, materialize, measure
-from seismark.operators.proximity import Neighbourhood, is_short, within
+from seismark.operators.proximity import Neighbourhood, is_short, with_spacetime, within
 
 # A site is a cube with this fraction of the reach as its side.
 _SITE_SIDE = 0.25
@@ -16,6 +16,28 @@ _SITE = ("id", "cube_x", "cube_y", "cube_z", "slice")
 _PAIR = ("first_id", "second_id")
 
 
+def near_other_groups(events: DataFrame, group: str, metres: float, span: int) -> DataFrame:
+    """Drop events that no event of another ``group``, a SQL expression, comes near.
+
+    ``events`` has ``lon``, ``lat`` and ``time``, and is read twice. This only saves work: every
+    event with such a partner within ``metres`` and ``span`` microseconds stays, and others may.
+    Each event is shuffled once; only its group is sent to the neighbouring buckets.
+    """
+    # Nothing is paired here, so the buckets can be wide enough for most events to probe just one.
+    nearby = Neighbourhood(geo.chord(metres), span, span, spans_per_bucket=4, reaches_per_bucket=16)
+    points = with_spacetime(events)
+    # The checkpoint gives the join a shuffle of its own, in which a crowded bucket can be split.
+    shared = materialize(
+        nearby.probes(points)
+        .groupBy("bucket")
+        .agg(F.expr(f"min({group}) < max({group}) AS is_shared"))
+        .where("is_shared")
+        .select("bucket")
+    )
+    kept = nearby.targets(points).join(shared.hint("merge"), "bucket", "left_semi")
+    return kept.select(events.columns)
+
+
 def least_gaps(reports: DataFrame, metres: float, span: int, unit: int = 1) -> DataFrame:
     """The least ``gap``, in whole ``unit``s of ``t``, for each ``first_id`` and ``second_id``.
 

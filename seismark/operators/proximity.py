@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame
 
 from seismark.functions import geo
 
-# A bucket is this many reaches wide. Wider buckets mean fewer probes but more false candidates.
-_BUCKET_WIDTH = 6
-
 
 def with_spacetime(events: DataFrame) -> DataFrame:
     """Add the unit vector ``x, y, z`` of ``lon, lat``, and ``time`` in microseconds as ``t``."""
@@ -45,6 +42,7 @@ class Neighbourhood:
         before: How much earlier than the probe a partner may be, in the unit of ``t``.
         after: How much later.
         spans_per_bucket: The length of a bucket in time, as a multiple of ``before + after``.
+        reaches_per_bucket: Its width. Wider buckets mean fewer probes but more false candidates.
     """
 
     MAX_PROBES: ClassVar[int] = 2**4
@@ -53,6 +51,7 @@ class Neighbourhood:
     before: int
     after: int
     spans_per_bucket: int = 1
+    reaches_per_bucket: int = 6
 
     def targets(self, rows: DataFrame) -> DataFrame:
         """Add the one ``bucket`` that holds each row."""
@@ -81,7 +80,7 @@ class Neighbourhood:
         return self.reach + 1e-12
 
     def _slab(self, coordinate: str) -> str:
-        return f"floor(({coordinate}) / {_BUCKET_WIDTH * self._margin!r}d)"
+        return f"floor(({coordinate}) / {self.reaches_per_bucket * self._margin!r}d)"
 
     def _period(self, instant: str) -> str:
         return f"floor(({instant}) / {self.spans_per_bucket * max(self.before + self.after, 1)})"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seismark.functions import geo
 from seismark.functions.severity import STRONG_MAGNITUDE
 from seismark.functions.utc import HOUR, MICROS
-from seismark.operators.closest_pairs import least_gaps
+from seismark.operators.closest_pairs import least_gaps, near_other_groups
 from seismark.operators.followers import count_followers
 from seismark.operators.linkage import link_chains
 from seismark.operators.materialize import materialize
@@ -44,10 +44,12 @@ def cross_network_duplicates(
 
     The first three characters of an id name its network.
     """
-    reports = with_spacetime(geo.located(events)).selectExpr(
-        "earthquake_id AS id", "left(earthquake_id, 3) AS group", *"xyzt"
+    network, span = "left(earthquake_id, 3)", seconds * MICROS
+    located = materialize(geo.located(events).select("earthquake_id", "lon", "lat", "time"))
+    reports = with_spacetime(near_other_groups(located, network, metres, span)).selectExpr(
+        "earthquake_id AS id", f"{network} AS group", *"xyzt"
     )
-    gaps = least_gaps(materialize(reports), metres, seconds * MICROS, unit=1000)
+    gaps = least_gaps(materialize(reports), metres, span, unit=1000)
     return gaps.withColumnRenamed("gap", "gap_ms")
 
 

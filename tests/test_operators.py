@@ -289,3 +289,22 @@ def test_least_gaps_of_much_repeated_ids_equal_all_pairs(spark):
     )
     found = cross_network_duplicates(frame(spark, "earthquake", records))
     assert rows(found) == sorted((*pair, gap) for pair, gap in expected.items())
+
+
+def test_duplicates_are_found_across_seams_and_among_odd_rows(spark):
+    records = [
+        # The epoch, the equator, the antimeridian and the poles all lie on borders of buckets.
+        event("aaa1", "1969-12-31 23:59:55", lon=179.95, lat=-0.05),
+        *[event("bbb1", "1970-01-01 00:00:05", lon=-179.95, lat=0.05)] * 2,
+        event("ccc1", "1970-01-01 00:00:15.000001", lon=-179.95, lat=0.05),
+        event("aaa2", lon=45, lat=89.9),
+        event("", lon=-135, lat=89.9),
+        event("aaa3"),
+        event(None),
+        event("bbb3", time=None),
+        event("ccc3", position=None),
+        event("ddd3", position="POINT(10)"),
+    ]
+    events = frame(spark, "earthquake", records)
+    assert rows(cross_network_duplicates(events)) == [("", "aaa2", 0), ("aaa1", "bbb1", 10_000)]
+    assert cross_network_duplicates(events.limit(0)).isEmpty()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seismark.operators.asof import join_next
+from seismark.operators.closest_pairs import least_gaps, near_other_groups
 from seismark.operators.materialize import BROADCAST_SETTING, join_side, narrow_to_keys
 from seismark.plans import revisions, seismicity
 from seismark.queries import places, statistics, summaries
@@ -96,3 +97,31 @@ def test_two_hot_ids_are_not_paired_report_by_report(spark):
     started = time.perf_counter()
     assert seismicity.cross_network_duplicates(reports).collect() == [("aaa1", "bbb1", 4)]
     assert time.perf_counter() - started < 90
+
+
+def test_only_reports_near_another_network_are_paired(spark, monkeypatch):
+    offered = []
+
+    def remembered(reports, *arguments, **options):
+        offered.extend(row.id for row in reports.collect())
+        return least_gaps(reports, *arguments, **options)
+
+    monkeypatch.setattr(seismicity, "least_gaps", remembered)
+    # Two reports every hour. Only the very first comes from a second network.
+    reports = spark.range(1000).selectExpr(
+        "concat(IF(id = 0, 'bbb', 'aaa'), id) AS earthquake_id",
+        "'POINT(10 20)' AS position",
+        "timestamp_seconds(id div 2 * 3600 + id % 2) AS time",
+    )
+    assert seismicity.cross_network_duplicates(reports).collect() == [("aaa1", "bbb0", 1000)]
+    assert sorted(offered) == ["aaa1", "bbb0"]
+
+
+def test_the_search_for_other_groups_splits_a_crowded_bucket(skewed, plan_of):
+    events = skewed.selectExpr(
+        "n", "10d AS lon", "20d AS lat", "timestamp_seconds(IF(key = 'hot', 0, n * 3600)) AS time"
+    )
+    kept = near_other_groups(events, "n % 2", 30_000, 10_000_000)
+    plan = plan_of(kept)
+    assert "skew=true" in plan and "Broadcast" not in plan
+    assert kept.count() == 10_000
