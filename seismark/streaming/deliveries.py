stream_alert_escalations: gather each day's notices before writing

Symptom: The stream took 393 CPU seconds a GB, about half of it to write its notices and read them back.
Evidence: Spark turns adaptive execution off in a stream with state, so each of the 12 state partitions wrote its own small file into every day; reading 60,574 notices back took 248 tasks.
Fix: Store each batch under the session's own adaptive setting, so that a quiet day gets one file a batch and a busy day is still split; the state and its checkpoints stay as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1029 -> 505 s, shuffle 0.17 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.31 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1432 -> 804 s, shuffle 1.06 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.77 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 960 -> 483 s, shuffle 0.17 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.31 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,12 +13,14 @@ from seismark.operators.materialize import materialize, measure, narrow_to_keys
 from seismark.operators.ranking import first_per_key
 from seismark.plans.revisions import VERSION_ORDER, complete_versions, first_deliveries
 from seismark.schemas import EVENT_KEY
-from seismark.session import side_by_side
+from seismark.session import borrowed_setting, side_by_side
 from seismark.sources.tables import EVENTS_PER_FILE, PartitionedTable
 from seismark.sources.warehouse import Warehouse
 from seismark.streaming.runner import State, StreamJob
 from seismark.streaming.state import BatchLog, Snapshot
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class FirstDeliveries(StreamJob):
     """Passes on each id and time once, as it first arrived complete.
@@ -94,7 +96,10 @@ class AlertEscalations(StreamJob):
                 "received_at",
             )
         )
-        self._notices.append_absent(notices, ["delivery_id"])
+        # Spark turns adaptive execution off to keep the state's partitions fixed, but those are
+        # planned by now. Without it, each of them would write its own small file into every day.
+        with borrowed_setting(batch.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)):
+            self._notices.append_absent(notices, ["delivery_id"])
 
     def result(self) -> DataFrame:
         return self._notices.read().drop("received_date")

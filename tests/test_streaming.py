@@ -15,9 +15,9 @@ from seismark.sources.inputs import INPUT_SCHEMAS, read_input
 from seismark.streaming import aggregates, deliveries
 from seismark.streaming.bursts import ActivityBursts
 from seismark.streaming.documents import DocumentIngest
-from seismark.streaming.runner import read_inbox, replay
+from seismark.streaming.runner import drain, read_inbox, replay
 from seismark.streaming.state import BatchLog
-from tests.builders import event, frame, rows
+from tests.builders import data_files, delivery, event, frame, rows
 from tests.comparison import assert_same_rows, run_sql
 
 ARRIVALS = {
@@ -138,3 +138,30 @@ def test_a_log_keeps_few_files_however_many_batches_it_gets(spark, tmp_path):
         log.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
     assert rows(log.latest()) == [(n,) for n in range(20)]
     assert max(files_read) == 4 and len(list(tmp_path.iterdir())) == 5
+
+
+def test_notices_are_gathered_by_day_and_odd_deliveries_give_none(spark, warehouse):
+    days = ["2024-01-01", "2024-01-02"]
+    log = [delivery(n, days[n % 2], f"e{n}", alert="green") for n in range(100)]
+    log += [
+        delivery(100, days[1], None, alert="red"),
+        delivery(101, days[1], "e0", alert=None),
+        delivery(102, days[1], "e0", alert=""),
+        *[delivery(103, days[1], "e0", alert=" RED ")] * 2,
+        delivery(104, days[1], "e0", alert="yellow"),
+    ]
+    job = deliveries.AlertEscalations(warehouse)
+    result = replay(job, frame(spark, "feed_features", log), ARRIVALS["feed_features"], waves=1)
+
+    expected = [*((n, "green", None) for n in range(100)), (103, "red", "green")]
+    assert rows(result, "delivery_id", "alert", "previous_alert") == expected
+    assert len(data_files(job.path("notices"))) == len(days)
+
+
+def test_a_busy_day_of_notices_is_written_by_several_tasks(spark, warehouse, set_conf):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    log = (delivery(n, "2024-01-01", f"e{n}", alert="red") for n in range(10_000))
+    job = deliveries.AlertEscalations(warehouse)
+    frame(spark, "feed_features", log).write.parquet(job.path("inbox"))
+    result = drain(job, read_inbox(spark, job.path("inbox"), INPUT_SCHEMAS["feed_features"]))
+    assert result.count() == 10_000 and len(data_files(job.path("notices"))) > 2
