@@ -49,7 +49,9 @@ def apply_revisions(facts: FactTable, deliveries: DataFrame, index: OutlineIndex
         id_bytes=F.expr("sum(octet_length(earthquake_id) + 48)"),
     )
     ids = broadcast_if_small(newest.select("earthquake_id"), seen["id_bytes"] or 0)
-    superseded = facts.read().join(ids, "earthquake_id", "left_semi")
+    # The days that events enter are rewritten in any case, so only the others need searching.
+    other_days = set(facts.partitions()) - set(seen["days"])
+    superseded = facts.read_partitions(other_days).join(ids, "earthquake_id", "left_semi")
     days_left = superseded.selectExpr("collect_set(string(event_date))").first()[0]
     days = sorted({*seen["days"], *days_left})
     if not days:

@@ -20,6 +20,12 @@ log = logging.getLogger(__name__)
 # Events take about 60 bytes each, which makes files of about 120 MB.
 EVENTS_PER_FILE = 2_000_000
 
+# A rewrite tallies this many partitions exactly as it copies them. More take a pass of their own.
+_TALLIED_PARTITIONS = 100_000
+
+# The metadata of a partition column whose large partitions, and their sizes, are known already.
+_LARGE = "large_partitions"
+
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows, in a form that the optimizer removes from plans."""
@@ -198,11 +204,11 @@ class PartitionedTable(Table):
             return
         replaced = stored if values is None else stored & {str(value) for value in values}
         with files.temporary_folder(self.spark, self._rewrites, keep_on_failure=True) as folder:
-            _, seen = store(self._conform(rows), f"{folder}/rows", filled=self._values())
-            for value in replaced - set(seen["filled"]):
+            filled, large = self._copy_aside(rows, folder)
+            for value in replaced - filled:
                 files.touch(self.spark, f"{folder}/emptied/{value}")
             files.touch(self.spark, f"{folder}/READY")
-            self._apply_rewrite(folder)
+            self._apply_rewrite(folder, large)
 
     def recover(self) -> None:
         """Settle what a killed writer left behind. Call this before reading in order to write."""
@@ -238,11 +244,24 @@ class PartitionedTable(Table):
     def _folder(self) -> Column:
         return F.concat_ws("/", *self._folders)
 
+    def _copy_aside(self, rows: DataFrame, folder: str) -> tuple[set[str], dict[str, int] | None]:
+        """Store a rewrite's rows. Returns their partitions and, if known, the large ones' sizes."""
+        metrics = {"filled": self._values()}
+        if self.rows_per_file:
+            value, most = f"string({self.partition_column})", _TALLIED_PARTITIONS
+            metrics["sizes"] = F.expr(f"approx_top_k({value}, {most}, {most})")
+        _, seen = store(self._conform(rows), f"{folder}/rows", **metrics)
+        filled = set(seen["filled"])
+        if not self.rows_per_file or len(filled) >= _TALLIED_PARTITIONS:
+            return filled, None
+        return filled, {v: n for v, n in seen["sizes"] if v in filled and n > self.rows_per_file}
+
     def _copy_in(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
 
-    def _apply_rewrite(self, folder: str) -> None:
-        self.replace_partitions(self._copy_in(folder))
+    def _apply_rewrite(self, folder: str, large: dict[str, int] | None = None) -> None:
+        known = {} if large is None else {_LARGE: large}
+        self.replace_partitions(self._copy_in(folder).withMetadata(self.partition_column, known))
         for value in files.children(self.spark, f"{folder}/emptied"):
             nothing = empty(self.spark, self.schema).drop(self.partition_column)
             nothing.write.parquet(self.partition_path(value), mode="overwrite")
@@ -258,9 +277,11 @@ class PartitionedTable(Table):
     def _writer(
         self, rows: DataFrame, size: int | None = None, shuffle: bool = True
     ) -> DataFrameWriter:
+        large = rows.schema[-1].metadata.get(_LARGE)
         rows = self._conform(rows)
         if shuffle and self.rows_per_file:
-            rows = self._cut_into_files(rows, size)
+            large = self._count_large(rows, size) if large is None else large
+            rows = self._cut_into_files(rows, large)
         elif shuffle and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             # This gives a small partition one file and splits a large one over many tasks. Within a
             # stateful stream Spark cannot, and the rows stay in the tasks that hold their state.
@@ -268,12 +289,16 @@ class PartitionedTable(Table):
         ordered = rows.sortWithinPartitions(*self._folders, *self._cluster_by)
         return ordered.write.partitionBy(*self._folders)
 
-    def _cut_into_files(self, rows: DataFrame, size: int | None) -> DataFrame:
+    def _count_large(self, rows: DataFrame, size: int | None) -> dict[Any, int]:
+        """The sizes of the partitions that overfill a file."""
+        if size is not None and size <= self.rows_per_file:
+            return {}
+        sizes = rows.groupBy(self.partition_column).count()
+        return dict(sizes.where(F.col("count") > self.rows_per_file).dropna().collect())
+
+    def _cut_into_files(self, rows: DataFrame, large: dict[Any, int]) -> DataFrame:
         """Give each small partition to one task, and cut the large ones into ranges."""
-        column, large = self.partition_column, {}
-        if size is None or size > self.rows_per_file:
-            sizes = rows.groupBy(column).count().where(F.col("count") > self.rows_per_file)
-            large = dict(sizes.dropna().collect())
+        column = self.partition_column
         if not large:
             return rows.repartition(column)
         is_large = F.col(column).isin(*large).eqNullSafe(True)

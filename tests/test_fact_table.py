@@ -348,3 +348,47 @@ def test_a_rollback_that_stops_halfway_can_be_repeated(spark, warehouse, monkeyp
     warehouse.facts.append(history(spark, event("d", "2024-01-04")))
     summaries.refresh_summaries(warehouse)
     assert rows(warehouse.daily_summary.read(), *daily)[2:] == [(4, 1, 4.0)]
+
+
+def test_revisions_read_a_day_that_they_enter_only_once(spark, warehouse, index, monkeypatch):
+    warehouse.facts.load(history(spark, event("a"), event("b"), event("far", JAN_2)))
+    stored, opened, parquet = data_files(warehouse.facts.path), [], type(spark.read).parquet
+
+    def remembered(reader, *paths):
+        table = parquet(reader, *paths)
+        opened.extend(table.inputFiles())
+        return table
+
+    monkeypatch.setattr(type(spark.read), "parquet", remembered)
+    log = frame(spark, "feed_features", [delivery(1)])
+    assert apply_revisions(warehouse.facts, log, index) == ["2024-01-01"]
+    assert [sum(path.endswith(name) for path in opened) for name in stored] == [1, 1]
+
+
+def test_revisions_find_repeats_on_other_days_and_leave_odd_rows(spark, warehouse, index):
+    odd = [event(None), event("timeless", None), *[event("twice", position="?")] * 2]
+    warehouse.facts.append(history(spark, event("a"), event("a", JAN_2), *odd))
+    ignored = [delivery(2, earthquake_id=None), delivery(3, earthquake_id="twice", sig=None)]
+    assert apply_revisions(warehouse.facts, frame(spark, "feed_features", ignored), index) == []
+
+    log = frame(spark, "feed_features", [*[delivery(1, mag=5.0)] * 2, *ignored])
+    assert apply_revisions(warehouse.facts, log, index) == ["2024-01-01", "2024-01-02"]
+    stored = rows(warehouse.facts.read(), "earthquake_id", "magnitude")
+    assert stored == [("a", 5.0), ("timeless", 4.0), ("twice", 4.0), ("twice", 4.0), (None, 4.0)]
+
+
+@pytest.mark.parametrize("tallied", [True, False])
+def test_a_rewrite_sizes_its_days_while_copying_them(spark, warehouse, monkeypatch, tallied):
+    facts = warehouse.facts
+    facts.load(history(spark, *(event(str(n)) for n in range(300)), *[event("a", JAN_2)] * 100))
+    before, facts.rows_per_file = rows(facts.read()), 100
+    if tallied:
+        monkeypatch.setattr("pyspark.sql.GroupedData.count", lambda _: pytest.fail("counted again"))
+    else:
+        monkeypatch.setattr("seismark.sources.tables._TALLIED_PARTITIONS", 1)
+
+    facts.rewrite(facts.read())
+    assert rows(facts.read()) == before
+    assert [len(files_of(warehouse, day)) for day in facts.partitions()] == [3, 1]
+    facts.rewrite(facts.read().limit(0))
+    assert facts.read().isEmpty()
